@@ -1,0 +1,48 @@
+"""Texts as sparse vectors of bounded size, for MLlib."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallymill.operators.ordering import number_rows
+from tallymill.runtime.scratch import materialize
+
+MAX_FEATURES = 1 << 17
+_SPARSE = 0
+
+
+def index_words(words: DataFrame, max_features: int = MAX_FEATURES) -> tuple[DataFrame, int]:
+    """Give each word a ``feature`` number, and return the words and the number of features.
+
+    MLlib broadcasts its models, so their width must be bounded. Words take their ``place`` by
+    ``n_texts``; past ``max_features`` they start over and share a feature with a commoner word.
+    """
+    ranked = number_rows(words, [], [F.desc("n_texts"), "word"])
+    feature = ((F.col("place") - 1) % max_features).cast("int")
+    indexed = materialize(ranked.withColumn("feature", feature))
+    return indexed, min(indexed.count(), max_features)
+
+
+def text_vectors(entries: DataFrame, n_features: int) -> DataFrame:
+    """Turn rows of ``text_id``, ``feature`` and ``value`` into a ``features`` vector per text.
+
+    However long a text is, its row has at most ``n_features`` entries. Null features are skipped.
+    """
+    entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "value"))
+    texts = (
+        entries.groupBy("text_id", "feature")
+        .agg(F.sum("value").cast("double").alias("value"))
+        .groupBy("text_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    vector = F.struct(
+        F.lit(_SPARSE).alias("type"),
+        F.lit(n_features).alias("size"),
+        F.col("entries.feature").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    # JSON is the one way to build a sparse vector without leaving the JVM.
+    schema = StructType().add("features", VectorUDT())
+    parsed = F.from_json(F.to_json(F.struct(vector.alias("features"))), schema)
+    return materialize(texts.select("text_id", parsed["features"].alias("features")))
