@@ -1,6 +1,7 @@
-"""Comparing a DataFrame with DuckDB's answer, by column names, types and values."""
+"""Comparing results, whatever their order, with expected rows or with DuckDB's answer."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame
 from tallymill.sources.tables import SCHEMAS
 
 
+def rows_of(result: DataFrame) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
