@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.file_names import dotted, is_hidden
 from tallymill.functions.text import VISIBLE_PATTERN, WORD_PATTERN
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import work_table
 from tallymill.sources.uploads import upload_chunks
 
 
@@ -49,7 +49,7 @@ def manifest_of_reports(reports: DataFrame) -> DataFrame:
     These writers join key and uid without a separator, so different files can get the same name.
     """
     final_name = F.concat("output_prefix", "file.data_key", "file.bundle_uid", dotted("file_ext"))
-    entries = materialize(
+    entries = work_table(
         _reported_files(reports)
         .select(
             "report_id",
@@ -61,7 +61,7 @@ def manifest_of_reports(reports: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    contested = materialize(
+    contested = work_table(
         entries.groupBy("final_name")
         .agg((F.count("final_name") > 1).alias("name_clash"))
         .where("name_clash")

@@ -7,7 +7,7 @@ from tallymill.functions.text import WORD_PATTERN, words_of
 from tallymill.operators.aggregates import count_per_element
 from tallymill.operators.ordering import look_ahead
 from tallymill.operators.words import adjacent_words
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import work_table
 
 
 def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> DataFrame:
@@ -20,13 +20,8 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
     order = ["line_no", "line_id"]
-    worded = (
-        lines.where(F.col("line").rlike(WORD_PATTERN))
-        .select("text_id", *order, "line")
-        .distinct()
-        .select("text_id", *order, words_of("line").alias("words"))
-    )
-    extended = look_ahead(worded, ["text_id"], order, "words", max_words - 1)
+    worded = lines.where(F.col("line").rlike(WORD_PATTERN)).select("text_id", *order, "line")
+    extended = look_ahead(worded.distinct(), ["text_id"], order, words_of("line"), max_words - 1)
 
     sequence, n_starts = F.concat("words", "ahead"), F.array_size("words")
     slots = [f"word_{offset}" for offset in range(max_words)]
@@ -36,7 +31,8 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
         for size in range(2, max_words + 1)
     )
     occurrences = (
-        extended.select("text_id", F.inline(F.arrays_zip(*shifted)))
+        extended.withColumn("words", words_of("line"))
+        .select("text_id", F.inline(F.arrays_zip(*shifted)))
         .select("text_id", F.explode(F.array(*phrases)).alias("phrase"))
         .where(F.col("phrase").isNotNull())
     )
@@ -50,9 +46,9 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
 
 def find_collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """Give each frequent pair of adjacent words its ``lift``: its count over the expected count."""
-    pairs = materialize(count_per_element(adjacent_words(lines), "word", "next_word"))
-    as_first = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_first")))
-    as_second = materialize(pairs.groupBy("next_word").agg(F.sum("n").alias("n_second")))
+    pairs = work_table(count_per_element(adjacent_words(lines), "word", "next_word"))
+    as_first = work_table(pairs.groupBy("word").agg(F.sum("n").alias("n_first")))
+    as_second = work_table(pairs.groupBy("next_word").agg(F.sum("n").alias("n_second")))
     total = as_first.agg(F.sum("n_first")).scalar()
     return (
         pairs.where(F.col("n") >= min_count)

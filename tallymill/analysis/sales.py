@@ -3,7 +3,6 @@
 import math
 import sys
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,49 +28,39 @@ def with_finite_amount(sales: DataFrame) -> DataFrame:
     return sales.where(finite_or_null("amount").isNotNull())
 
 
-class _Moments(NamedTuple):
-    """Sums of the amounts in units of ``1 / scale``, and of their squares in its square."""
-
-    n: int = 0
-    scale: int = 1
-    total: int = 0
-    squares: int = 0
-    lowest: float = math.inf
-    highest: float = -math.inf
-
-
 class AmountStatistics:
     """Count, mean, sample variance and extremes of finite amounts, as a mergeable aggregate.
 
     Every double is an integer over a power of two, so sums are kept as exact integers. The result
-    is then the same to the last bit however the amounts were ordered or divided.
+    is then the same to the last bit however the amounts were ordered or divided. An accumulator
+    is ``(scale, n, total, squares, lowest, highest)``, with amounts in units of ``1 / scale``.
     """
 
-    schema = (
-        "n bigint, mean_amount double, var_amount double, min_amount double, max_amount double"
-    )
+    schema = "n bigint, mean_amount double, var_amount double, min_amount double, max_amount double"
 
-    def start(self) -> _Moments:
-        return _Moments()
+    def start(self) -> tuple:
+        return 1, 0, 0, 0, math.inf, -math.inf
 
-    def add(self, accumulator: _Moments, value: float) -> _Moments:
+    def add(self, accumulator: tuple, value: float) -> tuple:
         units, scale = value.as_integer_ratio()
-        return self.merge(accumulator, _Moments(1, scale, units, units * units, value, value))
-
-    def merge(self, first: _Moments, second: _Moments) -> _Moments:
-        fine, coarse = (first, second) if first.scale >= second.scale else (second, first)
-        factor = fine.scale // coarse.scale
-        return _Moments(
-            fine.n + coarse.n,
-            fine.scale,
-            fine.total + coarse.total * factor,
-            fine.squares + coarse.squares * factor * factor,
-            min(fine.lowest, coarse.lowest),
-            max(fine.highest, coarse.highest),
+        return self.merge(accumulator, (scale, 1, units, units * units, value, value))
+
+    def merge(self, first: tuple, second: tuple) -> tuple:
+        fine, coarse = (first, second) if first[0] >= second[0] else (second, first)
+        scale, n, total, squares, lowest, highest = fine
+        other_scale, other_n, other_total, other_squares, other_lowest, other_highest = coarse
+        factor = scale // other_scale
+        return (
+            scale,
+            n + other_n,
+            total + other_total * factor,
+            squares + other_squares * factor * factor,
+            min(lowest, other_lowest),
+            max(highest, other_highest),
         )
 
-    def finish(self, accumulator: _Moments) -> tuple:
-        n, scale, total, squares, lowest, highest = accumulator
+    def finish(self, accumulator: tuple) -> tuple:
+        scale, n, total, squares, lowest, highest = accumulator
         variance = None
         if n > 1:
             exact = Fraction(n * squares - total * total, n * (n - 1) * scale * scale)

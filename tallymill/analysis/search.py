@@ -9,7 +9,7 @@ from tallymill.functions.text import words_of
 from tallymill.operators.groups import group_in_blocks
 from tallymill.operators.ordering import top_per_key
 from tallymill.operators.words import count_words, tokenize
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import work_table
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,8 @@ class Corpus:
 
 def gather_corpus(lines: DataFrame) -> Corpus:
     """Count the words of each ``text_id``."""
-    counts = materialize(count_words(lines, by=["text_id"]))
-    words = materialize(counts.groupBy("word").agg(F.count("*").alias("n_texts")))
+    counts = work_table(count_words(lines, by=["text_id"]))
+    words = work_table(counts.groupBy("word").agg(F.count("*").alias("n_texts")))
     return Corpus(counts, words, counts.select("text_id").distinct().count())
 
 
@@ -82,5 +82,5 @@ def concordance(lines: DataFrame, terms: DataFrame, width: int = 3) -> DataFrame
             F.array_join(F.slice("words", index + 2, width), " ").alias("right_context"),
         )
     )
-    matches = occurrences.join(terms.select("term").distinct(), "term")
+    matches = occurrences.join(work_table(terms.select("term").distinct()), "term")
     return matches.select(*occurrences.columns).distinct()

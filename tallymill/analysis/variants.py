@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.components import connected_components
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import work_table
 
 _SEGMENT = 64
 
@@ -15,14 +15,14 @@ def variant_families(counts: DataFrame, min_length: int = 6) -> DataFrame:
     Words of equal length are linked if they differ at exactly one position, and a family is all
     that chains of links connect. Shorter words are left out, as they would form one big family.
     """
-    words = materialize(counts.where(F.length("word") >= min_length))
+    words = work_table(counts.where(F.length("word") >= min_length))
     components = connected_components(_links(words.select("word")))
-    members = materialize(
+    members = work_table(
         words.join(components.withColumnRenamed("node", "word"), "word", "left").withColumn(
             "component", F.coalesce("component", "word")
         )
     )
-    families = materialize(
+    families = work_table(
         members.groupBy("component")
         .agg(
             F.min(F.struct(-F.col("n"), "word"))["word"].alias("head_word"),

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import count_per_element
 from tallymill.operators.pagerank import pagerank
 from tallymill.operators.words import adjacent_words
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import work_table
 
 
 def rank_by_links(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``word`` with its count ``n`` and its PageRank ``score``; edges stay within a line."""
     steps = adjacent_words(lines, keep_last=True)
-    pairs = materialize(count_per_element(steps, "word", "next_word")).toDF("src", "dst", "weight")
+    pairs = work_table(count_per_element(steps, "word", "next_word")).toDF("src", "dst", "weight")
     words = pairs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("n"))
     edges = pairs.where(F.col("dst").isNotNull())
     scores = pagerank(words.select("node"), edges, damping=damping, tolerance=tolerance)

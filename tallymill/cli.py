@@ -58,7 +58,7 @@ def _watch(args: Arguments) -> None:
     """Keep a running count of the words of the files that appear in a folder."""
     spark = open_session()
     job = RunningWordCount(spark, args.state)
-    job.start(watch_files(spark, args.input), args.interval).awaitTermination()
+    job.run(watch_files(spark, args.input), args.interval)
     print(f"distinctWords={job.read().count()} damagedFiles={job.damaged().count()}")
 
 

@@ -1,5 +1,7 @@
 """What counts as a word, as a blank line and as a formatted pair."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ def as_column(column: Column | str) -> Column:
 
 def words_of(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """The words of a text in order, as an array; null for a null text."""
+    if pattern == WORD_PATTERN:
+        # Java tests listed letters with one table lookup, which is faster than testing ranges.
+        pattern = pattern.replace("a-zA-Z", string.ascii_letters)
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 

@@ -174,7 +174,7 @@ class Store:
         return True
 
     def _history(self) -> list[str]:
-        return [name for name in storage.file_names(self._commits) if name.endswith(".json")]
+        return [name for name in storage.files_in(self._commits) if name.endswith(".json")]
 
     def _folders(self, history: list[str]) -> dict[str, list[dict]]:
         if not history:

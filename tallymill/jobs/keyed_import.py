@@ -42,5 +42,6 @@ def import_keyed_files(
         .select("data_key", "file_path", "n_bytes", is_framed("file_path").alias("framed"))
     )
     complete, _ = screen(checked, {"broken_frame": ~F.col("framed")}, quarantine)
-    lines = read_files(complete, verbatim=True, margins=(len(frame.head), len(frame.tail)))
+    end = F.col("n_bytes") - len(frame.tail)
+    lines = read_files(complete, verbatim=True, start=len(frame.head), end=end)
     return write_table(lines.select("data_key", F.col("line").alias("data_value")), table)

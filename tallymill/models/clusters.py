@@ -1,12 +1,13 @@
 """Grouping texts of similar vocabulary by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.analysis.search import gather_corpus
 from tallymill.models.features import MAX_FEATURES, index_words, text_vectors
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import materialize, work_table
+from tallymill.sources.inline import from_rows
 
 _NEARER_BY = 1e-12
 
@@ -31,29 +32,27 @@ def cluster_texts(
     telling = corpus.words.where(F.col("n_texts").between(min_texts, corpus.size - 1))
     words, n_features = index_words(telling, max_features)
     if n_features == 0:
-        return lines.sparkSession.createDataFrame([], "text_id long, cluster_no int, distance double")
+        return from_rows(lines.sparkSession, [], "text_id bigint, cluster_no int, distance double")
 
     weight = F.col("n") * F.ln(corpus.size / F.col("n_texts"))
     weights = corpus.counts.join(words, "word").select(
         "text_id", F.col("place").alias("word_id"), "feature", weight.alias("value")
     )
-    lengths = materialize(
+    lengths = work_table(
         weights.groupBy("text_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
     )
-    entries = materialize(
+    entries = work_table(
         weights.join(lengths, "text_id")
         .withColumn("value", F.col("value") / F.col("length"))
         .drop("length")
     )
 
     vectors = text_vectors(entries, n_features)
-    # By angle, because on sparse texts Euclidean k-means tends to leave clusters of one text.
-    kmeans = KMeans(
-        k=k, seed=seed, initMode="random", distanceMeasure="cosine", predictionCol="cluster_no"
-    )
+    # Seeding by distance would pick outliers, which on sparse texts stay clusters of one.
+    kmeans = KMeans(k=k, seed=seed, initMode="random", maxIter=30, predictionCol="cluster_no")
     assignment = kmeans.fit(vectors).transform(vectors).select("text_id", "cluster_no")
     while True:
-        texts = _measure(entries, materialize(assignment))
+        texts = _measure(entries, work_table(assignment))
         misplaced = F.col("nearest.distance") < F.col("distance") - _NEARER_BY
         if texts.agg(F.avg(misplaced.cast("int"))).first()[0] <= max_misplaced:
             return texts.drop("nearest")
@@ -66,7 +65,7 @@ def _measure(entries: DataFrame, assignment: DataFrame) -> DataFrame:
     sizes = dict(assignment.groupBy("cluster_no").count().collect())
     members = entries.join(assignment, "text_id")
     own, value = F.col("cluster_no"), F.col("value")
-    means = materialize(
+    means = work_table(
         members.groupBy("word_id").agg(
             *(
                 F.sum(F.when(own == cluster, value / size).otherwise(0.0)).alias(f"mean_{cluster}")
@@ -76,15 +75,12 @@ def _measure(entries: DataFrame, assignment: DataFrame) -> DataFrame:
     )
     mean = {cluster: F.col(f"mean_{cluster}") for cluster in sizes}
     squared_lengths = means.agg(*(F.sum(mean[cluster] ** 2) for cluster in sizes)).first()
-    distances = F.array(
-        *(
-            F.struct(
-                F.greatest(1 + square - 2 * F.sum(value * mean[cluster]), F.lit(0)).alias("distance"),
-                F.lit(cluster).alias("cluster_no"),
-            )
-            for cluster, square in zip(sizes, squared_lengths)
-        )
-    )
+
+    def distance_to(cluster: int, squared_length: float) -> Column:
+        distance = F.greatest(1 + squared_length - 2 * F.sum(value * mean[cluster]), F.lit(0))
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster_no"))
+
+    distances = F.array(*map(distance_to, sizes, squared_lengths))
     to_own = F.filter("distances", lambda each: each["cluster_no"] == own)[0]["distance"]
     return materialize(
         members.join(means, "word_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.ordering import number_rows
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import materialize, work_table
 
 MAX_FEATURES = 1 << 17
 _SPARSE = 0
@@ -20,7 +20,7 @@ def index_words(words: DataFrame, max_features: int = MAX_FEATURES) -> tuple[Dat
     """
     ranked = number_rows(words, [], [F.desc("n_texts"), "word"])
     feature = ((F.col("place") - 1) % max_features).cast("int")
-    indexed = materialize(ranked.withColumn("feature", feature))
+    indexed = work_table(ranked.withColumn("feature", feature))
     return indexed, min(indexed.count(), max_features)
 
 

@@ -5,14 +5,17 @@ no vocabulary that fits one machine, and no word is dropped or hashed.
 """
 
 import logging
+import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.words import count_words
-from tallymill.runtime.scratch import materialize, write_table
+from tallymill.runtime.scratch import materialize, work_table, write_table
 from tallymill.runtime.storage import Location
+from tallymill.sources.inline import from_rows
 
 log = logging.getLogger(__name__)
 
@@ -32,35 +35,37 @@ class GenreModel:
     words: DataFrame
 
     @classmethod
-    def train(cls, counts: DataFrame, location: Location, smoothing: float = 0.1) -> "GenreModel":
-        """Learn from ``text_id``, ``genre``, ``word`` and ``n``, and save to a new ``location``."""
-        sizes = materialize(
-            counts.groupBy("genre").agg(
-                F.count_distinct("text_id").alias("n_texts"), F.sum("n").alias("n_words")
-            )
-        )
-        if sizes.count() > MAX_GENRES:
+    def train(
+        cls, counts: DataFrame, labels: DataFrame, location: Location, smoothing: float = 0.1
+    ) -> Self:
+        """Learn from the counts of the texts that ``labels`` gives a ``genre``, and save the model.
+
+        ``counts`` has ``text_id``, ``word`` and ``n``. ``location`` must not hold a model yet.
+        """
+        worded = labels.join(counts.select("text_id").distinct(), "text_id")
+        n_texts = dict(worded.groupBy("genre").count().take(MAX_GENRES + 1))
+        if len(n_texts) > MAX_GENRES:
             raise ValueError(f"the labels name more than {MAX_GENRES} genres")
 
-        gain = F.struct("genre", F.log1p(F.col("n") / smoothing))
+        used = materialize(
+            counts.join(labels, "text_id").groupBy("word", "genre").agg(F.sum("n").alias("n"))
+        )
+        gains = F.collect_list(F.struct("genre", F.log1p(F.col("n") / smoothing)))
         words = write_table(
-            counts.groupBy("word", "genre")
-            .agg(F.sum("n").alias("n"))
-            .groupBy("word")
-            .agg(F.map_from_entries(F.collect_list(gain)).alias("gains")),
-            f"{location}/words",
+            used.groupBy("word").agg(F.map_from_entries(gains).alias("gains")), f"{location}/words"
         )
-        genres = sizes.select(
-            "genre",
-            F.ln(F.col("n_texts") / sizes.agg(F.sum("n_texts")).scalar()).alias("log_prior"),
-            F.ln(smoothing / (F.col("n_words") + smoothing * words.count())).alias("log_floor"),
+
+        priors = ((genre, math.log(n / sum(n_texts.values()))) for genre, n in n_texts.items())
+        floor = smoothing / (F.sum("n") + smoothing * words.count())
+        genres = from_rows(counts.sparkSession, priors, "genre string, log_prior double").join(
+            used.groupBy("genre").agg(F.ln(floor).alias("log_floor")), "genre"
         )
         return cls(write_table(genres, f"{location}/genres"), words)
 
     @classmethod
-    def load(cls, spark: SparkSession, location: Location) -> "GenreModel":
+    def load(cls, spark: SparkSession, location: Location) -> Self:
         """Read a model that :meth:`train` saved."""
-        return cls(spark.read.parquet(f"{location}/genres"), spark.read.parquet(f"{location}/words"))
+        return cls(*(spark.read.parquet(f"{location}/{name}") for name in ("genres", "words")))
 
     def predict(self, counts: DataFrame) -> DataFrame:
         """The ``predicted_genre`` of each ``text_id``. Words not seen in training are ignored."""
@@ -95,9 +100,9 @@ def classify_texts(
     lines: DataFrame, labels: DataFrame, is_test: Column, model_location: Location
 ) -> Classification:
     """Train on the labelled texts that are not for testing, and suggest a genre for all texts."""
-    counts = materialize(count_words(lines, by=["text_id"]))
+    counts = work_table(count_words(lines, by=["text_id"]))
     labelled = labels.where(F.col("genre").isNotNull())
-    model = GenreModel.train(counts.join(labelled.where(~is_test), "text_id"), model_location)
+    model = GenreModel.train(counts, labelled.where(~is_test), model_location)
 
     role = F.when(F.col("genre").isNull(), "unlabelled").when(is_test, "test").otherwise("train")
     texts = materialize(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import top_per_key
 from tallymill.operators.words import adjacent_words
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import work_table
 
 
 def suggest_next_words(lines: DataFrame, held_out: Column, k: int = 3) -> DataFrame:
@@ -14,7 +14,7 @@ def suggest_next_words(lines: DataFrame, held_out: Column, k: int = 3) -> DataFr
     ``n_trials`` counts the held-out pairs that start with the word, and ``n_hits`` those among
     them that go on as suggested. Training and testing share one pass over the text.
     """
-    pairs = materialize(
+    pairs = work_table(
         adjacent_words(lines.select(held_out.alias("held_out"), "line"))
         .groupBy("word", "next_word")
         .agg(F.count_if(~F.col("held_out")).alias("n"), F.count_if("held_out").alias("n_hits"))

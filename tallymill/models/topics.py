@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.analysis.search import gather_corpus
 from tallymill.models.features import MAX_FEATURES, index_words, text_vectors
+from tallymill.sources.inline import from_rows
 
 _MIN_TEXTS_PER_STEP = 1_000
 
@@ -42,8 +43,8 @@ def learn_topics(
     corpus = gather_corpus(lines)
     if corpus.size == 0:
         return Topics(
-            spark.createDataFrame([], "topic_no int, main_words array<string>"),
-            spark.createDataFrame([], "text_id bigint, topic_no int, share double"),
+            from_rows(spark, [], "topic_no int, main_words array<string>"),
+            from_rows(spark, [], "text_id bigint, topic_no int, share double"),
         )
     telling = corpus.words.where(F.col("n_texts").between(min_texts, corpus.size * max_text_share))
     words, n_features = index_words(telling if telling.count() >= k else corpus.words, max_features)
@@ -58,9 +59,9 @@ def learn_topics(
     labels = words.where(F.col("place") <= n_features).select("feature", "word")
     topics = (
         model.describeTopics(n_words)
-        .select(F.col("topic").alias("topic_no"), F.posexplode("termIndices").alias("at", "feature"))
+        .select("topic", F.posexplode("termIndices").alias("at", "feature"))
         .join(labels, "feature")
-        .groupBy("topic_no")
+        .groupBy(F.col("topic").alias("topic_no"))
         .agg(F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias("main_words"))
     )
     inferred = vector_to_array(F.col("topicDistribution"))

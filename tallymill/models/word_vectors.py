@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +16,9 @@ from tallymill.functions.text import words_of
 from tallymill.operators.words import count_words
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.tasks import map_partitions
+from tallymill.sources.inline import from_rows
 
-SCHEMA = "word string, n bigint, vector array<float>, neighbours array<string>, cosines array<float>"
+SCHEMA = "word string, n long, vector array<float>, neighbours array<string>, cosines array<float>"
 MAX_MATRIX_CELLS = 1 << 25
 _POWER_STEPS = 4
 _WORDS_PER_PRODUCT = 256
@@ -47,9 +47,9 @@ def learn_word_vectors(
     vocabulary = counts.where(F.col("n") >= threshold).toArrow().sort_by("word")
     words, frequencies = vocabulary["word"].to_pylist(), vocabulary["n"].to_pylist()
     if not words:
-        return spark.createDataFrame([], SCHEMA)
+        return from_rows(spark, [], SCHEMA)
 
-    ids = spark.createDataFrame(pa.table({"word": words, "id": range(len(words))}))
+    ids = from_rows(spark, enumerate(words), "id bigint, word string")
     matrix = _association_rows(_cooccurrences(lines, ids, window))
     vectors = _leading_vectors(matrix, len(words), min(dimensions, len(words)), seed)
     shared = spark.sparkContext.broadcast((words, frequencies, vectors))

@@ -6,12 +6,11 @@ nodes per step (Bögeholz, Brand and Todor, "In-database connected component ana
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.runtime.scratch import materialize, shared_root, temporary_folder, write_table
+from tallymill.runtime.scratch import work_table
 from tallymill.runtime.tasks import map_partitions
 
 FINISH_EDGES = 250_000
@@ -24,22 +23,18 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     out. Once at most ``finish_edges`` edges remain, one task joins them up, which is cheaper than
     further steps.
     """
-    with temporary_folder(shared_root(edges.sparkSession)) as folder:
-        # Unlike checkpoints, tables also reset Spark's size estimates, which joins would inflate.
-        locations = (f"{folder}/{number}" for number in count())
-        remaining = write_table(_simplified(edges), next(locations))
-        steps = []
-        while remaining.count() > finish_edges:
-            moves = write_table(_choose_moves(remaining, seed=len(steps)), next(locations))
-            contracted = _follow(_follow(remaining, "src", moves), "dst", moves)
-            remaining = write_table(_simplified(contracted), next(locations))
-            steps.append(moves)
-
-        schema = remaining.toDF("node", "component").schema
-        labels = map_partitions(remaining.coalesce(1), _join_up, schema)
-        for moves in reversed(steps):
-            labels = _follow(moves, "component", write_table(labels, next(locations)))
-        return materialize(labels.select("node", "component"))
+    remaining = work_table(_simplified(edges))
+    steps = []
+    while remaining.count() > finish_edges:
+        moves = work_table(_choose_moves(remaining, seed=len(steps)))
+        remaining = work_table(_simplified(_follow(_follow(remaining, "src", moves), "dst", moves)))
+        steps.append(moves)
+
+    schema = remaining.toDF("node", "component").schema
+    labels = work_table(map_partitions(remaining.coalesce(1), _join_up, schema))
+    for moves in reversed(steps):
+        labels = work_table(_follow(moves, "component", labels))
+    return labels.select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -53,7 +48,8 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in ("src", "dst")
     )
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("to"))
+    node = F.explode(F.array("src", "dst")).alias("node")
+    offers = edges.select(node, F.least(*ends).alias("to"))
     return offers.groupBy("node").agg(F.min("to")["node"].alias("component"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.runtime.scratch import materialize
+from tallymill.runtime.session import parallelism
 
 Order = Sequence[Column | str]
 
@@ -34,7 +35,8 @@ def running_totals(
     so_far = Window.partitionBy("_slice", *keys).orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sliced = materialize(_sliced(rows, keys, order_by))
-    local = sliced.withColumns({name: F.sum(term).over(so_far) for name, term in totals.items()})
+    sums = {name: F.sum(term).over(so_far) for name, term in totals.items()}
+    local = _task_per_slice(sliced).withColumns(sums)
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
@@ -56,11 +58,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFr
 
 
 def look_ahead(
-    rows: DataFrame, keys: Sequence[str], order_by: Order, column: str, size: int
+    rows: DataFrame, keys: Sequence[str], order_by: Order, items: Column | str, size: int
 ) -> DataFrame:
     """Add ``ahead``: the first ``size`` elements in the arrays of the group's later rows.
 
-    ``column`` names the arrays, none of which may be empty.
+    ``items`` gives a row's array, which must not be empty. It is evaluated after the shuffles.
     """
 
     def first_of(*arrays: Column) -> Column:
@@ -71,8 +73,8 @@ def look_ahead(
 
     within = Window.partitionBy("_slice", *keys).orderBy(*order_by)
     local = materialize(
-        _sliced(rows, keys, order_by)
-        .withColumn("_head", F.slice(column, 1, size))
+        _task_per_slice(_sliced(rows, keys, order_by))
+        .withColumn("_head", F.slice(items, 1, size))
         .withColumns({"ahead": following(within), "_first": F.row_number().over(within) == 1})
     )
     carried = (
@@ -111,6 +113,12 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
     return ranged.withColumn("_slice", F.spark_partition_id())
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window by slice. Its own hash shuffle would give some tasks several slices."""
+    n_slices = parallelism(sliced.sparkSession)
+    return sliced.repartitionById(n_slices, "_slice")
+
+
 def _with_carry(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach ``_carry`` by slice and group. Structs compare null keys as equal."""
     owner = F.struct("_slice", *keys).alias("_owner")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import divide_up
 from tallymill.operators.aggregates import intermediate_group
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import materialize, work_table
 from tallymill.runtime.session import parallelism
 
 EDGES_PER_GROUP = 100_000
@@ -32,7 +32,7 @@ def pagerank(
     split into groups of about ``edges_per_group``.
     """
     n_tasks = parallelism(nodes.sparkSession)
-    sources = materialize(
+    sources = work_table(
         edges.groupBy("src").agg(
             F.sum("weight").alias("total"),
             divide_up(F.count("*"), edges_per_group).alias("n_groups"),

@@ -157,7 +157,7 @@ class CountMinSketch:
         return first.unionByName(second).groupBy("cell").agg(F.sum("n").alias("n"))
 
     def estimate(self, summary: DataFrame, asked: DataFrame, column: str) -> DataFrame:
-        """Look up each distinct element of ``asked``; ``n_total`` counts all that was summarized."""
+        """Look up each distinct element of ``asked``. ``n_total`` counts all occurrences."""
         total = summary.where(F.col("cell") < self.width).agg(F.zeroifnull(F.sum("n"))).scalar()
         return (
             asked.select(column)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import WORD_PATTERN
 from tallymill.operators.words import count_words
+from tallymill.runtime.tasks import values_of
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,6 @@ def _in_python(convert: Callable[[str], str]) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def converted(texts: pa.Array) -> pa.Array:
-        return pa.array([text and convert(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([text and convert(text) for text in values_of(texts)], pa.string())
 
     return converted

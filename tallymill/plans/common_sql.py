@@ -10,7 +10,8 @@ counts AS (SELECT word, count(*) AS n FROM words GROUP BY word)"""
 # Like WORDS, but each ``line_id`` counts once, and words know their place in the line.
 PLACED_WORDS = """placed_words AS (
   SELECT *, unnest(line_words) AS word, generate_subscripts(line_words, 1) AS word_no
-  FROM (SELECT DISTINCT *, regexp_extract_all(line, '[a-zA-Z'']+') AS line_words FROM text_lines))"""
+  FROM (SELECT DISTINCT *, regexp_extract_all(line, '[a-zA-Z'']+') AS line_words
+        FROM text_lines))"""
 
 ADJACENT_WORDS = """adjacent AS (
   SELECT * FROM (

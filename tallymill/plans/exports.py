@@ -16,6 +16,7 @@ from tallymill.runtime import storage
 from tallymill.runtime.scratch import fresh_folder
 from tallymill.runtime.tasks import spread
 from tallymill.sinks.custom import Sink, Writer, write_to_sink
+from tallymill.sinks.export import Export
 from tallymill.sinks.frame import Frame
 from tallymill.sinks.keyed import (
     KEYED_NAMES,
@@ -24,9 +25,15 @@ from tallymill.sinks.keyed import (
     write_per_key,
     write_rolling,
 )
-from tallymill.sinks.packed import write_packed
+from tallymill.sinks.packed import PACK_NAMES, write_packed
 from tallymill.sinks.sharded import SHARD_NAMES, write_lines, write_shards
-from tallymill.sources.exports import list_keyed_files, measure_files, read_keyed, read_shards
+from tallymill.sources.exports import (
+    list_keyed_files,
+    measure_files,
+    read_keyed,
+    read_packed,
+    read_shards,
+)
 from tallymill.sources.files import list_folder
 from tallymill.sources.tables import read_table
 
@@ -233,9 +240,8 @@ def keyed_export_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def keyed_export_packed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of each person's sale ids, packed into at most 16 files."""
-    _, index = write_packed(
+def _pack_sales(spark: SparkSession, data_dir: str) -> tuple[Export, DataFrame]:
+    return write_packed(
         read_table(spark, data_dir, "person_sales"),
         "person",
         "sale_id",
@@ -243,9 +249,25 @@ def keyed_export_packed(spark: SparkSession, data_dir: str) -> DataFrame:
         max_files=16,
         **_locations(spark, "packed"),
     )
+
+
+def keyed_export_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of each person's sale ids, packed into at most 16 files."""
+    _, index = _pack_sales(spark, data_dir)
     return index
 
 
+PACKED_LINES_SQL = """
+SELECT person, unnest(string_split(person || ': ' || sale_id, chr(10))) AS line FROM person_sales
+"""
+
+
+def packed_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's lines, fetched from the packed files by the byte ranges in their index."""
+    export, index = _pack_sales(spark, data_dir)
+    return read_packed(index, "person", export.folder, PACK_NAMES)
+
+
 DAILY_REPORT_LINES_SQL = f"""
 WITH {CURRENT_SALES},
 counted AS (
@@ -312,7 +334,8 @@ class VolumeSink(Sink):
         sums = results.groupBy("data_key").agg(
             F.sum("n_values").alias("n_values"), F.sum("n_bytes").alias("n_bytes")
         )
-        Store(results.sparkSession, self._root).apply("sums", lambda load: load.add(self.table, sums))
+        store = Store(results.sparkSession, self._root)
+        store.apply("sums", lambda load: load.add(self.table, sums))
 
 
 KEY_VOLUMES_SQL = """

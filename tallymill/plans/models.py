@@ -10,7 +10,7 @@ from tallymill.models.topics import learn_topics
 from tallymill.models.word_vectors import learn_word_vectors
 from tallymill.plans.common_sql import ADJACENT_WORDS
 from tallymill.runtime.scratch import fresh_folder
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, read_text_lines
 
 
 def _held_out() -> Column:
@@ -20,7 +20,7 @@ def _held_out() -> Column:
 
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for every text, from a model that is trained, tested and saved on the way."""
-    lines = read_table(spark, data_dir, "text_lines")
+    lines = read_text_lines(spark, data_dir)
     labels = read_table(spark, data_dir, "text_genres")
     return classify_texts(lines, labels, _held_out(), fresh_folder(spark, "genres")).predictions
 
@@ -41,21 +41,21 @@ FROM pairs QUALIFY place <= 3 AND n > 0
 
 def next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's three likeliest followers, and their hits on held-out texts."""
-    return suggest_next_words(read_table(spark, data_dir, "text_lines"), _held_out(), k=3)
+    return suggest_next_words(read_text_lines(spark, data_dir), _held_out(), k=3)
 
 
 def text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts in up to eight groups of similar vocabulary."""
-    return cluster_texts(read_table(spark, data_dir, "text_lines"), k=8, min_texts=5)
+    return cluster_texts(read_text_lines(spark, data_dir), k=8, min_texts=5)
 
 
 def text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's share of each of eight topics, beside that topic's main words."""
-    learned = learn_topics(read_table(spark, data_dir, "text_lines"), k=8)
+    learned = learn_topics(read_text_lines(spark, data_dir), k=8)
     described = learned.mixes.join(F.broadcast(learned.topics), "topic_no")
     return described.select("text_id", "topic_no", "share", "main_words")
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each frequent word, and its five nearest neighbours."""
-    return learn_word_vectors(read_table(spark, data_dir, "text_lines"), n_neighbours=5)
+    return learn_word_vectors(read_text_lines(spark, data_dir), n_neighbours=5)

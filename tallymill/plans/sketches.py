@@ -8,12 +8,12 @@ from tallymill.operators import sketches
 from tallymill.operators.sampling import sample_per_key
 from tallymill.operators.words import tokenize
 from tallymill.runtime.scratch import fresh_folder, write_table
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, read_text_lines
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary sizes per folder, per day and overall, from stored summaries alone."""
-    lines = read_table(spark, data_dir, "text_lines")
+    lines = read_text_lines(spark, data_dir)
     words = tokenize(lines.withColumn("received_day", utc_day("received_at")))
     summaries = sketches.summarize_distinct(words, ["folder", "received_day"], "word")
     stored = write_table(summaries, fresh_folder(spark, "vocabulary-summaries"))
@@ -23,21 +23,21 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the text, and so would be hot keys."""
-    words = tokenize(read_table(spark, data_dir, "text_lines"))
+    words = tokenize(read_text_lines(spark, data_dir))
     return sketches.frequent_elements(words, "word", share=0.001, error=0.00025)
 
 
 def approx_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated counts of the words of the inline list, from a stored summary of fixed size."""
     sketch = sketches.CountMinSketch()
-    summary = sketch.build(tokenize(read_table(spark, data_dir, "text_lines")), "word")
+    summary = sketch.build(tokenize(read_text_lines(spark, data_dir)), "word")
     stored = write_table(summary, fresh_folder(spark, "count-summary"))
     return sketch.estimate(stored, tokenize(read_table(spark, data_dir, "inline_lines")), "word")
 
 
 def approx_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of their vocabulary that each two folders have in common."""
-    words = tokenize(read_table(spark, data_dir, "text_lines"))
+    words = tokenize(read_text_lines(spark, data_dir))
     overlap = sketches.estimate_overlap(words, "folder", "word")
     return overlap.withColumnsRenamed({"key_a": "folder_a", "key_b": "folder_b"})
 

@@ -36,7 +36,7 @@ def stream_word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = fresh_folder(spark, "inbox")
     for delivery in cut_into_loads(uploads, "uploaded_at", N_DELIVERIES):
         restore_uploads(delivery, inbox)
-        job.start(watch_files(spark, inbox)).awaitTermination()
+        job.run(watch_files(spark, inbox))
     return job.read()
 
 

@@ -9,7 +9,7 @@ from tallymill.jobs.archives import parse_archive
 from tallymill.operators.words import count_words
 from tallymill.plans.common_sql import ADJACENT_WORDS, ARCHIVED, COUNTS, PLACED_WORDS, WORDS
 from tallymill.runtime.scratch import fresh_folder, write_table
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, read_text_lines
 
 _POSTINGS = f"""{WORDS},
 postings AS (SELECT word, text_id, count(*) AS n FROM words GROUP BY word, text_id)"""
@@ -25,7 +25,7 @@ FROM counts QUALIFY place <= 10
 
 def top_words_per_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each length."""
-    counts = count_words(read_table(spark, data_dir, "text_lines"))
+    counts = count_words(read_text_lines(spark, data_dir))
     return vocabulary.top_words_by_length(counts, k=10)
 
 
@@ -40,7 +40,7 @@ FROM counts WINDOW ranking AS (ORDER BY n DESC, word)
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's rank, and how much of the text the words up to it cover."""
-    return vocabulary.rank_words(count_words(read_table(spark, data_dir, "text_lines")))
+    return vocabulary.rank_words(count_words(read_text_lines(spark, data_dir)))
 
 
 VOCABULARY_GROWTH_SQL = f"""
@@ -59,7 +59,7 @@ SELECT *, CAST(sum(n_new) OVER (ORDER BY written_day) AS BIGINT) AS n_vocabulary
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words written, distinct and new per day, and the size of the vocabulary so far."""
-    return vocabulary.growth_by_day(read_table(spark, data_dir, "text_lines"))
+    return vocabulary.growth_by_day(read_text_lines(spark, data_dir))
 
 
 WORD_DRIFT_SQL = f"""
@@ -77,7 +77,7 @@ FROM sides WHERE n_now > 0 OR n_archived > 0
 
 def word_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's word counts against those of the archived runs."""
-    current = count_words(read_table(spark, data_dir, "text_lines"))
+    current = count_words(read_text_lines(spark, data_dir))
     archived = parse_archive(read_table(spark, data_dir, "archived_counts"))
     return vocabulary.compare_counts(current, archived)
 
@@ -98,7 +98,7 @@ FROM points GROUP BY folder
 
 def word_frequency_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A power law of count against rank for each folder, which predicts its key skew."""
-    counts = count_words(read_table(spark, data_dir, "text_lines"), by=["folder"])
+    counts = count_words(read_text_lines(spark, data_dir), by=["folder"])
     return vocabulary.fit_power_law(counts, "folder")
 
 
@@ -114,7 +114,7 @@ GROUP BY word, block_no
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index from each word to its texts, in blocks of 100."""
-    index = search.build_inverted_index(read_table(spark, data_dir, "text_lines"), block_size=100)
+    index = search.build_inverted_index(read_text_lines(spark, data_dir), block_size=100)
     return write_table(index, fresh_folder(spark, "inverted-index"))
 
 
@@ -134,7 +134,7 @@ FROM scored QUALIFY place <= 5
 
 def text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that best set each text apart."""
-    return search.find_keywords(read_table(spark, data_dir, "text_lines"), k=5)
+    return search.find_keywords(read_text_lines(spark, data_dir), k=5)
 
 
 CONCORDANCE_SQL = f"""
@@ -151,7 +151,7 @@ FROM placed_words WHERE lower(word) IN (SELECT term FROM terms WHERE length(term
 def word_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of the longer words of the inline list, with three words on each side."""
     terms = search.search_terms(read_table(spark, data_dir, "inline_lines"), min_length=5)
-    return search.concordance(read_table(spark, data_dir, "text_lines"), terms, width=3)
+    return search.concordance(read_text_lines(spark, data_dir), terms, width=3)
 
 
 PHRASE_COUNTS_SQL = f"""
@@ -169,7 +169,7 @@ FROM phrases WHERE phrase IS NOT NULL GROUP BY phrase, n_words HAVING count(*) >
 
 def phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of two and three words that occur at least twice."""
-    return phrases.count_phrases(read_table(spark, data_dir, "text_lines"), max_words=3, min_count=2)
+    return phrases.count_phrases(read_text_lines(spark, data_dir), max_words=3, min_count=2)
 
 
 COLLOCATIONS_SQL = f"""
@@ -184,14 +184,14 @@ QUALIFY n >= 5
 
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift of each pair of adjacent words that occurs at least five times."""
-    return phrases.find_collocations(read_table(spark, data_dir, "text_lines"), min_count=5)
+    return phrases.find_collocations(read_text_lines(spark, data_dir), min_count=5)
 
 
 def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's PageRank in the graph of which word follows which, to within 0.1%."""
-    return rank_by_links(read_table(spark, data_dir, "text_lines"), damping=0.85, tolerance=1e-3)
+    return rank_by_links(read_text_lines(spark, data_dir), damping=0.85, tolerance=1e-3)
 
 
 def word_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family of one-letter variants of each word of six or more characters."""
-    return variant_families(count_words(read_table(spark, data_dir, "text_lines")), min_length=6)
+    return variant_families(count_words(read_text_lines(spark, data_dir)), min_length=6)

@@ -1,5 +1,7 @@
 """Queries that count words and publish the result."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallymill.plans.common_sql import ARCHIVED, COUNTS, IS_BLANK, WORDS
 from tallymill.runtime.scratch import fresh_folder
 from tallymill.runtime.tasks import spread
 from tallymill.sources.exports import read_keyed, read_shards
+from tallymill.sources.inline import from_rows
 from tallymill.sources.tables import read_table
 from tallymill.sources.uploads import restore_uploads
 
@@ -85,9 +88,8 @@ def blank_line_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that a word count of all lines gathered on its way."""
     lines = read_table(spark, data_dir, "text_lines")
     counters = word_count.count_lines(lines, f"{fresh_folder(spark, 'counters')}/counts").counters
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(value).cast("bigint").alias(name) for name, value in vars(counters).items())
-    )
+    schema = "total_lines bigint, empty_lines bigint, n_words bigint"
+    return from_rows(spark, [astuple(counters)], schema)
 
 
 FOLDER_WORD_COUNTS_SQL = f"""

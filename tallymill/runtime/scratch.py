@@ -3,11 +3,12 @@
 Nothing here lives on an executor's own disk, so losing an executor loses no finished work.
 """
 
+import atexit
 import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from tallymill.runtime import storage
 
 log = logging.getLogger(__name__)
 
+_until_exit = ExitStack()
+atexit.register(_until_exit.close)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder as a URI. Only a single-machine session may leave it unset."""
@@ -50,15 +54,22 @@ def temporary_folder(parent: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, into a reliable checkpoint.
-
-    Besides saving work, this matters before a join on a skewed key: adaptive execution splits a
-    hot key only if neither side is an aggregate that shares the join's shuffle.
-    """
+    """Compute ``rows`` once, now, into a reliable checkpoint."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
+def work_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, into a Parquet table that lasts until the application exits.
+
+    This is the form for the inputs of joins. Spark knows a table's real size, whereas a checkpoint
+    keeps a guess that ignores ``explode``, so only what is truly small gets broadcast. And a hot
+    key is split only if neither side is an aggregate that shares the join's shuffle.
+    """
+    folder = _until_exit.enter_context(temporary_folder(shared_root(rows.sparkSession)))
+    return write_table(rows, f"{folder}/table")
+
+
 def write_table(rows: DataFrame, location: storage.Location) -> DataFrame:
     """Write a new Parquet table and return it. Fails if ``location`` already exists."""
     uri = storage.qualify(rows.sparkSession, location)

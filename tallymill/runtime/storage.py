@@ -9,7 +9,7 @@ import re
 from typing import BinaryIO
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 Location = str | os.PathLike
@@ -81,11 +81,14 @@ def file_size(uri: str) -> int | None:
     return info.size if info.type == FileType.File else None
 
 
-def file_names(folder: str) -> list[str]:
-    """The sorted names of the files directly in a folder; none if the folder is missing."""
-    file_system, path = locate(folder)
-    entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries if entry.type == FileType.File)
+def files_in(folder: str) -> dict[str, int]:
+    """The sizes of the files directly in a folder, in order of name; none if it is missing."""
+    return {entry.base_name: entry.size for entry in _entries(folder) if entry.is_file}
+
+
+def folders_in(folder: str) -> list[str]:
+    """The names of the folders directly in a folder, in order; none if it is missing."""
+    return [entry.base_name for entry in _entries(folder) if not entry.is_file]
 
 
 def rename(source: str, target: str) -> None:
@@ -94,6 +97,12 @@ def rename(source: str, target: str) -> None:
     file_system.move(path, locate(target)[1])
 
 
+def _entries(folder: str) -> list[FileInfo]:
+    file_system, path = locate(folder)
+    entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+    return sorted(entries, key=lambda entry: entry.base_name)
+
+
 def _volume(uri: str) -> str:
     parsed = _URI.fullmatch(uri)
     scheme = _ARROW_SCHEMES.get(parsed["scheme"], parsed["scheme"])

@@ -16,10 +16,18 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def values_of(column: pa.Array) -> list:
+    """A column as Python objects. Going through NumPy is many times faster where it is lossless."""
+    is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    if pa.types.is_string(column.type) or (is_number and column.null_count == 0):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Stream the rows of Arrow batches."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(values_of, batch.columns))
 
 
 def batches_of(

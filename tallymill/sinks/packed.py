@@ -7,7 +7,7 @@ from tallymill.functions.file_names import ShardNames
 from tallymill.functions.numbers import divide_down
 from tallymill.functions.text import format_pair
 from tallymill.operators.ordering import running_totals
-from tallymill.runtime.scratch import materialize, write_table
+from tallymill.runtime.scratch import materialize, work_table, write_table
 from tallymill.runtime.storage import Location
 from tallymill.sinks.export import Export
 from tallymill.sinks.quarantine import null_faults, screen
@@ -35,7 +35,7 @@ def write_packed(
     """
     usable, rejected = screen(rows, null_faults(key, value), quarantine)
     lines = usable.select(key, format_pair(key, value).alias("line"))
-    index = materialize(_lay_out(lines, key, max_files))
+    index = work_table(_lay_out(lines, key, max_files))
     placed = lines.join(index.select(key, "shard_no"), key)
     export = write_shards(
         placed, folder, max_files, shard_by="shard_no", order_by=[key], names=names, staging=staging
@@ -59,7 +59,7 @@ def _lay_out(lines: DataFrame, key: str, max_files: int) -> DataFrame:
 
     # One row per file, so at most max_files of them.
     files = sorted(blocks.groupBy("span").agg(F.min(start)).collect())
-    spans, origins = (F.lit([file[field] for file in files]).cast("array<long>") for field in (0, 1))
+    spans, origins = (F.lit([file[at] for file in files]).cast("array<long>") for at in (0, 1))
     shard_no = (F.array_position(spans, F.col("span")) - 1).cast("int")
     return blocks.select(
         key,

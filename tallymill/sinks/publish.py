@@ -5,7 +5,6 @@ several are joined in the staging folder. Only then are files renamed into place
 never shows a half-written file, and a missing part stops the export before anything is visible.
 """
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -58,7 +57,7 @@ class Publisher:
         Readers would take them for part of the new export, and they are not ours to remove.
         Where files are numbered per key, ``key`` extracts that from ``file_name``.
         """
-        if not storage.file_names(self.folder):
+        if not storage.files_in(self.folder):
             return
         files = list_folder(parts.sparkSession, self.folder)
         leftovers = files.where(F.col("file_name").rlike(pattern)).join(parts, "file_name", "anti")

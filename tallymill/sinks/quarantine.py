@@ -1,15 +1,16 @@
 """Setting aside the rows that a job cannot use, so that none is lost silently."""
 
-import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.file_names import MAX_KEY_BYTES
 from tallymill.runtime import storage
-from tallymill.runtime.scratch import write_table
+from tallymill.runtime.scratch import materialize, write_table
 
 Faults = Mapping[str, Column]
 
@@ -37,14 +38,24 @@ def screen(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the usable rows, and the rejected ones with the first fault as their ``reason``.
 
-    Rejected rows are written now, to a new ``run=...`` partition of the Parquet table at
-    ``quarantine``. Without a quarantine, any such row is an error.
+    Rejected rows are written now, to the Parquet table at ``quarantine``. Without a quarantine,
+    any such row is an error.
     """
     reason = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
-    rejected = rows.where(reason.isNotNull()).withColumn("reason", reason)
+    faulty = reduce(or_, faults.values())
+    rejected = rows.where(faulty).withColumn("reason", reason)
     if quarantine is not None:
-        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        rejected = write_table(rejected, f"{quarantine}/run={run}")
+        rejected = _record(rejected, storage.qualify(rows.sparkSession, quarantine))
     elif example := rejected.select("reason").first():
         raise RejectedRowError(f"found a row with {example.reason}, and no quarantine was given")
     return rows.where(reason.isNull()), rejected
+
+
+def _record(rejected: DataFrame, table: str) -> DataFrame:
+    """Add a ``run=...`` partition, unless this is a rerun whose rows the newest one holds."""
+    if runs := storage.folders_in(table):
+        rejected = materialize(rejected)
+        newest = rejected.sparkSession.read.schema(rejected.schema).parquet(f"{table}/{runs[-1]}")
+        if rejected.exceptAll(newest).isEmpty():
+            return rejected
+    return write_table(rejected, f"{table}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}")

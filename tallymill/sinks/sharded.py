@@ -1,7 +1,5 @@
 """Exporting lines to numbered text files, unescaped in UTF-8 and each followed by LF."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +10,10 @@ from tallymill.runtime import storage
 from tallymill.runtime.session import parallelism
 from tallymill.sinks.export import Export
 from tallymill.sinks.frame import NO_FRAME, Frame
-from tallymill.sinks.parts import arrange, write_parts
+from tallymill.sinks.parts import PART_COLUMNS, arrange, write_parts
 from tallymill.sinks.publish import publishing
 from tallymill.sinks.quarantine import null_faults, screen
-from tallymill.sources.files import list_folder
+from tallymill.sources.inline import from_rows
 
 SHARD_NAMES = ShardNames()
 
@@ -39,21 +37,17 @@ def write_lines(
     with publishing(spark, folder, staging) as publisher:
         written = f"{publisher.staging}/lines"
         usable.select(column).write.text(written, compression="none", lineSep="\n")
-        staged = list_folder(spark, written).select(
-            (F.row_number().over(Window.orderBy("file_name")) - 1).alias("part_no"),
-            F.col("file_path").alias("part_path"),
-            "n_bytes",
-        )
-        n_parts = staged.count()
-        n_files = _published_count(publisher.folder, names) or max(n_parts, 1)
-        blanks = spark.range(n_parts, max(n_parts, n_files)).toDF("part_no")
-        parts = staged.unionByName(blanks, allowMissingColumns=True).withColumns(
-            {
-                "n_bytes": F.zeroifnull("n_bytes"),
-                "n_lines": F.lit(None).cast("bigint"),
-                "file_name": names.name(F.col("part_no") % n_files, F.lit(n_files)),
-            }
-        )
+        staged = [
+            (f"{written}/{name}", size)
+            for name, size in storage.files_in(written).items()
+            if name.startswith("part-") and size > 0
+        ]
+        n_earlier = max(map(names.implied_count, storage.files_in(publisher.folder)), default=0)
+        n_files = n_earlier or len(staged) or 1
+        staged += [(None, 0)] * (n_files - len(staged))
+        listed = [(at, path, None, size) for at, (path, size) in enumerate(staged)]
+        file_name = names.name(F.col("part_no") % n_files, F.lit(n_files))
+        parts = from_rows(spark, listed, PART_COLUMNS).withColumn("file_name", file_name)
         return Export(publisher.folder, publisher.publish(parts), rejected)
 
 
@@ -111,18 +105,6 @@ def _require_files(n_files: int) -> None:
         raise ValueError(f"cannot write {n_files} files")
 
 
-def _published_count(folder: str, names: ShardNames) -> int:
-    """How many files an earlier run set out to publish, going by their names; 0 without one."""
-    letters = [run[0] for run in re.findall("S+|N+", names.template)]
-    matches = filter(None, map(re.compile(names.pattern).match, storage.file_names(folder)))
-    implied = (
-        int(number) + (letter == "S")
-        for match in matches
-        for letter, number in zip(letters, match.groups())
-    )
-    return max(implied, default=0)
-
-
 def _publish_shards(
     arranged: DataFrame,
     column: str,

@@ -54,6 +54,19 @@ def read_shards(
     return read_files(files, verbatim=True, number_by=[] if numbered else None)
 
 
+def read_packed(index: DataFrame, key: str, folder: Location, names: ShardNames) -> DataFrame:
+    """Every ``line`` of the keys that are left in the index of a packed export.
+
+    Only those keys' bytes are read, so filtering the index makes this a lookup.
+    """
+    files = list_folder(index.sparkSession, folder).where(F.col("file_name").rlike(names.pattern))
+    start = F.col("start_byte")
+    blocks = index.select(key, "shard_no", start, (start + F.col("n_bytes")).alias("end_byte"))
+    located = blocks.join(files.withColumn("shard_no", names.index_of("file_name")), "shard_no")
+    lines = read_files(located, verbatim=True, start=start, end=F.col("end_byte"))
+    return lines.select(key, "line")
+
+
 def measure_files(files: DataFrame) -> DataFrame:
     """Add to a listing each file's ``n_lines``, counted from its content."""
     lines = read_files(files, verbatim=True)

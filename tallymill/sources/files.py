@@ -8,13 +8,13 @@ import gzip
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.file_names import base_name, is_gzip, is_hidden
 from tallymill.operators.chunks import split_into_chunks
 from tallymill.runtime import storage
-from tallymill.runtime.session import parallelism
+from tallymill.runtime.session import listing_settings, parallelism, settings
 from tallymill.runtime.tasks import map_partitions
 from tallymill.sources.line_chunks import CHUNKS_PER_BATCH, first_line_length, line_chunks
 
@@ -25,7 +25,8 @@ _BLOCK = ("file_path", "compressed", "chunk_start", "chunk_length")
 def list_files(spark: SparkSession, pattern: storage.Location) -> DataFrame:
     """The visible, non-empty files at or below whatever a path or glob pattern matches."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return as_listing(reader.load(storage.qualify(spark, pattern)))
+    with settings(spark, listing_settings(spark)):
+        return as_listing(reader.load(storage.qualify(spark, pattern)))
 
 
 def list_folder(spark: SparkSession, folder: storage.Location) -> DataFrame:
@@ -49,15 +50,15 @@ def read_files(
     *,
     verbatim: bool = False,
     number_by: Sequence[str] | None = None,
-    margins: tuple[int, int] = (0, 0),
+    start: Column | int = 0,
+    end: Column | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Repeat each row of a listing for every ``line`` of its file.
 
     Plain files are read in blocks, so a large one is shared between tasks, and no line is ever
     shuffled. Ill-formed UTF-8 becomes U+FFFD. With ``verbatim`` only LF ends a line and nothing
-    is decompressed; ``margins`` are then the bytes of whole lines to skip at a file's start and
-    end.
+    is decompressed; the byte offsets ``start`` and ``end`` can then select a run of whole lines.
 
     ``number_by`` adds ``line_no``, which runs from 1 through the files that agree in these
     columns, in order of their paths. All but the last of their blocks are then read twice.
@@ -65,8 +66,8 @@ def read_files(
     compressed = F.lit(False) if verbatim else is_gzip("file_path")
     size = F.when(compressed, F.col("n_bytes")).otherwise(block_bytes)
     blocks = (
-        split_into_chunks(files, F.col("n_bytes") - sum(margins), size)
-        .withColumns({"compressed": compressed, "chunk_start": F.col("chunk_start") + margins[0]})
+        split_into_chunks(files, (F.col("n_bytes") if end is None else end) - start, size)
+        .withColumns({"compressed": compressed, "chunk_start": F.col("chunk_start") + start})
         .select(F.struct(*files.columns).alias("file"), *_BLOCK)
     )
     numbered = number_by is not None

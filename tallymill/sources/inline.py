@@ -1,11 +1,21 @@
-"""Lines that a caller hands over in memory."""
+"""Data that is handed over in memory."""
 
 from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tallymill.runtime.tasks import as_struct, batches_of
+
+
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Like ``createDataFrame``, but through Arrow, so that no Python task is needed to read it."""
+    arrow_schema = to_arrow_schema(as_struct(schema))
+    table = pa.Table.from_batches(batches_of(rows, arrow_schema), arrow_schema)
+    return spark.createDataFrame(table if table.num_rows else arrow_schema.empty_table())
 
 
 def from_lines(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
     """One row per element, repeats included, in the column ``line``."""
-    return spark.createDataFrame(pa.table({"line": pa.array(lines, pa.string())}))
+    return from_rows(spark, zip(lines), "line string")

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime.storage import Location
+from tallymill.runtime.tasks import spread
 
 SCHEMAS = {
     "text_lines": (
@@ -38,3 +39,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{os.fspath(data_dir)}/{name}.parquet")
+
+
+def read_text_lines(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Read ``text_lines`` for tokenizing, which is worth all cores even for a single small file."""
+    return spread(read_table(spark, data_dir, "text_lines"))

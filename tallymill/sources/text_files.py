@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.file_names import is_gzip, is_hidden
 from tallymill.runtime import storage
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.session import parallelism
+from tallymill.runtime.session import listing_settings, parallelism, settings
 from tallymill.sources.files import list_files, read_files
 from tallymill.sources.line_chunks import gzip_damage
 
@@ -32,12 +32,10 @@ class TextInput:
 def read_lines(spark: SparkSession, pattern: storage.Location) -> TextInput:
     """Read the files at or below a path or glob pattern into the column ``line``."""
     unpacked = read_listed(list_files(spark, pattern).where(is_gzip("file_path")))
-    name = F.col("_metadata.file_name")
-    plain = (
-        spark.read.text(storage.qualify(spark, pattern), recursiveFileLookup=True)
-        .where(~is_gzip(name) & ~is_hidden(name))
-        .select(F.make_valid_utf8("value").alias("line"))
-    )
+    with settings(spark, listing_settings(spark)):
+        text = spark.read.text(storage.qualify(spark, pattern), recursiveFileLookup=True)
+    name, line = F.col("_metadata.file_name"), F.make_valid_utf8("value").alias("line")
+    plain = text.where(~is_gzip(name) & ~is_hidden(name)).select(line)
     return TextInput(plain.unionByName(unpacked.lines.select("line")), unpacked.damaged)
 
 

@@ -10,18 +10,21 @@ from tallymill.sources.files import as_listing
 from tallymill.streaming.job import StreamJob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark would skip a file that is moved in with a week-old modification time.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def watch_table(
     spark: SparkSession, inbox: storage.Location, schema: StructType | str
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(schema).parquet(storage.qualify(spark, inbox))
+    reader = spark.readStream.options(**_ANY_AGE).schema(schema)
+    return reader.parquet(storage.qualify(spark, inbox))
 
 
 def watch_files(spark: SparkSession, inbox: storage.Location) -> DataFrame:
     """A stream that lists the files appearing in or below a folder. They must appear complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").options(**_ANY_AGE).schema(_BINARY_FILE)
     return as_listing(reader.load(storage.qualify(spark, inbox), recursiveFileLookup=True))
 
 
@@ -29,4 +32,4 @@ def backfill(job: StreamJob, deliveries: Iterable[DataFrame], inbox: storage.Loc
     """Deliver a backlog to a job's inbox, resuming the job after each delivery until it is done."""
     for rows in deliveries:
         rows.write.mode("append").parquet(storage.qualify(rows.sparkSession, inbox))
-        job.start(watch_table(rows.sparkSession, inbox, rows.schema)).awaitTermination()
+        job.run(watch_table(rows.sparkSession, inbox, rows.schema))

@@ -1,14 +1,18 @@
 """What all streaming jobs share: a checkpoint and a store that advance together."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.incremental.store import Load, Store
-from tallymill.runtime.session import settings
+from tallymill.runtime.session import listing_settings, settings
 from tallymill.runtime.storage import Location
 
+log = logging.getLogger(__name__)
+
+_POLL_SECONDS = 60
 # Results are written as soon as they change, so a batch without input has nothing to add.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -53,3 +57,16 @@ class StreamJob(ABC):
         )
         with settings(stream.sparkSession, _NO_EMPTY_BATCHES):
             return writer.start()
+
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """Like :meth:`start`, but wait for the end, and warn of rows behind the watermark."""
+        spark = stream.sparkSession
+        with settings(spark, listing_settings(spark)):
+            query, ended, reported = self.start(stream, interval), False, -1
+            while not ended:
+                ended = query.awaitTermination(_POLL_SECONDS)
+                for batch in query.recentProgress:
+                    dropped = sum(each.numRowsDroppedByWatermark for each in batch.stateOperators)
+                    if dropped and batch.batchId > reported:
+                        reported = batch.batchId
+                        log.warning("batch %d: %d row(s) came too late", reported, dropped)

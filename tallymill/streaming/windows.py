@@ -4,8 +4,11 @@ The watermark on ``received_at`` only tells Spark when to forget: results are st
 they change, so the newest windows never wait for later input.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,9 @@ from tallymill.streaming.job import StreamJob
 MAX_DISORDER = "1 day"
 
 LINE_COUNTERS = LatestTable(
-    "line_counters", "window_start timestamp, folder string", "total_lines bigint, empty_lines bigint"
+    "line_counters",
+    "window_start timestamp, folder string",
+    "total_lines bigint, empty_lines bigint",
 )
 WINDOW_COUNTS = SummedTable("window_counts", "window_start timestamp, word string", "n bigint")
 SET_ASIDE = Table(
@@ -40,8 +45,18 @@ DAY_LISTS = LatestTable(
 
 
 def without_redeliveries(lines: DataFrame) -> DataFrame:
-    """Drop exact copies. They share their ``received_at``, so the watermark bounds the state."""
-    return lines.withWatermark("received_at", MAX_DISORDER).dropDuplicates(["line_id", "received_at"])
+    """Drop exact copies. They share their ``received_at``, so the watermark bounds the state.
+
+    Spark's streaming operator shuffles every copy to one task, so a flood of copies of one line is
+    thinned out first, within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
+
+    thinned = lines.mapInArrow(thin_out, lines.schema).withWatermark("received_at", MAX_DISORDER)
+    return thinned.dropDuplicates(["line_id", "received_at"])
 
 
 class BlankLineMonitor(StreamJob):
@@ -115,7 +130,9 @@ class TrendingWords(StreamJob):
     ``rise`` is ``n / (n_before + 1)``, and a word needs ``min_count`` occurrences to be listed.
     """
 
-    def __init__(self, spark: SparkSession, root: Location, k: int = 10, min_count: int = 5) -> None:
+    def __init__(
+        self, spark: SparkSession, root: Location, k: int = 10, min_count: int = 5
+    ) -> None:
         super().__init__(spark, root)
         self._k = k
         self._min_count = min_count
@@ -134,7 +151,8 @@ class TrendingWords(StreamJob):
         nearby = day.between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
         rises = _with_rise(load.read(DAY_COUNTS, lambda rows: rows.where(nearby)))
         eligible = rises.where((day >= first) & (F.col("n") >= self._min_count))
-        top = top_per_key(eligible, ["received_day"], [F.desc("rise"), F.desc("n"), "word"], self._k)
+        order = [F.desc("rise"), F.desc("n"), "word"]
+        top = top_per_key(eligible, ["received_day"], order, self._k)
         entries = F.collect_list(F.struct("place", "word", "n", "n_before", "rise"))
         lists = top.groupBy(day).agg(entries.alias("words"))
         load.add(DAY_LISTS, lists.withColumn("batch_id", F.lit(batch_id)))
@@ -144,6 +162,7 @@ class TrendingWords(StreamJob):
 
 
 def _with_rise(day_counts: DataFrame) -> DataFrame:
-    day_before = Window.partitionBy("word").orderBy(F.unix_date("received_day")).rangeBetween(-1, -1)
-    counts = day_counts.withColumn("n_before", F.zeroifnull(F.sum("n").over(day_before)))
+    by_day = Window.partitionBy("word").orderBy(F.unix_date("received_day"))
+    day_before = F.sum("n").over(by_day.rangeBetween(-1, -1))
+    counts = day_counts.withColumn("n_before", F.zeroifnull(day_before))
     return counts.withColumn("rise", F.col("n") / (F.col("n_before") + 1))

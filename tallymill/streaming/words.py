@@ -62,7 +62,11 @@ class WordsByLengthExport(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: Location, folder: Location, prefix: str = LENGTH_NAMES.prefix
+        self,
+        spark: SparkSession,
+        root: Location,
+        folder: Location,
+        prefix: str = LENGTH_NAMES.prefix,
     ) -> None:
         super().__init__(spark, root)
         self._folder = folder

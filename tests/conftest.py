@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallymill.runtime.session import settings
+from tallymill.runtime.session import SESSION_SETTINGS, settings
 from tests import odd_tables
 
 
@@ -19,12 +19,11 @@ def spark(tmp_path_factory):
     """Tasks get a second attempt, and the time zone is not UTC, so that reliance on it shows."""
     session = (
         SparkSession.builder.master("local[*, 2]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -138,7 +138,10 @@ def _keyed_pairs(draw: random.Random) -> list[tuple]:
     pairs += [("void", None), ("marked", f"{BOM}first"), *(("hot", value) for value in VALUES * 3)]
     pairs.append(("hot", "copied\nvalue"))
     times = [None, *(_at(minutes) for minutes in (0, 30, 60.001, 90, 120, 150, 175, 500))]
-    return [(at, draw.choice([-1, 2, 10]), *pair, draw.choice(times)) for at, pair in enumerate(pairs)]
+    return [
+        (pair_id, draw.choice([-1, 2, 10]), *pair, draw.choice(times))
+        for pair_id, pair in enumerate(pairs)
+    ]
 
 
 def _keyed_groups(draw: random.Random) -> list[tuple]:

@@ -78,7 +78,8 @@ def test_amount_statistics_are_exact_however_they_are_divided(parts):
 
 def test_a_variance_beyond_doubles_is_infinite():
     aggregate = AmountStatistics()
-    assert aggregate.finish(reduce(aggregate.add, [1e300, -1e300], aggregate.start()))[2] == math.inf
+    accumulator = reduce(aggregate.add, [1e300, -1e300], aggregate.start())
+    assert aggregate.finish(accumulator) == (2, 0.0, math.inf, -1e300, 1e300)
 
 
 def test_retried_tasks_count_once_in_a_flat_map(spark):

@@ -58,7 +58,7 @@ def test_an_import_rejects_broken_files_whole(spark, tmp_path):
     folder = put_files(tmp_path / "in", SOURCES | BROKEN)
     with pytest.raises(RejectedRowError, match="broken_frame"):
         import_keyed_files(spark, folder, tmp_path / "pairs", frame=FRAME)
-    quarantine = str(tmp_path / "quarantine")
-    pairs = import_keyed_files(spark, folder, tmp_path / "pairs", frame=FRAME, quarantine=quarantine)
+    table, quarantine = tmp_path / "pairs", str(tmp_path / "quarantine")
+    pairs = import_keyed_files(spark, folder, table, frame=FRAME, quarantine=quarantine)
     assert sorted(pairs.collect()) == PAIRS
     assert spark.read.parquet(quarantine).count() == len(BROKEN)

@@ -60,7 +60,8 @@ def test_many_loads_leave_few_folders_to_read(spark, tmp_path):
 
 
 def test_a_backlog_is_cut_into_successive_loads(spark):
-    loads = [sorted(row.id for row in rows.collect()) for rows in cut_into_loads(spark.range(90), "id", 3)]
+    parts = cut_into_loads(spark.range(90), "id", 3)
+    loads = [sorted(row.id for row in part.collect()) for part in parts]
     assert sum(loads, []) == list(range(90))
     assert all(25 <= len(load) <= 35 for load in loads)
 
@@ -96,11 +97,10 @@ def test_only_changed_files_are_read_for_words(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("step", [1, -1], ids=["in order", "correction first"])
 def test_a_correction_takes_back_exactly_what_the_sale_added(spark, tmp_path, step):
     totals = SalesTotals(spark, tmp_path)
-    loads = [
-        [(1, "ann", 0.01, START, START), (2, "ann", 1e17, START, START), (3, "bo", 1.0, None, START)],
-        [(2, "cy", 5.0, START, LATER), (3, "bo", None, None, LATER)],
-    ]
-    for load_id, sales in enumerate(loads[::step]):
+    first = [(1, "ann", 0.01, None, START), (2, "ann", 1e17, None, START)]
+    first.append((3, "bo", 1.0, None, START))
+    corrections = [(2, "cy", 5.0, START, LATER), (3, "bo", None, None, LATER)]
+    for load_id, sales in enumerate([first, corrections][::step]):
         totals.merge(load_id, spark.createDataFrame(sales, SCHEMAS["person_sales"]))
     assert sorted(totals.read().collect()) == [("ann", 1, 0.01), ("cy", 1, 5.0)]
     assert totals.current_sales().count() == 3

@@ -35,7 +35,8 @@ def inbox(spark, tmp_path):
 
 
 def words_by_file(folder):
-    return {name: " ".join(sorted(text.decode().split())) for name, text in contents(folder).items()}
+    files = contents(folder)
+    return {name: " ".join(sorted(text.decode().split())) for name, text in files.items()}
 
 
 @pytest.mark.parametrize("job", [word_count.count_files, words_by_length.export_files])
@@ -120,7 +121,8 @@ def test_export_compact_and_import_commands(spark, run, tmp_path):
     spark.createDataFrame([("a/b", "x")], ["k", "v"]).write.parquet(str(table))
     for uid in ("u1", "u2"):
         options = ["--key", "k", "--value", "v", "--uid", uid, "--header", "H"]
-        assert run("export", "--input", table, "--output", files, *options) == "files=1 quarantined=0"
+        printed = run("export", "--input", table, "--output", files, *options)
+        assert printed == "files=1 quarantined=0"
     superseded = run("compact", files, "--header", "H").split()
     assert sorted(superseded) == [f"file:{files}/key-a%2Fb-u{n}.txt" for n in (1, 2)]
     assert run("import", "--input", files, "--output", loaded, "--header", "H") == "pairs=2"

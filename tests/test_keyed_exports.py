@@ -39,7 +39,8 @@ def test_files_and_manifest(export, out, tmp_path):
     manifest = export(PAIRS, staging=tmp_path / "staging").manifest
     assert contents(out) == FILES
     assert contents(tmp_path / "staging") == {}
-    assert sorted(manifest.select("export_uid", "key", "file_path", "n_lines", "n_bytes").collect()) == [
+    listed = manifest.select("export_uid", "key", "file_path", "n_lines", "n_bytes")
+    assert sorted(listed.collect()) == [
         ("r1", "1", f"file:{out}/key-1-r1.txt", 1, 2),
         ("r1", "2", f"file:{out}/key-2-r1.txt", 3, 9),
     ]
@@ -106,6 +107,13 @@ def test_unusable_rows_are_quarantined_with_their_reason(spark, export, out, tmp
     assert contents(out) == FILES
 
 
+def test_a_rerun_quarantines_only_if_it_rejects_something_new(spark, export, tmp_path):
+    for value in ("a", "a", "b"):
+        assert export([(None, value)], quarantine=tmp_path / "quarantine").quarantined.count() == 1
+    stored = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted(row.value for row in stored) == ["a", "b"]
+
+
 def test_without_a_quarantine_an_unusable_row_is_fatal(export, out):
     with pytest.raises(RejectedRowError, match="empty_key"):
         export([*PAIRS, ("", "a")])

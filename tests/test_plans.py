@@ -34,9 +34,8 @@ def test_top_words_are_cut_before_their_shuffle(spark, sample_dir):
 
 def test_a_join_on_a_hot_word_is_split_when_nothing_can_be_broadcast(spark, many_tasks):
     own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
-    lines = spark.range(6_000).select(
-        F.col("id").alias("text_id"), F.when(F.col("id") > 500, "the").otherwise(own_word).alias("line")
-    )
+    line = F.when(F.col("id") > 500, "the").otherwise(own_word)
+    lines = spark.range(6_000).select("id", line).toDF("text_id", "line")
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -249,7 +249,8 @@ def test_genre_classifier_is_naive_bayes(spark, data_dir):
 
     def score(text, genre):
         seen = ((n, used[genre][word]) for word, n in texts[text].items() if word in known)
-        return math.log(priors[genre]) + sum(n * math.log((c + 0.1) / sizes[genre]) for n, c in seen)
+        evidence = sum(n * math.log((count + 0.1) / sizes[genre]) for n, count in seen)
+        return math.log(priors[genre]) + evidence
 
     rows = models.genre_classifier(spark, data_dir).collect()
     assert Counter(row[:2] for row in rows) == Counter(roles.items())

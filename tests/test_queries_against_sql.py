@@ -47,6 +47,7 @@ STATEMENTS = {
     exports.keyed_export_rerun: exports.LAST_BATCH_PER_KEY_SQL,
     exports.keyed_export_ordered: exports.ORDERED_LINES_SQL,
     exports.keyed_export_rolling: exports.ROLLING_FILES_SQL,
+    exports.packed_files_import: exports.PACKED_LINES_SQL,
     exports.sales_daily_report_export: exports.DAILY_REPORT_LINES_SQL,
     exports.user_sink_commit: exports.KEY_VOLUMES_SQL,
     audits.writer_results_manifest: audits.FINAL_NAMES_SQL,

@@ -8,7 +8,8 @@ from tests.support import contents
 
 
 def numbers(spark, count, partitions=4):
-    return spark.range(count, numPartitions=partitions).withColumn("line", F.col("id").cast("string"))
+    ids = spark.range(count, numPartitions=partitions)
+    return ids.withColumn("line", F.col("id").cast("string"))
 
 
 def test_each_partition_becomes_a_file(spark, tmp_path):
@@ -53,7 +54,8 @@ def test_several_tasks_write_each_sorted_file(spark, tmp_path):
     export = write_sorted(numbers(spark, 2_000), tmp_path, 2, [F.desc("id")])
     lines = b"".join(content for _, content in sorted(contents(tmp_path).items())).split()
     assert list(map(int, lines)) == list(reversed(range(2_000)))
-    assert all(file.n_parts > 1 and 800 < file.n_lines < 1_200 for file in export.manifest.collect())
+    files = export.manifest.collect()
+    assert all(file.n_parts > 1 and 800 < file.n_lines < 1_200 for file in files)
 
 
 def test_the_index_of_packed_files_points_at_each_keys_lines(spark, many_tasks, tmp_path):

@@ -8,7 +8,7 @@ from tallymill.operators import sketches
 
 def test_overlap_of_large_and_unequal_sets(spark):
     spans = {"a": (0, 300_000), "b": (100_000, 400_000), "c": (0, 30_000), "d": (-9, -1)}
-    bounds = spark.createDataFrame([(key, *span) for key, span in spans.items()], ["key", "lo", "hi"])
+    bounds = spark.createDataFrame([(key, *spans[key]) for key in spans], ["key", "lo", "hi"])
     rows = bounds.select("key", F.explode(F.sequence("lo", "hi")).alias("value"))
     found = {a + b: x for a, b, x in sketches.estimate_overlap(rows, "key", "value").collect()}
     expected = {"ab": 0.5, "ac": 0.1, "ad": 0, "bc": 0, "bd": 0, "cd": 0}

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tallymill.functions.text import format_pair, is_blank, words_of
 from tallymill.operators.word_rules import WordRule, count_words_by_rule
@@ -82,7 +81,7 @@ def test_adjacent_words_stay_within_a_line(spark):
 
 def test_a_pair_with_a_null_side_is_null(spark):
     pairs = spark.createDataFrame([("", 1), (None, 1), ("a", None)], "key string, value long")
-    assert pairs.select(format_pair("key", F.col("value"))).collect() == [(": 1",), (None,), (None,)]
+    assert pairs.select(format_pair("key", "value")).collect() == [(": 1",), (None,), (None,)]
 
 
 def test_a_callers_word_rule(spark):
