@@ -20,7 +20,8 @@ class _WordTable(Table):
         )
 
 
-SEEN_LINES = Table("seen_lines", "line_id bigint", "received_at timestamp")
+# A number, because by default Spark writes timestamps in a form that has no Parquet statistics.
+SEEN_LINES = Table("seen_lines", "line_id bigint", "arrival bigint")
 WORDS = _WordTable(
     "words", "word string", "n bigint, first_received_at timestamp, last_received_at timestamp"
 )
@@ -36,9 +37,9 @@ class LineWordCounts:
         """Merge a load of lines. Returns ``False``, and does nothing, for a replayed load."""
 
         def work(load: Load) -> None:
-            needed = lines.select("line_id", "received_at", "line")
-            fresh = first_deliveries(load, SEEN_LINES, needed, "line_id", "received_at")
             at = F.col("received_at")
+            needed = lines.select("line_id", "line", at, F.unix_seconds(at).alias("arrival"))
+            fresh = first_deliveries(load, SEEN_LINES, needed, "line_id", "arrival")
             occurrences = tokenize(fresh).withColumns(
                 {"n": F.lit(1), "first_received_at": at, "last_received_at": at}
             )

@@ -2,11 +2,11 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tallymill.incremental.store import Load, Table
+from tallymill.incremental.store import Load, Table, span_of
 from tallymill.runtime.scratch import materialize
 
 _CUT_ERROR = 0.01
@@ -28,21 +28,10 @@ def cut_into_loads(rows: DataFrame, column: str, n_loads: int) -> list[DataFrame
     return [rows.where(~earlier & own) for earlier, own in pairwise(reached)]
 
 
-def span_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range of values that ``rows`` have in a time or number column.
-
-    Being made of constants, it lets a scan of stored rows skip whole files and row groups.
-    """
-    if not isinstance(rows.schema[column].dataType, TimestampType):
-        return F.col(column).between(*map(F.lit, rows.agg(F.min(column), F.max(column)).first()))
-    bounds = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return F.col(column).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
-
-
 def first_deliveries(load: Load, seen: Table, rows: DataFrame, row_id: str, age: str) -> DataFrame:
     """Drop copies of rows from this and earlier loads, and note the rest in ``seen``.
 
-    Copies are exact, so they agree in the non-null column ``age``. Only stored ids of the ages in
+    Copies are exact, so they agree in the non-null number ``age``. Only stored ids of the ages in
     this load are searched.
     """
     known = load.read(seen).where(span_of(rows, age))

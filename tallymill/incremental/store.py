@@ -13,7 +13,7 @@ from functools import reduce
 from operator import or_
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,15 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def span_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range of numbers or strings that ``rows`` have in a column.
+
+    Being made of constants, it lets a scan of stored rows skip whole files and row groups.
+    """
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(lowest), F.lit(highest))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table to which loads only append. ``keys`` and ``values`` declare columns in DDL."""
@@ -130,7 +139,8 @@ class Load(Snapshot):
         """
         keys, values = table.key_names, F.struct(*table.value_names)
         offered = table.merge(rows).select(*keys, values.alias("new"))
-        stored = self.read(table, lambda changes: changes.join(offered, keys, "semi"))
+        nearby = span_of(rows, keys[0])
+        stored = self.read(table, lambda changes: changes.where(nearby).join(offered, keys, "semi"))
         both = offered.join(stored.select(*keys, values.alias("old")), keys, "left")
         winners = materialize(both.where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
         self.add(table, winners.select(*keys, "new.*"))

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tallymill.sources.inline import from_rows
 
 SCHEMA = "word string, n long, vector array<float>, neighbours array<string>, cosines array<float>"
 MAX_MATRIX_CELLS = 1 << 25
-_POWER_STEPS = 4
+_POWER_STEPS = 5
 _WORDS_PER_PRODUCT = 256
 
 
@@ -28,7 +29,7 @@ def learn_word_vectors(
     lines: DataFrame,
     *,
     dimensions: int = 32,
-    window: int = 2,
+    window: int = 5,
     n_neighbours: int = 5,
     min_count: int = 5,
     min_share: float = 2e-5,
@@ -102,13 +103,13 @@ def _association_rows(pairs: DataFrame) -> DataFrame:
 
 
 def _leading_vectors(matrix: DataFrame, n_words: int, dimensions: int, seed: int) -> np.ndarray:
-    """Unit rows of the leading eigenvectors, by subspace iteration (Halko et al., 2011)."""
-    image = np.random.default_rng(seed).standard_normal((n_words, dimensions), np.float32)
+    """Project each row on the matrix's leading directions, and scale it to length 1.
+
+    The directions are found by subspace iteration (Halko, Martinsson and Tropp, 2011).
+    """
+    vectors = np.random.default_rng(seed).standard_normal((n_words, dimensions), np.float32)
     for _ in range(_POWER_STEPS):
-        basis = np.linalg.qr(image).Q
-        image = _multiply(matrix, basis)
-    values, rotation = np.linalg.eigh(basis.T @ image)
-    vectors = image @ rotation / np.sqrt(np.maximum(np.abs(values), 1e-3))
+        vectors = _multiply(matrix, np.linalg.qr(vectors).Q)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 0)
 
@@ -117,11 +118,11 @@ def _multiply(matrix: DataFrame, dense: np.ndarray) -> np.ndarray:
     """The product of the distributed sparse matrix and a narrow dense one."""
     shared = matrix.sparkSession.sparkContext.broadcast(dense)
 
-    def multiply_rows(partition: Iterator[tuple]) -> Iterator[tuple]:
-        for row, others, values in partition:
-            yield row, np.array(values, np.float32) @ shared.value[others]
+    @F.pandas_udf("array<float>")
+    def times_dense(others: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([row @ shared.value[columns] for columns, row in zip(others, values)])
 
-    rows = map_partitions(matrix, multiply_rows, "id bigint, product array<float>").toArrow()
+    rows = matrix.select("id", times_dense("others", "values").alias("product")).toArrow()
     shared.destroy()
     product = np.zeros_like(dense)
     flat = rows["product"].combine_chunks().flatten().to_numpy()

@@ -60,7 +60,7 @@ def consume_groups(
         for group, own in groupby(pieces, itemgetter(0)):
             yield group, consume(chain.from_iterable(_read_piece(uri) for _, uri in own))
 
-    with temporary_folder(shared_root(spark)) as folder:
+    with temporary_folder(shared_root(spark), "groups") as folder:
 
         def consume_or_store(partition: Iterator[tuple]) -> Iterator[tuple]:
             for group, entries, complete in _runs(partition):

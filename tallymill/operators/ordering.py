@@ -120,8 +120,10 @@ def _task_per_slice(sliced: DataFrame) -> DataFrame:
 
 
 def _with_carry(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach ``_carry`` by slice and group. Structs compare null keys as equal."""
-    owner = F.struct("_slice", *keys).alias("_owner")
-    carried = carried.where(F.col("_carry").isNotNull()).select(owner, "_carry")
-    joined = local.select("*", owner).join(F.broadcast(carried), "_owner", "left")
-    return joined.drop("_owner", "_slice")
+    """Attach each slice's one ``_carry`` to the rows of the group that it belongs to."""
+    # Within structs, null keys compare as equal.
+    group = F.struct(*keys)
+    owed = carried.where(F.col("_carry").isNotNull()).select("_slice", "_carry", group.alias("_to"))
+    joined = local.join(F.broadcast(owed), "_slice", "left")
+    own = F.when(F.col("_to").isNotNull() & (F.col("_to") == group), F.col("_carry"))
+    return joined.withColumn("_carry", own).drop("_slice", "_to")

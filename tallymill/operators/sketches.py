@@ -71,7 +71,7 @@ def estimate_overlap(rows: DataFrame, key: str, column: str, precision: int = 15
     union = F.theta_union("a", "b", precision)
     # Intersecting with the union counts both sides of the ratio on the same sample.
     common = F.theta_intersection(F.theta_intersection("a", "b"), union)
-    overlap = F.theta_sketch_estimate(common) / F.theta_sketch_estimate(union)
+    overlap = F.try_divide(F.theta_sketch_estimate(common), F.theta_sketch_estimate(union))
     return (
         side("a", "b")
         .join(side("b", "a").hint("merge"), ["tile_a", "tile_b"])

@@ -39,9 +39,9 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(parent: str) -> Iterator[str]:
+def temporary_folder(parent: str, label: str) -> Iterator[str]:
     """Create a hidden folder under ``parent``, and remove that folder when the block ends."""
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    folder = f"{parent}/_{label}-{uuid.uuid4().hex}"
     file_system, path = storage.locate(folder)
     file_system.create_dir(path)
     try:
@@ -49,6 +49,8 @@ def temporary_folder(parent: str) -> Iterator[str]:
     finally:
         try:
             file_system.delete_dir(path)
+        except FileNotFoundError:
+            pass
         except OSError:
             log.warning("could not remove the temporary folder %s", folder, exc_info=True)
 
@@ -66,7 +68,7 @@ def work_table(rows: DataFrame) -> DataFrame:
     keeps a guess that ignores ``explode``, so only what is truly small gets broadcast. And a hot
     key is split only if neither side is an aggregate that shares the join's shuffle.
     """
-    folder = _until_exit.enter_context(temporary_folder(shared_root(rows.sparkSession)))
+    folder = _until_exit.enter_context(temporary_folder(shared_root(rows.sparkSession), "work"))
     return write_table(rows, f"{folder}/table")
 
 

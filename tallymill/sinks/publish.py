@@ -84,7 +84,9 @@ def publishing(
     parent = shared_root(spark) if staging is None else storage.qualify(spark, staging)
     storage.create_folder(output)
     storage.create_folder(parent)
-    with temporary_folder(parent if storage.can_rename_between(parent, output) else output) as own:
+    if not storage.can_rename_between(parent, output):
+        parent = output
+    with temporary_folder(parent, "staging") as own:
         yield Publisher(output, own)
 
 

@@ -30,7 +30,10 @@ class TextInput:
 
 
 def read_lines(spark: SparkSession, pattern: storage.Location) -> TextInput:
-    """Read the files at or below a path or glob pattern into the column ``line``."""
+    """Read the files at or below a path or glob pattern into the column ``line``.
+
+    All but ``.gz`` files go through Spark's text source, which also knows formats like ``.bz2``.
+    """
     unpacked = read_listed(list_files(spark, pattern).where(is_gzip("file_path")))
     with settings(spark, listing_settings(spark)):
         text = spark.read.text(storage.qualify(spark, pattern), recursiveFileLookup=True)

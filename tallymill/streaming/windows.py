@@ -44,6 +44,12 @@ DAY_LISTS = LatestTable(
 )
 
 
+def _with_clock(rows: DataFrame, instant: str) -> DataFrame:
+    """Add the watermarked ``clock``. Watermarks start in 1970 and would drop anything older."""
+    clock = F.greatest(instant, F.timestamp_seconds(F.lit(1)))
+    return rows.withColumn("clock", clock).withWatermark("clock", MAX_DISORDER)
+
+
 def without_redeliveries(lines: DataFrame) -> DataFrame:
     """Drop exact copies. They share their ``received_at``, so the watermark bounds the state.
 
@@ -55,8 +61,8 @@ def without_redeliveries(lines: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
 
-    thinned = lines.mapInArrow(thin_out, lines.schema).withWatermark("received_at", MAX_DISORDER)
-    return thinned.dropDuplicates(["line_id", "received_at"])
+    thinned = _with_clock(lines.mapInArrow(thin_out, lines.schema), "received_at")
+    return thinned.dropDuplicates(["line_id", "clock"]).drop("clock")
 
 
 class BlankLineMonitor(StreamJob):
@@ -69,16 +75,16 @@ class BlankLineMonitor(StreamJob):
         self._window = F.window("received_at", length, slide)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        windowed = stream.select(self._window, "folder", is_blank("line").alias("blank"))
         return (
-            stream.select("received_at", "folder", is_blank("line").alias("blank"))
-            .withWatermark("received_at", MAX_DISORDER)
-            .groupBy(self._window, "folder")
+            _with_clock(windowed, "window.end")
+            .groupBy("clock", F.col("window.start").alias("window_start"), "folder")
             .agg(F.count("*").alias("total_lines"), F.count_if("blank").alias("empty_lines"))
         )
 
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
         # Counters only grow, so the greatest value of a window is its newest.
-        load.add(LINE_COUNTERS, batch.withColumn("window_start", F.col("window.start")))
+        load.add(LINE_COUNTERS, batch)
 
     def read(self) -> DataFrame:
         share = F.col("empty_lines") / F.col("total_lines")

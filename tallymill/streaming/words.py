@@ -7,6 +7,7 @@ from tallymill.functions.file_names import KeyedNames
 from tallymill.incremental.store import Load, SummedTable, Table
 from tallymill.jobs.words_by_length import LENGTH_NAMES, write_occurrences
 from tallymill.operators.words import count_words, tokenize
+from tallymill.runtime.scratch import materialize
 from tallymill.runtime.storage import Location
 from tallymill.sources.text_files import read_listed
 from tallymill.streaming.job import StreamJob
@@ -48,8 +49,10 @@ class NewWords(StreamJob):
 
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
         first = F.min(F.struct("received_at", "line_id", "text_id")).alias("first")
-        words = tokenize(batch).groupBy("word").agg(first).select("word", "first.*")
-        load.add(ANNOUNCEMENTS, words.join(load.read(ANNOUNCEMENTS), "word", "anti"))
+        words = materialize(tokenize(batch).groupBy("word").agg(first).select("word", "first.*"))
+        # The detour lets Spark broadcast a small batch instead of shuffling the vocabulary.
+        known = load.read(ANNOUNCEMENTS).join(words, "word", "semi")
+        load.add(ANNOUNCEMENTS, words.join(known, "word", "anti"))
 
     def read(self) -> DataFrame:
         return self.store.read(ANNOUNCEMENTS)

@@ -43,8 +43,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def build() -> dict[str, list[tuple]]:
-    draw = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[tuple]]:
+    draw = random.Random(seed)
     return {
         "text_lines": _redelivered(draw, _text_lines(draw)),
         "text_genres": [(text, [None, "ode", "saga"][text % 3]) for text in range(-5, 30)],
@@ -74,7 +74,8 @@ def _redelivered(draw: random.Random, rows: list[tuple]) -> list[tuple]:
 def _text_lines(draw: random.Random) -> list[tuple]:
     common = "the of to sea arms better butter mind".split()
     prose = [" ".join(draw.choices(common, k=draw.randint(1, 4))) for _ in range(90)]
-    rows = []
+    unset_clock = datetime(1970, 1, 1, tzinfo=UTC)
+    rows = [(-5, 2, "inbox", 1, "sea " * 5, unset_clock, unset_clock - timedelta(hours=2))]
     for line_id, line in enumerate(LINES * 2 + prose, -3):
         text_id = draw.choice([1, draw.randint(-5, 15)])
         folder = draw.choice(["inbox", "Inbox", draw.choice(KEYS[:14])])

@@ -57,6 +57,13 @@ def test_window_state_survives_a_replayed_batch(spark, tmp_path):
     assert job.read().drop("window_start").collect() == [("inbox", 2, 1, 0.5)] * 4
 
 
+def test_a_line_behind_the_watermark_is_reported(spark, tmp_path, caplog):
+    job = BlankLineMonitor(spark, tmp_path / "state")
+    deliveries = [lines(spark, (n, "a", 0, got)) for n, got in enumerate([9_000, 9_001, 0])]
+    backfill(job, deliveries, tmp_path / "inbox")
+    assert "came too late" in caplog.text
+
+
 def test_a_replayed_delivery_adds_no_second_set_of_files(spark, tmp_path):
     out, inbox = tmp_path / "out", tmp_path / "inbox"
     job = WordsByLengthExport(spark, tmp_path / "state", out)
