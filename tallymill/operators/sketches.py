@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.session import parallelism
 
+_BATCHES_PER_MERGE = 16
+
 
 def summarize_distinct(
     rows: DataFrame, keys: Sequence[str], column: str, precision: int = 14
@@ -108,9 +111,9 @@ def frequent_elements(rows: DataFrame, column: str, share: float, error: float)
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield the task's counters, and under a null element all that it has let go."""
         kept, seen = [], 0
-        for batch in batches:
-            seen += len(batch)
-            fresh = pa.table(pc.value_counts(batch[0]).flatten(), [column, "n"])
+        for some in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_MERGE)):
+            seen += len(some)
+            fresh = pa.table(pc.value_counts(some[0]).flatten(), [column, "n"])
             kept = [_strongest(pa.concat_tables([*kept, fresh]), column, capacity)]
         for counters in kept:
             let_go = seen - pc.sum(counters["n"], min_count=0).as_py()

@@ -53,7 +53,7 @@ def screen(
 
 def _record(rejected: DataFrame, table: str) -> DataFrame:
     """Add a ``run=...`` partition, unless this is a rerun whose rows the newest one holds."""
-    if runs := storage.folders_in(table):
+    if runs := [name for name in storage.folders_in(table) if name.startswith("run=")]:
         rejected = materialize(rejected)
         newest = rejected.sparkSession.read.schema(rejected.schema).parquet(f"{table}/{runs[-1]}")
         if rejected.exceptAll(newest).isEmpty():

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import sketches
+from tallymill.runtime.session import settings
 
 
 def test_overlap_of_large_and_unequal_sets(spark):
@@ -19,7 +20,8 @@ def test_frequent_elements_are_found_even_if_they_come_late_or_in_one_task(spark
     position = F.col("id")
     element = F.when(position >= 99_000, -1).when(position % 50 == 0, -2).otherwise(position)
     rows = spark.range(100_000, numPartitions=3).select(element.alias("element"))
-    found = sketches.frequent_elements(rows, "element", share=0.01, error=0.002).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = sketches.frequent_elements(rows, "element", share=0.01, error=0.002).collect()
     exact = {-1: 1_000, -2: 1_980}
     assert {row.element for row in found} == exact.keys()
     assert all(0 <= exact[row.element] - row.n_estimate <= 200 for row in found)
