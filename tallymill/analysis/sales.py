@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import finite_or_null
+from tallymill.runtime.tasks import as_struct
 
-# Of the rows of one sale the greatest in this order is the current one, with nulls lowest.
-PRECEDENCE = ("received_at", "amount", "person", "sold_at")
+# Of the rows of one sale, the current one is the greatest in these columns, with nulls lowest.
+VERSION_COLUMNS = "received_at timestamp, amount double, person string, sold_at timestamp"
 
 
 def current_sales(sales: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def current_sales(sales: DataFrame) -> DataFrame:
     return (
         sales.withColumn("amount", finite_or_null("amount"))
         .groupBy("sale_id")
-        .agg(F.max(F.struct(*PRECEDENCE)).alias("latest"))
+        .agg(F.max(F.struct(*as_struct(VERSION_COLUMNS).names)).alias("latest"))
         .select("sale_id", "latest.*")
     )
 

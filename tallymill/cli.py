@@ -13,6 +13,7 @@ from tallymill.jobs.doubling import double_range
 from tallymill.jobs.keyed_import import import_keyed_files
 from tallymill.jobs.outputs import WordJobResult
 from tallymill.jobs.sales_report import publish_daily_reports
+from tallymill.plans.catalog import all_queries
 from tallymill.runtime.scratch import write_table
 from tallymill.runtime.session import open_session
 from tallymill.sinks.compaction import compact
@@ -103,6 +104,21 @@ def _sales_report(args: Arguments) -> None:
     _report_export(publish_daily_reports(sales, args.output, quarantine=args.quarantine))
 
 
+def _list_queries(args: Arguments) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(args: Arguments) -> None:
+    """Run a ready-made query on a folder of tables."""
+    result = all_queries()[args.name](open_session(), args.tables)
+    if args.output:
+        print(f"rows={write_table(result, args.output).count()}")
+    else:
+        result.show()
+
+
 def _layout(args: Arguments) -> dict:
     return {
         "names": KeyedNames(prefix=args.prefix, uid=args.uid, extension=args.extension),
@@ -173,4 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import, table, layout)
     command("compact", _compact, layout).add_argument("folder")
     command("sales-report", _sales_report, table)
+
+    command("queries", _list_queries)
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--tables", required=True, help="the folder of <table>.parquet files")
+    query.add_argument("--output", help="a new Parquet table; without it, a few rows are shown")
     return parser

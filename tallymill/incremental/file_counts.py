@@ -27,19 +27,19 @@ class FileWordCounts:
     """
 
     def __init__(self, spark: SparkSession, root: Location) -> None:
-        self._store = Store(spark, root)
+        self.store = Store(spark, root)
 
     def merge(self, load_id: str | int, uploads: DataFrame) -> bool:
         """Apply a load of uploads, in any order. Returns ``False`` for a replayed load."""
-        return self._store.apply(load_id, lambda load: _apply_uploads(load, uploads))
+        return self.store.apply(load_id, lambda load: _apply_uploads(load, uploads))
 
     def read(self) -> DataFrame:
         """The current counts."""
-        return self._store.read(WORDS)
+        return self.store.read(WORDS)
 
     def damaged(self) -> DataFrame:
         """The uploads that became current but could not be decompressed."""
-        return self._store.read(DAMAGED)
+        return self.store.read(DAMAGED)
 
 
 def _apply_uploads(load: Load, uploads: DataFrame) -> None:

@@ -31,7 +31,7 @@ class LineWordCounts:
     """Each word's count and when it was first and last received. A ``line_id`` counts once."""
 
     def __init__(self, spark: SparkSession, root: Location) -> None:
-        self._store = Store(spark, root)
+        self.store = Store(spark, root)
 
     def merge(self, load_id: str | int, lines: DataFrame) -> bool:
         """Merge a load of lines. Returns ``False``, and does nothing, for a replayed load."""
@@ -45,8 +45,8 @@ class LineWordCounts:
             )
             load.add(WORDS, WORDS.merge(occurrences))
 
-        return self._store.apply(load_id, work)
+        return self.store.apply(load_id, work)
 
     def read(self) -> DataFrame:
         """The current counts."""
-        return self._store.read(WORDS)
+        return self.store.read(WORDS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.analysis.sales import VERSION_COLUMNS
 from tallymill.functions.amounts import (
     FIXED_TYPE,
     finite_or_null,
@@ -14,12 +15,7 @@ from tallymill.functions.times import utc_day
 from tallymill.incremental.store import LatestTable, Load, Store, SummedTable
 from tallymill.runtime.storage import Location
 
-# The order of the values is the precedence among the rows of one sale.
-SALES = LatestTable(
-    "sales",
-    "sale_id bigint",
-    "received_at timestamp, amount double, person string, sold_at timestamp",
-)
+SALES = LatestTable("sales", "sale_id bigint", VERSION_COLUMNS)
 _SUMS = f"n_sales bigint, fixed {FIXED_TYPE}, rest double"
 PERSON_TOTALS = SummedTable("person_totals", "person string", _SUMS)
 DAILY_TOTALS = SummedTable("daily_totals", "sale_day date, person string", _SUMS)
@@ -33,20 +29,20 @@ class SalesTotals:
     """
 
     def __init__(self, spark: SparkSession, root: Location, *, daily: bool = False) -> None:
-        self._store = Store(spark, root)
+        self.store = Store(spark, root)
         self._totals = DAILY_TOTALS if daily else PERSON_TOTALS
 
     def merge(self, load_id: str | int, sales: DataFrame) -> bool:
         """Merge a load of sales. Returns ``False``, and does nothing, for a replayed load."""
-        return self._store.apply(load_id, lambda load: apply_sales(load, sales, self._totals))
+        return self.store.apply(load_id, lambda load: apply_sales(load, sales, self._totals))
 
     def read(self) -> DataFrame:
         """The current ``n_sales`` and ``total``, to the cent."""
-        return to_the_cent(self._store.read(self._totals))
+        return to_the_cent(self.store.read(self._totals))
 
     def current_sales(self) -> DataFrame:
         """The current version of each sale."""
-        return self._store.read(SALES)
+        return self.store.read(SALES)
 
 
 def apply_sales(load: Load, sales: DataFrame, totals: SummedTable) -> None:

@@ -153,7 +153,7 @@ class Load(Snapshot):
 
 
 class Store:
-    """The tables under one root folder. Folders that no commit lists any more are left in place."""
+    """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: storage.Location) -> None:
         self.spark = spark
@@ -180,9 +180,25 @@ class Store:
         draft = f"{self._commits}/.{uuid.uuid4().hex}"
         with storage.create_file(draft) as file:
             file.write(json.dumps(load.folders).encode())
-        storage.rename(draft, f"{self._commits}/{len(history):010d}-{suffix}")
+        number = int(history[-1].partition("-")[0]) + 1 if history else 0
+        storage.rename(draft, f"{self._commits}/{number:010d}-{suffix}")
         return True
 
+    def unused_folders(self) -> list[str]:
+        """What merges and stopped loads left behind.
+
+        The store's owner may remove these while no load is running and no old read is open.
+        """
+        tables = self._folders(self._history()).values()
+        used = {folder["path"] for folders in tables for folder in folders}
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in storage.folders_in(self.root)
+            if not table.startswith("_")
+            for name in storage.folders_in(f"{self.root}/{table}")
+            if f"{table}/{name}" not in used
+        ]
+
     def _history(self) -> list[str]:
         return [name for name in storage.files_in(self._commits) if name.endswith(".json")]
 

@@ -1,6 +1,7 @@
 """Grouping texts of similar vocabulary by k-means."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,56 +36,59 @@ def cluster_texts(
         return from_rows(lines.sparkSession, [], "text_id bigint, cluster_no int, distance double")
 
     weight = F.col("n") * F.ln(corpus.size / F.col("n_texts"))
-    weights = corpus.counts.join(words, "word").select(
-        "text_id", F.col("place").alias("word_id"), "feature", weight.alias("value")
-    )
-    lengths = work_table(
-        weights.groupBy("text_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    )
     entries = work_table(
-        weights.join(lengths, "text_id")
-        .withColumn("value", F.col("value") / F.col("length"))
-        .drop("length")
+        corpus.counts.join(words, "word").select(
+            "text_id", F.col("place").alias("word_id"), "feature", weight.alias("value")
+        )
     )
-
-    vectors = text_vectors(entries, n_features)
-    # Seeding by distance would pick outliers, which on sparse texts stay clusters of one.
-    kmeans = KMeans(k=k, seed=seed, initMode="random", maxIter=30, predictionCol="cluster_no")
-    assignment = kmeans.fit(vectors).transform(vectors).select("text_id", "cluster_no")
+    lengths = entries.groupBy("text_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    texts = _first_clusters(entries, n_features, k, seed).join(lengths, "text_id")
     while True:
-        texts = _measure(entries, work_table(assignment))
+        measured = _measure(entries, work_table(texts))
         misplaced = F.col("nearest.distance") < F.col("distance") - _NEARER_BY
-        if texts.agg(F.avg(misplaced.cast("int"))).first()[0] <= max_misplaced:
-            return texts.drop("nearest")
+        if measured.agg(F.avg(misplaced.cast("int"))).first()[0] <= max_misplaced:
+            return measured.select("text_id", "cluster_no", "distance")
         # Every move lowers the summed distance, so this loop ends.
-        assignment = texts.select("text_id", "nearest.cluster_no")
+        texts = measured.select("text_id", "nearest.cluster_no", "length")
 
 
-def _measure(entries: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Each text's exact ``distance`` to its cluster's mean, and the ``nearest`` of all means."""
-    sizes = dict(assignment.groupBy("cluster_no").count().collect())
-    members = entries.join(assignment, "text_id")
-    own, value = F.col("cluster_no"), F.col("value")
-    means = work_table(
-        members.groupBy("word_id").agg(
-            *(
-                F.sum(F.when(own == cluster, value / size).otherwise(0.0)).alias(f"mean_{cluster}")
-                for cluster, size in sizes.items()
-            )
-        )
-    )
-    mean = {cluster: F.col(f"mean_{cluster}") for cluster in sizes}
-    squared_lengths = means.agg(*(F.sum(mean[cluster] ** 2) for cluster in sizes)).first()
+def _first_clusters(entries: DataFrame, n_features: int, k: int, seed: int) -> DataFrame:
+    scaler = Normalizer(inputCol="features", outputCol="unit")
+    vectors = scaler.transform(text_vectors(entries, n_features))
+    # Seeding by distance would pick outliers, which on sparse texts stay clusters of one.
+    kmeans = KMeans(featuresCol="unit", k=k, seed=seed, initMode="random", maxIter=30)
+    predicted = kmeans.fit(vectors).transform(vectors)
+    return predicted.select("text_id", F.col("prediction").alias("cluster_no"))
 
-    def distance_to(cluster: int, squared_length: float) -> Column:
-        distance = F.greatest(1 + squared_length - 2 * F.sum(value * mean[cluster]), F.lit(0))
+
+def _measure(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each text's exact ``distance`` to its cluster's mean, and the ``nearest`` of all means.
+
+    For a unit vector ``x`` and a mean ``m``, the squared distance is ``1 + m·m - 2 x·m``.
+    """
+    sizes = dict(texts.groupBy("cluster_no").count().collect())
+    own, value, length = F.col("cluster_no"), F.col("value"), F.col("length")
+    columns = {cluster: f"cluster_{cluster}" for cluster in sizes}
+
+    def mean_of(cluster: int) -> Column:
+        member = F.when(own == cluster, value / length).otherwise(0.0)
+        return (F.sum(member) / sizes[cluster]).alias(columns[cluster])
+
+    def distance_to(cluster: int, square: float) -> Column:
+        distance = F.greatest(1 + square - 2 * F.col(columns[cluster]) / length, F.lit(0))
         return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster_no"))
 
-    distances = F.array(*map(distance_to, sizes, squared_lengths))
-    to_own = F.filter("distances", lambda each: each["cluster_no"] == own)[0]["distance"]
+    means = work_table(entries.join(texts, "text_id").groupBy("word_id").agg(*map(mean_of, sizes)))
+    squares = means.agg(*(F.sum(F.col(name) ** 2) for name in columns.values())).first()
+    products = (
+        entries.join(means, "word_id")
+        .groupBy("text_id")
+        .agg(*(F.sum(value * F.col(name)).alias(name) for name in columns.values()))
+    )
+    distances = F.array(*map(distance_to, sizes, squares))
+    to_own = F.filter(distances, lambda each: each["cluster_no"] == own)[0]["distance"]
     return materialize(
-        members.join(means, "word_id")
-        .groupBy("text_id", "cluster_no")
-        .agg(distances.alias("distances"))
-        .select("text_id", own, to_own.alias("distance"), F.array_min("distances").alias("nearest"))
+        texts.join(products, "text_id").select(
+            *texts.columns, to_own.alias("distance"), F.array_min(distances).alias("nearest")
+        )
     )

@@ -8,7 +8,7 @@ continue elsewhere, so at most one row per shuffle partition is carried, and bro
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.runtime.scratch import materialize
@@ -30,7 +30,8 @@ def running_totals(
     """Add, for each entry of ``totals``, its sum over the group's rows up to this one.
 
     Without ``keys`` all rows form one group. Rows that tie in ``order_by`` follow each other in
-    no particular order, so they should be interchangeable.
+    no particular order, so they should be interchangeable. The partitions of the result are the
+    slices, in order.
     """
     so_far = Window.partitionBy("_slice", *keys).orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,7 +69,7 @@ def look_ahead(
     def first_of(*arrays: Column) -> Column:
         return F.slice(F.concat(*(F.coalesce(array, F.array()) for array in arrays)), 1, size)
 
-    def following(window: Window) -> Column:
+    def following(window: WindowSpec) -> Column:
         return first_of(*(F.lead("_head", step + 1).over(window) for step in range(size)))
 
     within = Window.partitionBy("_slice", *keys).orderBy(*order_by)
@@ -109,14 +110,13 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order, k: int) -
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
     """Ranges come from a sample, so the result must be materialized before it is used twice."""
-    ranged = partition_in_order(rows, [*keys, *order_by])
+    ranged = partition_in_order(rows, [*keys, *order_by], parallelism(rows.sparkSession))
     return ranged.withColumn("_slice", F.spark_partition_id())
 
 
 def _task_per_slice(sliced: DataFrame) -> DataFrame:
     """Prepare for a window by slice. Its own hash shuffle would give some tasks several slices."""
-    n_slices = parallelism(sliced.sparkSession)
-    return sliced.repartitionById(n_slices, "_slice")
+    return sliced.repartitionById(parallelism(sliced.sparkSession), "_slice")
 
 
 def _with_carry(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -113,7 +113,7 @@ def write_rolling(
     file_keys = [key, "shard_no"]
 
     with publishing(rows.sparkSession, folder, staging) as publisher:
-        arranged = arrange(sharded, file_keys, ["place"])
+        arranged = sharded.sortWithinPartitions(key, "place")
         parts = (
             write_parts(arranged, file_keys, value, publisher.staging, frame)
             .withColumn("n_shards", F.max("shard_no").over(Window.partitionBy(key)) + 1)

@@ -26,10 +26,11 @@ def null_faults(*columns: str) -> Faults:
 
 def key_faults(key: str) -> Faults:
     """Reject rows whose key cannot become part of a file name."""
+    text = F.col(key).cast("string")
     return {
-        "null_key": F.col(key).isNull(),
-        "empty_key": F.col(key) == "",
-        "key_too_long": F.octet_length(key) > MAX_KEY_BYTES,
+        "null_key": text.isNull(),
+        "empty_key": text == "",
+        "key_too_long": F.octet_length(text) > MAX_KEY_BYTES,
     }
 
 

@@ -34,10 +34,12 @@ def read_lines(spark: SparkSession, pattern: storage.Location) -> TextInput:
 
     All but ``.gz`` files go through Spark's text source, which also knows formats like ``.bz2``.
     """
-    unpacked = read_listed(list_files(spark, pattern).where(is_gzip("file_path")))
+    # A filter on this column prunes the listing, so neither reader touches the other's files.
+    name = F.col("_metadata.file_name")
+    unpacked = read_listed(list_files(spark, pattern).where(is_gzip(name)))
     with settings(spark, listing_settings(spark)):
         text = spark.read.text(storage.qualify(spark, pattern), recursiveFileLookup=True)
-    name, line = F.col("_metadata.file_name"), F.make_valid_utf8("value").alias("line")
+    line = F.make_valid_utf8("value").alias("line")
     plain = text.where(~is_gzip(name) & ~is_hidden(name)).select(line)
     return TextInput(plain.unionByName(unpacked.lines.select("line")), unpacked.damaged)
 

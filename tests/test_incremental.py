@@ -1,5 +1,6 @@
 """The damaged upload in these tests is made up for them."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -54,6 +55,10 @@ def test_many_loads_leave_few_folders_to_read(spark, tmp_path):
     store = Store(spark, tmp_path)
     for load_id in range(MERGE_FACTOR**2 + 1):
         store.apply(load_id, adding(spark, ("a", 1)))
+    unused = store.unused_folders()
+    assert len(unused) == MERGE_FACTOR**2 + MERGE_FACTOR
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
     table = store.read(TALLY)
     assert table.collect() == [("a", MERGE_FACTOR**2 + 1)]
     assert len({path.rpartition("/")[0] for path in table.inputFiles()}) == 2

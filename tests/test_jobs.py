@@ -128,6 +128,12 @@ def test_export_compact_and_import_commands(spark, run, tmp_path):
     assert run("import", "--input", files, "--output", loaded, "--header", "H") == "pairs=2"
 
 
+def test_query_commands(run, sample_dir, tmp_path):
+    assert "top_words_per_length: The ten most frequent words of each length." in run("queries")
+    printed = run("query", "blank_line_counter", "--tables", sample_dir, "--output", tmp_path / "n")
+    assert printed == "rows=1"
+
+
 def test_a_command_without_any_output_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["count", "--input", "anything"])

@@ -82,6 +82,12 @@ def test_awkward_keys_come_back_even_without_a_prefix(spark, export, out):
     assert len(contents(out)) == len(keys)
 
 
+def test_keys_and_values_need_not_be_strings(spark, out):
+    rows = spark.range(8, 12).withColumn("half", F.floor(F.col("id") / 11))
+    write_per_key(rows, "half", "id", out, order_by=["id"])
+    assert contents(out) == {"key-0-r1.txt": b"8\n9\n10\n", "key-1-r1.txt": b"11\n"}
+
+
 def test_a_rerun_replaces_only_its_own_keys(export, out):
     put_files(out, {"notes.txt": b"keep\n"})
     export(PAIRS)
