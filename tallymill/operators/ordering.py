@@ -3,7 +3,7 @@
 A plain window sorts each group in one task. Here rows are range-partitioned by group and order
 together, so that a large group is cut into consecutive *slices*. Windows run within a slice, and
 what one slice owes to the next is carried over separately. Only a slice's first and last group can
-continue elsewhere, so at most one row per shuffle partition is carried, and broadcast.
+continue elsewhere, so at most one row per task is carried, and broadcast.
 """
 
 from collections.abc import Mapping, Sequence

@@ -13,6 +13,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime import storage
+from tallymill.runtime.session import is_single_machine
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallymill-")
     if context.getCheckpointDir() is None:

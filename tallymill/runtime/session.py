@@ -21,10 +21,20 @@ def open_session(app_name: str = "tallymill") -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to use where small rows stand for much work, which Spark cannot measure."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks to use where Spark cannot choose, as when small rows stand for much work.
+
+    A cluster may still be growing, so there the shuffle setting counts as well as the cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

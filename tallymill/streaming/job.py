@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.incremental.store import Load, Store
-from tallymill.runtime.session import listing_settings, settings
+from tallymill.runtime.session import listing_settings, parallelism, settings
 from tallymill.runtime.storage import Location
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 60
-# Results are written as soon as they change, so a batch without input has nothing to add.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class StreamJob(ABC):
@@ -55,7 +53,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(apply_once)
         )
-        with settings(stream.sparkSession, _NO_EMPTY_BATCHES):
+        own_settings = {
+            # Results are written as they change, so a batch without input has nothing to add.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # Partitions of state are never merged, and each is written out in every batch.
+            "spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession)),
+        }
+        with settings(stream.sparkSession, own_settings):
             return writer.start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:

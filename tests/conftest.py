@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*, 2]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.ui.retainedExecutions", "10")
