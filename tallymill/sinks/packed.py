@@ -38,7 +38,13 @@ def write_packed(
     index = work_table(_lay_out(lines, key, max_files))
     placed = lines.join(index.select(key, "shard_no"), key)
     export = write_shards(
-        placed, folder, max_files, shard_by="shard_no", order_by=[key], names=names, staging=staging
+        placed,
+        folder,
+        max_files,
+        shard_by="shard_no",
+        order_by=[key, "line"],
+        names=names,
+        staging=staging,
     )
     return Export(export.folder, export.manifest, rejected), write_table(index, index_table)
 

@@ -26,7 +26,9 @@ def list_files(spark: SparkSession, pattern: storage.Location) -> DataFrame:
     """The visible, non-empty files at or below whatever a path or glob pattern matches."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     with settings(spark, listing_settings(spark)):
-        return as_listing(reader.load(storage.qualify(spark, pattern)))
+        files = reader.load(storage.qualify(spark, pattern))
+    # Spark plans tasks by the size of the files, although a listing reads none of their bytes.
+    return as_listing(files).coalesce(parallelism(spark))
 
 
 def list_folder(spark: SparkSession, folder: storage.Location) -> DataFrame:
