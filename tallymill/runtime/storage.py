@@ -8,6 +8,7 @@ import os
 import re
 from typing import BinaryIO
 
+from py4j.java_gateway import JavaObject
 from pyarrow import NativeFile
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
@@ -22,8 +23,8 @@ _connections: dict[str, tuple[FileSystem, str]] = {}
 
 def qualify(spark: SparkSession, location: Location) -> str:
     """Turn a location into a full URI, as Spark's own readers and writers would."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    file_system, path = _in_hadoop(spark, os.fspath(location))
+    return file_system.makeQualified(path).toString()
 
 
 def locate(uri: str) -> tuple[FileSystem, str]:
@@ -40,6 +41,22 @@ def writes_in_place(uri: str) -> bool:
     return _volume(uri) == _MOUNTED
 
 
+def can_concatenate(spark: SparkSession, uri: str) -> bool:
+    """Whether the storage can join files by itself."""
+    file_system, path = _in_hadoop(spark, uri)
+    return file_system.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, sources: list[str], target: str) -> None:
+    """Have the storage join files into a new one in the same folder, which may use them up."""
+    file_system, path = _in_hadoop(spark, target)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    paths = spark.sparkContext._gateway.new_array(hadoop_path, len(sources))
+    paths[:] = [hadoop_path(source) for source in sources]
+    file_system.create(path).close()
+    file_system.concat(path, paths)
+
+
 def can_rename_between(first: str, second: str) -> bool:
     """Whether a file can be moved from one existing folder to the other without a copy."""
     if _volume(first) != _volume(second):
@@ -97,6 +114,11 @@ def rename(source: str, target: str) -> None:
     file_system.move(path, locate(target)[1])
 
 
+def _in_hadoop(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _entries(folder: str) -> list[FileInfo]:
     file_system, path = locate(folder)
     entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))

@@ -1,7 +1,7 @@
 """The first half of an export: tasks write their share of each file into a staging folder.
 
 A *part* is the run of lines that one task has for one file. Most files have a single part. A hot
-key has many, written side by side, which :mod:`tallymill.sinks.publish` then joins.
+key has many, written side by side, which :mod:`tallymill.sinks.assembly` then joins.
 """
 
 import uuid

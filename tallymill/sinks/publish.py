@@ -7,21 +7,18 @@ never shows a half-written file, and a missing part stops the export before anyt
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import BinaryIO
 
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.runtime import storage
-from tallymill.runtime.scratch import materialize, shared_root, temporary_folder
-from tallymill.runtime.session import parallelism
-from tallymill.runtime.tasks import for_each, map_partitions
+from tallymill.runtime.scratch import shared_root, temporary_folder
+from tallymill.runtime.tasks import for_each
+from tallymill.sinks.assembly import assemble, require_size
 from tallymill.sinks.frame import NO_FRAME, Frame
 from tallymill.sources.files import list_folder
 
-_COPY_BYTES = 8 << 20
-
 
 class Publisher:
     """Publishes into ``folder`` from the folder ``staging``. See :func:`publishing`."""
@@ -39,17 +36,10 @@ class Publisher:
         ``n_bytes`` and any further columns of ``parts``. A file of the same name is replaced, and
         no other is touched. A null ``part_path`` stands for no bytes at all.
         """
-        copied = F.lit(keep_parts) | (F.col("n_parts") > 1) | F.col("_piece.path").isNull()
-        joined = F.concat(F.lit(f"{self.staging}/joined-"), F.sha2("file_name", 256))
-        placed = _placed(parts, frame).withColumns(
-            {
-                "file_path": F.concat(F.lit(f"{self.folder}/"), "file_name"),
-                "_staged": F.when(copied, joined).otherwise(F.col("_piece.path")),
-            }
-        )
-        files = materialize(_assemble(placed, frame, storage.writes_in_place(self.staging)))
-        for_each(files.select("_staged", "file_path", "n_bytes"), _move_into_place)
-        return files.drop("_staged")
+        files = assemble(parts, frame, self.staging, keep_parts)
+        files = files.withColumn("file_path", F.concat(F.lit(f"{self.folder}/"), "file_name"))
+        for_each(files.select("staged_path", "file_path", "n_bytes"), _move_into_place)
+        return files.drop("staged_path")
 
     def refuse_leftovers(self, parts: DataFrame, pattern: str, key: Column | None = None) -> None:
         """Fail if an earlier export left numbered files that this one would not replace.
@@ -90,79 +80,10 @@ def publishing(
         yield Publisher(output, own)
 
 
-def _placed(parts: DataFrame, frame: Frame) -> DataFrame:
-    """Give each part its file's totals and a ``_piece``: which of its bytes go where."""
-    file = Window.partitionBy("file_name").orderBy("part_no")
-    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
-    place, n_parts = F.row_number().over(file), F.count("*").over(whole)
-    cut_head = F.when(place > 1, len(frame.head)).otherwise(0)
-    cut_tail = F.when(place < n_parts, len(frame.tail)).otherwise(0)
-    size = F.col("n_bytes") + frame.n_bytes
-    piece = F.struct(
-        place.alias("place"),
-        F.col("part_path").alias("path"),
-        size.alias("size"),
-        cut_head.alias("start"),
-        (size - cut_tail).alias("end"),
-        (F.zeroifnull(F.sum("n_bytes").over(earlier)) + cut_head).alias("offset"),
-    )
-    return parts.select(
-        *parts.drop("part_no", "part_path", "n_lines", "n_bytes").columns,
-        n_parts.alias("n_parts"),
-        (F.sum("n_lines").over(whole) + frame.n_lines).alias("n_lines"),
-        (F.sum("n_bytes").over(whole) + frame.n_bytes).alias("n_bytes"),
-        piece.alias("_piece"),
-    )
-
-
-def _assemble(placed: DataFrame, frame: Frame, in_place: bool) -> DataFrame:
-    """Check all pieces and copy those that are not a whole file. Returns a row per file.
-
-    Where a file can be written at any offset, each piece is copied by its own task. Other storage
-    takes a file from start to end, so there one task streams a file's finished pieces in a row.
-    """
-    files = placed.drop("_piece")
-    if in_place:
-        work = placed.select(*files.columns, F.array("_piece").alias("_pieces"))
-    else:
-        pieces = F.sort_array(F.collect_list("_piece")).alias("_pieces")
-        work = placed.groupBy(*files.columns).agg(pieces)
-
-    def assemble(partition: Iterator[tuple]) -> Iterator[tuple]:
-        for *file, staged, pieces in partition:
-            first = pieces[0]
-            stored = [piece for piece in pieces if piece["path"] is not None]
-            for piece in stored:
-                _require(piece["path"], piece["size"])
-            if staged != first["path"]:
-                with storage.create_file(staged, first["offset"] if in_place else None) as target:
-                    for piece in stored:
-                        _copy(piece, frame, target)
-            if first["place"] == 1:
-                yield *file, staged
-
-    spread = work.repartition(parallelism(placed.sparkSession))
-    return map_partitions(spread, assemble, files.schema)
-
-
-def _copy(piece: dict, frame: Frame, target: BinaryIO) -> None:
-    with storage.open_file(piece["path"]) as source:
-        if not frame.encloses(source):
-            raise ValueError(f"{piece['path']} lacks its header, its footer or its last line end")
-        for position in range(piece["start"], piece["end"], _COPY_BYTES):
-            target.write(source.read_at(min(_COPY_BYTES, piece["end"] - position), position))
-
-
 def _move_into_place(staged: str, final: str, size: int) -> None:
     if TaskContext.get().attemptNumber() > 0 and storage.file_size(staged) is None:
         # An earlier attempt of this task got this far before its executor was lost.
-        _require(final, size)
+        require_size(final, size)
     else:
-        _require(staged, size)
+        require_size(staged, size)
         storage.rename(staged, final)
-
-
-def _require(path: str, size: int) -> None:
-    if storage.file_size(path) != size:
-        raise FileNotFoundError(f"{path} is missing or does not have its {size} bytes")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.file_names import KeyedNames
 from tallymill.runtime import storage
-from tallymill.sinks import publish
+from tallymill.sinks import assembly, publish
 from tallymill.sinks.frame import Frame
 from tallymill.sinks.keyed import write_groups, write_per_key, write_repeated, write_rolling
 from tallymill.sinks.parts import arrange, write_parts
@@ -144,10 +144,30 @@ def test_lists_that_share_a_key_share_a_file(spark, out, tmp_path):
     assert sorted(rejected.collect()) == [("null_key", None, None), ("null_value", "a", 2)]
 
 
-@pytest.mark.parametrize("in_place", [True, False], ids=["mounted", "remote"])
+@pytest.fixture(params=["mounted", "concatenating", "sequential"])
+def any_storage(request, monkeypatch):
+    """Treat local files as each kind of storage. Hadoop's raw local file system concatenates."""
+
+    def raw(spark, location, checksummed=storage._in_hadoop):
+        file_system, path = checksummed(spark, location)
+        return file_system.getRawFileSystem(), path
+
+    def counting(spark, sources, target, concatenate=storage.concatenate):
+        n_segments.append(len(sources))
+        concatenate(spark, sources, target)
+
+    kind, n_segments = request.param, []
+    monkeypatch.setattr(assembly, "SEGMENT_BYTES", 4_000)
+    monkeypatch.setattr(storage, "writes_in_place", lambda uri: kind == "mounted")
+    monkeypatch.setattr(storage, "concatenate", counting)
+    if kind == "concatenating":
+        monkeypatch.setattr(storage, "_in_hadoop", raw)
+    yield
+    assert [n >= 3 for n in n_segments] == ([True] if kind == "concatenating" else [])
+
+
 @pytest.mark.parametrize("order_by", [[], ["value"]], ids=["unordered", "ordered"])
-def test_many_tasks_write_a_hot_key(spark, many_tasks, monkeypatch, out, order_by, in_place):
-    monkeypatch.setattr(storage, "writes_in_place", lambda uri: in_place)
+def test_many_tasks_write_a_hot_key(spark, many_tasks, any_storage, out, order_by):
     rows = spark.range(3_000, numPartitions=10).select(
         F.when(F.col("id") < 2_990, "hot").otherwise("cold").alias("key"),
         F.format_string("%04d", "id").alias("value"),

@@ -1,15 +1,16 @@
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.sources.tables import SCHEMAS
-from tallymill.streaming.inputs import backfill
+from tallymill.streaming.inputs import backfill, watch_files
 from tallymill.streaming.sessions import KeySessions
 from tallymill.streaming.windows import BlankLineMonitor, TrendingWords, WindowWordCount
-from tallymill.streaming.words import WordsByLengthExport
+from tallymill.streaming.words import RunningWordCount, WordsByLengthExport
 from tests.odd_tables import START
-from tests.support import contents
+from tests.support import contents, put_files
 
 
 def at(minutes):
@@ -77,6 +78,22 @@ def test_a_replayed_delivery_adds_no_second_set_of_files(spark, tmp_path):
     assert sorted(row.file_name for row in job.read().collect()) == sorted(contents(out))
 
 
+def test_a_running_job_takes_files_as_they_appear_however_old(spark, tmp_path):
+    inbox = put_files(tmp_path / "inbox", {"first.txt": b"a b"})
+    job = RunningWordCount(spark, tmp_path / "state")
+    query = job.start(watch_files(spark, inbox), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        old = put_files(tmp_path, {"old.txt": b"a"}) / "old.txt"
+        os.utime(old, (0, 0))
+        old.rename(inbox / "old [1] 50%.txt")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    job.run(watch_files(spark, inbox))
+    assert sorted(job.read().collect()) == [("a", 2), ("b", 1)]
+
+
 def test_a_late_pair_joins_two_sessions(spark, tmp_path):
     def pairs(*rows):
         full = [(pair_id, 1, key, "é", at(minutes)) for pair_id, key, minutes in rows]
