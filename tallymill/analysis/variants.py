@@ -66,6 +66,6 @@ def _contested_segments(words: DataFrame) -> DataFrame:
     segments = words.select(
         "word", F.explode(F.sequence(F.lit(1), F.length("word"), F.lit(_SEGMENT))).alias("start")
     ).select(F.xxhash64("word").alias("id"), "start", F.xxhash64(rest).alias("rest"))
-    shared = segments.groupBy("rest").count().where(F.col("count") > 1)
+    shared = work_table(segments.groupBy("rest").count().where(F.col("count") > 1))
     contested = segments.join(shared, "rest", "semi")
     return contested.join(words, F.col("id") == F.xxhash64("word")).select("word", "start")

@@ -114,8 +114,8 @@ class Snapshot:
         return table.visible(table.merge(narrow(changes)))
 
     def _changes(self, table: Table, folders: list[dict]) -> DataFrame:
-        reader = self._spark.read.schema(table.schema)
-        rows = reader.parquet(*(f"{self._root}/{folder['path']}" for folder in folders))
+        reader, root = self._spark.read.schema(table.schema), storage.without_wildcards(self._root)
+        rows = reader.parquet(*(f"{root}/{folder['path']}" for folder in folders))
         return rows if folders else rows.limit(0)
 
 

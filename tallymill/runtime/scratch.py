@@ -73,8 +73,16 @@ def work_table(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{folder}/table")
 
 
+def vacant_location(spark: SparkSession, location: storage.Location) -> str:
+    """The URI of a folder that is missing or empty, as a failed write leaves it. Else an error."""
+    uri = storage.qualify(spark, location)
+    if storage.files_in(uri) or storage.folders_in(uri):
+        raise FileExistsError(f"{uri} is not empty")
+    return uri
+
+
 def write_table(rows: DataFrame, location: storage.Location) -> DataFrame:
-    """Write a new Parquet table and return it. Fails if ``location`` already exists."""
-    uri = storage.qualify(rows.sparkSession, location)
-    rows.write.parquet(uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+    """Write a new Parquet table and return it. Fails if something is at ``location`` already."""
+    uri = vacant_location(rows.sparkSession, location)
+    rows.write.mode("append").parquet(uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.without_wildcards(uri))

@@ -27,6 +27,11 @@ def qualify(spark: SparkSession, location: Location) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def without_wildcards(uri: str) -> str:
+    """Escape a URI so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", uri)
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """Return the file system of a URI and the path within it."""
     volume = _volume(uri)

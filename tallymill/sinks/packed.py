@@ -7,7 +7,7 @@ from tallymill.functions.file_names import ShardNames
 from tallymill.functions.numbers import divide_down
 from tallymill.functions.text import format_pair
 from tallymill.operators.ordering import running_totals
-from tallymill.runtime.scratch import materialize, work_table, write_table
+from tallymill.runtime.scratch import materialize, vacant_location, work_table, write_table
 from tallymill.runtime.storage import Location
 from tallymill.sinks.export import Export
 from tallymill.sinks.quarantine import null_faults, screen
@@ -33,6 +33,8 @@ def write_packed(
     Returns the export and the index, a new table that is written after the files are published.
     It gives each key's ``shard_no``, ``start_byte``, ``n_values`` and ``n_bytes``.
     """
+    # Replacing the files of an existing index would leave it pointing at the wrong bytes.
+    vacant_location(rows.sparkSession, index_table)
     usable, rejected = screen(rows, null_faults(key, value), quarantine)
     lines = usable.select(key, format_pair(key, value).alias("line"))
     index = work_table(_lay_out(lines, key, max_files))

@@ -56,7 +56,8 @@ def _record(rejected: DataFrame, table: str) -> DataFrame:
     """Add a ``run=...`` partition, unless this is a rerun whose rows the newest one holds."""
     if runs := [name for name in storage.folders_in(table) if name.startswith("run=")]:
         rejected = materialize(rejected)
-        newest = rejected.sparkSession.read.schema(rejected.schema).parquet(f"{table}/{runs[-1]}")
+        reader = rejected.sparkSession.read.schema(rejected.schema)
+        newest = reader.parquet(storage.without_wildcards(f"{table}/{runs[-1]}"))
         if rejected.exceptAll(newest).isEmpty():
             return rejected
     return write_table(rejected, f"{table}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}")

@@ -5,7 +5,6 @@ take its files from a DataFrame, number lines, and return an export byte for byt
 """
 
 import gzip
-import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +33,7 @@ def list_files(spark: SparkSession, pattern: storage.Location) -> DataFrame:
 def list_folder(spark: SparkSession, folder: storage.Location) -> DataFrame:
     """The visible, non-empty files directly in a folder, whose path is taken literally."""
     uri = storage.qualify(spark, folder)
-    files = list_files(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", uri))
+    files = list_files(spark, storage.without_wildcards(uri))
     return files.where(F.col("file_path") == F.concat(F.lit(f"{uri}/"), "file_name"))
 
 

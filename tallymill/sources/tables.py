@@ -8,30 +8,42 @@ from tallymill.runtime.storage import Location
 from tallymill.runtime.tasks import spread
 
 SCHEMAS = {
+    # The lines of many texts. Rows with the same line_id are exact copies.
     "text_lines": (
         "line_id bigint, text_id bigint, folder string, line_no bigint, line string, "
         "written_at timestamp, received_at timestamp"
     ),
+    # Hand-made labels for some of those texts, at most one each.
     "text_genres": "text_id bigint, genre string",
+    # Uploads to a file store, by file_id. Paths repeat, and null bytes record a deletion.
     "text_files": "file_id bigint, file_path string, uploaded_at timestamp, raw_bytes binary",
+    # A short list of lines that a caller hands to a job.
     "inline_lines": "list_pos bigint, line string",
+    # The "word: n" lines of earlier word counts, some damaged and some loaded twice.
     "archived_counts": "count_run_id bigint, shard_no int, line_no bigint, line string",
+    # Pairs on their way to a file per key. Rows with the same pair_id are exact copies.
     "keyed_pairs": (
         "pair_id bigint, batch_no int, data_key string, data_value string, emitted_at timestamp"
     ),
+    # Values that come gathered in lists. A key may have many lists.
     "keyed_groups": "group_id bigint, data_key string, data_values array<string>",
+    # Sales as they arrived. Rows with the same sale_id are copies or corrections.
     "person_sales": (
         "sale_id bigint, person string, amount double, sold_at timestamp, received_at timestamp"
     ),
+    # What the writers of past exports reported. Rows with the same report_id are exact copies.
     "writer_results": (
         "report_id bigint, export_id bigint, output_prefix string, file_ext string, "
         "closed_at timestamp, "
         "file_results array<struct<bundle_uid: string, file_name: string, data_key: string>>"
     ),
+    # A storage listing of the temporary files of those exports.
     "staged_files": "file_name string, size_bytes bigint, modified_at timestamp",
+    # Ranges of integers to expand; the end is excluded.
     "number_ranges": (
         "range_id bigint, range_start bigint, range_end bigint, range_step bigint, n_slices int"
     ),
+    # Whole texts, one per row.
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 

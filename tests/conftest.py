@@ -1,12 +1,16 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from tallymill.runtime.session import SESSION_SETTINGS, settings
 from tests import odd_tables
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("repeatable")
+
 
 def pytest_addoption(parser):
     parser.addoption(

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.file_names import ShardNames
-from tallymill.sinks.packed import write_packed
+from tallymill.sinks.packed import PACK_NAMES, write_packed
 from tallymill.sinks.sharded import write_lines, write_shards, write_sorted
+from tallymill.sources.exports import read_packed
 from tests.support import contents
 
 
@@ -68,3 +69,11 @@ def test_the_index_of_packed_files_points_at_each_keys_lines(spark, many_tasks,
     for key, shard_no, start, n_values, n_bytes in index.collect():
         _, *values = files[shard_no][start : start + n_bytes].decode().split(f"{key}: ")
         assert sorted(map(int, values)) == list(range(blocks[key])) == list(range(n_values))
+
+
+def test_packed_files_are_not_replaced_under_an_existing_index(spark, tmp_path):
+    out, index_table = tmp_path / "out [1]", tmp_path / "index [1]"
+    _, index = write_packed(numbers(spark, 30), "id", "line", out, index_table, 2)
+    with pytest.raises(FileExistsError):
+        write_packed(numbers(spark, 90), "id", "line", out, index_table, 2)
+    assert read_packed(index.where("id = 27"), "id", out, PACK_NAMES).collect() == [(27, "27: 27")]
