@@ -1,4 +1,4 @@
-"""Checks to run before files are read or published. They only report and change nothing."""
+"""Checks of files before they are read and around publishing. They only report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.file_names import dotted, is_hidden
 from tallymill.functions.text import VISIBLE_PATTERN, WORD_PATTERN
 from tallymill.runtime.scratch import work_table
+from tallymill.runtime.storage import Location
+from tallymill.sources.exports import measure_files
+from tallymill.sources.files import list_folder
 from tallymill.sources.uploads import upload_chunks
 
 
@@ -94,6 +97,27 @@ def audit_staged_files(reports: DataFrame, listing: DataFrame) -> DataFrame:
     return names.withColumn("status", status)
 
 
+def verify_export(manifest: DataFrame, folder: Location) -> DataFrame:
+    """Read a folder, and give each file its ``status`` against the manifest of its export.
+
+    That is ``missing``, ``unlisted``, ``changed`` in size or lines, or ``ok``. ``n_lines`` and
+    ``n_bytes`` are those found. An empty file counts as no file, on both sides.
+    """
+    found = measure_files(list_folder(manifest.sparkSession, folder))
+    listed = manifest.where(F.col("n_bytes") > 0).select(
+        "file_name", F.struct("n_lines", "n_bytes").alias("listed")
+    )
+    differs = [F.col(name) != F.col("listed")[name] for name in ("n_lines", "n_bytes")]
+    status = (
+        F.when(F.col("n_bytes").isNull(), "missing")
+        .when(F.col("listed").isNull(), "unlisted")
+        .when(differs[0] | differs[1], "changed")
+        .otherwise("ok")
+    )
+    both = found.join(listed, "file_name", "full")
+    return both.select("file_name", status.alias("status"), "n_lines", "n_bytes")
+
+
 def _reported_files(reports: DataFrame) -> DataFrame:
     entries = reports.select("*", F.posexplode("file_results").alias("entry_no", "file"))
     return entries.withColumn("entry_no", F.col("entry_no") + 1)

@@ -37,8 +37,9 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
         .where(F.col("phrase").isNotNull())
     )
     return (
-        occurrences.groupBy("phrase")
-        .agg(F.count("*").alias("n"), F.count_distinct("text_id").alias("n_texts"))
+        count_per_element(occurrences, "phrase", "text_id")
+        .groupBy("phrase")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_texts"))
         .where(F.col("n") >= min_count)
         .select("phrase", F.array_size(F.split("phrase", " ")).alias("n_words"), "n", "n_texts")
     )

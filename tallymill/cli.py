@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallymill.analysis.audits import verify_export
 from tallymill.functions.file_names import KeyedNames
 from tallymill.jobs import word_count, words_by_length
 from tallymill.jobs.doubling import double_range
@@ -85,6 +86,15 @@ def _export(args: Arguments) -> None:
     _report_export(export)
 
 
+def _verify(args: Arguments) -> None:
+    """Check a folder against the manifest of its export, and fail if they differ."""
+    files = verify_export(open_session().read.parquet(args.manifest), args.folder)
+    counts = dict(files.groupBy("status").count().collect())
+    print(*(f"{status}={n}" for status, n in sorted(counts.items())))
+    if counts.keys() - {"ok"}:
+        raise SystemExit(1)
+
+
 def _import(args: Arguments) -> None:
     """Load a folder of per-key text files into a new Parquet table."""
     options = {"quarantine": args.quarantine, **_layout(args)}
@@ -186,6 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     export.add_argument("--strict", action="store_true", help="fail on a null key")
 
+    verify = command("verify", _verify)
+    verify.add_argument("folder")
+    verify.add_argument("--manifest", required=True, help="the table that the export wrote")
+
     command("import", _import, table, layout)
     command("compact", _compact, layout).add_argument("folder")
     command("sales-report", _sales_report, table)

@@ -111,3 +111,13 @@ def profile_skew(rows: DataFrame, key: str, value: str, workers: int) -> DataFra
             "fanout": divide_up(F.col("n_rows") * workers, total).cast("int"),
         }
     )
+
+
+def measured_fanout(profile: DataFrame, key: str) -> Column:
+    """Turn the result of :func:`profile_skew` into a ``fanout`` expression.
+
+    Only keys above one worker's share are listed in it, so they are fewer than the workers.
+    """
+    hot = profile.where(F.col("fanout") > 1).select(key, "fanout").collect()
+    cases = (F.when(F.col(key).eqNullSafe(F.lit(value)), fanout) for value, fanout in hot)
+    return F.coalesce(*cases, F.lit(1))

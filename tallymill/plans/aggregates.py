@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Iterator
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.analysis.sales import AmountStatistics, with_finite_amount
@@ -12,6 +12,7 @@ from tallymill.operators.aggregates import (
     Combiner,
     combine_per_key,
     count_per_element,
+    measured_fanout,
     merge_lists,
     profile_skew,
     sum_per_key,
@@ -102,14 +103,7 @@ FROM words GROUP BY 1
 def combine_hot_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the words of each length, with three hot lengths spread over eight groups."""
     counts = key_by_length(count_words(read_table(spark, data_dir, "text_lines")))
-    combiners = {
-        "n": Combiner(F.sum("n"), F.sum),
-        "n_distinct": Combiner(F.count("word"), F.sum),
-        "lo": Combiner(F.min("word"), F.min),
-        "hi": Combiner(F.max("word"), F.max),
-    }
-    fanout = F.when(F.col("data_key").isin("2", "4", "6"), 8)
-    return combine_per_key(counts, "data_key", combiners, fanout=fanout, spread_by="word")
+    return _summarize(counts, "word", fanout=F.when(F.col("data_key").isin("2", "4", "6"), 8))
 
 
 SALES_STATISTICS_SQL = """
@@ -138,3 +132,28 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rows and bytes fall on keys, and the fan-out that would keep 64 workers even."""
     pairs = read_table(spark, data_dir, "keyed_pairs")
     return profile_skew(pairs, "data_key", "data_value", workers=64)
+
+
+VALUE_SUMMARY_SQL = """
+SELECT data_key, count(data_value) AS n, count(DISTINCT data_value) AS n_distinct,
+       min(data_value) AS lo, max(data_value) AS hi
+FROM keyed_pairs WHERE data_value IS NOT NULL GROUP BY data_key
+"""
+
+
+def combine_measured_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of each key's values, with hot keys found by measuring instead of being named."""
+    pairs = read_table(spark, data_dir, "keyed_pairs").where(F.col("data_value").isNotNull())
+    fanout = measured_fanout(profile_skew(pairs, "data_key", "data_value", workers=64), "data_key")
+    return _summarize(count_per_element(pairs, "data_key", "data_value"), "data_value", fanout)
+
+
+def _summarize(counted: DataFrame, value: str, fanout: Column) -> DataFrame:
+    """Per key, its values' number, distinct number and extremes, from one row per value."""
+    combiners = {
+        "n": Combiner(F.sum("n"), F.sum),
+        "n_distinct": Combiner(F.count(value), F.sum),
+        "lo": Combiner(F.min(value), F.min),
+        "hi": Combiner(F.max(value), F.max),
+    }
+    return combine_per_key(counted, "data_key", combiners, fanout=fanout, spread_by=value)

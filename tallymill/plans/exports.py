@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallymill.analysis.audits import verify_export
 from tallymill.functions.file_names import KeyedNames, ShardNames
 from tallymill.incremental.store import Store, Table
 from tallymill.jobs.sales_report import REPORT_NAMES, publish_daily_reports
@@ -170,6 +171,22 @@ def keyed_export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.manifest.select("export_uid", "data_key", "file_path", "n_lines", "n_bytes")
 
 
+VERIFIED_FILES_SQL = f"""
+WITH {EXPORTED}
+SELECT 'key-' || replace(url_encode(data_key), '~', '%7E') || '-r1.txt' AS file_name,
+       'ok' AS status, CAST(sum(len(lines)) AS BIGINT) AS n_lines,
+       CAST(sum(size) AS BIGINT) AS n_bytes
+FROM exported GROUP BY data_key
+"""
+
+
+def keyed_export_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published file is what its writers reported, before it is handed on."""
+    pairs = read_table(spark, data_dir, "keyed_pairs")
+    export = write_per_key(pairs, "data_key", "data_value", **_locations(spark, "verified"))
+    return verify_export(export.manifest, export.folder)
+
+
 LAST_BATCH_PER_KEY_SQL = f"""
 WITH {EXPORTED},
 kept AS (SELECT * FROM exported QUALIFY batch_no = max(batch_no) OVER (PARTITION BY data_key))

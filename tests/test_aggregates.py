@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tallymill.analysis.sales import AmountStatistics
 from tallymill.functions.amounts import format_amount
 from tallymill.operators import groups
-from tallymill.operators.aggregates import Combiner, combine_per_key, list_combiner, sum_per_key
+from tallymill.operators.aggregates import (
+    Combiner,
+    combine_per_key,
+    list_combiner,
+    measured_fanout,
+    profile_skew,
+    sum_per_key,
+)
 from tallymill.operators.sampling import sample_per_key
 from tallymill.operators.user_code import aggregate_per_key, flat_map, map_elements
 from tallymill.sources.inline import from_lines
@@ -52,6 +59,13 @@ def test_fanout_changes_the_groups_but_not_the_result(skewed, fanout, n_groups):
     assert sorted(result.collect()) == [("cold", 2.0, 1), ("hot", 5000.0, n_groups)]
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_measured_fanout_spreads_only_hot_keys(skewed, hot):
+    rows = skewed.replace("hot", hot, "key")
+    fanout = measured_fanout(profile_skew(rows, "key", "key", workers=6), "key")
+    assert dict(rows.select("key", fanout).distinct().collect()) == {hot: 6, "cold": 1}
+
+
 def test_the_list_combiner_keeps_every_value(skewed):
     result = combine_per_key(skewed, "key", {"ids": list_combiner("id")}, fanout=4)
     assert dict(result.collect()) == {"cold": [0], "hot": list(range(1, 10_001))}

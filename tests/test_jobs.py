@@ -128,6 +128,15 @@ def test_export_compact_and_import_commands(spark, run, tmp_path):
     assert run("import", "--input", files, "--output", loaded, "--header", "H") == "pairs=2"
 
 
+def test_the_verify_command_fails_on_a_changed_folder(run, inbox, tmp_path):
+    out, manifest = tmp_path / "out", ["--manifest", tmp_path / "manifest"]
+    run("words-by-length", "--input", inbox, "--output", out / "len", *manifest)
+    assert run("verify", out, *manifest) == "ok=8"
+    (out / "len1-r1.txt").unlink()
+    with pytest.raises(SystemExit):
+        run("verify", out, *manifest)
+
+
 def test_query_commands(run, sample_dir, tmp_path):
     assert "top_words_per_length: The ten most frequent words of each length." in run("queries")
     printed = run("query", "blank_line_counter", "--tables", sample_dir, "--output", tmp_path / "n")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tallymill.analysis.audits import verify_export
 from tallymill.functions.file_names import KeyedNames
 from tallymill.runtime import storage
 from tallymill.sinks import assembly, publish
@@ -95,6 +96,14 @@ def test_a_rerun_replaces_only_its_own_keys(export, out):
     assert contents(out) == {**FILES, "key-2-r1.txt": b"or\n", "notes.txt": b"keep\n"}
 
 
+def test_verification_finds_what_happened_to_a_folder(export, out):
+    manifest = export([(key, "ab") for key in "1234"]).manifest
+    put_files(out, {"key-2-r1.txt": b"a\n\n", "key-3-r1.txt": b"a\n", "stray": b"x"})
+    (out / "key-4-r1.txt").unlink()
+    statuses = [row.status for row in sorted(verify_export(manifest, out).collect())]
+    assert statuses == ["ok", "changed", "changed", "missing", "unlisted"]
+
+
 def test_no_rows_give_no_files(export, out):
     assert export([]).manifest.count() == 0
     assert contents(out) == {}

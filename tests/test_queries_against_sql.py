@@ -40,12 +40,14 @@ STATEMENTS = {
     aggregates.combine_hot_key_fanout: aggregates.LENGTH_SUMMARY_SQL,
     aggregates.user_combiner_sales_stats: aggregates.SALES_STATISTICS_SQL,
     aggregates.key_skew_profile: aggregates.KEY_SKEW_SQL,
+    aggregates.combine_measured_fanout: aggregates.VALUE_SUMMARY_SQL,
     exports.sharded_text_export: exports.WRITTEN_LINES_SQL,
     exports.shard_template_export: exports.SHARD_SIZES_SQL,
     exports.keyed_export: exports.LINES_PER_KEY_SQL,
     exports.grouped_export: exports.GROUP_LINES_PER_KEY_SQL,
     exports.keyed_export_header_footer: exports.FRAMED_FILES_SQL,
     exports.keyed_export_file_names: exports.KEY_FILE_NAMES_SQL,
+    exports.keyed_export_verify: exports.VERIFIED_FILES_SQL,
     exports.keyed_export_rerun: exports.LAST_BATCH_PER_KEY_SQL,
     exports.keyed_export_ordered: exports.ORDERED_LINES_SQL,
     exports.keyed_export_rolling: exports.ROLLING_FILES_SQL,
