@@ -15,6 +15,7 @@ MAX_KEY_BYTES = 64
 # Ends the uid of a file that stands for all of a key's exports up to that uid.
 MERGED_MARK = "+merged"
 
+_KEY_PATTERN = "(?:[A-Za-z0-9._-]|%[0-9A-Fa-f]{2})+"
 _UID_PATTERN = f"[A-Za-z0-9_]+(?:{re.escape(MERGED_MARK)})?"
 _TEMPLATE_PIECES = re.compile("S+|N+|[^SN]+")
 
@@ -97,7 +98,7 @@ class KeyedNames(FileNames):
     @property
     def pattern(self) -> str:
         """A regular expression for these names under any uid."""
-        return self._pattern(f"([A-Za-z0-9._%-]+)-({_UID_PATTERN})")
+        return self._pattern(f"({_KEY_PATTERN})-({_UID_PATTERN})")
 
     def name(self, key: Column | str, uid: Column | None = None) -> Column:
         """The name of a key's file, under this export's uid unless another is given."""
@@ -133,7 +134,7 @@ class ShardNames(FileNames):
     @property
     def keyed_pattern(self) -> str:
         """Like :attr:`pattern`, for :meth:`keyed_name`. The first group is the escaped key."""
-        return self._pattern("([A-Za-z0-9._%-]+)-" + self._template_pattern())
+        return self._pattern(f"({_KEY_PATTERN})-{self._template_pattern()}")
 
     def name(self, index: Column, count: Column) -> Column:
         """The name of file ``index``, counted from 0, out of ``count``."""

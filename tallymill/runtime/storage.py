@@ -38,7 +38,7 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     if volume not in _connections:
         _connections[volume] = FileSystem.from_uri(volume)
     file_system, root = _connections[volume]
-    return file_system, root.rstrip("/") + _URI.fullmatch(uri)["path"]
+    return file_system, re.sub("/+", "/", f"{root}/{_URI.fullmatch(uri)['path']}")
 
 
 def writes_in_place(uri: str) -> bool:

@@ -46,7 +46,7 @@ def compact(
         listed.withColumns(
             {
                 "n_sources": F.count_if(~F.col("superseded")).over(key),
-                "merged_uid": F.concat(F.max("generation").over(key), F.lit(MERGED_MARK)),
+                "merged_uid": F.concat(F.max("generation").over(key)["uid"], F.lit(MERGED_MARK)),
             }
         )
     )

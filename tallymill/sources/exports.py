@@ -19,15 +19,20 @@ def list_keyed_files(spark: SparkSession, folder: Location, names: KeyedNames) -
 def mark_superseded(keyed_files: DataFrame) -> DataFrame:
     """Add ``superseded``: whether a merged file of the same key already holds these lines.
 
-    Also adds ``generation``, the uid without its mark. A merged file stands for all of its key's
-    files up to its own generation, so uids must ascend, as text, from export to export.
+    Also adds ``generation``, which orders uids by length and then as text, so that ``r10`` follows
+    ``r9``. A merged file stands for all of its key's files up to its own generation. Such a file
+    that was written after the merge cannot be in it, and is an error.
     """
     merged = F.col("uid").endswith(MERGED_MARK)
-    standing = F.struct("generation", merged.alias("merged"))
-    newest_merged = F.max(F.when(merged, standing)).over(Window.partitionBy("data_key"))
-    return keyed_files.withColumn("generation", F.replace("uid", F.lit(MERGED_MARK))).withColumn(
-        "superseded", F.coalesce(standing < newest_merged, F.lit(False))
-    )
+    uid = F.replace("uid", F.lit(MERGED_MARK))
+    standing = F.struct("generation", merged.alias("merged"), "modified_ms")
+    newest = F.max(F.when(merged, standing)).over(Window.partitionBy("data_key"))
+    covered = F.coalesce(standing < newest, F.lit(False))
+    complaint = F.concat("file_path", F.lit(" was exported after a compaction, under an older uid"))
+    too_new = covered & (F.col("modified_ms") > newest["modified_ms"])
+    return keyed_files.withColumn(
+        "generation", F.struct(F.length(uid).alias("length"), uid.alias("uid"))
+    ).withColumn("superseded", F.when(too_new, F.raise_error(complaint)).otherwise(covered))
 
 
 def read_keyed(

@@ -34,15 +34,16 @@ def list_folder(spark: SparkSession, folder: storage.Location) -> DataFrame:
     """The visible, non-empty files directly in a folder, whose path is taken literally."""
     uri = storage.qualify(spark, folder)
     files = list_files(spark, storage.without_wildcards(uri))
-    return files.where(F.col("file_path") == F.concat(F.lit(f"{uri}/"), "file_name"))
+    return files.where(F.col("file_path") == F.concat(F.lit(uri.rstrip("/") + "/"), "file_name"))
 
 
 def as_listing(binary_files: DataFrame) -> DataFrame:
-    """Reduce the ``binaryFile`` source to ``file_path``, ``file_name`` and ``n_bytes``."""
+    """Reduce the ``binaryFile`` source to what is known of a file without opening it."""
     return binary_files.where(~is_hidden("path")).select(
         F.col("path").alias("file_path"),
         base_name("path").alias("file_name"),
         F.col("length").alias("n_bytes"),
+        F.unix_millis("modificationTime").alias("modified_ms"),
     )
 
 

@@ -1,5 +1,7 @@
+import os
+
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from tallymill.jobs.keyed_import import import_keyed_files
 from tallymill.sinks.compaction import compact
@@ -13,6 +15,7 @@ SOURCES = {
     "key-a%2Fb-b1.txt": b"H\nH\nfirst\r\nF\n",
     "key-a%2Fb-b3.txt": b"H\nF\n",
     "key-lone-b2.txt": b"H\n\nF\n",
+    "key-50%-b1.txt": b"not one of ours",
     "temp-lone": b"H\n\nF\n",
 }
 MERGED = {"key-a%2Fb-b3+merged.txt": b"H\nH\nfirst\r\nF\nsecond\nF\n"}
@@ -42,6 +45,20 @@ def test_a_later_export_is_appended_to_the_merged_file(spark, tmp_path):
     assert contents(tmp_path)["key-a%2Fb-b4+merged.txt"] == b"H\nH\nfirst\r\nF\nsecond\nlater\nF\n"
 
 
+def test_uids_ascend_as_numbers(spark, tmp_path):
+    compact(spark, put_files(tmp_path, {"key-a-r9+merged.txt": b"9\n", "key-a-r10.txt": b"10\n"}))
+    assert contents(tmp_path)["key-a-r10+merged.txt"] == b"9\n10\n"
+
+
+def test_a_new_file_under_an_old_uid_is_never_taken_for_superseded(spark, tmp_path):
+    folder = put_files(tmp_path / "in", {"key-a-r2+merged.txt": b"old\n", "key-a-r1.txt": b"new\n"})
+    os.utime(folder / "key-a-r2+merged.txt", (1, 1))
+    with pytest.raises(SparkRuntimeException, match="key-a-r1.txt was exported after"):
+        compact(spark, folder)
+    with pytest.raises(SparkRuntimeException, match="key-a-r1.txt was exported after"):
+        import_keyed_files(spark, folder, tmp_path / "pairs")
+
+
 def test_a_broken_source_stops_the_compaction(spark, tmp_path):
     with pytest.raises(PythonException, match="lacks its header"):
         compact(spark, put_files(tmp_path, SOURCES | BROKEN), frame=FRAME)
