@@ -184,6 +184,10 @@ class Store:
         storage.rename(draft, f"{self._commits}/{number:010d}-{suffix}")
         return True
 
+    def is_empty(self) -> bool:
+        """Whether no load has been committed yet."""
+        return not self._history()
+
     def unused_folders(self) -> list[str]:
         """What merges and stopped loads left behind.
 

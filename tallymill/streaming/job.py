@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.incremental.store import Load, Store
 from tallymill.runtime.session import listing_settings, parallelism, settings
-from tallymill.runtime.storage import Location
+from tallymill.runtime.storage import Location, files_in
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval``, take what has arrived and then stop."""
+        checkpoint = f"{self.store.root}/_checkpoint"
+        if not self.store.is_empty() and not files_in(checkpoint):
+            # Batch ids would start over, and new batches would be skipped as replays.
+            raise FileNotFoundError(f"{checkpoint} is gone; start again under a new root")
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if not self.store.apply(batch_id, lambda load: self.apply(load, batch, batch_id)):
@@ -49,7 +53,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(apply_once)
         )

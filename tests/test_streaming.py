@@ -1,4 +1,5 @@
 import os
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming.inputs import backfill, watch_files
 from tallymill.streaming.sessions import KeySessions
 from tallymill.streaming.windows import BlankLineMonitor, TrendingWords, WindowWordCount
-from tallymill.streaming.words import RunningWordCount, WordsByLengthExport
+from tallymill.streaming.words import NewWords, RunningWordCount, WordsByLengthExport
 from tests.odd_tables import START
 from tests.support import contents, put_files
 
@@ -58,6 +59,14 @@ def test_window_state_survives_a_replayed_batch(spark, tmp_path):
     assert job.read().drop("window_start").collect() == [("inbox", 2, 1, 0.5)] * 4
 
 
+def test_a_job_does_not_resume_without_its_checkpoint(spark, tmp_path):
+    job, deliveries = NewWords(spark, tmp_path / "state"), [lines(spark, (1, "a", 0, 0))]
+    backfill(job, deliveries, tmp_path / "inbox")
+    shutil.rmtree(tmp_path / "state" / "_checkpoint")
+    with pytest.raises(FileNotFoundError, match="new root"):
+        backfill(job, deliveries, tmp_path / "inbox")
+
+
 def test_a_line_behind_the_watermark_is_reported(spark, tmp_path, caplog):
     job = BlankLineMonitor(spark, tmp_path / "state")
     deliveries = [lines(spark, (n, "a", 0, got)) for n, got in enumerate([9_000, 9_001, 0])]
