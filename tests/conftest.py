@@ -45,18 +45,18 @@ def sample_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request, spark) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir, empty_dir) -> list[str]:
+    return [sample_dir, odd_dir, empty_dir]
 
 
 @pytest.fixture

@@ -1,11 +1,13 @@
 """Helpers that several test modules share."""
 
 import io
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 VERSE = [
     "To be, or not to be: that is the question: ",
@@ -15,6 +17,17 @@ VERSE = [
 ]
 
 
+def on_all_tables(check: Callable[[SparkSession, str], None]) -> Callable:
+    """Make a test that checks all sets of tables at once, as such small jobs leave cores idle."""
+
+    def test(spark, data_dirs):
+        with ThreadPoolExecutor() as pool:
+            for outcome in [pool.submit(check, spark, data_dir) for data_dir in data_dirs]:
+                outcome.result()
+
+    return test
+
+
 def contents(folder: Path) -> dict[str, bytes]:
     """Everything in a folder, hidden files too. A leftover subfolder makes this fail."""
     return {path.name: path.read_bytes() for path in folder.iterdir()}

@@ -22,8 +22,10 @@ from tallymill.plans import (
 )
 from tests import brute_force as plain
 from tests.compare import rows_of
+from tests.support import on_all_tables
 
 
+@on_all_tables
 def test_read_text_files(spark, data_dir):
     assert rows_of(elements.read_text_files(spark, data_dir)) == Counter(
         (upload["file_id"], line_no, line.decode(errors="replace"))
@@ -32,6 +34,7 @@ def test_read_text_files(spark, data_dir):
     )
 
 
+@on_all_tables
 def test_check_text_files(spark, data_dir):
     expected = Counter()
     for upload in plain.table(data_dir, "text_files"):
@@ -43,11 +46,13 @@ def test_check_text_files(spark, data_dir):
     assert rows_of(audits.check_text_files(spark, data_dir)) == expected
 
 
+@on_all_tables
 def test_word_count_files(spark, data_dir):
     expected = Counter((f"{word}: {n}",) for word, n in plain.upload_word_counts(data_dir).items())
     assert rows_of(word_counts.word_count_files(spark, data_dir)) == expected
 
 
+@on_all_tables
 def test_words_by_length_export(spark, data_dir):
     assert rows_of(word_counts.words_by_length_export(spark, data_dir)) == Counter(
         (f"len{len(word)}-r1.txt", str(len(word)), word, n)
@@ -55,11 +60,13 @@ def test_words_by_length_export(spark, data_dir):
     )
 
 
+@on_all_tables
 def test_stream_word_count_files(spark, data_dir):
     expected = Counter(plain.upload_word_counts(data_dir).items())
     assert rows_of(streams.stream_word_count_files(spark, data_dir)) == expected
 
 
+@on_all_tables
 def test_word_count_changed_files(spark, data_dir):
     uploads = plain.table(data_dir, "text_files")
     uploads.sort(key=lambda upload: (upload["uploaded_at"], upload["file_id"]))
@@ -70,6 +77,7 @@ def test_word_count_changed_files(spark, data_dir):
     assert rows_of(upserts.word_count_changed_files(spark, data_dir)) == expected
 
 
+@on_all_tables
 def test_word_count_unicode(spark, data_dir):
     def in_word(character):
         return character == "'" or unicodedata.category(character)[0] in "LM"
@@ -83,6 +91,7 @@ def test_word_count_unicode(spark, data_dir):
     assert rows_of(word_counts.word_count_unicode(spark, data_dir)) == expected
 
 
+@on_all_tables
 def test_sorted_word_count_export(spark, data_dir):
     counts = sorted(plain.word_counts(data_dir).items())
     rows = sorted(word_counts.sorted_word_count_export(spark, data_dir).collect())
@@ -94,6 +103,7 @@ def test_sorted_word_count_export(spark, data_dir):
         assert max(Counter(row.file_name for row in rows).values()) <= len(rows) / 4
 
 
+@on_all_tables
 def test_keyed_export_manifest(spark, data_dir):
     expected = defaultdict(list)
     for row in plain.table(data_dir, "text_lines"):
@@ -109,6 +119,7 @@ def test_keyed_export_manifest(spark, data_dir):
         assert len(list(path.parent.iterdir())) == len(manifest)
 
 
+@on_all_tables
 def test_keyed_export_packed(spark, data_dir):
     sizes = defaultdict(list)
     for sale in plain.table(data_dir, "person_sales"):
@@ -126,6 +137,7 @@ def test_keyed_export_packed(spark, data_dir):
         assert sum(lengths) - max(lengths) <= total / 16
 
 
+@on_all_tables
 def test_word_graph_rank(spark, data_dir):
     counts = plain.word_counts(data_dir)
     ids = {word: at for at, word in enumerate(counts)}
@@ -139,6 +151,7 @@ def test_word_graph_rank(spark, data_dir):
         assert math.fsum(row.score for row in rows) == pytest.approx(1, abs=1e-9)
 
 
+@on_all_tables
 def test_word_variant_families(spark, data_dir):
     counts = {word: n for word, n in plain.word_counts(data_dir).items() if len(word) >= 6}
     alphabet = set("".join(counts))
@@ -157,6 +170,7 @@ def test_word_variant_families(spark, data_dir):
     assert rows_of(vocabulary.word_variant_families(spark, data_dir)) == expected
 
 
+@on_all_tables
 def test_approx_distinct_words(spark, data_dir):
     exact = {
         **plain.word_counts_by(data_dir, lambda row: ("folder", row["folder"], None)),
@@ -170,6 +184,7 @@ def test_approx_distinct_words(spark, data_dir):
         assert row.n_distinct == pytest.approx(len(exact[row[:3]]), rel=0.05, abs=2)
 
 
+@on_all_tables
 def test_approx_frequent_words(spark, data_dir):
     counts = plain.word_counts(data_dir)
     total = counts.total()
@@ -181,6 +196,7 @@ def test_approx_frequent_words(spark, data_dir):
         assert abs(n_estimate - counts[word]) <= total / 2000
 
 
+@on_all_tables
 def test_approx_word_counts(spark, data_dir):
     counts = plain.word_counts(data_dir)
     total = counts.total()
@@ -193,6 +209,7 @@ def test_approx_word_counts(spark, data_dir):
     assert len(close) >= math.floor(0.98 * len(rows))
 
 
+@on_all_tables
 def test_approx_vocabulary_overlap(spark, data_dir):
     words = plain.word_counts_by(data_dir, lambda row: row["folder"])
     rows = sketches.approx_vocabulary_overlap(spark, data_dir).collect()
@@ -202,6 +219,7 @@ def test_approx_vocabulary_overlap(spark, data_dir):
         assert overlap == pytest.approx(len(a & b) / len(a | b), abs=0.02)
 
 
+@on_all_tables
 def test_approx_sales_quantiles(spark, data_dir):
     amounts = defaultdict(list)
     for sale in plain.table(data_dir, "person_sales"):
@@ -216,6 +234,7 @@ def test_approx_sales_quantiles(spark, data_dir):
             assert value in sorted(amounts[person])[max(first, 1) - 1 : last]
 
 
+@on_all_tables
 def test_sample_values_per_key(spark, data_dir):
     pairs = defaultdict(dict)
     for pair in plain.table(data_dir, "keyed_pairs"):
@@ -233,6 +252,7 @@ def test_sample_values_per_key(spark, data_dir):
         assert abs(np.mean(positions) - 0.5) <= 1.5 / math.sqrt(len(positions))
 
 
+@on_all_tables
 def test_genre_classifier_is_naive_bayes(spark, data_dir):
     texts = plain.word_counts_by(data_dir, lambda row: row["text_id"])
     labels = {row["text_id"]: row["genre"] for row in plain.table(data_dir, "text_genres")}
@@ -258,6 +278,7 @@ def test_genre_classifier_is_naive_bayes(spark, data_dir):
         assert score(text, genre) == pytest.approx(max(score(text, other) for other in priors))
 
 
+@on_all_tables
 def test_text_clusters(spark, data_dir):
     vectors = plain.text_vectors(data_dir)
     rows = models.text_clusters(spark, data_dir).collect()
@@ -278,6 +299,7 @@ def test_text_clusters(spark, data_dir):
         assert single - sum(row.distance for row in rows) >= 1.2 * (single - arbitrary)
 
 
+@on_all_tables
 def test_text_topics_give_every_text_a_mix(spark, data_dir):
     texts = plain.word_counts_by(data_dir, lambda row: row["text_id"])
     words = set().union(*texts.values())
@@ -291,6 +313,7 @@ def test_text_topics_give_every_text_a_mix(spark, data_dir):
         assert sum(mix.values()) == pytest.approx(1)
 
 
+@on_all_tables
 def test_word_vectors_list_the_exact_neighbours(spark, data_dir):
     counts = plain.word_counts(data_dir)
     rows = models.word_vectors(spark, data_dir).collect()

@@ -1,7 +1,5 @@
 """Each query that SQL can state, on sample tables, on odd rows and on no rows at all."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallymill.plans import (
@@ -16,6 +14,7 @@ from tallymill.plans import (
     word_counts,
 )
 from tests.compare import assert_matches_sql
+from tests.support import on_all_tables
 
 STATEMENTS = {
     word_counts.document_word_counts: word_counts.DOCUMENT_WORD_COUNTS_SQL,
@@ -79,19 +78,10 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=STATEMENTS, ids=lambda query: query.__name__)
-def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
-    """One query on all three sets of tables at once, as such small jobs leave most cores idle."""
-    query = request.param
-
-    def compare(data_dir):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, data_dirs, query):
+    @on_all_tables
+    def compare(spark, data_dir):
         assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
-    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
-    with ThreadPoolExecutor() as pool:
-        return {name: pool.submit(compare, data_dir) for name, data_dir in folders.items()}
-
-
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_query_matches_its_sql(comparisons, tables):
-    comparisons[tables].result()
+    compare(spark, data_dirs)
