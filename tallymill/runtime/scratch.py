@@ -9,16 +9,21 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime import storage
-from tallymill.runtime.session import is_single_machine
+from tallymill.runtime.session import is_single_machine, settings
 
 log = logging.getLogger(__name__)
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
+_work_folders: WeakKeyDictionary[DataFrame, ExitStack] = WeakKeyDictionary()
+
+# Once a table is on shared storage, the shuffles that led to it are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,7 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tallymill-")
+        own = tempfile.TemporaryDirectory(prefix="tallymill-", ignore_cleanup_errors=True)
+        root = _until_exit.enter_context(own)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return storage.qualify(spark, root)
@@ -56,6 +62,11 @@ def temporary_folder(parent: str, label: str) -> Iterator[str]:
             log.warning("could not remove the temporary folder %s", folder, exc_info=True)
 
 
+def work_folder(spark: SparkSession) -> str:
+    """Create an empty folder in the shared root that lasts until the application exits."""
+    return _until_exit.enter_context(temporary_folder(shared_root(spark), "work"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into a reliable checkpoint."""
     shared_root(rows.sparkSession)
@@ -63,14 +74,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def work_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, into a Parquet table that lasts until the application exits.
+    """Compute ``rows`` once, now, into a Parquet table that lasts until :func:`release` or exit.
 
     This is the form for the inputs of joins. Spark knows a table's real size, whereas a checkpoint
     keeps a guess that ignores ``explode``, so only what is truly small gets broadcast. And a hot
     key is split only if neither side is an aggregate that shares the join's shuffle.
     """
-    folder = _until_exit.enter_context(temporary_folder(shared_root(rows.sparkSession), "work"))
-    return write_table(rows, f"{folder}/table")
+    removal = _until_exit.enter_context(ExitStack())
+    folder = removal.enter_context(temporary_folder(shared_root(rows.sparkSession), "work"))
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        table = write_table(rows, f"{folder}/table")
+    _work_folders[table] = removal
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`work_table` returned, once nothing will read them again."""
+    for table in tables:
+        _work_folders.pop(table).close()
 
 
 def vacant_location(spark: SparkSession, location: storage.Location) -> str:
@@ -84,5 +105,5 @@ def vacant_location(spark: SparkSession, location: storage.Location) -> str:
 def write_table(rows: DataFrame, location: storage.Location) -> DataFrame:
     """Write a new Parquet table and return it. Fails if something is at ``location`` already."""
     uri = vacant_location(rows.sparkSession, location)
-    rows.write.mode("append").parquet(uri)
+    rows.write.mode("append").parquet(uri, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.without_wildcards(uri))

@@ -1,7 +1,9 @@
 """The Spark session and its settings."""
 
+import re
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,10 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_changing = threading.Lock()
+# Per session and setting: its own value, then those of the blocks that are changing it.
+_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def open_session(app_name: str = "tallymill") -> SparkSession:
     """Return the running session or start one. Master and sizing come from ``spark-submit``."""
@@ -23,7 +29,7 @@ def open_session(app_name: str = "tallymill") -> SparkSession:
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -44,15 +50,28 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
+    """Change session settings for the duration of a block. Blocks of threads may overlap."""
+    with ExitStack() as changes:
+        for name, value in values.items():
+            changes.enter_context(_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _changing:
+        values = _values.get((spark, name), [spark.conf.get(name, None)])
         spark.conf.set(name, value)
+        _values[spark, name] = [*values, value]
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _changing:
+            values = _values.pop((spark, name))
+            del values[-1 - values[::-1].index(value)]
+            if values[-1] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, values[-1])
+            if len(values) > 1:
+                _values[spark, name] = values

@@ -27,6 +27,12 @@ def qualify(spark: SparkSession, location: Location) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def stored_bytes(spark: SparkSession, location: Location) -> int:
+    """The size of a file, or of everything under a folder, on any storage that Spark can read."""
+    file_system, path = _in_hadoop(spark, os.fspath(location))
+    return file_system.getContentSummary(path).getLength()
+
+
 def without_wildcards(uri: str) -> str:
     """Escape a URI so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", uri)

@@ -40,8 +40,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample", "sf0.001"))
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(request, data_root) -> str:
+    return str(data_root / request.config.getoption("--sample", "sf0.001"))
 
 
 @pytest.fixture(scope="session")
