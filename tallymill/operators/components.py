@@ -1,40 +1,48 @@
 """Connected components of a graph, by random contraction.
 
 In each step every node moves into whichever of itself and its neighbours has the smallest hash.
-Hashes change from step to step, so any graph, even one long chain, loses a constant share of its
-nodes per step (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Under fresh hashes any graph, even one long chain, loses a constant share of its nodes (Bögeholz,
+Brand and Todor, "In-database connected component analysis", 2020). Hashes are kept for a few steps
+in a row, because the smallest node then takes in a further ring of its component with each step,
+which finishes the usual shallow components at once.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.runtime.scratch import work_table
-from tallymill.runtime.tasks import map_partitions
+from tallymill.runtime.scratch import release, work_table
 
-FINISH_EDGES = 250_000
+_STEPS_PER_SEED = 4
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """Give each ``node`` of the undirected edges ``src``–``dst`` a ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of the undirected edges ``src``–``dst`` a ``component``, as a work table.
 
     A component is named after one of its nodes. Nodes that are linked only to themselves are left
-    out. Once at most ``finish_edges`` edges remain, one task joins them up, which is cheaper than
-    further steps.
+    out. Hubs are harmless: minima are taken before each shuffle, and the joins split hot keys.
     """
     remaining = work_table(_simplified(edges))
     steps = []
-    while remaining.count() > finish_edges:
-        moves = work_table(_choose_moves(remaining, seed=len(steps)))
-        remaining = work_table(_simplified(_follow(_follow(remaining, "src", moves), "dst", moves)))
+    while not remaining.isEmpty():
+        moves = work_table(_choose_moves(remaining, seed=len(steps) // _STEPS_PER_SEED))
+        contracted = work_table(_simplified(follow(follow(remaining, "src", moves), "dst", moves)))
+        release(remaining)
+        remaining = contracted
         steps.append(moves)
 
-    schema = remaining.toDF("node", "component").schema
-    labels = work_table(map_partitions(remaining.coalesce(1), _join_up, schema))
-    for moves in reversed(steps):
-        labels = work_table(_follow(moves, "component", labels))
-    return labels.select("node", "component")
+    labels = steps[-1] if steps else remaining.toDF("node", "component")
+    for moves in reversed(steps[:-1]):
+        labels = follow(moves, "component", labels)
+    labels = work_table(labels.select("node", "component"))
+    release(remaining, *steps)
+    return labels
+
+
+def follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``component``, where ``labels`` gives them one."""
+    targets = labels.select(F.col("node").alias(column), F.col("component").alias("_target"))
+    moved = rows.join(targets, column, "left")
+    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -51,23 +59,3 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     node = F.explode(F.array("src", "dst")).alias("node")
     offers = edges.select(node, F.least(*ends).alias("to"))
     return offers.groupBy("node").agg(F.min("to")["node"].alias("component"))
-
-
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by where they moved, if they did."""
-    targets = moves.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    moved = rows.join(targets, column, "left")
-    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
-def _join_up(edges: Iterator[tuple]) -> Iterator[tuple]:
-    parents = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
-        return node
-
-    for src, dst in edges:
-        parents[root(src)] = root(dst)
-    return ((node, root(node)) for node in list(parents))

@@ -8,14 +8,13 @@ from tallymill.operators.pagerank import pagerank
 from tests import brute_force as plain
 
 
-@pytest.mark.parametrize("finish_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, finish_edges):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     draw = random.Random(1)
     edges = [(at, at + 1) for at in range(120)] + [(200, at) for at in range(201, 300)]
     edges += [tuple(draw.sample(range(400, 500), 2)) for _ in range(60)]
     rows = spark.createDataFrame([*edges, (900, 900)], "src long, dst long")
     found = defaultdict(list)
-    for node, component in connected_components(rows, finish_edges).collect():
+    for node, component in connected_components(rows).collect():
         found[component].append(node)
     expected = plain.components({node for edge in edges for node in edge}, edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
