@@ -1,6 +1,6 @@
 """Words that occur together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import WORD_PATTERN, words_of
@@ -14,26 +14,35 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
     """Count recurring phrases of two to ``max_words`` words, and the texts that hold them.
 
     A text's lines follow each other by ``line_no`` and ``line_id``, and redelivered lines count
-    once. Each line borrows the few words that come after it, so phrases run across line ends
-    although no text is ever gathered in one place.
+    once. Phrases run across line ends, but only the few words at either end of a line are put in
+    order for that, and no text is ever gathered in one place.
     """
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
     order = ["line_no", "line_id"]
     worded = lines.where(F.col("line").rlike(WORD_PATTERN)).select("text_id", *order, "line")
-    extended = look_ahead(worded.distinct(), ["text_id"], order, words_of("line"), max_words - 1)
+    words, reach, sizes = F.col("words"), max_words - 1, range(2, max_words + 1)
+    last_words = F.slice(words, -F.least(F.array_size(words), F.lit(reach)), reach)
+    ends = worded.withColumn("words", words_of("line")).select(
+        "text_id", *order, F.slice(words, 1, reach).alias("head"), last_words.alias("tail")
+    )
+    seams = look_ahead(work_table(ends.distinct()), ["text_id"], order, "head", reach)
+
+    def across(n_own: int, n_next: int) -> Column:
+        parts = F.slice("tail", -n_own, n_own), F.slice("ahead", 1, n_next)
+        complete = (F.array_size("tail") >= n_own) & (F.array_size("ahead") >= n_next)
+        return F.when(complete, F.concat_ws(" ", *parts))
 
-    sequence, n_starts = F.concat("words", "ahead"), F.array_size("words")
+    crossing = (across(n_own, size - n_own) for size in sizes for n_own in range(1, size))
     slots = [f"word_{offset}" for offset in range(max_words)]
-    shifted = (F.slice(sequence, offset, n_starts).alias(s) for offset, s in enumerate(slots, 1))
-    phrases = (
-        F.when(F.col(slots[size - 1]).isNotNull(), F.concat_ws(" ", *slots[:size]))
-        for size in range(2, max_words + 1)
-    )
+    shifted = (F.slice(words, at, F.array_size(words)).alias(s) for at, s in enumerate(slots, 1))
+    inner = (F.when(F.col(slots[n - 1]).isNotNull(), F.concat_ws(" ", *slots[:n])) for n in sizes)
     occurrences = (
-        extended.withColumn("words", words_of("line"))
+        worded.distinct()
+        .withColumn("words", words_of("line"))
         .select("text_id", F.inline(F.arrays_zip(*shifted)))
-        .select("text_id", F.explode(F.array(*phrases)).alias("phrase"))
+        .select("text_id", F.explode(F.array(*inner)).alias("phrase"))
+        .union(seams.select("text_id", F.explode(F.array(*crossing))))
         .where(F.col("phrase").isNotNull())
     )
     return (

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import divide_down, divide_up
 from tallymill.functions.text import words_of
-from tallymill.operators.groups import group_in_blocks
 from tallymill.operators.ordering import top_per_key
 from tallymill.operators.words import count_words, tokenize
 from tallymill.runtime.scratch import work_table
@@ -16,8 +16,8 @@ from tallymill.runtime.scratch import work_table
 class Corpus:
     """Word statistics of a set of texts, computed once.
 
-    ``counts`` has ``text_id``, ``word`` and ``n``; ``words`` has each ``word`` with ``n_texts``,
-    the number of texts that hold it; and ``size`` is the number of texts that have words.
+    ``counts`` has ``text_id``, ``word`` and ``n``; ``words`` has each ``word`` with a ``word_id``
+    and ``n_texts``, the number of texts that hold it; ``size`` is the number of texts with words.
     """
 
     counts: DataFrame
@@ -28,18 +28,43 @@ class Corpus:
 def gather_corpus(lines: DataFrame) -> Corpus:
     """Count the words of each ``text_id``."""
     counts = work_table(count_words(lines, by=["text_id"]))
-    words = work_table(counts.groupBy("word").agg(F.count("*").alias("n_texts")))
+    words = counts.groupBy("word").agg(F.count("*").alias("n_texts"))
+    words = work_table(words.withColumn("word_id", F.monotonically_increasing_id()))
     return Corpus(counts, words, counts.select("text_id").distinct().count())
 
 
-def build_inverted_index(lines: DataFrame, block_size: int = 100) -> DataFrame:
-    """List each word's ``text_ids``, ascending, and its ``counts`` in them, in small blocks."""
-    postings = count_words(lines, by=["text_id"])
-    return group_in_blocks(postings, "word", ["text_id", "n"], block_size).select(
-        "word",
-        "block_no",
-        F.col("block.text_id").alias("text_ids"),
-        F.col("block.n").alias("counts"),
+def build_inverted_index(
+    lines: DataFrame, block_size: int = 100, range_size: int = 1_000_000
+) -> DataFrame:
+    """List each word's ``text_ids``, ascending, and its ``counts`` in them, in small blocks.
+
+    Postings are numbered by one window. The few words in more than ``range_size`` texts are cut
+    into equal ranges of ids for it, and only their blocks, which can span ranges, move again.
+    """
+    postings = work_table(count_words(lines, by=["text_id"]))
+    position = F.col("text_id").cast("double")
+    spans = postings.groupBy("word").agg(
+        F.min(position).alias("low"),
+        F.max(position).alias("high"),
+        divide_up(F.count("*"), range_size).alias("n_ranges"),
+    )
+    common = work_table(spans.where(F.col("n_ranges") > 1))
+    own_range = F.zeroifnull(F.width_bucket(position, "low", "high", "n_ranges"))
+    ranged = postings.join(common, "word").select(*postings.columns, own_range.alias("range"))
+    before = F.sum("count").over(Window.partitionBy("word").orderBy("range")) - F.col("count")
+    offsets = work_table(ranged.groupBy("word", "range").count().withColumn("before", before))
+
+    def in_blocks(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.col("before") + F.row_number().over(Window.partitionBy(*group).orderBy("text_id"))
+        numbered = rows.withColumn("block_no", divide_down(place - 1, block_size))
+        block = F.collect_list(F.struct("text_id", "n")).alias("block")
+        return numbered.groupBy("word", "block_no").agg(block)
+
+    whole = in_blocks(postings.join(common, "word", "anti").withColumn("before", F.lit(0)), "word")
+    cut = in_blocks(ranged.join(offsets, ["word", "range"]), "word", "range")
+    block = F.sort_array("block")
+    return whole.union(cut).select(
+        "word", "block_no", block["text_id"].alias("text_ids"), block["n"].alias("counts")
     )
 
 

@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import count_per_element
 from tallymill.operators.pagerank import pagerank
 from tallymill.operators.words import adjacent_words
-from tallymill.runtime.scratch import work_table
+from tallymill.runtime.scratch import release, work_table
 
 
 def rank_by_links(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``word`` with its count ``n`` and its PageRank ``score``; edges stay within a line."""
     steps = adjacent_words(lines, keep_last=True)
-    pairs = work_table(count_per_element(steps, "word", "next_word")).toDF("src", "dst", "weight")
-    words = pairs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("n"))
-    edges = pairs.where(F.col("dst").isNotNull())
+    pairs = work_table(count_per_element(steps, "word", "next_word"))
+    # The steps move numbers instead of words.
+    words = pairs.groupBy("word").agg(F.sum("n").alias("n"))
+    words = work_table(words.withColumn("node", F.monotonically_increasing_id()))
+    numbers = words.drop("n")
+    edges = work_table(
+        pairs.join(numbers.toDF("word", "src"), "word")
+        .join(numbers.toDF("next_word", "dst"), "next_word")
+        .select("src", "dst", F.col("n").alias("weight"))
+    )
     scores = pagerank(words.select("node"), edges, damping=damping, tolerance=tolerance)
-    return words.join(scores, "node").withColumnRenamed("node", "word")
+    release(pairs, edges)
+    return words.join(scores, "node").drop("node")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import divide_up
 from tallymill.operators.aggregates import intermediate_group
-from tallymill.runtime.scratch import materialize, work_table
+from tallymill.runtime.scratch import release, work_table
 from tallymill.runtime.session import parallelism
 
 EDGES_PER_GROUP = 100_000
@@ -28,7 +28,7 @@ def pagerank(
     """Return each ``node`` with its ``score``, given edges ``src``, ``dst`` and ``weight``.
 
     A walker follows an edge with probability ``damping``, and otherwise, or if there is none,
-    jumps to any node. The edges are shuffled once and stay where they are; those of a hub are
+    jumps to any node. The edges are shuffled and sorted once and stay so; those of a hub are
     split into groups of about ``edges_per_group``.
     """
     n_tasks = parallelism(nodes.sparkSession)
@@ -47,6 +47,7 @@ def pagerank(
             (damping * F.col("weight") / F.col("total")).alias("share"),
         )
         .repartition(n_tasks, "node", "group")
+        .sortWithinPartitions("node", "group")
         .persist()
     )
     start = nodes.join(sources.withColumnRenamed("src", "node"), "node", "left").select(
@@ -59,7 +60,9 @@ def pagerank(
             if progress["change"] <= tolerance / (2 + tolerance):
                 total = state.agg(F.sum("mass")).scalar()
                 return state.select("node", (F.col("mass") / total).alias("score"))
+            outdated = state
             state, progress = _checkpoint(_step(state, links, progress["scale"]), damping)
+            release(outdated)
         raise RuntimeError(f"the scores did not settle within {max_steps} steps")
     finally:
         links.unpersist()
@@ -68,7 +71,7 @@ def pagerank(
 def _step(state: DataFrame, links: DataFrame, scale: float) -> DataFrame:
     scaled = state.select("node", "n_groups", (F.col("mass") * scale).alias("before"))
     senders = scaled.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)))
-    inflow = links.join(senders.hint("shuffle_hash"), ["node", "group"]).select(
+    inflow = links.join(senders, ["node", "group"]).select(
         F.col("dst").alias("node"), (F.col("share") * F.col("before")).alias("inflow")
     )
     return (
@@ -96,4 +99,4 @@ def _checkpoint(state: DataFrame, damping: float) -> tuple[DataFrame, dict]:
         F.zeroifnull(F.max(F.abs(F.col("mass") - F.col("before")))).alias("change"),
         (1 / F.avg(lost)).alias("scale"),
     )
-    return materialize(observed.drop("before")), observation.get
+    return work_table(observed.drop("before")), observation.get

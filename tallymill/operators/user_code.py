@@ -3,9 +3,9 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
 from pyspark import AccumulatorParam, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,29 @@ class Aggregate(Protocol):
         """Return the output columns."""
 
 
+class Step(NamedTuple):
+    """``function`` takes an element's columns and yields any number of tuples of ``schema``."""
+
+    function: Callable[..., Iterable[tuple]]
+    schema: StructType | str
+
+
+def chain_steps(rows: DataFrame, *steps: Step) -> DataFrame:
+    """Pass each row through the steps, each output being an element for the next step.
+
+    Nothing runs until a result is asked for. The steps are then fused into one pass of a task, so
+    no output is stored, and only that of the last step leaves Python.
+    """
+
+    def run(elements: Iterator[tuple]) -> Iterator[tuple]:
+        for step in steps:
+            elements = chain.from_iterable(starmap(step.function, elements))
+        return elements
+
+    schemas = [as_struct(step.schema) for step in steps]
+    return map_partitions(rows, run, schemas[-1]) if steps else rows
+
+
 def map_elements(
     function: Callable[..., Any], return_type: DataType | str, *columns: Column | str
 ) -> Column:
@@ -55,7 +78,8 @@ def flat_map(
 
     ``function(element, counters)`` yields tuples that fit ``schema`` and may add to named
     counters. Returns the outputs, after the ``keep`` columns and their ``output_no`` from 1, and
-    the counters' totals, in which retried work counts once.
+    the counters' totals, in which retried work counts once. The outputs are stored for that; where
+    no counter is wanted, :func:`chain_steps` stores nothing.
     """
     per_partition = rows.sparkSession.sparkContext.accumulator({}, _LatestPerPartition())
 

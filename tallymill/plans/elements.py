@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import PAIR_SEPARATOR, VISIBLE_PATTERN, WORD_PATTERN, is_blank
 from tallymill.jobs.doubling import double_ranges
-from tallymill.operators.user_code import flat_map, map_elements
+from tallymill.operators.aggregates import count_per_element
+from tallymill.operators.user_code import Step, chain_steps, flat_map, map_elements
 from tallymill.operators.words import drop_empty, key_by_length, tokenize
 from tallymill.plans.common_sql import IS_BLANK, WORDS
 from tallymill.runtime.scratch import fresh_folder
@@ -109,6 +110,22 @@ def user_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.withColumnRenamed("output_no", "word_no")
 
 
+KEYED_WORD_COUNTS_SQL = f"""
+WITH {WORDS}
+SELECT CAST(length(word) AS VARCHAR) AS data_key, word, count(*) AS n FROM words GROUP BY word
+"""
+
+
+def user_step_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counted output of two Python steps, which split lines and key the words by length."""
+    pairs = chain_steps(
+        spread(read_table(spark, data_dir, "text_lines").select("line")),
+        Step(lambda line: zip(_WORD.findall(line or "")), "word string"),
+        Step(lambda word: [(str(len(word)), word)], "data_key string, word string"),
+    )
+    return count_per_element(pairs, "data_key", "word")
+
+
 FORMATTED_PAIRS_SQL = "SELECT pair_id, data_key || ': ' || data_value AS line FROM keyed_pairs"
 
 

@@ -4,6 +4,7 @@ import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from types import SimpleNamespace
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +17,16 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_changing = threading.Lock()
+
+class ApplicationState(SimpleNamespace):
+    """State that stays behind when a function that names it is sent to a task."""
+
+    def __reduce__(self) -> tuple:
+        return SimpleNamespace, ()
+
+
 # Per session and setting: its own value, then those of the blocks that are changing it.
-_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_changes = ApplicationState(lock=threading.Lock(), values={})
 
 
 def open_session(app_name: str = "tallymill") -> SparkSession:
@@ -59,19 +67,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    with _changing:
-        values = _values.get((spark, name), [spark.conf.get(name, None)])
+    with _changes.lock:
+        values = _changes.values.get((spark, name), [spark.conf.get(name, None)])
         spark.conf.set(name, value)
-        _values[spark, name] = [*values, value]
+        _changes.values[spark, name] = [*values, value]
     try:
         yield
     finally:
-        with _changing:
-            values = _values.pop((spark, name))
+        with _changes.lock:
+            values = _changes.values.pop((spark, name))
             del values[-1 - values[::-1].index(value)]
             if values[-1] is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, values[-1])
             if len(values) > 1:
-                _values[spark, name] = values
+                _changes.values[spark, name] = values

@@ -1,16 +1,20 @@
 """Properties of the physical plans on which the library's scaling rests."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.analysis.search import find_keywords
+from tallymill.analysis.search import build_inverted_index, find_keywords
+from tallymill.operators import pagerank
+from tallymill.operators.user_code import Step, chain_steps
 from tallymill.operators.words import count_words
 from tallymill.plans import aggregates, vocabulary
-from tallymill.runtime.scratch import shared_root
+from tallymill.runtime.scratch import release, shared_root, work_table
 from tallymill.runtime.session import settings
 from tallymill.sources.tables import read_table
+from tests.compare import assert_matches_sql
 from tests.support import plan_of
 
 
@@ -46,6 +50,59 @@ def test_a_join_on_a_hot_word_is_split_when_nothing_can_be_broadcast(spark, many
     assert "skew=true" in plan_of(keywords)
 
 
+def shuffles(rows):
+    return [line for line in plan_of(rows).splitlines() if "Exchange hashpartitioning" in line]
+
+
+def stored_files(spark):
+    return set(Path(shared_root(spark).removeprefix("file:")).rglob("*"))
+
+
+def test_postings_are_shuffled_once_and_only_blocks_of_common_words_twice(spark, sample_dir):
+    index = build_inverted_index(read_table(spark, sample_dir, "text_lines"), 3, range_size=7)
+    assert ["range" in line for line in shuffles(index)] == [False, False, True]
+    assert_matches_sql(index, vocabulary.INVERTED_INDEX_SQL.replace("// 100", "// 3"), sample_dir)
+
+
+def test_phrases_shuffle_whole_lines_once(spark, sample_dir):
+    exchanges = shuffles(vocabulary.phrase_counts(spark, sample_dir))
+    assert len(exchanges) == 4
+    assert sum(" line#" in exchange for exchange in exchanges) == 1
+
+
+def test_a_step_of_pagerank_neither_shuffles_nor_sorts_the_edges(spark, monkeypatch):
+    plans = []
+
+    def recording(*arguments, step=pagerank._step):
+        plans.append(plan_of(step(*arguments)))
+        return step(*arguments)
+
+    monkeypatch.setattr(pagerank, "_step", recording)
+    edges = spark.range(9).selectExpr("id AS src", "id % 2 AS dst", "1 AS weight")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pagerank.pagerank(spark.range(9).toDF("node"), edges, damping=0.1)
+    above_edges = plans[-1].partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    assert above_edges and "Exchange" not in above_edges and "Sort" not in above_edges
+
+
+def test_a_chain_of_steps_is_one_lazy_pass_that_stores_nothing(spark):
+    before = stored_files(spark)
+    chain_steps(spark.range(3), Step(lambda number: 1 / 0, "never long"))
+    twice = Step(lambda number: [(number, 0), (number, 1)], "number long, extra long")
+    added = Step(lambda number, extra: [(number + extra,)], "total long")
+    counts = chain_steps(spark.range(2), twice, added).groupBy("total").count()
+    assert sorted(counts.collect()) == [(0, 1), (1, 2), (2, 1)]
+    assert plan_of(counts).count("MapInArrow") == 1
+    assert stored_files(spark) <= before
+
+
+def test_a_released_work_table_is_gone(spark):
+    before, table = stored_files(spark), work_table(spark.range(3))
+    assert not stored_files(spark) <= before
+    release(table)
+    assert stored_files(spark) <= before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
