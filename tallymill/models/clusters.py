@@ -1,15 +1,19 @@
-"""Grouping texts of similar vocabulary by k-means."""
+"""Grouping texts of similar vocabulary by k-means.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.sql import Column, DataFrame
+The means are a table with a row per word, applied by a join, so the vocabulary has no limit.
+"""
+
+from collections.abc import Iterator
+from itertools import count, islice
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.analysis.search import gather_corpus
-from tallymill.models.features import MAX_FEATURES, index_words, text_vectors
-from tallymill.runtime.scratch import materialize, work_table
-from tallymill.sources.inline import from_rows
+from tallymill.analysis.search import Corpus, gather_corpus
+from tallymill.runtime.scratch import release, work_table
 
+# For so many steps a text is judged without its own share in its cluster's mean.
+EXPLORING_STEPS = 4
 _NEARER_BY = 1e-12
 
 
@@ -19,76 +23,91 @@ def cluster_texts(
     *,
     min_texts: int = 5,
     max_misplaced: float = 0.015,
-    max_features: int = MAX_FEATURES,
+    max_steps: int = 200,
     seed: int = 1,
 ) -> DataFrame:
     """Give each text a ``cluster_no`` below ``k`` and its squared ``distance`` to that mean.
 
     A text is its TF-IDF vector of length 1, over the words held by at least ``min_texts`` texts;
-    one without such words is left out. MLlib finds clusters in a space of bounded width. Joins
-    over the full vocabulary then refine them, until at most the share ``max_misplaced`` of the
-    texts is nearer to another cluster's mean.
+    one without such words is left out. Clusters are refined until at most the share
+    ``max_misplaced`` of the texts is nearer to another cluster's mean.
+    """
+    steps = refine_clusters(gather_corpus(lines), k, min_texts, seed)
+    misplaced = F.col("nearest.distance") < F.col("distance") - _NEARER_BY
+    for texts in islice(steps, EXPLORING_STEPS, max_steps):
+        if (texts.agg(F.avg(misplaced.cast("int"))).first()[0] or 0) <= max_misplaced:
+            return texts.select("text_id", "cluster_no", "distance")
+    raise RuntimeError(f"the clusters did not settle within {max_steps} steps")
+
+
+def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterator[DataFrame]:
+    """Yield the texts after each step, with ``cluster_no``, ``distance`` and the ``nearest`` mean.
+
+    The first means are single texts. On sparse vectors a text's own share in a mean would hold it
+    where it first lands, so the early steps move it to where it adds least to the summed distance
+    (Hartigan's rule). Later ones move it to the nearest mean, which is certain to settle.
     """
-    corpus = gather_corpus(lines)
     telling = corpus.words.where(F.col("n_texts").between(min_texts, corpus.size - 1))
-    words, n_features = index_words(telling, max_features)
-    if n_features == 0:
-        return from_rows(lines.sparkSession, [], "text_id bigint, cluster_no int, distance double")
-
-    weight = F.col("n") * F.ln(corpus.size / F.col("n_texts"))
-    entries = work_table(
-        corpus.counts.join(words, "word").select(
-            "text_id", F.col("place").alias("word_id"), "feature", weight.alias("value")
-        )
-    )
+    weight = (F.col("n") * F.ln(corpus.size / F.col("n_texts"))).alias("value")
+    entries = work_table(corpus.counts.join(telling, "word").select("text_id", "word_id", weight))
     lengths = entries.groupBy("text_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    texts = _first_clusters(entries, n_features, k, seed).join(lengths, "text_id")
-    while True:
-        measured = _measure(entries, work_table(texts))
-        misplaced = F.col("nearest.distance") < F.col("distance") - _NEARER_BY
-        if measured.agg(F.avg(misplaced.cast("int"))).first()[0] <= max_misplaced:
-            return measured.select("text_id", "cluster_no", "distance")
-        # Every move lowers the summed distance, so this loop ends.
-        texts = measured.select("text_id", "nearest.cluster_no", "length")
-
 
-def _first_clusters(entries: DataFrame, n_features: int, k: int, seed: int) -> DataFrame:
-    scaler = Normalizer(inputCol="features", outputCol="unit")
-    vectors = scaler.transform(text_vectors(entries, n_features))
-    # Seeding by distance would pick outliers, which on sparse texts stay clusters of one.
-    kmeans = KMeans(featuresCol="unit", k=k, seed=seed, initMode="random", maxIter=30)
-    predicted = kmeans.fit(vectors).transform(vectors)
-    return predicted.select("text_id", F.col("prediction").alias("cluster_no"))
+    draw = F.xxhash64("text_id", F.lit(seed))
+    number = (F.row_number().over(Window.orderBy(draw)) - 1).alias("cluster_no")
+    seeds = lengths.orderBy(draw).limit(k).select("text_id", number)
+    texts = stored = work_table(lengths.join(seeds, "text_id", "left"))
+    for step in count():
+        measured = _measure(entries, texts, k)
+        release(stored)
+        yield (stored := measured)
+        choice = "cheapest" if step < EXPLORING_STEPS else "nearest"
+        texts = measured.select("text_id", "length", f"{choice}.cluster_no")
 
 
-def _measure(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each text's exact ``distance`` to its cluster's mean, and the ``nearest`` of all means.
+def _measure(entries: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """A work table of each text's exact ``distance`` to its cluster's mean, and where it may go.
 
     For a unit vector ``x`` and a mean ``m``, the squared distance is ``1 + m·m - 2 x·m``.
     """
-    sizes = dict(texts.groupBy("cluster_no").count().collect())
     own, value, length = F.col("cluster_no"), F.col("value"), F.col("length")
-    columns = {cluster: f"cluster_{cluster}" for cluster in sizes}
+    sizes = texts.agg(*(F.count_if(own == cluster) for cluster in range(k))).first()
+    columns = [f"cluster_{cluster}" for cluster in range(k)]
 
     def mean_of(cluster: int) -> Column:
         member = F.when(own == cluster, value / length).otherwise(0.0)
-        return (F.sum(member) / sizes[cluster]).alias(columns[cluster])
+        return (F.sum(member) / max(sizes[cluster], 1)).alias(columns[cluster])
 
-    def distance_to(cluster: int, square: float) -> Column:
-        distance = F.greatest(1 + square - 2 * F.col(columns[cluster]) / length, F.lit(0))
+    def option(cluster: int, square: float | None) -> Column:
+        distance = F.greatest(1 + (square or 0) - 2 * F.col(columns[cluster]) / length, F.lit(0))
         return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster_no"))
 
-    means = work_table(entries.join(texts, "text_id").groupBy("word_id").agg(*map(mean_of, sizes)))
-    squares = means.agg(*(F.sum(F.col(name) ** 2) for name in columns.values())).first()
+    def size_of(option: Column) -> Column:
+        return F.lit(list(sizes))[option["cluster_no"]]
+
+    def priced(option: Column) -> Column:
+        others = size_of(option) + F.when(option["cluster_no"] == own, -1).otherwise(1)
+        cost = option["distance"] * F.zeroifnull(F.try_divide(size_of(option), others))
+        return option.withField("distance", cost)
+
+    means = entries.join(texts, "text_id").groupBy("word_id").agg(*map(mean_of, range(k)))
+    means = work_table(means)
+    squares = means.agg(*(F.sum(F.col(name) ** 2) for name in columns)).first()
     products = (
         entries.join(means, "word_id")
         .groupBy("text_id")
-        .agg(*(F.sum(value * F.col(name)).alias(name) for name in columns.values()))
+        .agg(*(F.sum(value * F.col(name)).alias(name) for name in columns))
     )
-    distances = F.array(*map(distance_to, sizes, squares))
-    to_own = F.filter(distances, lambda each: each["cluster_no"] == own)[0]["distance"]
-    return materialize(
-        texts.join(products, "text_id").select(
-            *texts.columns, to_own.alias("distance"), F.array_min(distances).alias("nearest")
+    options = F.filter(F.array(*map(option, range(k), squares)), lambda each: size_of(each) > 0)
+    to_own = F.get(F.filter("options", lambda each: each["cluster_no"] == own), 0)["distance"]
+    measured = work_table(
+        texts.join(products, "text_id")
+        .withColumn("options", options)
+        .select(
+            *texts.columns,
+            to_own.alias("distance"),
+            F.array_min("options").alias("nearest"),
+            F.array_min(F.transform("options", priced)).alias("cheapest"),
         )
     )
+    release(means)
+    return measured

@@ -5,7 +5,6 @@ no vocabulary that fits one machine, and no word is dropped or hashed.
 """
 
 import logging
-import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,12 +14,9 @@ from pyspark.sql import functions as F
 from tallymill.operators.words import count_words
 from tallymill.runtime.scratch import materialize, work_table, write_table
 from tallymill.runtime.storage import Location
-from tallymill.sources.inline import from_rows
 
 log = logging.getLogger(__name__)
 
-MAX_GENRES = 1_000
-
 
 @dataclass(frozen=True)
 class GenreModel:
@@ -42,11 +38,6 @@ class GenreModel:
 
         ``counts`` has ``text_id``, ``word`` and ``n``. ``location`` must not hold a model yet.
         """
-        worded = labels.join(counts.select("text_id").distinct(), "text_id")
-        n_texts = dict(worded.groupBy("genre").count().take(MAX_GENRES + 1))
-        if len(n_texts) > MAX_GENRES:
-            raise ValueError(f"the labels name more than {MAX_GENRES} genres")
-
         used = materialize(
             counts.join(labels, "text_id").groupBy("word", "genre").agg(F.sum("n").alias("n"))
         )
@@ -55,9 +46,11 @@ class GenreModel:
             used.groupBy("word").agg(F.map_from_entries(gains).alias("gains")), f"{location}/words"
         )
 
-        priors = ((genre, math.log(n / sum(n_texts.values()))) for genre, n in n_texts.items())
+        worded = labels.join(counts.select("text_id").distinct(), "text_id")
+        sizes = materialize(worded.groupBy("genre").count())
+        prior = F.col("count") / sizes.agg(F.sum("count")).scalar()
         floor = smoothing / (F.sum("n") + smoothing * words.count())
-        genres = from_rows(counts.sparkSession, priors, "genre string, log_prior double").join(
+        genres = sizes.select("genre", F.ln(prior).alias("log_prior")).join(
             used.groupBy("genre").agg(F.ln(floor).alias("log_floor")), "genre"
         )
         return cls(write_table(genres, f"{location}/genres"), words)
@@ -69,21 +62,34 @@ class GenreModel:
 
     def predict(self, counts: DataFrame) -> DataFrame:
         """The ``predicted_genre`` of each ``text_id``. Words not seen in training are ignored."""
-        known = F.col("gains").isNotNull()
-
-        def cost(genre: str, log_prior: float, log_floor: float) -> Column:
-            log_word = log_floor + F.zeroifnull(F.try_element_at("gains", F.lit(genre)))
-            return -log_prior - F.sum(F.when(known, F.col("n") * log_word).otherwise(0.0))
-
-        candidates = [
-            F.struct(cost(*genre).alias("cost"), F.lit(genre.genre).alias("genre"))
-            for genre in self.genres.select("genre", "log_prior", "log_floor").collect()
-        ]
-        best = F.array_min(F.array(*candidates))["genre"] if candidates else F.lit(None)
-        return (
+        # Beside its gains, a known word has one of 1 under the null genre, which counts it.
+        counter = F.struct(F.lit(None).cast("string").alias("key"), F.lit(1.0).alias("value"))
+        gains = work_table(
             counts.join(self.words, "word", "left")
+            .select("text_id", "n", F.inline_outer(F.array_append(F.map_entries("gains"), counter)))
+            .groupBy("text_id", F.col("key").alias("genre"))
+            .agg(F.zeroifnull(F.sum(F.col("n") * F.col("value"))).alias("gain"))
+        )
+        texts = gains.where(F.col("genre").isNull()).select("text_id", F.col("gain").alias("known"))
+
+        def cost(genre: Column, gain: Column) -> Column:
+            score = genre["log_prior"] + F.col("known") * genre["log_floor"] + gain
+            return F.struct((-score).alias("cost"), genre["genre"].alias("genre"))
+
+        genre = F.struct("genre", "log_prior", "log_floor")
+        sharing = gains.join(self.genres, "genre").join(texts, "text_id")
+        # A genre can also win without any of a text's words, if it has the best floor for its
+        # prior. N training texts allow at most the root of 2 N different priors.
+        best_floor = F.min_by(genre, F.struct(-F.col("log_floor"), "genre")).alias("genre")
+        listed = self.genres.groupBy("log_prior").agg(best_floor).agg(F.collect_list("genre"))
+        as_text = listed.select(F.to_json(listed[0])).first()[0]
+        others = F.from_json(F.lit(as_text), listed.schema[0].dataType)
+        best_other = F.array_min(F.transform(others, lambda other: cost(other, F.lit(0))))
+        return (
+            sharing.select("text_id", cost(genre, F.col("gain")).alias("option"))
+            .union(texts.select("text_id", best_other))
             .groupBy("text_id")
-            .agg(best.cast("string").alias("predicted_genre"))
+            .agg(F.min("option")["genre"].alias("predicted_genre"))
         )
 
 

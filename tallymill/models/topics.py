@@ -1,70 +1,97 @@
-"""Topics by latent Dirichlet allocation."""
+"""Topics by latent Dirichlet allocation, fitted with expectation-maximization.
+
+The model is one table: per text and per word, how many occurrences each topic accounts for. A step
+joins it to all word counts and sums the counts up again (Asuncion et al., "On smoothing and
+inference for topic models", 2009). Every word of every text takes part in every step.
+"""
 
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.analysis.search import gather_corpus
-from tallymill.models.features import MAX_FEATURES, index_words, text_vectors
-from tallymill.sources.inline import from_rows
+from tallymill.models.clusters import EXPLORING_STEPS, refine_clusters
+from tallymill.operators.ordering import top_per_key
+from tallymill.runtime.scratch import release, work_table
 
-_MIN_TEXTS_PER_STEP = 1_000
+# Imagined occurrences of each topic in each text and of each word in each topic.
+_SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class Topics:
-    """Each ``topic_no`` with its ``main_words``, and each text's ``share`` of each topic."""
+    """Each ``topic_no`` with its ``main_words``, and each text's ``share`` of each topic.
+
+    ``words`` has, for each ``word`` and topic, the occurrences ``n`` that the topic accounts for.
+    """
 
     topics: DataFrame
     mixes: DataFrame
+    words: DataFrame
 
 
 def learn_topics(
-    lines: DataFrame,
-    k: int = 8,
-    *,
-    n_words: int = 10,
-    min_texts: int = 5,
-    max_text_share: float = 0.2,
-    steps: int = 20,
-    max_features: int = MAX_FEATURES,
-    seed: int = 1,
+    lines: DataFrame, k: int = 8, *, n_words: int = 10, steps: int = 8, seed: int = 1
 ) -> Topics:
-    """Learn ``k`` topics with online variational Bayes, and infer the mix of every text.
+    """Learn ``k`` topics and the mix of every text that has words.
 
-    Words held by fewer than ``min_texts`` texts, or by more than ``max_text_share`` of them, say
-    little about topics and are ignored, unless that would leave fewer words than topics. A text
-    with none but such words gets an even mix.
+    Texts start with half of their words in the topic of a rough cluster, which saves the many
+    steps that a random start needs. A topic's main words are those that add most to its divergence
+    from the whole corpus, so that words which are common everywhere do not crowd the lists.
     """
-    spark = lines.sparkSession
     corpus = gather_corpus(lines)
-    if corpus.size == 0:
-        return Topics(
-            from_rows(spark, [], "topic_no int, main_words array<string>"),
-            from_rows(spark, [], "text_id bigint, topic_no int, share double"),
+    entries = corpus.counts.join(corpus.words, "word").select("text_id", "word_id", "n")
+    entries = work_table(entries)
+    clusters = next(islice(refine_clusters(corpus, k, 2, seed), EXPLORING_STEPS - 1, None))
+    own = F.col("cheapest.cluster_no")
+    first = [F.when(own == topic, k + 1.0).otherwise(1.0) for topic in range(k)]
+    model = _tally(entries.join(clusters, "text_id", "left"), first)
+
+    for _ in range(steps):
+        joined = entries.join(_rows_of(model, "text_id", "in_text"), "text_id").join(
+            _rows_of(model, "word_id", "of_word"), "word_id"
         )
-    telling = corpus.words.where(F.col("n_texts").between(min_texts, corpus.size * max_text_share))
-    words, n_features = index_words(telling if telling.count() >= k else corpus.words, max_features)
-    entries = corpus.counts.join(words, "word", "left").withColumnRenamed("n", "value")
-    vectors = text_vectors(entries, n_features)
-
-    # Over all steps a text is expected to be drawn at least twice.
-    rate = min(1.0, max(2 / steps, _MIN_TEXTS_PER_STEP / corpus.size))
-    lda = LDA(k=k, seed=seed, maxIter=steps, subsamplingRate=rate, learningOffset=1.0)
-    model = lda.fit(vectors)
-
-    labels = words.where(F.col("place") <= n_features).select("feature", "word")
-    topics = (
-        model.describeTopics(n_words)
-        .select("topic", F.posexplode("termIndices").alias("at", "feature"))
-        .join(labels, "feature")
-        .groupBy(F.col("topic").alias("topic_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias("main_words"))
+        weights = [
+            (F.col("in_text")[topic] + _SMOOTHING) * (F.col("of_word")[topic] + _SMOOTHING) / size
+            for topic, size in enumerate(_topic_sizes(model, k))
+        ]
+        model, outdated = _tally(joined, weights), model
+        release(outdated)
+    release(entries, clusters)
+
+    def spelled_out(key: str) -> DataFrame:
+        total = F.aggregate("counts", F.lit(k * _SMOOTHING), lambda so_far, n: so_far + n)
+        rows = _rows_of(model, key, "counts").withColumn("total", total)
+        return rows.select(key, "total", F.posexplode("counts").alias("topic_no", "n"))
+
+    share, sizes = (F.col("n") + _SMOOTHING) / F.col("total"), _topic_sizes(model, k)
+    divergence = F.col("n") * F.ln(share * sum(sizes) / F.lit(sizes)[F.col("topic_no")])
+    words = spelled_out("word_id").join(corpus.words, "word_id")
+    main = top_per_key(words, ["topic_no"], [divergence.desc(), "word"], n_words)
+    listed = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return Topics(
+        main.groupBy("topic_no").agg(listed.alias("main_words")),
+        spelled_out("text_id").select("text_id", "topic_no", share.alias("share")),
+        words.select("word", "topic_no", "n"),
     )
-    inferred = vector_to_array(F.col("topicDistribution"))
-    mix = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.lit([1 / k] * k))
-    mixes = model.transform(vectors).select("text_id", F.posexplode(mix).alias("topic_no", "share"))
-    return Topics(topics, mixes)
+
+
+def _tally(entries: DataFrame, weights: list[Column]) -> DataFrame:
+    """Share out each count in proportion to ``weights``, and sum up per text and per word."""
+    names = [f"topic_{topic}" for topic in range(len(weights))]
+    weighted = entries.withColumns(dict(zip(names, weights, strict=True)))
+    scaled = weighted.withColumn("scale", F.col("n") / sum(map(F.col, names)))
+    counts = F.array(*(F.sum(F.col(name) * F.col("scale")).cast("float") for name in names))
+    by_either = scaled.groupingSets([["text_id"], ["word_id"]], "text_id", "word_id")
+    return work_table(by_either.agg(counts.alias("counts")))
+
+
+def _rows_of(model: DataFrame, key: str, name: str) -> DataFrame:
+    return model.where(F.col(key).isNotNull()).select(key, F.col("counts").alias(name))
+
+
+def _topic_sizes(model: DataFrame, k: int) -> list[float]:
+    sums = (F.sum(F.col("counts")[topic] + _SMOOTHING) for topic in range(k))
+    return [size or _SMOOTHING for size in _rows_of(model, "word_id", "counts").agg(*sums).first()]

@@ -1,28 +1,24 @@
 """Word vectors from a factorized matrix of co-occurrences (Levy and Goldberg, 2014).
 
-Only frequent words get a vector. As each makes up at least ``min_share`` of the text, there are at
-most ``1 / min_share`` of them, however large the text is. That bounds all that is collected or
-broadcast here: the list of those words, and one dense matrix with a short row for each.
+The matrix and the vectors are tables, and their product is a join. All that the application ever
+holds is one square matrix of the vectors' few dimensions, so the vocabulary has no limit.
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import words_of
+from tallymill.models.neighbours import as_lists, as_matrix, nearest_in_blocks
 from tallymill.operators.words import count_words
-from tallymill.runtime.scratch import materialize
-from tallymill.runtime.tasks import map_partitions
-from tallymill.sources.inline import from_rows
+from tallymill.runtime.scratch import release, work_table
 
-SCHEMA = "word string, n long, vector array<float>, neighbours array<string>, cosines array<float>"
-MAX_MATRIX_CELLS = 1 << 25
 _POWER_STEPS = 5
-_WORDS_PER_PRODUCT = 256
+# A direction whose share of the strongest one's variance is below this is rounding noise.
+_NOISE = 1e-10
 
 
 def learn_word_vectors(
@@ -32,99 +28,113 @@ def learn_word_vectors(
     window: int = 5,
     n_neighbours: int = 5,
     min_count: int = 5,
-    min_share: float = 2e-5,
     seed: int = 1,
 ) -> DataFrame:
-    """Give each frequent word a unit ``vector``, and its nearest ``neighbours`` by cosine.
+    """Give each word with ``min_count`` occurrences a unit ``vector`` and its ``neighbours``.
 
     A word's context is the ``window`` words on each side of it in its line. A word that keeps no
-    company more often than chance would have it gets no row.
+    company more often than chance would have it gets a vector of zeros and no neighbours.
     """
-    if dimensions > MAX_MATRIX_CELLS * min_share:
-        raise ValueError("the vectors would be too large to broadcast; raise min_share")
-    spark = lines.sparkSession
-    counts = materialize(count_words(lines))
-    threshold = F.greatest(counts.agg(F.sum("n")).scalar() * min_share, F.lit(min_count))
-    vocabulary = counts.where(F.col("n") >= threshold).toArrow().sort_by("word")
-    words, frequencies = vocabulary["word"].to_pylist(), vocabulary["n"].to_pylist()
-    if not words:
-        return from_rows(spark, [], SCHEMA)
-
-    ids = from_rows(spark, enumerate(words), "id bigint, word string")
-    matrix = _association_rows(_cooccurrences(lines, ids, window))
-    vectors = _leading_vectors(matrix, len(words), min(dimensions, len(words)), seed)
-    shared = spark.sparkContext.broadcast((words, frequencies, vectors))
-
-    def describe(partition: Iterator[tuple]) -> Iterator[tuple]:
-        names, totals, space = shared.value
-        placed = np.flatnonzero(space.any(axis=1))
-        k = min(n_neighbours, len(placed) - 1)
-        for own in batched((row for (row,) in partition if space[row].any()), _WORDS_PER_PRODUCT):
-            for row, cosines in zip(own, space[list(own)] @ space[placed].T):
-                cosines[placed == row] = -np.inf
-                best = np.argpartition(-cosines, k)[:k]
-                best = best[np.argsort(-cosines[best], kind="stable")]
-                nearest = [names[other] for other in placed[best]]
-                yield names[row], totals[row], space[row], nearest, cosines[best]
-
-    return map_partitions(matrix.select("id"), describe, SCHEMA)
+    frequent = count_words(lines).where(F.col("n") >= min_count)
+    words = work_table(frequent.withColumn("id", F.xxhash64("word")))
+    pairs = work_table(_cooccurrences(lines, words.select("id"), window))
+    matrix = work_table(_associations(pairs))
+    projected = _project(matrix, words.select("id"), dimensions, seed)
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.transform("vector", lambda x: (x / F.col("length")).cast("float")).alias("vector")
+    placed = projected.withColumn("length", length).where(F.col("length") > 0).join(words, "id")
+    vectors = work_table(placed.select("word", unit))
+    release(pairs, matrix, projected)
+
+    zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
+    nearest = nearest_in_blocks(vectors, "word", dimensions, n_neighbours, seed=seed)
+    return (
+        words.join(vectors, "word", "left")
+        .join(nearest, "word", "left")
+        .select(
+            "word",
+            "n",
+            F.coalesce("vector", zeros).alias("vector"),
+            F.coalesce("neighbours", F.array()).alias("neighbours"),
+            F.coalesce("cosines", F.array()).alias("cosines"),
+        )
+    )
 
 
 def _cooccurrences(lines: DataFrame, ids: DataFrame, window: int) -> DataFrame:
-    """How often each two frequent words, ``id`` and ``other``, stand close, in both directions."""
+    """How often each two frequent words stand close, with the smaller as ``id``."""
     later = [f"later_{distance}" for distance in range(1, window + 1)]
-    shifted = (F.slice("word", at, F.array_size("word")).alias(s) for at, s in enumerate(later, 2))
-    mirrored = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
-    return materialize(
-        lines.select(words_of("line").alias("word"))
-        .select(F.inline(F.arrays_zip("word", *shifted)))
-        .join(F.broadcast(ids), "word")
-        .select(F.col("id").alias("other"), F.explode(F.array(*later)).alias("word"))
-        .join(F.broadcast(ids), "word")
+    shifted = (F.slice("id", at, F.array_size("id")).alias(s) for at, s in enumerate(later, 2))
+    return (
+        lines.select(F.transform(words_of("line"), lambda word: F.xxhash64(word)).alias("id"))
+        .select(F.inline(F.arrays_zip("id", *shifted)))
+        .select("id", F.explode(F.array(*later)).alias("other"))
+        .dropna()
         .groupBy(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
         .agg(F.count("*").alias("n"))
-        .select(F.inline(F.array_distinct(F.array(F.struct("id", "other"), mirrored))), "n")
+        .join(ids, "id", "semi")
+        .join(ids.toDF("other"), "other", "semi")
     )
 
 
-def _association_rows(pairs: DataFrame) -> DataFrame:
-    """The symmetric matrix of positive pointwise mutual information, one sparse row per word."""
-    totals = materialize(pairs.groupBy("id").agg(F.sum("n").cast("double").alias("n_id")))
+def _both_ways(cells: DataFrame) -> DataFrame:
+    """All cells of a symmetric matrix, from those on and above its diagonal."""
+    mirrored = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
+    ends = F.array(F.struct("id", "other"), F.when(F.col("id") != F.col("other"), mirrored))
+    return cells.select(F.inline(ends), *cells.drop("id", "other").columns).dropna()
+
+
+def _associations(pairs: DataFrame) -> DataFrame:
+    """The pairs with a positive pointwise mutual information, ``pmi``."""
+    totals = _both_ways(pairs).groupBy("id").agg(F.sum("n").cast("double").alias("n_id"))
+    totals = work_table(totals)
     expected = F.col("n_id") * F.col("n_other") / totals.agg(F.sum("n_id")).scalar()
-    cells = F.sort_array(F.collect_list(F.struct("other", "pmi")))
-    return materialize(
-        pairs.join(F.broadcast(totals), "id")
-        .join(F.broadcast(totals.toDF("other", "n_other")), "other")
-        .withColumn("pmi", F.ln(F.col("n") / expected).cast("float"))
+    return (
+        pairs.join(totals, "id")
+        .join(totals.toDF("other", "n_other"), "other")
+        .select("id", "other", F.ln(F.col("n") / expected).cast("float").alias("pmi"))
         .where(F.col("pmi") > 0)
-        .groupBy("id")
-        .agg(cells["other"].alias("others"), cells["pmi"].alias("values"))
     )
 
 
-def _leading_vectors(matrix: DataFrame, n_words: int, dimensions: int, seed: int) -> np.ndarray:
-    """Project each row on the matrix's leading directions, and scale it to length 1.
+def _project(matrix: DataFrame, ids: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """A work table of each row's coordinates along the matrix's leading directions.
 
     The directions are found by subspace iteration (Halko, Martinsson and Tropp, 2011).
     """
-    vectors = np.random.default_rng(seed).standard_normal((n_words, dimensions), np.float32)
+    axes = F.sequence(F.lit(0), F.lit(dimensions - 1))
+    noise = F.transform(axes, lambda axis: F.hash("id", axis, F.lit(seed)).cast("float"))
+    sums = F.array(*(F.sum(F.col("pmi") * F.col("vector")[axis]) for axis in range(dimensions)))
+    vectors = work_table(ids.withColumn("vector", noise))
     for _ in range(_POWER_STEPS):
-        vectors = _multiply(matrix, np.linalg.qr(vectors).Q)
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 0)
-
-
-def _multiply(matrix: DataFrame, dense: np.ndarray) -> np.ndarray:
-    """The product of the distributed sparse matrix and a narrow dense one."""
-    shared = matrix.sparkSession.sparkContext.broadcast(dense)
-
-    @F.pandas_udf("array<float>")
-    def times_dense(others: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series([row @ shared.value[columns] for columns, row in zip(others, values)])
-
-    rows = matrix.select("id", times_dense("others", "values").alias("product")).toArrow()
-    shared.destroy()
-    product = np.zeros_like(dense)
-    flat = rows["product"].combine_chunks().flatten().to_numpy()
-    product[rows["id"].to_numpy()] = flat.reshape(-1, dense.shape[1])
-    return product
+        basis = work_table(_orthonormal(vectors, dimensions).toDF("other", "vector"))
+        release(vectors)
+        product = _both_ways(matrix).join(basis, "other").groupBy("id")
+        vectors = work_table(product.agg(sums.cast("array<float>").alias("vector")))
+        release(basis)
+    return vectors
+
+
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """An orthonormal basis of the same columns, from the eigenvectors of their Gram matrix."""
+
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dimensions, dimensions))
+        for batch in batches:
+            rows = as_matrix(batch["vector"], dimensions).astype(float)
+            total += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    gram = np.zeros(dimensions * dimensions)
+    partials = vectors.mapInArrow(partial_gram, "cell long, value double")
+    for cell, value in partials.groupBy("cell").sum("value").collect():
+        gram[cell] = value
+    variances, directions = np.linalg.eigh(gram.reshape(dimensions, dimensions))
+    scaling = directions / np.sqrt(np.where(variances > _NOISE * variances[-1], variances, np.inf))
+
+    @F.arrow_udf("array<float>")
+    def rescale(rows: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(rows, dimensions) @ scaling)
+
+    return vectors.select("id", rescale("vector"))

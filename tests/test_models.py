@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.models.clusters import cluster_texts
 from tallymill.models.genres import GenreModel, classify_texts
+from tallymill.models.neighbours import nearest_in_blocks
 from tallymill.models.topics import learn_topics
 from tallymill.models.word_vectors import learn_word_vectors
 from tallymill.operators.words import count_words
@@ -60,14 +62,27 @@ def test_without_training_texts_no_genre_is_suggested(spark, lines, tmp_path):
     assert result.predictions.drop("text_id").collect() == [("unlabelled", None)] * N_TEXTS
 
 
-@pytest.mark.parametrize("max_features", [1_000, 7], ids=["own features", "shared features"])
-def test_no_cluster_mixes_themes(lines, max_features):
-    clusters = cluster_texts(lines, max_features=max_features, max_misplaced=0).drop("distance")
+def test_there_may_be_thousands_of_genres(spark, tmp_path):
+    name = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    texts = spark.range(3_000).select(F.col("id").alias("text_id"), name.alias("line"))
+    result = classify_texts(texts, texts.toDF("text_id", "genre"), F.lit(False), tmp_path)
+    assert sorted(result.predictions.drop("role").collect()) == sorted(texts.collect())
+
+
+def test_no_cluster_mixes_themes(lines):
+    clusters = cluster_texts(lines, max_misplaced=0).drop("distance")
     assert all(len(themes) == 1 for themes in themes_per_group(clusters.collect()))
 
 
-def test_topics_recover_the_themes(lines):
-    learned = learn_topics(lines, k=6, n_words=5, max_text_share=0.5)
+def test_clusters_that_do_not_settle_are_an_error(lines):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_texts(lines, max_steps=0)
+
+
+def test_topics_recover_the_themes_from_every_word_of_every_text(lines):
+    learned = learn_topics(lines, k=6, n_words=5)
+    accounted_for = dict(learned.words.groupBy("word").sum("n").collect())
+    assert accounted_for == pytest.approx(dict(count_words(lines).collect()), rel=1e-5)
     main_words = dict(learned.topics.collect())
     strongest = learned.mixes.groupBy("text_id").agg(F.max_by("topic_no", "share")).collect()
     assert len(strongest) == N_TEXTS
@@ -80,3 +95,20 @@ def test_a_words_neighbours_share_its_theme(lines):
     assert len(rows) == 36
     for row in rows:
         assert [word[:3] for word in row.neighbours if word != row.word] == [row.word[:3]] * 5
+
+
+def test_a_frequent_word_without_company_still_gets_a_row(spark):
+    alone = spark.createDataFrame([("solo",)] * 5, "line string")
+    assert learn_word_vectors(alone, dimensions=2).collect() == [("solo", 5, [0, 0], [], [])]
+
+
+def test_most_true_neighbours_are_found_in_blocks_despite_a_crowd(spark):
+    draw = np.random.default_rng(1)
+    space = draw.choice(draw.normal(size=(40, 16)), 4_000) + draw.normal(size=(4_000, 16))
+    space[:1_300] = space[0] + 0.3 * space[:1_300]
+    space /= np.linalg.norm(space, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(enumerate(space.tolist()), "id long, vector array<float>")
+    found = sorted(nearest_in_blocks(vectors, "id", 16, 5, block_rows=256).collect())
+    best = np.argsort(-space @ space.T, axis=1)[:, 1:6]
+    assert np.mean([np.isin(best[row.id], row.neighbours) for row in found]) >= 0.9
+    assert len(found) == len(space)
