@@ -7,6 +7,7 @@ from tallymill.functions.file_names import dotted, is_hidden
 from tallymill.functions.text import VISIBLE_PATTERN, WORD_PATTERN
 from tallymill.runtime.scratch import work_table
 from tallymill.runtime.storage import Location
+from tallymill.sinks.checksums import altered_files
 from tallymill.sources.exports import measure_files
 from tallymill.sources.files import list_folder
 from tallymill.sources.uploads import upload_chunks
@@ -100,10 +101,12 @@ def audit_staged_files(reports: DataFrame, listing: DataFrame) -> DataFrame:
 def verify_export(manifest: DataFrame, folder: Location) -> DataFrame:
     """Read a folder, and give each file its ``status`` against the manifest of its export.
 
-    That is ``missing``, ``unlisted``, ``changed`` in size or lines, or ``ok``. ``n_lines`` and
+    That is ``missing``, ``unlisted``, ``changed`` in any byte, or ``ok``. ``n_lines`` and
     ``n_bytes`` are those found. An empty file counts as no file, on both sides.
     """
-    found = measure_files(list_folder(manifest.sparkSession, folder))
+    files = list_folder(manifest.sparkSession, folder)
+    altered = altered_files(files.join(manifest.select("file_name", "checksums"), "file_name"))
+    found = measure_files(files).join(altered, "file_name", "left")
     listed = manifest.where(F.col("n_bytes") > 0).select(
         "file_name", F.struct("n_lines", "n_bytes").alias("listed")
     )
@@ -111,7 +114,7 @@ def verify_export(manifest: DataFrame, folder: Location) -> DataFrame:
     status = (
         F.when(F.col("n_bytes").isNull(), "missing")
         .when(F.col("listed").isNull(), "unlisted")
-        .when(differs[0] | differs[1], "changed")
+        .when(differs[0] | differs[1] | F.col("altered"), "changed")
         .otherwise("ok")
     )
     both = found.join(listed, "file_name", "full")

@@ -149,12 +149,6 @@ class ShardNames(FileNames):
         group = self._runs().index("S") + 1
         return F.regexp_extract(file_name, self.pattern, group).try_cast("int")
 
-    def implied_count(self, file_name: str) -> int:
-        """The fewest files that an export with a file of this name can have; 0 for other names."""
-        match = re.match(self.pattern, file_name)
-        numbers = zip(self._runs(), match.groups() if match else ())
-        return max((int(number) + (letter == "S") for letter, number in numbers), default=0)
-
     def _runs(self) -> list[str]:
         return [piece[0] for piece in _TEMPLATE_PIECES.findall(self.template) if piece[0] in "SN"]
 

@@ -7,8 +7,8 @@ from tallymill.functions.text import PAIR_SEPARATOR, WORD_PATTERN
 from tallymill.operators.words import format_counts
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.storage import Location
-from tallymill.sinks.quarantine import null_faults, screen
-from tallymill.sinks.sharded import write_lines
+from tallymill.sinks.quarantine import Run, null_faults, screen
+from tallymill.sinks.sharded import SHARD_NAMES, write_lines
 
 # Ends in \z because $ would also accept a line end after the count.
 COUNT_LINE = rf"\A({WORD_PATTERN}){PAIR_SEPARATOR}([0-9]{{1,15}})\r?\z"
@@ -36,7 +36,8 @@ def merge_archive(
     """
     valid = F.col("line").rlike(COUNT_LINE)
     damaged = archive.where(~valid.eqNullSafe(True)).distinct()
-    screen(damaged, {**null_faults("line"), "malformed_line": ~valid}, quarantine)
+    faults = {**null_faults("line"), "malformed_line": ~valid}
+    screen(damaged, faults, quarantine, Run(folder, SHARD_NAMES))
     merged = materialize(
         parse_archive(archive)
         .groupBy("word")

@@ -9,8 +9,8 @@ from tallymill.runtime.scratch import materialize, write_table
 from tallymill.runtime.session import parallelism
 from tallymill.sinks.frame import NO_FRAME, Frame
 from tallymill.sinks.keyed import KEYED_NAMES
-from tallymill.sinks.quarantine import screen
-from tallymill.sources.exports import list_keyed_files, mark_superseded
+from tallymill.sinks.quarantine import Run, screen
+from tallymill.sources.exports import current_keyed_files
 from tallymill.sources.files import read_files
 
 
@@ -36,12 +36,12 @@ def import_keyed_files(
             return frame.encloses(file)
 
     checked = materialize(
-        mark_superseded(list_keyed_files(spark, folder, names))
-        .where(~F.col("superseded"))
+        current_keyed_files(spark, folder, names)
         .repartition(parallelism(spark))
         .select("data_key", "file_path", "n_bytes", is_framed("file_path").alias("framed"))
     )
-    complete, _ = screen(checked, {"broken_frame": ~F.col("framed")}, quarantine)
+    faults = {"broken_frame": ~F.col("framed")}
+    complete, _ = screen(checked, faults, quarantine, Run(table, names))
     end = F.col("n_bytes") - len(frame.tail)
     lines = read_files(complete, verbatim=True, start=len(frame.head), end=end)
     return write_table(lines.select("data_key", F.col("line").alias("data_value")), table)

@@ -14,7 +14,7 @@ from tallymill.runtime.scratch import materialize
 from tallymill.runtime.storage import Location
 from tallymill.sinks.export import Export
 from tallymill.sinks.keyed import write_per_key
-from tallymill.sinks.quarantine import null_faults, screen
+from tallymill.sinks.quarantine import Run, null_faults, screen
 
 REPORT_NAMES = KeyedNames(prefix="sales-")
 _HEADER, _BODY, _FOOTER = range(3)
@@ -32,7 +32,8 @@ def publish_daily_reports(
     Only a sale's current version counts. One without a person, amount or time is quarantined.
     """
     current = materialize(current_sales(sales))
-    usable, rejected = screen(current, null_faults("person", "amount", "sold_at"), quarantine)
+    faults = null_faults("person", "amount", "sold_at")
+    usable, rejected = screen(current, faults, quarantine, Run(folder, names))
     totals = (
         usable.withColumn("day", utc_day("sold_at").cast("string"))
         .groupingSets([["day", "person"], ["day"]], "day", "person")

@@ -17,7 +17,7 @@ from tallymill.runtime.scratch import materialize
 from tallymill.runtime.storage import Location
 from tallymill.sinks.export import Export
 from tallymill.sinks.keyed import write_per_key
-from tallymill.sinks.quarantine import key_faults, screen
+from tallymill.sinks.quarantine import Run, key_faults, screen
 from tallymill.sinks.sharded import write_lines, write_sorted
 from tallymill.sources.inline import from_lines
 from tallymill.sources.text_files import read_lines
@@ -67,7 +67,7 @@ def count_per_group(
     quarantine: Location | None = None,
 ) -> Export:
     """Count each group's words in one run, and publish one file per group that has words."""
-    usable, rejected = screen(lines, key_faults(group), quarantine)
+    usable, rejected = screen(lines, key_faults(group), quarantine, Run(folder, names))
     counts = format_counts(materialize(count_words(usable, by=[group])))
     return replace(write_per_key(counts, group, "line", folder, names=names), quarantined=rejected)
 

@@ -1,5 +1,6 @@
 """Queries that export to text files and return what is found in those files afterwards."""
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -369,3 +370,54 @@ def user_sink_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = VolumeSink(locations["folder"])
     write_to_sink(pairs, sink, columns, required=columns, quarantine=locations["quarantine"])
     return Store(spark, locations["folder"]).read(sink.table)
+
+
+class DigestWriter(Writer):
+    """Sums up each whole group that it is handed."""
+
+    def __init__(self) -> None:
+        self._records = []
+
+    def write(self, key: str, values: Iterator[str]) -> None:
+        n_values = n_bytes = checksum = 0
+        for value in map(str.encode, values):
+            n_values += 1
+            n_bytes += len(value) + 1
+            checksum += zlib.crc32(value)
+        self._records.append((key, n_values, n_bytes, checksum % 2**32))
+
+    def close(self) -> list[tuple]:
+        return self._records
+
+
+class DigestSink(VolumeSink):
+    """A sink for groups of strings that stores its writers' records as they are."""
+
+    result_schema = "data_key string, n_values bigint, n_bytes bigint, checksum bigint"
+    table = Table(
+        "digests",
+        "data_key string",
+        "writer_uid string, n_values bigint, n_bytes bigint, checksum bigint",
+    )
+
+    def open(self, uid: str) -> Writer:
+        return DigestWriter()
+
+    def finalize(self, results: DataFrame) -> None:
+        store = Store(results.sparkSession, self._root)
+        store.apply("records", lambda load: load.add(self.table, results))
+
+
+def user_sink_whole_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a :class:`DigestSink` stored after each key's values went to one of its writers."""
+    locations = _locations(spark, "digests")
+    sink = DigestSink(locations["folder"])
+    write_to_sink(
+        read_table(spark, data_dir, "keyed_pairs"),
+        sink,
+        ["data_value"],
+        group_by="data_key",
+        required=["data_key", "data_value"],
+        quarantine=locations["quarantine"],
+    )
+    return Store(spark, locations["folder"]).read(sink.table)

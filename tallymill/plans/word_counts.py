@@ -18,8 +18,6 @@ from tallymill.sources.inline import from_rows
 from tallymill.sources.tables import read_table
 from tallymill.sources.uploads import restore_uploads
 
-_MAX_INLINE_LINES = 10_000
-
 DOCUMENT_WORD_COUNTS_SQL = """
 SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(text, '[a-zA-Z'']+')) AS word FROM documents)
@@ -48,14 +46,9 @@ GROUP BY word
 
 
 def word_count_inline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published counts of a list of lines. One too long for memory stays a DataFrame."""
-    table = read_table(spark, data_dir, "inline_lines").select("line")
-    output = f"{fresh_folder(spark, 'inline')}/counts"
-    lines = [row.line for row in table.take(_MAX_INLINE_LINES + 1)]
-    if len(lines) <= _MAX_INLINE_LINES:
-        result = word_count.count_inline(spark, lines, output)
-    else:
-        result = word_count.count_lines(table, output)
+    """The published counts of the short list of lines that a caller hands over."""
+    lines = [row.line for row in read_table(spark, data_dir, "inline_lines").collect()]
+    result = word_count.count_inline(spark, lines, f"{fresh_folder(spark, 'inline')}/counts")
     return read_shards(spark, result.folder, result.names).select("line")
 
 

@@ -14,13 +14,13 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime import storage
-from tallymill.runtime.session import is_single_machine, settings
+from tallymill.runtime.session import ApplicationState, is_single_machine, settings
 
 log = logging.getLogger(__name__)
 
-_until_exit = ExitStack()
-atexit.register(_until_exit.close)
-_work_folders: WeakKeyDictionary[DataFrame, ExitStack] = WeakKeyDictionary()
+# How to remove the folders that this run has made: all at exit, and each work table's own.
+_made = ApplicationState(until_exit=ExitStack(), by_table=WeakKeyDictionary())
+atexit.register(_made.until_exit.close)
 
 # Once a table is on shared storage, the shuffles that led to it are never read again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -34,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         own = tempfile.TemporaryDirectory(prefix="tallymill-", ignore_cleanup_errors=True)
-        root = _until_exit.enter_context(own)
+        root = _made.until_exit.enter_context(own)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return storage.qualify(spark, root)
@@ -64,7 +64,7 @@ def temporary_folder(parent: str, label: str) -> Iterator[str]:
 
 def work_folder(spark: SparkSession) -> str:
     """Create an empty folder in the shared root that lasts until the application exits."""
-    return _until_exit.enter_context(temporary_folder(shared_root(spark), "work"))
+    return _made.until_exit.enter_context(temporary_folder(shared_root(spark), "work"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -80,24 +80,24 @@ def work_table(rows: DataFrame) -> DataFrame:
     keeps a guess that ignores ``explode``, so only what is truly small gets broadcast. And a hot
     key is split only if neither side is an aggregate that shares the join's shuffle.
     """
-    removal = _until_exit.enter_context(ExitStack())
+    removal = _made.until_exit.enter_context(ExitStack())
     folder = removal.enter_context(temporary_folder(shared_root(rows.sparkSession), "work"))
     with settings(rows.sparkSession, _FREE_SHUFFLES):
         table = write_table(rows, f"{folder}/table")
-    _work_folders[table] = removal
+    _made.by_table[table] = removal
     return table
 
 
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`work_table` returned, once nothing will read them again."""
     for table in tables:
-        _work_folders.pop(table).close()
+        _made.by_table.pop(table).close()
 
 
 def vacant_location(spark: SparkSession, location: storage.Location) -> str:
     """The URI of a folder that is missing or empty, as a failed write leaves it. Else an error."""
     uri = storage.qualify(spark, location)
-    if storage.files_in(uri) or storage.folders_in(uri):
+    if not storage.is_vacant(spark, uri):
         raise FileExistsError(f"{uri} is not empty")
     return uri
 

@@ -9,7 +9,7 @@ import re
 from typing import BinaryIO
 
 from py4j.java_gateway import JavaObject
-from pyarrow import NativeFile
+from pyarrow import NativeFile, fs
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
@@ -18,13 +18,38 @@ Location = str | os.PathLike
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _MOUNTED = "file:///"
+# Hadoop's settings for S3, by the names that Arrow gives them.
+_S3_SETTINGS = {
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+}
+OFFSET_WRITES = "spark.tallymill.offsetWrites"
+# Tasks receive these along with the functions that use them.
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
 def qualify(spark: SparkSession, location: Location) -> str:
     """Turn a location into a full URI, as Spark's own readers and writers would."""
     file_system, path = _in_hadoop(spark, os.fspath(location))
-    return file_system.makeQualified(path).toString()
+    uri = file_system.makeQualified(path).toString()
+    adopt_settings(spark, uri)
+    return uri
+
+
+def adopt_settings(spark: SparkSession, uri: str) -> None:
+    """Make Arrow reach an S3 bucket with the endpoint and the keys that Spark has for it."""
+    volume, bucket = _volume(uri), _URI.fullmatch(uri)["host"]
+    if volume.startswith("s3:") and volume not in _connections:
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        options = {
+            option: hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}")
+            for option, name in _S3_SETTINGS.items()
+        }
+        if any(options.values()):
+            _connections[volume] = fs.S3FileSystem(**options), bucket
 
 
 def stored_bytes(spark: SparkSession, location: Location) -> int:
@@ -47,9 +72,19 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return file_system, re.sub("/+", "/", f"{root}/{_URI.fullmatch(uri)['path']}")
 
 
-def writes_in_place(uri: str) -> bool:
-    """Whether several tasks can write into one file at once, as on a mounted file system."""
-    return _volume(uri) == _MOUNTED
+def writes_in_place(spark: SparkSession, uri: str) -> bool:
+    """Whether several tasks may write into one file at once.
+
+    A mounted file system may be a bucket or a caching client, on which that loses data. So the
+    setting ``OFFSET_WRITES`` must vouch for it.
+    """
+    return _volume(uri) == _MOUNTED and spark.conf.get(OFFSET_WRITES, "false").lower() == "true"
+
+
+def is_vacant(spark: SparkSession, uri: str) -> bool:
+    """Whether a folder is missing or empty. Only the start of its listing is fetched."""
+    file_system, path = _in_hadoop(spark, uri)
+    return not (file_system.exists(path) and file_system.listStatusIterator(path).hasNext())
 
 
 def can_concatenate(spark: SparkSession, uri: str) -> bool:
@@ -109,11 +144,6 @@ def file_size(uri: str) -> int | None:
     return info.size if info.type == FileType.File else None
 
 
-def files_in(folder: str) -> dict[str, int]:
-    """The sizes of the files directly in a folder, in order of name; none if it is missing."""
-    return {entry.base_name: entry.size for entry in _entries(folder) if entry.is_file}
-
-
 def folders_in(folder: str) -> list[str]:
     """The names of the folders directly in a folder, in order; none if it is missing."""
     return [entry.base_name for entry in _entries(folder) if not entry.is_file]

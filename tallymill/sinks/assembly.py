@@ -1,6 +1,6 @@
 """Joining the staged parts of each file, as bytes, with as many tasks as the storage allows.
 
-* On a mounted file system, every part is copied to its own offset by its own task.
+* Where offset writes are switched on, every part is copied to its place by its own task.
 * Storage that concatenates files, such as HDFS, gets a large file in segments, which tasks write
   side by side and the storage then joins.
 * Other storage takes a file only from start to end, so one task streams its parts in a row.
@@ -29,10 +29,10 @@ def assemble(parts: DataFrame, frame: Frame, staging: str, keep_parts: bool) ->
     A file's only part is not copied but stands for the file, unless ``keep_parts`` is set.
     """
     spark = parts.sparkSession
-    in_place = storage.writes_in_place(staging)
+    in_place = storage.writes_in_place(spark, staging)
     segmented = not in_place and storage.can_concatenate(spark, staging)
 
-    copied = F.lit(keep_parts) | (F.col("n_parts") > 1) | F.col("_piece.path").isNull()
+    copied = F.lit(keep_parts) | (F.col("n_parts") > 1)
     joined = F.concat(F.lit(f"{staging}/joined-"), F.sha2("file_name", 256))
     segment = F.format_string("%s.%09d", joined, divide_down(F.col("_piece.offset"), SEGMENT_BYTES))
     in_segments = F.lit(segmented) & copied & (F.col("n_bytes") > SEGMENT_BYTES)
@@ -97,12 +97,11 @@ def _copy_pieces(pieces: DataFrame, frame: Frame, in_place: bool) -> DataFrame:
     def copy_all(partition: Iterator[tuple]) -> Iterator[tuple]:
         for *file, target, _, own in partition:
             first = own[0]
-            stored = [piece for piece in own if piece["path"] is not None]
-            for piece in stored:
+            for piece in own:
                 require_size(piece["path"], piece["size"])
             if target != first["path"]:
                 with storage.create_file(target, first["offset"] if in_place else None) as output:
-                    for piece in stored:
+                    for piece in own:
                         _copy(piece, frame, output)
             if first["place"] == 1:
                 yield tuple(file)

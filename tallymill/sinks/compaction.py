@@ -38,7 +38,7 @@ def compact(
 
     Tasks copy the bytes between the frames; no line is parsed or shuffled. The sources belong to
     the folder's owner, so they are reported and not removed. Until they are, later compactions
-    and imports pass over them, which makes it safe to stop or repeat the job at any point.
+    and all readers pass over them, which makes it safe to stop or repeat the job at any point.
     """
     key = Window.partitionBy("data_key")
     listed = mark_superseded(list_keyed_files(spark, folder, names))

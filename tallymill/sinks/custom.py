@@ -3,15 +3,18 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallymill.functions.file_names import KeyedNames
 from tallymill.runtime.scratch import materialize
+from tallymill.runtime.session import parallelism
 from tallymill.runtime.storage import Location
 from tallymill.runtime.tasks import as_struct, map_partitions
-from tallymill.sinks.quarantine import null_faults, screen
+from tallymill.sinks.quarantine import Run, null_faults, screen
 
 
 class Writer(ABC):
@@ -19,7 +22,7 @@ class Writer(ABC):
 
     @abstractmethod
     def write(self, *row) -> None:
-        """Write a row, given as one argument per column."""
+        """Write a row, given as one argument per column, or a key and its values."""
 
     @abstractmethod
     def close(self) -> Iterable[tuple]:
@@ -57,19 +60,35 @@ def write_to_sink(
     sink: Sink,
     columns: Sequence[str],
     *,
+    group_by: str | None = None,
     required: Sequence[str] = (),
     quarantine: Location | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write ``columns`` through ``sink`` and return the results that its final step received.
 
     Those are the results of the successful writers, each exactly once. They stay a DataFrame, so
-    they may be as large as the data. Rows with a null in a ``required`` column are quarantined.
+    they may be as large as the data. Rows with a null in a ``required`` column are quarantined;
+    writes that share a ``run_id`` record such a row once.
+
+    With ``group_by``, exactly one writer is called once per key, with the key and an iterator over
+    its values: those of the one column, or tuples of several. The values are streamed from Spark's
+    sorter, so a group need not fit in memory, and they can be read only during that call.
     """
-    sink.validate(rows.select(*columns).schema)
-    usable = screen(rows, null_faults(*required), quarantine)[0] if required else rows
+    keys = [] if group_by is None else [group_by]
+    sink.validate(rows.select(*keys, *columns).schema)
+    run = Run(quarantine, KeyedNames(uid=run_id or uuid.uuid4().hex))
+    usable = screen(rows, null_faults(*required), quarantine, run)[0] if required else rows
+    usable = usable.select(*keys, *columns)
+    if keys:
+        n_writers = parallelism(rows.sparkSession)
+        usable = usable.repartition(n_writers, *keys).sortWithinPartitions(*keys)
     sink.initialize()
 
     def run_writer(partition: Iterator[tuple]) -> Iterator[tuple]:
+        if keys:
+            value = itemgetter(*range(1, len(columns) + 1))
+            partition = ((key, map(value, own)) for key, own in groupby(partition, itemgetter(0)))
         first = next(partition, None)
         if first is None:
             return
@@ -84,6 +103,6 @@ def write_to_sink(
         yield from ((uid, *result) for result in writer.close())
 
     schema = StructType([*as_struct("writer_uid string"), *as_struct(sink.result_schema)])
-    results = materialize(map_partitions(usable.select(*columns), run_writer, schema))
+    results = materialize(map_partitions(usable, run_writer, schema))
     sink.finalize(results)
     return results

@@ -16,7 +16,7 @@ from tallymill.sinks.export import Export
 from tallymill.sinks.frame import NO_FRAME, Frame
 from tallymill.sinks.parts import arrange, write_parts
 from tallymill.sinks.publish import publishing
-from tallymill.sinks.quarantine import Faults, RejectedRowError, key_faults, screen
+from tallymill.sinks.quarantine import Faults, RejectedRowError, Run, key_faults, screen
 
 KEYED_NAMES = KeyedNames()
 ROLLING_NAMES = ShardNames(prefix="key-")
@@ -41,7 +41,7 @@ def write_per_key(
     Rows with a null value, or with a key that is null, empty or too long for a name, go to
     ``quarantine``. With ``strict``, a null key fails the export before anything is published.
     """
-    usable, rejected = screen(rows, _pair_faults(key, value), quarantine)
+    usable, rejected = screen(rows, pair_faults(key, value), quarantine, Run(folder, names))
     if strict and not rejected.where(F.col("reason") == "null_key").isEmpty():
         raise RejectedRowError(f"found a row with a null {key}")
     arranged = arrange(usable, [key], order_by)
@@ -106,9 +106,9 @@ def write_rolling(
     """
     if even_parts < 1 or (values_per_file is not None and values_per_file < 1):
         raise ValueError("a file must hold at least one value")
-    usable, rejected = screen(rows, _pair_faults(key, value), quarantine)
-    limit = values_per_file or max(1, -(-usable.count() // even_parts))
+    usable, rejected = screen(rows, pair_faults(key, value), quarantine, Run(folder, names))
     numbered = number_rows(usable, [key], order_by)
+    limit = values_per_file or max(1, -(-numbered.count() // even_parts))
     sharded = numbered.withColumn("shard_no", divide_down(F.col("place") - 1, limit).cast("int"))
     file_keys = [key, "shard_no"]
 
@@ -124,7 +124,8 @@ def write_rolling(
         return Export(publisher.folder, publisher.publish(parts, frame), rejected)
 
 
-def _pair_faults(key: str, value: str) -> Faults:
+def pair_faults(key: str, value: str) -> Faults:
+    """What keeps a key and a value out of a keyed export."""
     return {**key_faults(key), "null_value": F.col(value).isNull()}
 
 

@@ -10,7 +10,7 @@ from tallymill.operators.ordering import running_totals
 from tallymill.runtime.scratch import materialize, vacant_location, work_table, write_table
 from tallymill.runtime.storage import Location
 from tallymill.sinks.export import Export
-from tallymill.sinks.quarantine import null_faults, screen
+from tallymill.sinks.quarantine import Run, null_faults, screen
 from tallymill.sinks.sharded import write_shards
 
 PACK_NAMES = ShardNames(prefix="pack-")
@@ -35,7 +35,7 @@ def write_packed(
     """
     # Replacing the files of an existing index would leave it pointing at the wrong bytes.
     vacant_location(rows.sparkSession, index_table)
-    usable, rejected = screen(rows, null_faults(key, value), quarantine)
+    usable, rejected = screen(rows, null_faults(key, value), quarantine, Run(folder, names))
     lines = usable.select(key, format_pair(key, value).alias("line"))
     index = work_table(_lay_out(lines, key, max_files))
     placed = lines.join(index.select(key, "shard_no"), key)

@@ -5,6 +5,7 @@ key has many, written side by side, which :mod:`tallymill.sinks.assembly` then j
 """
 
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -24,7 +25,7 @@ from tallymill.runtime.scratch import materialize
 from tallymill.runtime.tasks import as_struct, batches_of
 from tallymill.sinks.frame import NO_FRAME, Frame
 
-PART_COLUMNS = "part_no int, part_path string, n_lines bigint, n_bytes bigint"
+_PART_COLUMNS = "part_no int, part_path string, n_lines bigint, n_bytes bigint, crc32 bigint"
 
 
 def arrange(rows: DataFrame, keys: Sequence[str], order_by: Order = ()) -> DataFrame:
@@ -45,22 +46,23 @@ def write_parts(
 ) -> DataFrame:
     """Write each run of equal, non-null ``keys`` as a framed part, and return a row per part.
 
-    ``n_lines`` and ``n_bytes`` leave out the frame. Every attempt writes under names of its own
-    and only a successful one is checkpointed, so what failed attempts leave is never published.
+    ``n_lines``, ``n_bytes`` and ``crc32`` leave out the frame. Every attempt writes under names of
+    its own and only a successful one is checkpointed, so what failed ones leave is never published.
     """
-    schema = StructType([*arranged.select(*keys).schema, *as_struct(PART_COLUMNS)])
+    schema = StructType([*arranged.select(*keys).schema, *as_struct(_PART_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def write_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, pieces in groupby(_joined_runs(batches), itemgetter(0)):
-            path, n_lines, n_bytes = f"{staging}/{uuid.uuid4().hex}", 0, 0
+            path, n_lines, n_bytes, checksum = f"{staging}/{uuid.uuid4().hex}", 0, 0, 0
             with storage.create_file(path) as file:
                 file.write(frame.head)
                 for _, piece in pieces:
                     n_lines += piece.count(b"\n")
                     n_bytes += file.write(piece)
+                    checksum = zlib.crc32(piece, checksum)
                 file.write(frame.tail)
-            yield *key, TaskContext.get().partitionId(), path, n_lines, n_bytes
+            yield *key, TaskContext.get().partitionId(), path, n_lines, n_bytes, checksum
 
     lines = arranged.select(*keys, F.concat(text, F.lit("\n")).cast("binary").alias("_line"))
     return materialize(

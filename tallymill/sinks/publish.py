@@ -5,8 +5,10 @@ several are joined in the staging folder. Only then are files renamed into place
 never shows a half-written file, and a missing part stops the export before anything is visible.
 """
 
+import hashlib
+import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +18,12 @@ from tallymill.runtime import storage
 from tallymill.runtime.scratch import shared_root, temporary_folder
 from tallymill.runtime.tasks import for_each
 from tallymill.sinks.assembly import assemble, require_size
+from tallymill.sinks.checksums import file_checksums
 from tallymill.sinks.frame import NO_FRAME, Frame
 from tallymill.sources.files import list_folder
 
+log = logging.getLogger(__name__)
+
 
 class Publisher:
     """Publishes into ``folder`` from the folder ``staging``. See :func:`publishing`."""
@@ -33,12 +38,15 @@ class Publisher:
         """Join the parts of each ``file_name`` by ``part_no`` and return the manifest.
 
         The manifest has a row per file: ``file_name``, ``file_path``, ``n_parts``, ``n_lines``,
-        ``n_bytes`` and any further columns of ``parts``. A file of the same name is replaced, and
-        no other is touched. A null ``part_path`` stands for no bytes at all.
+        ``n_bytes``, any further columns of ``parts`` and, if those have a ``crc32``, ``checksums``.
+        A file of the same name is replaced, and no other is touched.
         """
-        files = assemble(parts, frame, self.staging, keep_parts)
+        files = assemble(parts.drop("crc32"), frame, self.staging, keep_parts)
         files = files.withColumn("file_path", F.concat(F.lit(f"{self.folder}/"), "file_name"))
         for_each(files.select("staged_path", "file_path", "n_bytes"), _move_into_place)
+        if "crc32" in parts.columns:
+            summed = files.join(file_checksums(parts, frame), "file_name", "left")
+            files = summed.select(*files.columns, "checksums")
         return files.drop("staged_path")
 
     def refuse_leftovers(self, parts: DataFrame, pattern: str, key: Column | None = None) -> None:
@@ -47,7 +55,7 @@ class Publisher:
         Readers would take them for part of the new export, and they are not ours to remove.
         Where files are numbered per key, ``key`` extracts that from ``file_name``.
         """
-        if not storage.files_in(self.folder):
+        if storage.is_vacant(parts.sparkSession, self.folder):
             return
         files = list_folder(parts.sparkSession, self.folder)
         leftovers = files.where(F.col("file_name").rlike(pattern)).join(parts, "file_name", "anti")
@@ -66,20 +74,40 @@ def publishing(
 ) -> Iterator[Publisher]:
     """Provide a staging folder for one export, and remove it afterwards, also after a failure.
 
-    It is made under ``staging``, by default the shared checkpoint folder, so that even a killed
-    run leaves nothing in the output. If files cannot be renamed from there, it is a hidden folder
-    inside the output instead.
+    It is kept out of the output, so that even a killed run leaves only final files there: it is
+    made under ``staging``, under the shared checkpoint folder or beside the output, whichever is
+    the first that files can be renamed from. Only an output for which none of these will do, such
+    as the root of a volume, holds its own. What killed runs left is reported, not removed.
     """
     output = storage.qualify(spark, folder)
-    parent = shared_root(spark) if staging is None else storage.qualify(spark, staging)
     storage.create_folder(output)
-    storage.create_folder(parent)
-    if not storage.can_rename_between(parent, output):
-        parent = output
-    with temporary_folder(parent, "staging") as own:
+    label = f"staging-{hashlib.sha256(output.encode()).hexdigest()[:16]}"
+    with ExitStack() as removal:
+        for parent in _staging_parents(spark, output, staging):
+            earlier = [name for name in storage.folders_in(parent) if name.startswith(f"_{label}")]
+            try:
+                own = removal.enter_context(temporary_folder(parent, label))
+                break
+            except PermissionError:
+                if parent == output:
+                    raise
+        for name in earlier:
+            log.warning("%s/%s is another run's; remove it once that has ended", parent, name)
         yield Publisher(output, own)
 
 
+def _staging_parents(
+    spark: SparkSession, output: str, staging: storage.Location | None
+) -> Iterator[str]:
+    for candidate in (staging, shared_root(spark), f"{output}/.."):
+        parent = output if candidate is None else storage.qualify(spark, candidate)
+        if not f"{parent}/".startswith(f"{output.rstrip('/')}/"):
+            storage.create_folder(parent)
+            if storage.can_rename_between(parent, output):
+                yield parent
+    yield output
+
+
 def _move_into_place(staged: str, final: str, size: int) -> None:
     if TaskContext.get().attemptNumber() > 0 and storage.file_size(staged) is None:
         # An earlier attempt of this task got this far before its executor was lost.

@@ -1,14 +1,15 @@
 """Setting aside the rows that a job cannot use, so that none is lost silently."""
 
+import hashlib
 from collections.abc import Mapping
-from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.file_names import MAX_KEY_BYTES
+from tallymill.functions.file_names import MAX_KEY_BYTES, FileNames, KeyedNames
 from tallymill.runtime import storage
 from tallymill.runtime.scratch import materialize, write_table
 
@@ -19,6 +20,24 @@ class RejectedRowError(ValueError):
     """A row cannot be used, and the job was not allowed to set it aside."""
 
 
+class Run(NamedTuple):
+    """What tells one export from another: where it writes, and under which names."""
+
+    destination: storage.Location
+    names: FileNames
+
+    def label(self, spark: SparkSession) -> str:
+        """The export's uid, if it has one, then a hyphen and a digest of all that identifies it."""
+        identity = f"{storage.qualify(spark, self.destination)} {self.names!r}"
+        uid = self.names.uid if isinstance(self.names, KeyedNames) else "export"
+        return f"{uid}-x{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
+def uid_of_run(run: Column | str) -> Column:
+    """The uid in a value of the quarantine's column ``run``."""
+    return F.substring_index(run, "-", 1)
+
+
 def null_faults(*columns: str) -> Faults:
     """Reject rows in which one of ``columns`` is null, as ``null_<column>``."""
     return {f"null_{name}": F.col(name).isNull() for name in columns}
@@ -34,30 +53,35 @@ def key_faults(key: str) -> Faults:
     }
 
 
+def first_fault(faults: Faults) -> Column:
+    """The name of a row's first fault, or null if it has none."""
+    return F.coalesce(*(F.when(found, name) for name, found in faults.items()))
+
+
 def screen(
-    rows: DataFrame, faults: Faults, quarantine: storage.Location | None
+    rows: DataFrame, faults: Faults, quarantine: storage.Location | None, run: Run
 ) -> tuple[DataFrame, DataFrame]:
     """Return the usable rows, and the rejected ones with the first fault as their ``reason``.
 
-    Rejected rows are written now, to the Parquet table at ``quarantine``. Without a quarantine,
-    any such row is an error.
+    Rejected rows are written now, to this run's partition of the Parquet table at ``quarantine``.
+    Without a quarantine, any such row is an error.
     """
-    reason = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
-    faulty = reduce(or_, faults.values())
-    rejected = rows.where(faulty).withColumn("reason", reason)
+    spark, reason = rows.sparkSession, first_fault(faults)
+    rejected = rows.where(reduce(or_, faults.values())).withColumn("reason", reason)
     if quarantine is not None:
-        rejected = _record(rejected, storage.qualify(rows.sparkSession, quarantine))
+        rejected = _record(rejected, f"{storage.qualify(spark, quarantine)}/run={run.label(spark)}")
     elif example := rejected.select("reason").first():
         raise RejectedRowError(f"found a row with {example.reason}, and no quarantine was given")
     return rows.where(reason.isNull()), rejected
 
 
-def _record(rejected: DataFrame, table: str) -> DataFrame:
-    """Add a ``run=...`` partition, unless this is a rerun whose rows the newest one holds."""
-    if runs := [name for name in storage.folders_in(table) if name.startswith("run=")]:
-        rejected = materialize(rejected)
-        reader = rejected.sparkSession.read.schema(rejected.schema)
-        newest = reader.parquet(storage.without_wildcards(f"{table}/{runs[-1]}"))
-        if rejected.exceptAll(newest).isEmpty():
-            return rejected
-    return write_table(rejected, f"{table}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+def _record(rejected: DataFrame, partition: str) -> DataFrame:
+    """Write a run's rows. A rerun adds only those that its earlier attempts did not."""
+    if storage.is_vacant(rejected.sparkSession, partition):
+        return write_table(rejected, partition)
+    rejected = materialize(rejected)
+    reader = rejected.sparkSession.read.schema(rejected.schema)
+    new = materialize(rejected.exceptAll(reader.parquet(storage.without_wildcards(partition))))
+    if not new.isEmpty():
+        new.write.mode("append").parquet(partition)
+    return rejected

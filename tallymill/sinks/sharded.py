@@ -10,10 +10,9 @@ from tallymill.runtime import storage
 from tallymill.runtime.session import parallelism
 from tallymill.sinks.export import Export
 from tallymill.sinks.frame import NO_FRAME, Frame
-from tallymill.sinks.parts import PART_COLUMNS, arrange, write_parts
+from tallymill.sinks.parts import arrange, write_parts
 from tallymill.sinks.publish import publishing
-from tallymill.sinks.quarantine import null_faults, screen
-from tallymill.sources.inline import from_rows
+from tallymill.sinks.quarantine import Run, null_faults, screen
 
 SHARD_NAMES = ShardNames()
 
@@ -27,28 +26,14 @@ def write_lines(
     quarantine: storage.Location | None = None,
     staging: storage.Location | None = None,
 ) -> Export:
-    """Write each partition as a file with Spark's text sink, without a shuffle.
+    """Write each non-empty partition as a file, without a shuffle.
 
-    If an earlier run, finished or not, left files with these names, their number is kept, so that
-    each is replaced and none goes stale. The manifest's ``n_lines`` is null.
+    The data decides the number of files. If an earlier export left another number under these
+    names, this one fails before it publishes anything, as stale files would remain.
     """
-    spark = rows.sparkSession
-    usable, rejected = screen(rows, null_faults(column), quarantine)
-    with publishing(spark, folder, staging) as publisher:
-        written = f"{publisher.staging}/lines"
-        usable.select(column).write.text(written, compression="none", lineSep="\n")
-        staged = [
-            (f"{written}/{name}", size)
-            for name, size in storage.files_in(written).items()
-            if name.startswith("part-") and size > 0
-        ]
-        n_earlier = max(map(names.implied_count, storage.files_in(publisher.folder)), default=0)
-        n_files = n_earlier or len(staged) or 1
-        staged += [(None, 0)] * (n_files - len(staged))
-        listed = [(at, path, None, size) for at, (path, size) in enumerate(staged)]
-        file_name = names.name(F.col("part_no") % n_files, F.lit(n_files))
-        parts = from_rows(spark, listed, PART_COLUMNS).withColumn("file_name", file_name)
-        return Export(publisher.folder, publisher.publish(parts), rejected)
+    usable, rejected = screen(rows, null_faults(column), quarantine, Run(folder, names))
+    arranged = usable.withColumn("_shard", F.spark_partition_id())
+    return Export(*_publish_shards(arranged, column, folder, names, NO_FRAME, staging), rejected)
 
 
 def write_shards(
@@ -70,7 +55,7 @@ def write_shards(
     The number of shards does not limit the number of tasks that write them.
     """
     _require_files(n_shards)
-    usable, rejected = screen(rows, null_faults(column), quarantine)
+    usable, rejected = screen(rows, null_faults(column), quarantine, Run(folder, names))
     shard = F.pmod(F.xxhash64(column) if shard_by is None else shard_by, F.lit(n_shards))
     arranged = arrange(usable.withColumn("_shard", F.zeroifnull(shard)), ["_shard"], order_by)
     return Export(*_publish_shards(arranged, column, folder, names, frame, staging), rejected)
@@ -90,7 +75,7 @@ def write_sorted(
 ) -> Export:
     """Write files of about equal length whose lines are in order within and across files."""
     _require_files(max_files)
-    usable, rejected = screen(rows, null_faults(column), quarantine)
+    usable, rejected = screen(rows, null_faults(column), quarantine, Run(folder, names))
     tasks_per_file = -(-parallelism(rows.sparkSession) // max_files)
     arranged = (
         partition_in_order(usable, order_by, max_files * tasks_per_file)

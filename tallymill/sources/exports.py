@@ -35,15 +35,21 @@ def mark_superseded(keyed_files: DataFrame) -> DataFrame:
     ).withColumn("superseded", F.when(too_new, F.raise_error(complaint)).otherwise(covered))
 
 
+def current_keyed_files(spark: SparkSession, folder: Location, names: KeyedNames) -> DataFrame:
+    """Like :func:`list_keyed_files`, without the files that a compaction has superseded."""
+    files = mark_superseded(list_keyed_files(spark, folder, names))
+    return files.where(~F.col("superseded")).drop("superseded", "generation")
+
+
 def read_keyed(
     spark: SparkSession, folder: Location, names: KeyedNames, *, numbered: bool = False
 ) -> DataFrame:
-    """Every ``line`` of the files of :func:`list_keyed_files`, with that listing's columns.
+    """Every ``line`` of the files of :func:`current_keyed_files`, with that listing's columns.
 
     ``n_files`` is the number of files found for the key. ``numbered`` adds ``line_no``, from 1
     within each file.
     """
-    files = list_keyed_files(spark, folder, names)
+    files = current_keyed_files(spark, folder, names)
     counted = files.withColumn("n_files", F.count("*").over(Window.partitionBy("data_key")))
     return read_files(counted, verbatim=True, number_by=["file_path"] if numbered else None)
 

@@ -1,8 +1,9 @@
 """Text files as a job's input, plain or gzip.
 
 Lines end at LF, CRLF or CR, and a leading byte-order mark is dropped. Files whose name starts with
-``_`` or ``.`` are skipped. A ``.gz`` file that does not decompress completely is reported and
-contributes nothing; Spark's ``ignoreCorruptFiles`` would silently keep its first lines instead.
+``_`` or ``.`` are skipped. Only names that end in ``.gz`` are compressed. Such a file that does not
+decompress completely is reported and contributes nothing; Spark's ``ignoreCorruptFiles`` would
+silently keep its first lines instead.
 """
 
 import logging
@@ -20,6 +21,9 @@ from tallymill.sources.line_chunks import gzip_damage
 
 log = logging.getLogger(__name__)
 
+# Spark's text source would unpack files with these extensions, in any case, and fails on a colon.
+_NOT_FOR_SPARK = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|lzo_deflate|snappy|zst|zstd|xz|br)\z|:|%3A"
+
 
 @dataclass(frozen=True)
 class TextInput:
@@ -32,16 +36,29 @@ class TextInput:
 def read_lines(spark: SparkSession, pattern: storage.Location) -> TextInput:
     """Read the files at or below a path or glob pattern into the column ``line``.
 
-    All but ``.gz`` files go through Spark's text source, which also knows formats like ``.bz2``.
+    Files go through Spark's text source, except those whose name it would take the wrong way.
     """
     # A filter on this column prunes the listing, so neither reader touches the other's files.
     name = F.col("_metadata.file_name")
-    unpacked = read_listed(list_files(spark, pattern).where(is_gzip(name)))
     with settings(spark, listing_settings(spark)):
         text = spark.read.text(storage.qualify(spark, pattern), recursiveFileLookup=True)
-    line = F.make_valid_utf8("value").alias("line")
-    plain = text.where(~is_gzip(name) & ~is_hidden(name)).select(line)
-    return TextInput(plain.unionByName(unpacked.lines.select("line")), unpacked.damaged)
+    plain = text.where(~name.rlike(_NOT_FOR_SPARK) & ~is_hidden(name))
+    return _together(plain, list_files(spark, pattern).where(name.rlike(_NOT_FOR_SPARK)))
+
+
+def read_batch(files: DataFrame) -> TextInput:
+    """Like :func:`read_lines`, for a micro-batch's listing, which the application holds anyway."""
+    spark, not_for_spark = files.sparkSession, F.col("file_name").rlike(_NOT_FOR_SPARK)
+    paths = [storage.without_wildcards(row.file_path) for row in files[~not_for_spark].collect()]
+    with settings(spark, listing_settings(spark)):
+        plain = spark.read.text(paths)
+    return _together(plain, files.where(not_for_spark))
+
+
+def _together(plain: DataFrame, other_files: DataFrame) -> TextInput:
+    others = read_listed(other_files)
+    lines = plain.select(F.make_valid_utf8("value").alias("line"))
+    return TextInput(lines.unionByName(others.lines.select("line")), others.damaged)
 
 
 def read_numbered_lines(spark: SparkSession, pattern: storage.Location) -> TextInput:

@@ -48,8 +48,8 @@ def upload_chunks(uploads: DataFrame) -> DataFrame:
 def restore_uploads(uploads: DataFrame, folder: storage.Location) -> str:
     """Write the uploads out as real files, byte for byte, and return the folder's URI.
 
-    Paths repeat and cannot be trusted, so a file is named by its ``file_id``. The name still says
-    whether it is hidden or compressed. Each task fills a subfolder of its own.
+    Paths repeat and cannot be trusted, so a file is named by its ``file_id``. The name keeps its
+    extension and still says whether it is hidden. Each task fills a subfolder of its own.
     """
     root = storage.qualify(uploads.sparkSession, folder)
     storage.create_folder(root)
@@ -64,7 +64,7 @@ def restore_uploads(uploads: DataFrame, folder: storage.Location) -> str:
     name = F.concat(
         F.when(is_hidden("file_path"), "_upload.").otherwise("upload."),
         F.col("file_id").cast("string"),
-        F.when(is_gzip("file_path"), ".txt.gz").otherwise(".txt"),
+        F.regexp_extract("file_path", r"\.[A-Za-z0-9]{1,16}\z", 0),
     )
     stored = uploads.where(F.col("raw_bytes").isNotNull())
     for_each(

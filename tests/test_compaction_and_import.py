@@ -6,7 +6,9 @@ from pyspark.errors import PythonException, SparkRuntimeException
 from tallymill.jobs.keyed_import import import_keyed_files
 from tallymill.sinks.compaction import compact
 from tallymill.sinks.frame import Frame
+from tallymill.sinks.keyed import KEYED_NAMES
 from tallymill.sinks.quarantine import RejectedRowError
+from tallymill.sources.exports import read_keyed
 from tests.support import contents, put_files
 
 FRAME = Frame("H", "F")
@@ -39,6 +41,15 @@ def test_compacting_again_changes_no_file(spark, tmp_path):
     assert {path: path.stat().st_mtime_ns for path in tmp_path.iterdir()} == before
 
 
+def test_each_line_is_read_once_however_far_the_removal_of_sources_has_come(spark, tmp_path):
+    sources = {"key-k-r1.txt": b"x\n", "key-k-r2.txt": b"y\n"}
+    compact(spark, put_files(tmp_path, sources))
+    for name in [*sources, "nothing left"]:
+        lines = read_keyed(spark, tmp_path, KEYED_NAMES).select("line", "n_files")
+        assert sorted(lines.collect()) == [("x", 1), ("y", 1)]
+        (tmp_path / name).unlink(missing_ok=True)
+
+
 def test_a_later_export_is_appended_to_the_merged_file(spark, tmp_path):
     put_files(tmp_path, SOURCES | MERGED | {"key-a%2Fb-b4.txt": b"H\nlater\nF\n"})
     compact(spark, tmp_path, frame=FRAME)

@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.incremental.store import Store
 from tallymill.plans.exports import VolumeSink
 from tallymill.sinks.custom import Sink, Writer, write_to_sink
+from tests.compare import rows_of
 from tests.support import fail_first_attempt
 
 
@@ -55,3 +58,31 @@ def test_repeating_the_final_step_changes_nothing(spark, tmp_path):
     pairs = spark.range(5).select(F.lit("").alias("key"), F.lit("é").alias("value"))
     sink.finalize(write_to_sink(pairs, sink, ["key", "value"]))
     assert Store(spark, tmp_path).read(sink.table).collect() == [("", 5, 15)]
+
+
+def test_each_key_reaches_one_writer_in_one_call_even_if_that_is_lost(spark, many_tasks):
+    class CountingWriter(Writer):
+        def __init__(self):
+            self.calls = []
+
+        def write(self, key, values):
+            self.calls.append((key, sum(twice - number for number, twice in values)))
+            fail_first_attempt()
+
+        def close(self):
+            return self.calls
+
+    class CountingSink(Sink):
+        result_schema = "key long, total long"
+
+        def open(self, uid):
+            return CountingWriter()
+
+        def finalize(self, results):
+            self.received = results.collect()
+
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 20)
+    rows = spark.range(900, numPartitions=5).withColumns({"key": key, "twice": F.col("id") * 2})
+    write_to_sink(rows, sink := CountingSink(), ["id", "twice"], group_by="key")
+    assert Counter(row[1:] for row in sink.received) == rows_of(rows.groupBy("key").sum("id"))
+    assert len({row.writer_uid for row in sink.received}) > 1

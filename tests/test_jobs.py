@@ -1,4 +1,6 @@
 import gzip
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.errors import PythonException
@@ -7,6 +9,8 @@ from tallymill.cli import main
 from tallymill.jobs import word_count, words_by_length
 from tallymill.jobs.archives import merge_archive
 from tallymill.operators.words import LineCounters
+from tallymill.runtime import storage
+from tallymill.sinks import publish
 from tallymill.sources.inline import from_lines
 from tallymill.sources.tables import SCHEMAS
 from tests.support import VERSE, contents, put_files
@@ -75,6 +79,26 @@ def test_an_export_that_stopped_while_publishing_is_finished_by_a_rerun(spark, i
     assert contents(staging) == {}
 
 
+@pytest.mark.parametrize("other_volume", [False, True])
+def test_a_killed_run_leaves_nothing_in_the_default_output(
+    spark, inbox, tmp_path, monkeypatch, caplog, other_volume
+):
+    @contextmanager
+    def never_removed(parent, label):
+        storage.create_folder(f"{parent}/_{label}-killed")
+        yield f"{parent}/_{label}-killed"
+
+    if other_volume:
+        monkeypatch.setattr(storage, "can_rename_between", lambda uri, _: str(tmp_path) in uri)
+    with monkeypatch.context() as killing, pytest.raises(InterruptedError):
+        killing.setattr(publish, "temporary_folder", never_removed)
+        killing.setattr(publish, "for_each", mock.Mock(side_effect=InterruptedError))
+        word_count.count_files(spark, inbox, staging=tmp_path / "staging")
+    word_count.count_files(spark, inbox, staging=tmp_path / "staging")
+    assert list(contents(tmp_path / "staging")) == ["counts.txt-00000-of-00001"]
+    assert "-killed is another run's" in caplog.text
+
+
 def test_outputs_that_disagree_are_noticed(spark, tmp_path):
     folders = tmp_path / "counts", tmp_path / "export"
     assert words_by_length.count_and_export(from_lines(spark, VERSE), *folders).count() == 8
@@ -116,6 +140,15 @@ def test_word_commands(run, inbox, tmp_path):
     assert printed == "distinctWords=29 damagedFiles=1"
 
 
+def test_count_and_watch_take_only_gz_for_compressed(run, tmp_path):
+    names = ["notes.bz2", "notes.GZ", "notes.gzip", "notes.deflate", "x.zst", "10:30.txt", "a,b"]
+    inbox = put_files(tmp_path / "inbox", {name: b"x" * n for n, name in enumerate(names, 1)})
+    printed = run("count", "--input", inbox, "--output", tmp_path / "out" / "counts")
+    assert printed == "files=1 totalLines=7 emptyLines=0 words=7 damagedFiles=0"
+    printed = run("watch", "--input", inbox, "--state", tmp_path / "state")
+    assert printed == "distinctWords=7 damagedFiles=0"
+
+
 def test_export_compact_and_import_commands(spark, run, tmp_path):
     table, files, loaded = tmp_path / "table", tmp_path / "files", tmp_path / "loaded"
     spark.createDataFrame([("a/b", "x")], ["k", "v"]).write.parquet(str(table))

@@ -21,14 +21,17 @@ def test_each_partition_becomes_a_file(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("n_lines", [0, 1, 7])
-def test_a_rerun_with_other_partitions_leaves_no_stale_lines(spark, tmp_path, n_lines):
+def test_a_rerun_completes_its_files_and_another_number_of_them_is_refused(spark, tmp_path):
+    write_lines(numbers(spark, 0), tmp_path)
     write_lines(numbers(spark, 30, partitions=3), tmp_path)
+    before = contents(tmp_path)
+    assert sorted(before) == [f"part-0000{at}-of-00003.txt" for at in range(3)]
     (tmp_path / "part-00002-of-00003.txt").unlink()
-    write_lines(numbers(spark, n_lines, partitions=7), tmp_path)
-    files = contents(tmp_path)
-    assert sorted(files) == [f"part-0000{at}-of-00003.txt" for at in range(3)]
-    assert sorted(map(int, b"".join(files.values()).split())) == list(range(n_lines))
+    write_lines(numbers(spark, 30, partitions=3), tmp_path)
+    for n_lines in (0, 1, 7):
+        with pytest.raises(FileExistsError, match="another number of files"):
+            write_lines(numbers(spark, n_lines, partitions=7), tmp_path)
+    assert contents(tmp_path) == before
 
 
 def test_empty_shards_leave_no_gaps_in_the_names(spark, tmp_path):
