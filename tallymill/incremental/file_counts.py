@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import words_of
+from tallymill.incremental.pruning import touched_ranges, within
 from tallymill.incremental.store import LatestTable, Load, Store, SummedTable, Table
 from tallymill.operators.aggregates import count_per_element
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import materialize, release, work_table
 from tallymill.runtime.storage import Location
 from tallymill.sources.text_files import warn_about_damage
 from tallymill.sources.uploads import upload_chunks
 
+_PATH = "path_hash bigint, file_path string"
 VERSIONS = LatestTable(
-    "versions", "file_path string", "uploaded_at timestamp, file_id bigint, digest string"
+    "versions", _PATH, "uploaded_at timestamp, file_id bigint, digest string", "path_hash"
+)
+FILE_WORDS = SummedTable(
+    "file_words", f"{_PATH}, word string", "n bigint, n_files bigint", "path_hash"
 )
-FILE_WORDS = SummedTable("file_words", "file_path string, word string", "n bigint, n_files bigint")
 WORDS = SummedTable("words", "word string", "n bigint, n_files bigint")
 DAMAGED = Table("damaged", "file_id bigint", "file_path string, damage string")
 
@@ -43,16 +47,23 @@ class FileWordCounts:
 
 
 def _apply_uploads(load: Load, uploads: DataFrame) -> None:
-    replacements = load.upsert(VERSIONS, uploads.withColumn("digest", F.sha2("raw_bytes", 256)))
+    path_hash = F.xxhash64("file_path")
+    versions = uploads.withColumns({"path_hash": path_hash, "digest": F.sha2("raw_bytes", 256)})
+    replacements = load.upsert(VERSIONS, versions)
     changed = replacements.where(~F.col("new.digest").eqNullSafe(F.col("old.digest")))
-    changed = changed.select("file_path", "new.file_id")
+    replaced = changed.where(F.col("old.digest").isNotNull())
+    changed = changed.select("new.file_id")
 
     contents = uploads.select("file_id", "file_path", "raw_bytes").join(changed, "file_id", "semi")
     tokens = upload_chunks(contents).withColumn("word", F.explode_outer(words_of("text")))
     counted = materialize(count_per_element(tokens, "file_id", "file_path", "damage", "word"))
     warn_about_damage(load.add(DAMAGED, counted.where(F.col("damage").isNotNull())))
 
-    added = counted.where(F.col("word").isNotNull()).withColumn("n_files", F.lit(1))
-    before = load.read(FILE_WORDS, lambda rows: rows.join(changed, "file_path", "semi"))
-    changes = load.add(FILE_WORDS, FILE_WORDS.difference(added, before))
+    added = counted.where(F.col("word").isNotNull())
+    added = added.withColumns({"path_hash": path_hash, "n_files": F.lit(1)})
+    nearby = within("path_hash", touched_ranges(replaced, "path_hash"))
+    before = load.read(FILE_WORDS, lambda rows: rows[nearby].join(replaced, "file_path", "semi"))
+    changes = work_table(FILE_WORDS.difference(added, before))
+    load.add(FILE_WORDS, changes)
     load.add(WORDS, WORDS.merge(changes))
+    release(changes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.incremental.loads import first_deliveries
+from tallymill.incremental.loads import first_lines
 from tallymill.incremental.store import Load, Store, Table
 from tallymill.operators.words import tokenize
 from tallymill.runtime.storage import Location
@@ -20,8 +20,6 @@ class _WordTable(Table):
         )
 
 
-# A number, because by default Spark writes timestamps in a form that has no Parquet statistics.
-SEEN_LINES = Table("seen_lines", "line_id bigint", "arrival bigint")
 WORDS = _WordTable(
     "words", "word string", "n bigint, first_received_at timestamp, last_received_at timestamp"
 )
@@ -38,8 +36,7 @@ class LineWordCounts:
 
         def work(load: Load) -> None:
             at = F.col("received_at")
-            needed = lines.select("line_id", "line", at, F.unix_seconds(at).alias("arrival"))
-            fresh = first_deliveries(load, SEEN_LINES, needed, "line_id", "arrival")
+            fresh = first_lines(load, lines.select("line_id", "line", at))
             occurrences = tokenize(fresh).withColumns(
                 {"n": F.lit(1), "first_received_at": at, "last_received_at": at}
             )

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tallymill.incremental.store import Load, Table, span_of
+from tallymill.incremental.pruning import touched_ranges, within
+from tallymill.incremental.store import Load, Table
 from tallymill.runtime.scratch import materialize
 
+SEEN_LINES = Table("seen_lines", "line_id bigint", "arrival bigint", ordered_by="arrival")
 _CUT_ERROR = 0.01
 
 
@@ -28,13 +30,19 @@ def cut_into_loads(rows: DataFrame, column: str, n_loads: int) -> list[DataFrame
     return [rows.where(~earlier & own) for earlier, own in pairwise(reached)]
 
 
-def first_deliveries(load: Load, seen: Table, rows: DataFrame, row_id: str, age: str) -> DataFrame:
-    """Drop copies of rows from this and earlier loads, and note the rest in ``seen``.
+def first_deliveries(load: Load, seen: Table, rows: DataFrame) -> DataFrame:
+    """Drop copies of rows from this and earlier loads, and note the keys of the rest in ``seen``.
 
-    Copies are exact, so they agree in the non-null number ``age``. Only stored ids of the ages in
-    this load are searched.
+    Copies are exact, so they agree in the non-null number by which ``seen`` is ordered. Only the
+    ranges of it that this load touches are searched, and no row is ever too late.
     """
-    known = load.read(seen).where(span_of(rows, age))
-    fresh = materialize(rows.distinct().join(known, row_id, "anti"))
+    nearby = within(seen.ordered_by, touched_ranges(rows, seen.ordered_by))
+    fresh = materialize(rows.distinct().join(load.read(seen).where(nearby), seen.key_names, "anti"))
     load.add(seen, fresh)
     return fresh
+
+
+def first_lines(load: Load, lines: DataFrame) -> DataFrame:
+    """The lines whose ``line_id`` no load has brought before, each once."""
+    timed = lines.withColumn("arrival", F.unix_seconds("received_at"))
+    return first_deliveries(load, SEEN_LINES, timed)

@@ -15,7 +15,7 @@ from tallymill.functions.times import utc_day
 from tallymill.incremental.store import LatestTable, Load, Store, SummedTable
 from tallymill.runtime.storage import Location
 
-SALES = LatestTable("sales", "sale_id bigint", VERSION_COLUMNS)
+SALES = LatestTable("sales", "sale_id bigint", VERSION_COLUMNS, ordered_by="sale_id")
 _SUMS = f"n_sales bigint, fixed {FIXED_TYPE}, rest double"
 PERSON_TOTALS = SummedTable("person_totals", "person string", _SUMS)
 DAILY_TOTALS = SummedTable("daily_totals", "sale_day date, person string", _SUMS)

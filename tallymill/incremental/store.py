@@ -3,22 +3,27 @@
 A load writes only its changes, into a new folder, and then a small commit file that lists the
 folders which make up each table. Readers go by the newest commit, so a load that stops halfway is
 invisible, and a load whose id has a commit is never applied again. A store has one writer.
+
+Commits are numbered, and every id but the newest has a marker file, so a load lists no history.
 """
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.incremental.pruning import touched_ranges, within
 from tallymill.runtime import storage
 from tallymill.runtime.scratch import materialize, write_table
+from tallymill.runtime.session import settings
 from tallymill.runtime.tasks import as_struct
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -26,6 +31,8 @@ Transform = Callable[[DataFrame], DataFrame]
 # This many folders that stand for equally many loads are merged into one. A table then has few
 # folders, and a row is rewritten a logarithmic number of times instead of with every load.
 MERGE_FACTOR = 4
+# By default Spark writes timestamps in a form that has no Parquet statistics.
+_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -33,22 +40,17 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def span_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range of numbers or strings that ``rows`` have in a column.
-
-    Being made of constants, it lets a scan of stored rows skip whole files and row groups.
-    """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(lowest), F.lit(highest))
-
-
 @dataclass(frozen=True)
 class Table:
-    """A table to which loads only append. ``keys`` and ``values`` declare columns in DDL."""
+    """A table to which loads only append. ``keys`` and ``values`` declare columns in DDL.
+
+    Rows are stored in the order of the column ``ordered_by``, if loads look them up by one.
+    """
 
     name: str
     keys: str
     values: str
+    ordered_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -135,11 +137,12 @@ class Load(Snapshot):
     def upsert(self, table: LatestTable, rows: DataFrame) -> DataFrame:
         """Store the rows that beat their key's stored one, and return what they replace.
 
+        The table must be ordered by an integer key; only the ranges that ``rows`` touch are read.
         The result has the keys and two structs: ``new``, and ``old``, which is null for an insert.
         """
         keys, values = table.key_names, F.struct(*table.value_names)
         offered = table.merge(rows).select(*keys, values.alias("new"))
-        nearby = span_of(rows, keys[0])
+        nearby = within(table.ordered_by, touched_ranges(rows, table.ordered_by))
         stored = self.read(table, lambda changes: changes.where(nearby).join(offered, keys, "semi"))
         both = offered.join(stored.select(*keys, values.alias("old")), keys, "left")
         winners = materialize(both.where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
@@ -149,7 +152,12 @@ class Load(Snapshot):
     def _write(self, table: Table, rows: DataFrame, folders: list[dict], n_loads: int) -> DataFrame:
         path = f"{table.name}/{uuid.uuid4().hex}"
         folders.append({"path": path, "n_loads": n_loads})
-        return write_table(rows.to(table.schema), f"{self._root}/{path}")
+        rows = rows.to(table.schema)
+        if table.ordered_by:
+            order = list(dict.fromkeys([table.ordered_by, *table.key_names]))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(table.ordered_by)
+        with settings(rows.sparkSession, _WITH_STATISTICS):
+            return write_table(rows, f"{self._root}/{path}")
 
 
 class Store:
@@ -162,38 +170,44 @@ class Store:
 
     def read(self, table: Table, narrow: Transform = unchanged) -> DataFrame:
         """A table as of the newest commit."""
-        return Snapshot(self.spark, self.root, self._folders(self._history())).read(table, narrow)
+        folders = self._commit(self.n_loads())["folders"]
+        return Snapshot(self.spark, self.root, folders).read(table, narrow)
 
     def apply(self, load_id: str | int, work: Callable[[Load], object]) -> bool:
         """Run ``work`` and commit what it adds. Returns ``False`` for an id applied before."""
-        history = self._history()
-        suffix = f"{quote(str(load_id), safe='')}.json"
-        if any(name.partition("-")[2] == suffix for name in history):
+        n_loads, marker = self.n_loads(), hashlib.sha256(str(load_id).encode()).hexdigest()
+        newest = self._commit(n_loads)
+        if marker == newest["marker"] or self._has(marker):
             return False
 
-        load = Load(self.spark, self.root, self._folders(history))
+        load = Load(self.spark, self.root, newest["folders"])
         work(load)
 
-        if self._history() != history:
+        if self._has(f"{n_loads + 1}.json"):
             raise RuntimeError(f"another writer has changed {self.root}")
         storage.create_folder(self._commits)
+        if n_loads:
+            storage.create_file(f"{self._commits}/{newest['marker']}").close()
         draft = f"{self._commits}/.{uuid.uuid4().hex}"
         with storage.create_file(draft) as file:
-            file.write(json.dumps(load.folders).encode())
-        number = int(history[-1].partition("-")[0]) + 1 if history else 0
-        storage.rename(draft, f"{self._commits}/{number:010d}-{suffix}")
+            commit = {"load_id": str(load_id), "marker": marker, "folders": load.folders}
+            file.write(json.dumps(commit).encode())
+        storage.rename(draft, f"{self._commits}/{n_loads + 1}.json")
         return True
 
-    def is_empty(self) -> bool:
-        """Whether no load has been committed yet."""
-        return not self._history()
+    def n_loads(self) -> int:
+        """How many loads have been committed, found by bisection."""
+        beyond = 1
+        while self._has(f"{beyond}.json"):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._has(f"{n}.json"))
 
     def unused_folders(self) -> list[str]:
         """What merges and stopped loads left behind.
 
         The store's owner may remove these while no load is running and no old read is open.
         """
-        tables = self._folders(self._history()).values()
+        tables = self._commit(self.n_loads())["folders"].values()
         used = {folder["path"] for folders in tables for folder in folders}
         return [
             f"{self.root}/{table}/{name}"
@@ -203,11 +217,11 @@ class Store:
             if f"{table}/{name}" not in used
         ]
 
-    def _history(self) -> list[str]:
-        return [name for name in storage.files_in(self._commits) if name.endswith(".json")]
+    def _has(self, name: str) -> bool:
+        return storage.file_size(f"{self._commits}/{name}") is not None
 
-    def _folders(self, history: list[str]) -> dict[str, list[dict]]:
-        if not history:
-            return {}
-        with storage.open_file(f"{self._commits}/{history[-1]}") as file:
+    def _commit(self, number: int) -> dict:
+        if number == 0:
+            return {"marker": None, "folders": {}}
+        with storage.open_file(f"{self._commits}/{number}.json") as file:
             return json.loads(file.read())

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a checkpoint and a store that advance together."""
 
-import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.incremental.store import Load, Store
 from tallymill.runtime.session import listing_settings, parallelism, settings
-from tallymill.runtime.storage import Location, files_in
+from tallymill.runtime.storage import Location, is_vacant
 
-log = logging.getLogger(__name__)
-
-_POLL_SECONDS = 60
+_STREAM_SETTINGS = {
+    # Results are written as they change, so a batch without input has nothing to add.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State lives on disk instead of the heap, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
     """Keeps tables under ``root`` current from a stream.
 
     Each micro-batch is a load whose id is the batch's. After a stop Spark may hand over the last
-    batch again, and the store then ignores it, so every row takes effect exactly once.
+    batch again, and the store then ignores it, so every row takes effect exactly once. No job has
+    a watermark, so a wrong clock cannot make later rows count as too late.
     """
 
     def __init__(self, spark: SparkSession, root: Location) -> None:
@@ -40,7 +47,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval``, take what has arrived and then stop."""
         checkpoint = f"{self.store.root}/_checkpoint"
-        if not self.store.is_empty() and not files_in(checkpoint):
+        if self.store.n_loads() and is_vacant(stream.sparkSession, checkpoint):
             # Batch ids would start over, and new batches would be skipped as replays.
             raise FileNotFoundError(f"{checkpoint} is gone; start again under a new root")
 
@@ -57,24 +64,12 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(apply_once)
         )
-        own_settings = {
-            # Results are written as they change, so a batch without input has nothing to add.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            # Partitions of state are never merged, and each is written out in every batch.
-            "spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession)),
-        }
-        with settings(stream.sparkSession, own_settings):
+        # Partitions of state are never merged, and each is written out in every batch.
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession))}
+        with settings(stream.sparkSession, _STREAM_SETTINGS | partitions):
             return writer.start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """Like :meth:`start`, but wait for the end, and warn of rows behind the watermark."""
-        spark = stream.sparkSession
-        with settings(spark, listing_settings(spark)):
-            query, ended, reported = self.start(stream, interval), False, -1
-            while not ended:
-                ended = query.awaitTermination(_POLL_SECONDS)
-                for batch in query.recentProgress:
-                    dropped = sum(each.numRowsDroppedByWatermark for each in batch.stateOperators)
-                    if dropped and batch.batchId > reported:
-                        reported = batch.batchId
-                        log.warning("batch %d: %d row(s) came too late", reported, dropped)
+        """Like :meth:`start`, but wait for the end."""
+        with settings(stream.sparkSession, listing_settings(stream.sparkSession)):
+            self.start(stream, interval).awaitTermination()

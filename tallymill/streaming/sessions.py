@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import microseconds, window_start
 from tallymill.incremental.loads import first_deliveries
+from tallymill.incremental.pruning import any_of, touched_ranges
 from tallymill.incremental.store import Load, SummedTable, Table
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.storage import Location
 from tallymill.streaming.job import StreamJob
 
-SEEN_PAIRS = Table("seen_pairs", "pair_id bigint", "batch_no int")
+SEEN_PAIRS = Table("seen_pairs", "pair_id bigint", "batch_no bigint", ordered_by="batch_no")
 SESSIONS = SummedTable(
     "sessions",
     "data_key string, first_at timestamp, last_at timestamp",
     "n_pairs bigint, n_bytes bigint",
+    ordered_by="last_at",
 )
 SET_ASIDE = Table(
     "set_aside",
@@ -42,7 +44,7 @@ class KeySessions(StreamJob):
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
         at, gap = F.col("emitted_at"), microseconds(self._gap)
         reason = F.when(F.col("data_key").isNull(), "null_key").when(at.isNull(), "undated")
-        pairs = first_deliveries(load, SEEN_PAIRS, batch, "pair_id", "batch_no")
+        pairs = first_deliveries(load, SEEN_PAIRS, batch)
         load.add(SET_ASIDE, pairs.withColumn("reason", reason).where(reason.isNotNull()))
 
         size = F.zeroifnull(F.octet_length("data_value"))
@@ -50,13 +52,13 @@ class KeySessions(StreamJob):
             {"first_at": at, "last_at": at, "n_pairs": F.lit(1), "n_bytes": size}
         )
         cells = materialize(_fuse(points.withColumn("span", window_start(at, self._gap))))
-        reach = cells.groupBy(F.col("data_key").alias("key")).agg(
-            (F.unix_micros(F.min("first_at")) - gap).alias("earliest")
-        )
-        near = (F.col("data_key") == F.col("key")) & (F.unix_micros("last_at") >= F.col("earliest"))
-        touched = load.read(SESSIONS, lambda rows: rows.join(reach, near, "semi"))
+        # A cell is shorter than the gap, so it reaches less than two gaps beyond its start.
+        reach = "last_at >= timestamp_micros({}L) AND first_at <= timestamp_micros({}L)"
+        starts = touched_ranges(cells, F.unix_micros("first_at"))
+        near = any_of([reach.format(first - gap, last + 2 * gap) for first, last in starts])
+        touched = load.read(SESSIONS, lambda rows: rows.where(near).join(cells, "data_key", "semi"))
         sessions = _close_gaps(cells.unionByName(touched), gap)
-        load.add(SESSIONS, SESSIONS.difference(sessions, touched))
+        load.add(SESSIONS, materialize(SESSIONS.difference(sessions, touched)))
 
     def read(self) -> DataFrame:
         return self.store.read(SESSIONS)

@@ -1,29 +1,24 @@
-"""Counts per window of time, on a stream of lines that arrives in order of ``received_at``.
+"""Counts per window of time, on a stream of lines that may arrive in any order.
 
-The watermark on ``received_at`` only tells Spark when to forget: results are stored as soon as
-they change, so the newest windows never wait for later input.
+Results are stored as soon as they change, so no window waits for later input, and none is ever
+closed to a straggler.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import is_blank
 from tallymill.functions.times import microseconds, utc_day, window_start
+from tallymill.incremental.loads import first_lines
+from tallymill.incremental.pruning import any_of, touched_ranges
 from tallymill.incremental.store import LatestTable, Load, SummedTable, Table
 from tallymill.operators.ordering import top_per_key
 from tallymill.operators.words import count_words
-from tallymill.runtime.scratch import materialize
 from tallymill.runtime.storage import Location
 from tallymill.streaming.job import StreamJob
 
-# How far a line may trail the newest ``received_at`` of earlier batches and still be taken.
-MAX_DISORDER = "1 day"
-
 LINE_COUNTERS = LatestTable(
     "line_counters",
     "window_start timestamp, folder string",
@@ -44,30 +39,12 @@ DAY_LISTS = LatestTable(
 )
 
 
-def _with_clock(rows: DataFrame, instant: str) -> DataFrame:
-    """Add the watermarked ``clock``. Watermarks start in 1970 and would drop anything older."""
-    clock = F.greatest(instant, F.timestamp_seconds(F.lit(1)))
-    return rows.withColumn("clock", clock).withWatermark("clock", MAX_DISORDER)
-
-
-def without_redeliveries(lines: DataFrame) -> DataFrame:
-    """Drop exact copies. They share their ``received_at``, so the watermark bounds the state.
+class BlankLineMonitor(StreamJob):
+    """Each folder's share of blank lines, in sliding windows of ``received_at``.
 
-    Spark's streaming operator shuffles every copy to one task, so a flood of copies of one line is
-    thinned out first, within each Arrow batch.
+    Spark's state holds one small row per window and folder, however many lines there are.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
-
-    thinned = _with_clock(lines.mapInArrow(thin_out, lines.schema), "received_at")
-    return thinned.dropDuplicates(["line_id", "clock"]).drop("clock")
-
-
-class BlankLineMonitor(StreamJob):
-    """Each folder's share of blank lines, in sliding windows of ``received_at``."""
-
     def __init__(
         self, spark: SparkSession, root: Location, length: str = "1 hour", slide: str = "15 minutes"
     ) -> None:
@@ -76,11 +53,9 @@ class BlankLineMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         windowed = stream.select(self._window, "folder", is_blank("line").alias("blank"))
-        return (
-            _with_clock(windowed, "window.end")
-            .groupBy("clock", F.col("window.start").alias("window_start"), "folder")
-            .agg(F.count("*").alias("total_lines"), F.count_if("blank").alias("empty_lines"))
-        )
+        grouped = windowed.groupBy(F.col("window.start").alias("window_start"), "folder")
+        empty = F.count_if("blank").alias("empty_lines")
+        return grouped.agg(F.count("*").alias("total_lines"), empty)
 
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
         # Counters only grow, so the greatest value of a window is its newest.
@@ -109,15 +84,12 @@ class WindowWordCount(StreamJob):
         self._length = length
         self._lateness = lateness
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_redeliveries(stream)
-
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
         start = window_start("written_at", self._length)
         delay = F.unix_micros("received_at") - F.unix_micros(start)
         late = delay > microseconds(self._length + self._lateness)
         reason = F.when(start.isNull(), "undated").when(late, "late")
-        lines = materialize(batch.withColumns({"window_start": start, "reason": reason}))
+        lines = first_lines(load, batch).withColumns({"window_start": start, "reason": reason})
         load.add(SET_ASIDE, lines.where(F.col("reason").isNotNull()))
         on_time = lines.where(F.col("reason").isNull())
         load.add(WINDOW_COUNTS, count_words(on_time, by=["window_start"]))
@@ -143,20 +115,21 @@ class TrendingWords(StreamJob):
         self._k = k
         self._min_count = min_count
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_redeliveries(stream.select("line_id", "received_at", "line"))
-
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
         day = F.col("received_day")
-        dated = batch.withColumn("received_day", utc_day("received_at"))
+        lines = first_lines(load, batch.select("line_id", "received_at", "line"))
+        dated = lines.withColumn("received_day", utc_day("received_at"))
         added = load.add(DAY_COUNTS, count_words(dated, by=["received_day"]))
-        first, last = added.agg(F.min(day), F.max(day)).first()
-        if first is None:
+        if not (changed := touched_ranges(added, F.unix_date(day))):
             return
+
+        def around(days_before: int) -> Column:
+            span = "received_day BETWEEN date_from_unix_date({}) AND date_from_unix_date({})"
+            return any_of([span.format(first - days_before, last + 1) for first, last in changed])
+
         # A day's counts bear on its own list and on that of the next day, and on no other.
-        nearby = day.between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
-        rises = _with_rise(load.read(DAY_COUNTS, lambda rows: rows.where(nearby)))
-        eligible = rises.where((day >= first) & (F.col("n") >= self._min_count))
+        rises = _with_rise(load.read(DAY_COUNTS, lambda rows: rows.where(around(1))))
+        eligible = rises.where(around(0) & (F.col("n") >= self._min_count))
         order = [F.desc("rise"), F.desc("n"), "word"]
         top = top_per_key(eligible, ["received_day"], order, self._k)
         entries = F.collect_list(F.struct("place", "word", "n", "n_before", "rise"))

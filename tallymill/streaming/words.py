@@ -7,9 +7,8 @@ from tallymill.functions.file_names import KeyedNames
 from tallymill.incremental.store import Load, SummedTable, Table
 from tallymill.jobs.words_by_length import LENGTH_NAMES, write_occurrences
 from tallymill.operators.words import count_words, tokenize
-from tallymill.runtime.scratch import materialize
 from tallymill.runtime.storage import Location
-from tallymill.sources.text_files import read_listed
+from tallymill.sources.text_files import read_batch
 from tallymill.streaming.job import StreamJob
 
 COUNTS = SummedTable("counts", "word string", "n bigint")
@@ -28,7 +27,7 @@ class RunningWordCount(StreamJob):
     """Counts the words of the files that :func:`~tallymill.streaming.inputs.watch_files` lists."""
 
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
-        text = read_listed(batch)
+        text = read_batch(batch)
         load.add(DAMAGED, text.damaged)
         load.add(COUNTS, count_words(text.lines))
 
@@ -43,16 +42,19 @@ class RunningWordCount(StreamJob):
 class NewWords(StreamJob):
     """Announces each word once, for the first line by ``received_at`` and ``line_id`` to hold it.
 
-    A word is never forgotten, so the announcements themselves serve as the memory. Spark's state
-    store would keep a second copy of an ever-growing vocabulary.
+    The vocabulary is Spark's state, so a batch looks up its own words and scans nothing.
     """
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # All rows of a batch get one timestamp, and they get it again if the batch is replayed.
+        words = tokenize(stream).withColumn("batch_at", F.current_timestamp())
+        return words.groupBy("word").agg(
+            F.min(F.struct("received_at", "line_id", "text_id")).alias("first"),
+            (F.min("batch_at") == F.max("batch_at")).alias("is_new"),
+        )
+
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
-        first = F.min(F.struct("received_at", "line_id", "text_id")).alias("first")
-        words = materialize(tokenize(batch).groupBy("word").agg(first).select("word", "first.*"))
-        # The detour lets Spark broadcast a small batch instead of shuffling the vocabulary.
-        known = load.read(ANNOUNCEMENTS).join(words, "word", "semi")
-        load.add(ANNOUNCEMENTS, words.join(known, "word", "anti"))
+        load.add(ANNOUNCEMENTS, batch.where("is_new").select("word", "first.*"))
 
     def read(self) -> DataFrame:
         return self.store.read(ANNOUNCEMENTS)

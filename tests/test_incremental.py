@@ -2,15 +2,20 @@
 
 import shutil
 from datetime import timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.incremental import file_counts
 from tallymill.incremental.file_counts import FileWordCounts
 from tallymill.incremental.line_counts import LineWordCounts
 from tallymill.incremental.loads import cut_into_loads
+from tallymill.incremental.pruning import MAX_RANGES, touched_ranges, within
 from tallymill.incremental.sales import SalesTotals
 from tallymill.incremental.store import MERGE_FACTOR, Store, SummedTable
+from tallymill.runtime import storage
+from tallymill.runtime.session import settings
 from tallymill.sources.tables import SCHEMAS
 from tests.odd_tables import START
 
@@ -64,6 +69,50 @@ def test_many_loads_leave_few_folders_to_read(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.inputFiles()}) == 2
 
 
+def test_a_commit_looks_at_few_of_the_earlier_ones(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path)
+    for load_id in range(500):
+        store.apply(load_id, lambda load: None)
+    monkeypatch.setattr(storage, "file_size", mock.Mock(wraps=storage.file_size))
+    monkeypatch.setattr(storage, "_entries", None)
+    assert store.apply(500, lambda load: None)
+    assert storage.file_size.call_count < 25
+    assert not any(store.apply(load_id, pytest.fail) for load_id in (0, 499, 500))
+
+
+def test_ranges_cover_all_values_and_leave_stragglers_alone(spark):
+    values = spark.range(10**6, 10**6 + 5_000).union(spark.range(-7, 4, 10))
+    assert touched_ranges(values, "id") == [(-7, 3), (10**6, 10**6 + 4_999)]
+    scattered = spark.range(5_000).select(F.xxhash64("id").alias("id"))
+    ranges = touched_ranges(scattered, "id")
+    assert len(ranges) == MAX_RANGES and scattered.where(within("id", ranges)).count() == 5_000
+
+
+def bytes_read_by(spark, work):
+    def so_far():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    before = so_far()
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        work()
+    return so_far() - before
+
+
+def test_new_sales_and_an_old_correction_read_little_of_a_large_store(spark, tmp_path):
+    def sales(ids, received_at):
+        amount = F.pmod(F.xxhash64("id", F.lit(received_at)), F.lit(10**9)) / 100
+        rows = ids.select("id", F.lit("ann"), amount, F.lit(START), F.lit(received_at))
+        return rows.toDF("sale_id", "person", "amount", "sold_at", "received_at")
+
+    totals = SalesTotals(spark, tmp_path)
+    totals.merge(0, sales(spark.range(10**6), START))
+    small = sales(spark.range(10**6, 10**6 + 100).union(spark.range(5, 6)), LATER)
+    everything = bytes_read_by(spark, lambda: totals.current_sales().agg(F.sum("amount")).first())
+    assert bytes_read_by(spark, lambda: totals.merge(1, small)) < everything / 10
+    assert totals.read().first().n_sales == 10**6 + 100
+
+
 def test_a_backlog_is_cut_into_successive_loads(spark):
     parts = cut_into_loads(spark.range(90), "id", 3)
     loads = [sorted(row.id for row in part.collect()) for part in parts]

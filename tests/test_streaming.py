@@ -67,11 +67,23 @@ def test_a_job_does_not_resume_without_its_checkpoint(spark, tmp_path):
         backfill(job, deliveries, tmp_path / "inbox")
 
 
-def test_a_line_behind_the_watermark_is_reported(spark, tmp_path, caplog):
-    job = BlankLineMonitor(spark, tmp_path / "state")
-    deliveries = [lines(spark, (n, "a", 0, got)) for n, got in enumerate([9_000, 9_001, 0])]
-    backfill(job, deliveries, tmp_path / "inbox")
-    assert "came too late" in caplog.text
+@pytest.mark.parametrize(
+    ("kind", "column", "total"),
+    [(BlankLineMonitor, "total_lines", 12), (WindowWordCount, "n", 15), (TrendingWords, "n", 15)],
+)
+def test_a_clock_that_is_a_year_ahead_loses_no_later_line(spark, tmp_path, kind, column, total):
+    job = kind(spark, tmp_path / "state")
+    times = enumerate([365 * 24 * 60, 0, 1])
+    backfill(job, [lines(spark, (n, "a " * 5, got, got)) for n, got in times], tmp_path / "inbox")
+    assert sum(row[column] for row in job.read().collect()) == total
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_word_is_announced_once_despite_a_crash(spark, tmp_path, after_commit):
+    job, inbox = NewWords(spark, tmp_path / "state"), tmp_path / "inbox"
+    deliver_and_crash(job, lines(spark, (1, "a", 0, 5)), inbox, after_commit=after_commit)
+    backfill(job, [lines(spark, (2, "a b", 0, 0))], inbox)
+    assert sorted(job.read().select("word", "line_id").collect()) == [("a", 1), ("b", 2)]
 
 
 def test_a_replayed_delivery_adds_no_second_set_of_files(spark, tmp_path):
