@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analysis import phrases, search, vocabulary
+from tallymill.analysis.text_search import SearchIndex
 from tallymill.analysis.variants import variant_families
 from tallymill.analysis.word_graph import rank_by_links
 from tallymill.jobs.archives import parse_archive
@@ -118,6 +119,31 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(index, fresh_folder(spark, "inverted-index"))
 
 
+SEARCH_RESULTS_SQL = f"""
+WITH {_POSTINGS},
+lengths AS (SELECT text_id, sum(n) AS size FROM postings GROUP BY text_id),
+held AS (SELECT *, count(*) OVER (PARTITION BY word) AS d FROM postings),
+asked AS (
+  SELECT DISTINCT list_pos, unnest(regexp_extract_all(line, '[a-zA-Z'']+')) AS word
+  FROM inline_lines),
+scored AS (
+  SELECT list_pos, text_id, count(*) AS n_matched,
+         sum(ln(1 + ((SELECT count(*) FROM lengths) - d + 0.5) / (d + 0.5)) * 2.2 * n
+             / (n + 1.2 * (0.25 + 0.75 * size / (SELECT avg(size) FROM lengths)))) AS score
+  FROM asked JOIN held USING (word) JOIN lengths USING (text_id) GROUP BY list_pos, text_id)
+SELECT list_pos,
+       CAST(row_number() OVER (PARTITION BY list_pos ORDER BY round(score, 6) DESC, text_id)
+            AS INTEGER) AS place, text_id, n_matched, score
+FROM scored QUALIFY place <= 10
+"""
+
+
+def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten texts that best match each of a list of searches, from a stored index."""
+    index = SearchIndex.build(read_text_lines(spark, data_dir), fresh_folder(spark, "search"))
+    return index.search(read_table(spark, data_dir, "inline_lines"), "list_pos", k=10)
+
+
 KEYWORDS_SQL = f"""
 WITH {_POSTINGS},
 held AS (

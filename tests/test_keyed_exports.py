@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tallymill.analysis.audits import verify_export
 from tallymill.functions.file_names import KeyedNames
+from tallymill.jobs.replay import Quarantine
 from tallymill.runtime import storage
+from tallymill.runtime.session import settings
 from tallymill.sinks import assembly, publish
 from tallymill.sinks.frame import Frame
 from tallymill.sinks.keyed import write_groups, write_per_key, write_repeated, write_rolling
 from tallymill.sinks.parts import arrange, write_parts
-from tallymill.sinks.quarantine import RejectedRowError
+from tallymill.sinks.quarantine import RejectedRowError, uid_of_run
 from tallymill.sources.exports import read_keyed
 from tests.odd_tables import KEYS
 from tests.support import contents, fail_first_attempt, put_files
@@ -104,6 +106,15 @@ def test_verification_finds_what_happened_to_a_folder(export, out):
     assert statuses == ["ok", "changed", "changed", "missing", "unlisted"]
 
 
+@pytest.mark.parametrize("place", [0, 700, 1_202])
+def test_verification_finds_one_changed_byte(export, out, many_tasks, place):
+    manifest = export([("k", f"{at:03d}") for at in range(300)], frame=Frame("H", "F")).manifest
+    content = bytearray((out / "key-k-r1.txt").read_bytes())
+    content[place] = 0
+    put_files(out, {"key-k-r1.txt": content})
+    assert verify_export(manifest, out).first().status == "changed"
+
+
 def test_no_rows_give_no_files(export, out):
     assert export([]).manifest.count() == 0
     assert contents(out) == {}
@@ -129,6 +140,32 @@ def test_a_rerun_quarantines_only_if_it_rejects_something_new(spark, export, tmp
     assert sorted(row.value for row in stored) == ["a", "b"]
 
 
+def test_two_exports_with_equal_rejects_record_both(spark, export, tmp_path):
+    for uid in ("mon", "tue", "mon"):
+        export([(None, "bad")], names=KeyedNames(uid=uid), quarantine=tmp_path / "quarantine")
+    stored = spark.read.parquet(str(tmp_path / "quarantine")).select(uid_of_run("run"))
+    assert sorted(stored.collect()) == [("mon",), ("tue",)]
+
+
+def test_a_replay_publishes_repaired_rows_once_even_after_a_stop(spark, export, out, tmp_path):
+    location, repair = tmp_path / "quarantine", {"key": F.coalesce("key", F.lit("none"))}
+    export([*PAIRS, (None, "x"), (None, "x"), ("3", None)], quarantine=location)
+    quarantine = Quarantine(spark, location, "key", "value")
+    (out / "key-none-r1_replay0.txt").mkdir()
+    with pytest.raises(PythonException):
+        quarantine.replay(repair, out)
+    (out / "key-none-r1_replay0.txt").rmdir()
+    for _ in range(2):
+        quarantine.replay(repair, out)
+    expected = {**FILES, "key-none-r1_replay0.txt": b"x\nx\n"}
+    assert contents(out) == expected
+    assert quarantine.held().drop("run").collect() == [("3", None, "null_value")]
+
+    quarantine.replay({"value": F.lit("?")}, out)
+    assert contents(out) == {**expected, "key-3-r1_replay1.txt": b"?\n"}
+    assert quarantine.held().isEmpty() and quarantine.published().count() == 2
+
+
 def test_without_a_quarantine_an_unusable_row_is_fatal(export, out):
     with pytest.raises(RejectedRowError, match="empty_key"):
         export([*PAIRS, ("", "a")])
@@ -154,7 +191,7 @@ def test_lists_that_share_a_key_share_a_file(spark, out, tmp_path):
 
 
 @pytest.fixture(params=["mounted", "concatenating", "sequential"])
-def any_storage(request, monkeypatch):
+def any_storage(spark, request, monkeypatch):
     """Treat local files as each kind of storage. Hadoop's raw local file system concatenates."""
 
     def raw(spark, location, checksummed=storage._in_hadoop):
@@ -167,11 +204,12 @@ def any_storage(request, monkeypatch):
 
     kind, n_segments = request.param, []
     monkeypatch.setattr(assembly, "SEGMENT_BYTES", 4_000)
-    monkeypatch.setattr(storage, "writes_in_place", lambda uri: kind == "mounted")
+    assert not storage.writes_in_place(spark, "file:/")
     monkeypatch.setattr(storage, "concatenate", counting)
     if kind == "concatenating":
         monkeypatch.setattr(storage, "_in_hadoop", raw)
-    yield
+    with settings(spark, {storage.OFFSET_WRITES: str(kind == "mounted")}):
+        yield
     assert [n >= 3 for n in n_segments] == ([True] if kind == "concatenating" else [])
 
 
@@ -239,7 +277,7 @@ def test_tasks_may_be_lost_while_writing_and_while_renaming(spark, many_tasks, m
     assert contents(out) == dict.fromkeys("012", b"x\n" * 30)
 
 
-def test_staging_moves_into_the_output_if_it_is_on_another_volume(export, out, monkeypatch):
+def test_an_output_that_is_a_volume_of_its_own_holds_the_staging(export, out, monkeypatch):
     monkeypatch.setattr(storage, "can_rename_between", lambda first, second: False)
     export(PAIRS)
     assert contents(out) == FILES
@@ -258,3 +296,13 @@ def test_remote_uris_are_not_unescaped(monkeypatch, uri, volume, root, path):
     monkeypatch.setattr(storage, "_connections", {})
     assert storage.locate(uri) == (mock.sentinel.file_system, path)
     connect.assert_called_once_with(volume)
+
+
+def test_tasks_reach_a_bucket_with_sparks_settings(spark, monkeypatch):
+    monkeypatch.setattr(storage, "fs", mock.Mock())
+    monkeypatch.setattr(storage, "_connections", {})
+    # The endpoint is made up for the test.
+    with settings(spark, {"fs.s3a.bucket.books.endpoint": "store.example.org"}):
+        storage.adopt_settings(spark, "s3a://books/a")
+    assert storage.locate("s3a://books/a") == (storage.fs.S3FileSystem.return_value, "books/a")
+    assert storage.fs.S3FileSystem.call_args.kwargs["endpoint_override"] == "store.example.org"

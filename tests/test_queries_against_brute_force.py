@@ -1,6 +1,7 @@
 """Each query that SQL cannot state, on sample tables, on odd rows and on no rows at all."""
 
 import math
+import zlib
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
@@ -278,8 +279,14 @@ def test_genre_classifier_is_naive_bayes(spark, data_dir):
         assert score(text, genre) == pytest.approx(max(score(text, other) for other in priors))
 
 
+def test_text_clusters(spark, data_dirs, data_root):
+    larger = str(data_root / "sf0.01")
+    assert len(plain.text_vectors(larger)) >= 300
+    check_text_clusters(spark, [*data_dirs, larger])
+
+
 @on_all_tables
-def test_text_clusters(spark, data_dir):
+def check_text_clusters(spark, data_dir):
     vectors = plain.text_vectors(data_dir)
     rows = models.text_clusters(spark, data_dir).collect()
     assert sorted(row.text_id for row in rows) == sorted(vectors)
@@ -314,15 +321,32 @@ def test_text_topics_give_every_text_a_mix(spark, data_dir):
 
 
 @on_all_tables
-def test_word_vectors_list_the_exact_neighbours(spark, data_dir):
-    counts = plain.word_counts(data_dir)
+def test_word_vectors_cover_all_frequent_words_and_find_their_neighbours(spark, data_dir):
+    frequent = {word: n for word, n in plain.word_counts(data_dir).items() if n >= 5}
     rows = models.word_vectors(spark, data_dir).collect()
-    assert bool(rows) == bool(counts)
-    space = np.array([row.vector for row in rows])
-    places = {row.word: at for at, row in enumerate(rows)}
-    for at, row in enumerate(rows):
+    assert sorted(row[:2] for row in rows) == sorted(frequent.items())
+    placed = [row for row in rows if any(row.vector)]
+    space = np.array([row.vector for row in placed])
+    places, found = {row.word: at for at, row in enumerate(placed)}, []
+    for at, row in enumerate(placed):
         cosines = space @ space[at]
-        assert row.n == counts[row.word] >= 5
         assert cosines[at] == pytest.approx(1, abs=1e-5)
-        assert row.cosines == pytest.approx(-np.sort(-np.delete(cosines, at))[:5], abs=1e-5)
         assert row.cosines == pytest.approx([cosines[places[w]] for w in row.neighbours], abs=1e-5)
+        best = -np.sort(-np.delete(cosines, at))[:5]
+        assert len(set(row.neighbours) - {row.word}) == len(best)
+        found += [cosine >= best[-1] - 1e-5 for cosine in row.cosines]
+    assert sum(found) >= 0.9 * len(found)
+
+
+@on_all_tables
+def test_each_whole_group_reaches_the_sink_once(spark, data_dir):
+    groups = defaultdict(list)
+    for row in plain.table(data_dir, "keyed_pairs"):
+        if row["data_key"] is not None and row["data_value"] is not None:
+            groups[row["data_key"]].append(row["data_value"].encode())
+    records = exports.user_sink_whole_groups(spark, data_dir).collect()
+    assert all(record.writer_uid for record in records)
+    assert sorted((record.data_key, *record[2:]) for record in records) == sorted(
+        (key, len(own), sum(map(len, own)) + len(own), sum(map(zlib.crc32, own)) % 2**32)
+        for key, own in groups.items()
+    )

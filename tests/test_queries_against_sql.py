@@ -31,6 +31,7 @@ STATEMENTS = {
     elements.range_double_emit: elements.DOUBLED_RANGES_SQL,
     elements.user_flat_map: elements.LINE_WORDS_SQL,
     elements.user_map: elements.FORMATTED_PAIRS_SQL,
+    elements.user_step_chain: elements.KEYED_WORD_COUNTS_SQL,
     aggregates.line_counts: aggregates.LINE_COUNTS_SQL,
     aggregates.sales_total_per_person: aggregates.SALES_PER_PERSON_SQL,
     aggregates.group_values_by_key: aggregates.GROUP_DIGESTS_SQL,
@@ -61,6 +62,7 @@ STATEMENTS = {
     vocabulary.word_count_drift: vocabulary.WORD_DRIFT_SQL,
     vocabulary.word_frequency_law_fit: vocabulary.POWER_LAW_SQL,
     vocabulary.inverted_index: vocabulary.INVERTED_INDEX_SQL,
+    vocabulary.text_search: vocabulary.SEARCH_RESULTS_SQL,
     vocabulary.text_keywords: vocabulary.KEYWORDS_SQL,
     vocabulary.word_concordance: vocabulary.CONCORDANCE_SQL,
     vocabulary.phrase_counts: vocabulary.PHRASE_COUNTS_SQL,
