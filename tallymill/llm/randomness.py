@@ -38,8 +38,9 @@ ENCODINGS = {
     "base64url": _BASE62 + "-_",
     "mixed": _BASE62 + "+/-_",
 }
-# What each character of a structured string adds to the statistic, at the least.
-_STRUCTURE_PER_CHAR = 0.6
+# What each character of a structured string adds to the statistic. Of the long identifiers and
+# paths in source code, 95% add more, and half of them over 1.8.
+_STRUCTURE_PER_CHAR = 0.7
 # Fewer than one random string in a million exceeds this, so beyond it the battery itself rejects.
 _REJECTED_ABOVE = 45.0
 
