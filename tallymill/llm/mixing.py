@@ -11,6 +11,7 @@ Tables have ``doc_id``, ``sources`` (an array, in which null is a source like an
 """
 
 from collections import defaultdict
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -53,8 +54,39 @@ def capped_targets(sources: DataFrame, budget: float, max_repeats: int = 2) -> D
     return sources.withColumn("target", F.least(weight * per_weight, limit))
 
 
-def plan_mix(docs: DataFrame, targets: DataFrame, max_repeats: int = 2, seed: int = 0) -> DataFrame:
-    """Add ``drawn_for``: for each copy of the document in the mix, the source that it counts for.
+@dataclass(frozen=True)
+class MixPlan:
+    """``ends`` has one row per pattern, with the end of each source's stretch of it."""
+
+    ends: DataFrame
+    max_repeats: int
+    seed: int
+
+    def mark(self, docs: DataFrame) -> DataFrame:
+        """Add ``drawn_for``: for each copy of a document in the mix, the source that it counts for.
+
+        Only ``doc_id`` and ``sources`` are read.
+        """
+        key, ends, draw = unused_name(docs, "pattern"), unused_name(docs, "ends"), _draw(self.seed)
+
+        def taker(lap: Column) -> Column:
+            def reaches(end: Column) -> Column:
+                included = (draw <= end["last"]) | (draw == end["closer"])
+                return (lap < end["lap"]) | ((lap == end["lap"]) & included)
+
+            return F.get(F.filter(ends, reaches), 0)
+
+        takers = F.transform(F.sequence(F.lit(0), F.lit(self.max_repeats - 1)), taker)
+        planned = docs.join(self.ends.toDF(key, ends), _pattern() == F.col(key), "left")
+        return planned.withColumn("drawn_for", F.array_compact(takers)["source"]).drop(key, ends)
+
+    def draw(self, docs: DataFrame) -> DataFrame:
+        """The mix itself: one row per copy, with the source that it is ``drawn_for``."""
+        return self.mark(docs).withColumn("drawn_for", F.explode("drawn_for"))
+
+
+def plan_mix(docs: DataFrame, targets: DataFrame, max_repeats: int = 2, seed: int = 0) -> MixPlan:
+    """Decide how often each document is drawn, and for which sources.
 
     ``targets`` has one row per ``source`` with its ``target``. No document has more than
     ``max_repeats`` copies, and those of one pattern differ by at most one copy. Where the sources
@@ -62,31 +94,18 @@ def plan_mix(docs: DataFrame, targets: DataFrame, max_repeats: int = 2, seed: in
     gap is closed by the document that fits it best. The same seed gives the same mix.
 
     A null or negative size counts as 0. Documents without a source that has a target are not drawn.
-    Rows that agree in id, sources and size are drawn together.
+    Rows with the same sources are drawn together if they repeat an id or have none.
     """
-    draw = F.xxhash64("doc_id", _size(), F.lit(seed))
-    lots = docs.groupBy(_pattern().alias("pattern"), draw.alias("draw"))
+    lots = docs.groupBy(_pattern().alias("pattern"), _draw(seed).alias("draw"))
     lots = work_table(lots.agg(F.sum(_size()).alias("size")))
     stretches = _stretches(lots, targets, max_repeats)
-    key, ends = unused_name(docs, "pattern"), unused_name(docs, "ends")
-    plan = work_table(_ends(lots, stretches).toDF(key, ends))
+    ends = _ends(lots, stretches)
     release(lots, stretches)
-
-    def taker(lap: Column) -> Column:
-        def reaches(end: Column) -> Column:
-            included = (draw <= end["last"]) | (draw == end["closer"])
-            return (lap < end["lap"]) | ((lap == end["lap"]) & included)
-
-        return F.get(F.filter(ends, reaches), 0)
-
-    takers = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), taker))
-    planned = docs.join(plan, _pattern() == F.col(key), "left")
-    return planned.withColumn("drawn_for", takers["source"]).drop(key, ends)
+    return MixPlan(ends, max_repeats, seed)
 
 
-def repeat_drawn(planned: DataFrame) -> DataFrame:
-    """The mix itself: one row per copy, with the source that it is ``drawn_for``."""
-    return planned.withColumn("drawn_for", F.explode("drawn_for"))
+def _draw(seed: int) -> Column:
+    return F.xxhash64("doc_id", F.lit(seed))
 
 
 def _pattern() -> Column:
@@ -149,10 +168,12 @@ def _ends(lots: DataFrame, stretches: DataFrame) -> DataFrame:
     )
     miss = F.abs(F.col("size") - F.col("gap"))
     closer = F.min(F.when(~fits & (miss < F.col("gap")), F.struct(miss, "draw")))["draw"]
-    return (
+    ends = work_table(
         laid_out.join(cuts, "pattern")
         .groupBy(*cuts.columns)
         .agg(closer.alias("closer"))
         .groupBy("pattern")
         .agg(F.sort_array(F.collect_list(F.struct("lap", "rest", "last", "closer", "source"))))
     )
+    release(laid_out, cuts)
+    return ends

@@ -20,7 +20,7 @@ from tallymill.llm.columns import whole_text
 from tallymill.llm.packing_plan import Layout, plan_layouts
 from tallymill.llm.tokens import ENCODE_BYTES, Encoder
 from tallymill.operators.ordering import number_rows
-from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.scratch import work_table
 from tallymill.runtime.tasks import as_struct, batches_of
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -58,22 +58,25 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     No sequence holds more than ``capacity`` tokens, and its pieces follow each other from 0 without
     gaps. Pieces of equal length are placed in the order of their ids, so reruns agree. Lengths that
-    are null or outside 1 to ``capacity`` are an error.
+    are null or outside 1 to ``capacity`` are an error. Other columns, such as the ids, are stored
+    once and shuffled at most once.
     """
-    stored = work_table(pieces.select(F.col("length").cast("long"), F.struct("*").alias("row")))
+    tagged = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
+    stored = work_table(tagged.withColumn("row_no", F.monotonically_increasing_id()))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces are not between 1 and {capacity} tokens long")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(counts, capacity)), _SLOTS)
 
-    numbered = number_rows(stored, ["length"], ["row.doc_id", "row.piece", F.xxhash64("row")])
-    release(stored)
+    keys = stored.select("length", "row.doc_id", "row.piece", "row_no")
+    numbered = number_rows(keys, ["length"], ["doc_id", "piece", "row_no"])
     # The plan's size depends on the capacity alone.
-    placed = numbered.join(F.broadcast(slots), "length")
+    offered = numbered.join(F.broadcast(slots), "length")
+    placed = offered.where(F.col("place").between(F.col("first"), F.col("last"))).drop("length")
     slot = F.col("place") - F.col("first")
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return placed.where(F.col("place").between(F.col("first"), F.col("last"))).select(
+    return stored.join(placed, "row_no").select(
         *(F.col("row")[name].alias(name) for name in kept),
         (F.col("first_sequence") + F.call_function("div", slot, "times")).alias("sequence_id"),
         (F.col("first_offset") + slot % F.col("times") * F.col("length")).alias("offset"),

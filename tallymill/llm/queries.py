@@ -123,9 +123,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document, repeats counted."""
-    docs = work_table(read_documents(spark, data_dir).select(*_mixing_columns()))
+    docs = _sized(read_documents(spark, data_dir))
     targets = _targets(docs)
-    planned = mixing.plan_mix(docs, targets)
+    planned = mixing.plan_mix(docs, targets).mark(docs)
     return planned.join(targets, F.col("sources")[0].eqNullSafe(F.col("source"))).select(
         "doc_id",
         "size",
@@ -137,8 +137,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_for_training(docs: DataFrame) -> DataFrame:
     """The rows of the mix that :func:`source_mix` describes; a document may occur twice."""
-    sized = work_table(docs.select(*_mixing_columns(), F.struct("*").alias("row")))
-    return mixing.repeat_drawn(mixing.plan_mix(sized, _targets(sized))).select("row.*")
+    sized = _sized(docs)
+    rows = docs.select("doc_id", F.array("source").alias("sources"), F.struct("*").alias("row"))
+    return mixing.plan_mix(sized, _targets(sized)).draw(rows).select("row.*")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +169,9 @@ def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
-def _mixing_columns() -> tuple[Column, ...]:
-    return F.col("doc_id"), F.array("source").alias("sources"), word_count().alias("size")
+def _sized(docs: DataFrame) -> DataFrame:
+    sources = F.array("source").alias("sources")
+    return work_table(docs.select("doc_id", sources, word_count().alias("size")))
 
 
 def _targets(docs: DataFrame) -> DataFrame:

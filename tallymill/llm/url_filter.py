@@ -4,7 +4,7 @@ With its labels reversed, ``blog.example.org`` becomes the key ``org.example.blo
 with all its subdomains becomes an interval of keys. Such intervals nest or are disjoint. Their ends
 are sorted together with the URLs' keys, and one sweep pushes a rule where its interval opens and
 pops it where it closes; each URL reads off the stack. A second sweep does the same for the paths
-under each rule host that was found. Nothing is broadcast, so the list of rules may be as large as
+under each rule host that was found. No broadcast is needed, so the list of rules may be as large as
 the crawl, and the sweeps are cut into ranges, so a giant host is shared by many tasks.
 """
 

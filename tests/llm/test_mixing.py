@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.min_cost_flow import ARCS_PER_REPEAT, route
-from tallymill.llm.mixing import capped_targets, plan_mix, repeat_drawn, source_sizes
+from tallymill.llm.mixing import capped_targets, plan_mix, source_sizes
 from tests.llm.support import with_clashing_columns
 
 DOCS = "doc_id long, sources array<string>, size long"
@@ -53,7 +53,7 @@ def test_overlapping_sources_meet_their_targets_with_even_repetition(spark, many
     wanted = {"web": 30_000.0, "news": 80_000.0, None: 40_000.0, "code": 1e9}
     docs = spark.createDataFrame(rows, DOCS)
     targets = spark.createDataFrame(wanted.items(), TARGETS)
-    planned = sorted(plan_mix(docs, targets).collect())
+    planned = sorted(plan_mix(docs, targets).mark(docs).collect())
 
     taken = Counter()
     for row in planned:
@@ -64,22 +64,21 @@ def test_overlapping_sources_meet_their_targets_with_even_repetition(spark, many
     assert {len(row.drawn_for) for row in planned if row.sources == ["web"]} == {0, 1}
     assert {len(row.drawn_for) for row in planned if "news" in row.sources} == {1, 2}
 
-    assert sorted(plan_mix(docs.repartition(3), targets).collect()) == planned
-    assert sorted(plan_mix(docs, targets, seed=1).collect()) != planned
+    assert sorted(plan_mix(docs.repartition(3), targets).mark(docs).collect()) == planned
+    assert sorted(plan_mix(docs, targets, seed=1).mark(docs).collect()) != planned
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, ["a"], 10), (1, ["a"], 10), (None, ["a"], 5), (2, ["a"], None), (3, ["a"], -1)]
     rows += [(4, None, 9), (5, [], 9), (6, ["untargeted"], 9), (7, ["wordless"], 0)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "source", "drawn_for", "draw")
-    planned = plan_mix(docs, spark.createDataFrame([("a", 50.0), ("wordless", 5.0)], TARGETS))
-    assert planned.columns == docs.columns and planned.count() == len(rows)
-    drawn = repeat_drawn(planned).where(F.col("drawn_for") == "a").collect()
-    assert Counter(row.doc_id for row in drawn) == {1: 4, None: 2, 2: 2, 3: 2}
-    assert len(drawn) == repeat_drawn(planned).count()
+    plan = plan_mix(docs, spark.createDataFrame([("a", 50.0), ("wordless", 5.0)], TARGETS))
+    assert plan.mark(docs).columns == docs.columns and plan.mark(docs).count() == len(rows)
+    drawn = Counter((row.doc_id, row.drawn_for) for row in plan.draw(docs).collect())
+    assert drawn == {(1, "a"): 4, (None, "a"): 2, (2, "a"): 2, (3, "a"): 2}
 
 
 def test_an_empty_table(spark):
     docs = spark.createDataFrame([], DOCS)
     targets = capped_targets(source_sizes(docs).withColumn("weight", F.lit(1)), 10)
-    assert plan_mix(docs, targets).collect() == []
+    assert plan_mix(docs, targets).mark(docs).collect() == []
