@@ -1,12 +1,15 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library.
 
 Most words of a corpus are repeats. If the tokenizer treats every word on its own, each worker
-remembers the ids of the words that it has met and asks the tokenizer only about new ones, which is
-several times faster. Other tokenizers get whole texts. The ids are the same either way.
+remembers the ids of the words that it has met and asks only about new ones; about those of plain
+letters it asks the tokenizer's model directly. That is several times faster. Other tokenizers get
+whole texts. The ids are the same either way.
 """
 
 import os
-from itertools import batched, chain
+import string
+from collections.abc import Iterable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +23,16 @@ from tallymill.llm.batches import Ragged, bounds, split_words
 ENCODE_BYTES = 8 << 20
 _REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 2048
+# The letters of Latin-1, which no normalization joins or splits.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?)*#$%&"
 # A tokenizer for which white space or a word's neighbours matter encodes these unlike their words.
-_PROBES = ["One  two\tthree,\nfour. It's\r\n5,000 café?! (a.b;c:d)\x0b\x0c x ", " a", "e.g., no"]
+_PROBES = [
+    "One  two\tthree,\nfour. It's\r\n5,000 café?! (a.b;c:d)\x0b\x0c x ",
+    " camelCase e.g., so",
+    _LETTERS,
+    *(f"word{mark}" for mark in _MARKS),
+]
 
 
 def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
@@ -59,6 +70,7 @@ class _RememberingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
         self._forget()
         probes = pa.array(_PROBES)
         self._by_word = all(map(np.array_equal, self._whole(probes), self._word_by_word(probes)))
@@ -70,35 +82,62 @@ class _RememberingTokenizer:
         self._words = pa.array([], pa.string())
         self._ids = self._whole(self._words)
 
+    def _prepared(self, letter: str) -> str:
+        """What the model gets to see of a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = letter if normalizer is None else normalizer.normalize_str(letter)
+        pieces = [(text, None)] if splitter is None else splitter.pre_tokenize_str(text)
+        return "".join(piece for piece, _ in pieces)
+
     def _whole(self, texts: pa.Array) -> Ragged:
-        ids = [
+        return _gathered(
             encoding.ids
             for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), counts)
+        )
+
+    def _plain(self, words: pa.Array) -> Ragged:
+        tokenize = self._tokenizer.model.tokenize
+        return _gathered(
+            [token.id for token in tokenize(word.translate(self._spelling))]
+            for word in words.to_numpy(zero_copy_only=False)
+        )
 
     def _word_by_word(self, texts: pa.Array) -> Ragged:
+        words = split_words(texts)
+        distinct, parts = split_words(_detach_punctuation(words.distinct))
+        places = Ragged(self._remember(distinct)[parts.values], parts.counts)
+        return words.per_text.through(places.through(self._ids))
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, to which new ones are added."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        words = split_words(texts).resplit(_detach_punctuation)
-        places = np.full(len(words.distinct), -1)
-        needed_as = pc.index_in(self._words, words.distinct).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        needed_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places[needed_as[needed_as >= 0]] = np.flatnonzero(needed_as >= 0)
 
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.distinct.take(unknown)
-        ids = Ragged(*map(np.concatenate, zip(self._ids, self._whole(new_words), strict=True)))
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return Ragged(places[words.per_text.values], words.per_text.counts).through(ids)
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.binary_length(pc.utf8_ltrim(words.take(new), _LETTERS)).to_numpy() == 0
+        for some, encode in ((new[is_plain], self._plain), (new[~is_plain], self._whole)):
+            places[some] = len(self._words) + np.arange(len(some))
+            added = words.take(some)
+            ids = Ragged(*map(np.concatenate, zip(self._ids, encode(added), strict=True)))
+            self._words, self._ids = pa.concat_arrays([self._words, added]), ids
+        return places
+
+
+def _gathered(rows: Iterable[list[int]]) -> Ragged:
+    values, counts = [], []
+    for row in rows:
+        values += row
+        counts.append(len(row))
+    return Ragged(np.array(values, "<u4"), np.array(counts, np.int64))
 
 
 def _detach_punctuation(words: pa.Array) -> pa.Array:
-    """Let ``word,`` and ``word.`` share the ids of ``word``, if it ends in a Latin-1 letter."""
-    ends_in_mark = pc.is_in(pc.utf8_slice_codeunits(words, -1), pa.array(list(".,;:!?")))
-    detached = pc.replace_substring_regex(
-        words.filter(ends_in_mark), "([A-Za-zß-öø-ÿ])([.,;:!?]+)$", r"\1 \2"
-    )
+    """Let ``word,`` and ``word.`` share the ids of ``word``."""
+    ends_in_mark = pc.is_in(pc.utf8_slice_codeunits(words, -1), pa.array(list(_MARKS)))
+    ending = f"([{_LETTERS}])([{_MARKS}]+)$"
+    detached = pc.replace_substring_regex(words.filter(ends_in_mark), ending, r"\1 \2")
     return pc.replace_with_mask(words, ends_in_mark, detached)
