@@ -106,7 +106,7 @@ def learn_languages(
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     partial = texts.mapInArrow(count, "lang string, ngram long, n long")
     counts = work_table(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    totals = work_table(counts.groupBy("lang").agg(F.sum("n").alias("total")))
     typical = work_table(
         counts.join(totals, "lang")
         .withColumn("rate", F.col("n") / F.col("total"))
@@ -119,7 +119,7 @@ def learn_languages(
     languages = tuple(sorted(sizes))
     n_cells = 1 << (max(bits_per_ngram, _N_PROBES) * max(sizes.values(), default=1)).bit_length()
     filters = LanguageFilters(languages, _fill_cells(typical, languages, n_cells), longest)
-    release(counts, typical)
+    release(counts, totals, typical)
     return filters
 
 

@@ -22,6 +22,10 @@ from tallymill.llm.min_cost_flow import route
 from tallymill.operators.components import connected_components, follow
 from tallymill.operators.ordering import running_totals
 from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.session import settings
+
+# Otherwise Spark leaves a hot key whole where an aggregate can share the shuffle of its join.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
@@ -99,7 +103,8 @@ def plan_mix(docs: DataFrame, targets: DataFrame, max_repeats: int = 2, seed: in
     lots = docs.groupBy(_pattern().alias("pattern"), _draw(seed).alias("draw"))
     lots = work_table(lots.agg(F.sum(_size()).alias("size")))
     stretches = _stretches(lots, targets, max_repeats)
-    ends = _ends(lots, stretches)
+    with settings(docs.sparkSession, _SPLIT_HOT_KEYS):
+        ends = _ends(lots, stretches)
     release(lots, stretches)
     return MixPlan(ends, max_repeats, seed)
 
