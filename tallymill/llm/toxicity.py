@@ -21,8 +21,8 @@ from tallymill.llm.columns import whole_text, with_fields
 from tallymill.llm.toxicity_features import IDENTITY_TERMS, Swapper, text_features
 from tallymill.runtime.scratch import release, work_table
 
-# The G statistic that chance exceeds once in a thousand features.
-_MIN_EVIDENCE = 10.83
+# The G statistic that chance exceeds once in a hundred features.
+_MIN_EVIDENCE = 6.63
 _STEPS = 600
 
 
@@ -46,6 +46,7 @@ def train_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
     sparsity: float = 0.25,
+    miss_cost: float = 1.0,
     max_examples: int = 50_000,
     max_features: int = 1024,
 ) -> ToxicityModel:
@@ -55,6 +56,7 @@ def train_toxicity(
     weighted back to the class's size, and as many kinds of counterfactual change. Of all features,
     the ``max_features`` that tell the classes apart best are kept. These two bounds fix what the
     application holds. ``pairing`` weighs the counterfactual penalty and ``sparsity`` the L1 one.
+    A missed toxic text counts ``miss_cost`` times as much as a false alarm.
 
     Null labels are ignored, and a document with conflicting labels is toxic. Without any labels
     the model scores everything just under 0.5.
@@ -77,7 +79,8 @@ def train_toxicity(
     texts = distinct(F.col("toxic").isNotNull(), 2 * max_examples)
     changes = distinct(F.col("toxic").isNull(), max_examples)
     release(marked, rows)
-    weights, bias = _fit(texts, changes, class_sizes, len(features), pairing, sparsity)
+    class_weights = {label: n * (miss_cost if label else 1) for label, n in class_sizes.items()}
+    weights, bias = _fit(texts, changes, class_weights, len(features), pairing, sparsity)
     return ToxicityModel(features.filter(weights != 0), weights[weights != 0], bias)
 
 
@@ -166,7 +169,7 @@ class _Incidence:
 def _fit(
     texts: pa.Table,
     changes: pa.Table,
-    class_sizes: dict[int, int],
+    class_weights: dict[int, float],
     n_features: int,
     pairing: float,
     sparsity: float,
@@ -175,8 +178,8 @@ def _fit(
     present = _Incidence(texts["added"], n_features)
     added, removed = (_Incidence(changes[side], n_features) for side in ("added", "removed"))
     label, weight = texts["toxic"].to_numpy(), texts["count"].to_numpy().astype(float)
-    for value, size in class_sizes.items():
-        weight[label == value] *= size / max(weight[label == value].sum(), 1)
+    for value, total in class_weights.items():
+        weight[label == value] *= total / max(weight[label == value].sum(), 1)
     stiffness = 2 * pairing * changes["count"].to_numpy()
 
     def gradient(point: np.ndarray) -> np.ndarray:
