@@ -24,8 +24,8 @@ from tallymill.runtime.session import open_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    Null and empty texts and those without letters go. A null ``lang`` is no reason to go, and a
-    repeated row shares the fate of its twin.
+    Null and empty texts and those without letters go. A null ``lang`` is no reason to go, unless
+    all are null and so nothing is learned. A repeated row shares the fate of its twin.
     """
     return keep_identified(docs, learn_languages(docs))
 
