@@ -102,25 +102,23 @@ def _screen(texts: DataFrame, width: int, scheme: PartEnum, n_buckets: int) -> D
             lists = [pa.ListArray.from_arrays(edges, flat[order]) for flat in columns.values()]
             yield pa.record_batch([buckets.astype(np.int32), *lists], ["bucket", *columns])
 
-    def count_repeated(bucket: pa.Table) -> pa.Table:
+    def keep_repeated(bucket: pa.Table) -> pa.Table:
         def flat(name: str) -> pa.Array:
             return bucket[name].combine_chunks().flatten()
 
         order, run_lengths = _runs(flat("key").to_numpy())
-        repeated = order[np.repeat(run_lengths > 1, run_lengths)]
-        owners = pa.table({name: flat(name).take(repeated) for name in ("doc_id", "needed")})
-        counted = owners.group_by(owners.column_names, use_threads=False)
-        return counted.aggregate([([], "count_all")])
+        repeated = np.sort(order[np.repeat(run_lengths > 1, run_lengths)])
+        return pa.table({name: flat(name).take(repeated) for name in ("doc_id", "needed")})
 
     dealt = "bucket int, key array<int>, doc_id array<long>, needed array<int>"
     return (
         texts.mapInArrow(deal, dealt)
         .repartitionById(parallelism(texts.sparkSession), "bucket")
         .groupBy("bucket")
-        .applyInArrow(count_repeated, "doc_id long, needed int, count_all long")
+        .applyInArrow(keep_repeated, "doc_id long, needed int")
         .groupBy("doc_id", "needed")
-        .agg(F.sum("count_all").alias("repeated"))
-        .where(F.col("repeated") >= F.col("needed"))
+        .count()
+        .where(F.col("count") >= F.col("needed"))
         .select("doc_id")
     )
 
