@@ -24,6 +24,8 @@ from tallymill.operators.ordering import running_totals
 from tallymill.runtime.scratch import release, work_table
 from tallymill.runtime.session import settings
 
+# So many documents on either side of a stretch's end are picked by their size.
+_NEAR_END = 16
 # Otherwise Spark leaves a hot key whole where an aggregate can share the shuffle of its join.
 _SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
@@ -75,7 +77,7 @@ class MixPlan:
 
         def taker(lap: Column) -> Column:
             def reaches(end: Column) -> Column:
-                included = (draw <= end["last"]) | (draw == end["closer"])
+                included = (draw < end["first_near"]) | F.array_contains(end["picked"], draw)
                 return (lap < end["lap"]) | ((lap == end["lap"]) & included)
 
             return F.get(F.filter(ends, reaches), 0)
@@ -94,8 +96,8 @@ def plan_mix(docs: DataFrame, targets: DataFrame, max_repeats: int = 2, seed: in
 
     ``targets`` has one row per ``source`` with its ``target``. No document has more than
     ``max_repeats`` copies, and those of one pattern differ by at most one copy. Where the sources
-    hold enough, each gets its target to within one document, and usually much closer, as the last
-    gap is closed by the document that fits it best. The same seed gives the same mix.
+    hold enough, each gets its target to within one document, and usually to within a few tokens.
+    The same seed gives the same mix.
 
     A null or negative size counts as 0. Documents without a source that has a target are not drawn.
     Rows with the same sources are drawn together if they repeat an id or have none.
@@ -161,24 +163,33 @@ def _stretches(lots: DataFrame, targets: DataFrame, max_repeats: int) -> DataFra
 
 
 def _ends(lots: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Per pattern, its stretches in order, each with its ``last`` draw and an extra ``closer``."""
-    laid_out = work_table(running_totals(lots, ["pattern"], ["draw"], {"end": F.col("size")}))
-    fits = F.col("end") <= F.col("rest")
-    cuts = laid_out.join(stretches, "pattern").groupBy(*stretches.columns)
-    cuts = work_table(
-        cuts.agg(
-            F.max(F.when(fits, F.col("draw"))).alias("last"),
-            (F.col("rest") - F.max(F.when(fits, F.col("end")).otherwise(0))).alias("gap"),
-        )
-    )
-    miss = F.abs(F.col("size") - F.col("gap"))
-    closer = F.min(F.when(~fits & (miss < F.col("gap")), F.struct(miss, "draw")))["draw"]
+    """Per pattern, its stretches in order.
+
+    A stretch takes all draws before ``first_near``. Of the few documents around its end it takes
+    those ``picked`` largest first while they fit, so that one long document leaves no wide gap.
+    """
+    totals = {"end": F.col("size"), "place": F.lit(1)}
+    laid_out = work_table(running_totals(lots, ["pattern"], ["draw"], totals))
+    beyond = laid_out.join(stretches, "pattern").where(F.col("end") > F.col("rest"))
+    cuts = work_table(beyond.groupBy(*stretches.columns).agg(F.min("place").alias("cut")))
+
+    def pick(so_far: Column, lot: Column) -> Column:
+        room, draws = so_far["room"] - lot["size"], F.array_append(so_far["draws"], lot["draw"])
+        taken = F.struct(room.alias("room"), draws.alias("draws"))
+        return F.when(room >= 0, taken).otherwise(so_far)
+
+    room = F.col("rest") - F.min(F.col("end") - F.col("size"))
+    nothing = F.struct(room.alias("room"), F.array().cast("array<long>").alias("draws"))
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False)
+    picked = F.aggregate(largest_first, nothing, pick)["draws"]
+    end = F.struct("lap", "rest", "source", "first_near", "picked")
     ends = work_table(
         laid_out.join(cuts, "pattern")
-        .groupBy(*cuts.columns)
-        .agg(closer.alias("closer"))
+        .where(F.abs(F.col("place") - F.col("cut")) <= _NEAR_END)
+        .groupBy(*stretches.columns)
+        .agg(F.min("draw").alias("first_near"), picked.alias("picked"))
         .groupBy("pattern")
-        .agg(F.sort_array(F.collect_list(F.struct("lap", "rest", "last", "closer", "source"))))
+        .agg(F.sort_array(F.collect_list(end)).alias("ends"))
     )
     release(laid_out, cuts)
     return ends
