@@ -117,7 +117,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, learned without the labels of the fifth that is held out."""
     docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = score_toxicity(docs, train_toxicity(docs, labels, sparsity=1, miss_cost=5))
+    model = train_toxicity(docs, labels, sparsity=1, miss_cost=5, significance=0.01)
+    scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

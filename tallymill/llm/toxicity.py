@@ -9,6 +9,7 @@ sparse logistic regression, so one insult counts in a long text as it does in a
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ from tallymill.llm.columns import whole_text, with_fields
 from tallymill.llm.toxicity_features import IDENTITY_TERMS, Swapper, text_features
 from tallymill.runtime.scratch import release, work_table
 
-# The G statistic that chance exceeds once in a hundred features.
-_MIN_EVIDENCE = 6.63
 _STEPS = 600
 
 
@@ -47,16 +46,17 @@ def train_toxicity(
     pairing: float = 1.0,
     sparsity: float = 0.25,
     miss_cost: float = 1.0,
+    significance: float = 0.001,
     max_examples: int = 50_000,
     max_features: int = 1024,
 ) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     At most ``max_examples`` documents of each class are used, picked by the hash of their id and
-    weighted back to the class's size, and as many kinds of counterfactual change. Of all features,
-    the ``max_features`` that tell the classes apart best are kept. These two bounds fix what the
-    application holds. ``pairing`` weighs the counterfactual penalty and ``sparsity`` the L1 one.
-    A missed toxic text counts ``miss_cost`` times as much as a false alarm.
+    weighted back to the class's size, and as many kinds of counterfactual change. Of the features
+    that depend on the label at the level ``significance``, the ``max_features`` strongest are kept.
+    These two bounds fix what the application holds. ``pairing`` weighs the counterfactual penalty
+    and ``sparsity`` the L1 one. A missed toxic text counts as ``miss_cost`` false alarms.
 
     Null labels are ignored, and a document with conflicting labels is toxic. Without any labels
     the model scores everything just under 0.5.
@@ -69,7 +69,7 @@ def train_toxicity(
         F.broadcast(clean.union(toxic)), "doc_id"
     )
 
-    features = _telling_features(examples, max_features)
+    features = _telling_features(examples, significance, max_features)
     rows = work_table(_featurize(examples, features, Swapper(identity_terms)))
 
     def distinct(condition: Column, limit: int) -> pa.Table:
@@ -104,7 +104,7 @@ def _sample(marked: DataFrame, label: int, class_sizes: dict[int, int], limit: i
     return marked.where((F.col("toxic") == label) & thinned).orderBy(draw).limit(limit)
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
+def _telling_features(examples: DataFrame, significance: float, max_features: int) -> pa.Array:
     """The features whose presence depends most on the label, by the G-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
         examples.mapInArrow(count, "feature string, clean long, toxic long")
         .groupBy("feature")
         .agg((2 * (entropy(n_clean, n_toxic) - split)).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .where(F.col("evidence") >= NormalDist().inv_cdf(significance / 2) ** 2)
         .orderBy(F.desc("evidence"), "feature")
     )
     return pa.array([row.feature for row in best.take(max_features)], pa.string())
