@@ -29,7 +29,7 @@ from tallymill.runtime.tasks import map_partitions
 BLOCK_WEIGHT = 1 << 19
 # A set weighs its shingles plus this, which also bounds the number of sets in a block.
 _SET_WEIGHT = 1024
-_COLUMNS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 1 << 22
 _TILE = ["cell", "row", "block"]
 
 Selection = Callable[[np.ndarray], Iterable[tuple[int, int]]]
@@ -118,7 +118,9 @@ def _up_to(count: str) -> Column:
 
 def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """A work table that deals each cell's nodes to ``n_blocks`` blocks; each is its own label."""
-    weighed = members.withColumn("weight", F.col("n_shingles") + _SET_WEIGHT)
+    # Giant sets have to meet too, so none counts for more than half a block.
+    weight = F.least(F.col("n_shingles") + _SET_WEIGHT, F.lit(block_weight // 2))
+    weighed = members.withColumn("weight", weight)
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
     large = work_table(weighed.groupBy("cell").agg(n_blocks).where(F.col("n_blocks") > 1))
     sized = weighed.join(large, "cell", "left").fillna({"n_blocks": 1})
@@ -166,10 +168,10 @@ def _linked(sets: Ragged, threshold: Fraction) -> np.ndarray:
     rows, columns = repeated.owners(), (np.cumsum(repeats) - 1)[repeated.values]
     n_sets, n_columns = len(sets.counts), int(repeats.sum())
 
-    common = np.zeros((n_sets, n_sets), np.int64)
-    for start in range(0, n_columns, _COLUMNS_AT_ONCE):
-        within = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
-        holds = np.zeros((n_sets, min(_COLUMNS_AT_ONCE, n_columns - start)), np.float32)
+    common, step = np.zeros((n_sets, n_sets), np.int64), _CELLS_AT_ONCE // n_sets
+    for start in range(0, n_columns, step):
+        within = (columns >= start) & (columns < start + step)
+        holds = np.zeros((n_sets, min(step, n_columns - start)), np.float32)
         holds[rows[within], columns[within] - start] = 1
         common += (holds @ holds.T).astype(np.int64)
     union = sets.counts[:, None] + sets.counts - common
