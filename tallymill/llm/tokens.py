@@ -72,7 +72,8 @@ class _RememberingTokenizer:
         self._tokenizer.no_padding()
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
         self._forget()
-        probes = pa.array(_PROBES)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = pa.array([*_PROBES, *(f"{token.content} a{token.content}a" for token in added)])
         self._by_word = all(map(np.array_equal, self._whole(probes), self._word_by_word(probes)))
 
     def encode(self, texts: pa.Array) -> Ragged:

@@ -6,12 +6,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from tallymill.llm import tokens, varbyte
+from tallymill.llm import token_files, tokens, varbyte
 from tallymill.llm.token_files import read_checksums, read_shard, read_tokens, write_tokens
 from tallymill.llm.tokens import Encoder, tokenizer_file
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, keyed_documents, token_ids
+from tests.support import fail_first_attempt
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -34,6 +36,14 @@ def test_remembered_words_give_the_tokenizers_own_ids(spark, monkeypatch, name):
         assert found == token_ids(texts, name, 0)
 
 
+def test_an_added_token_of_plain_letters_is_respected(spark, tmp_path):
+    extended = Tokenizer.from_file(str(tokenizer_file(WORD_BPE)))
+    extended.add_tokens(["qzqz"])
+    extended.save(str(tmp_path / "extended.json"))
+    found = Encoder(spark, tmp_path / "extended.json", 0).encode(pa.array(["xqzqzx"]))
+    assert found.values.tolist() == [*extended.encode("xqzqzx").ids, 0]
+
+
 @given(st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))))
 def test_variable_bytes_round_trip(values):
     coded = varbyte.encode(np.array(values, np.uint32))
@@ -76,6 +86,18 @@ def test_common_ids_take_one_byte_and_damage_is_noticed(spark, encoder, tmp_path
             list(read_shard(shard.as_uri()))
 
 
+def test_a_task_that_is_lost_after_writing_leaves_no_trace(spark, encoder, tmp_path, monkeypatch):
+    def lost_after_writing(*arguments, write=token_files._write_shard):
+        sizes = write(*arguments)
+        fail_first_attempt()
+        return sizes
+
+    monkeypatch.setattr(token_files, "_write_shard", lost_after_writing)
+    manifest = write_tokens(documents(spark, ["a", "b c"]), encoder, tmp_path)
+    assert sorted(read_tokens(spark, tmp_path).drop("ids").collect()) == [(0, 0, 2), (1, 2, 3)]
+    assert len(list(tmp_path.iterdir())) == manifest.count() + 1
+
+
 def test_an_empty_corpus_and_an_occupied_folder(spark, encoder, tmp_path):
     assert write_tokens(documents(spark, []), encoder, tmp_path).isEmpty()
     assert read_tokens(spark, tmp_path).collect() == []
