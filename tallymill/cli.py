@@ -6,13 +6,17 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.analysis.audits import verify_export
+from tallymill.analysis.export_diff import diff_exports
+from tallymill.analysis.text_search import SearchIndex
 from tallymill.functions.file_names import KeyedNames
 from tallymill.jobs import word_count, words_by_length
 from tallymill.jobs.doubling import double_range
 from tallymill.jobs.keyed_import import import_keyed_files
 from tallymill.jobs.outputs import WordJobResult
+from tallymill.jobs.replay import Quarantine
 from tallymill.jobs.sales_report import publish_daily_reports
 from tallymill.plans.catalog import all_queries
 from tallymill.runtime.scratch import write_table
@@ -21,6 +25,7 @@ from tallymill.sinks.compaction import compact
 from tallymill.sinks.export import Export
 from tallymill.sinks.frame import Frame
 from tallymill.sinks.keyed import KEYED_NAMES, write_per_key
+from tallymill.sources.inline import from_rows
 from tallymill.streaming.inputs import watch_files
 from tallymill.streaming.words import RunningWordCount
 
@@ -108,6 +113,34 @@ def _compact(args: Arguments) -> None:
         print(file.file_path)
 
 
+def _diff(args: Arguments) -> None:
+    """Store the lines that each key gained and lost between two exports in a new Parquet table."""
+    changes = diff_exports(open_session(), args.old, args.new, _layout(args)["names"])
+    print(f"changedLines={write_table(changes, args.output).count()}")
+
+
+def _replay(args: Arguments) -> None:
+    """Repair the rows that exports have quarantined, and publish those that are then fit."""
+    quarantine = Quarantine(open_session(), args.quarantine, args.key, args.value)
+    repair = {column: F.expr(expression) for column, expression in args.set}
+    quarantine.replay(repair, args.output, **_layout(args))
+    print(f"files={quarantine.published().count()} quarantined={quarantine.held().count()}")
+
+
+def _index(args: Arguments) -> None:
+    """Store the word counts of a Parquet table with text_id and line, for later searches."""
+    index = SearchIndex.build(open_session().read.parquet(args.input), args.index)
+    print(f"texts={index.totals.first().n_texts} distinctWords={index.words.count()}")
+
+
+def _search(args: Arguments) -> None:
+    """Print the ids and scores of the texts in an index that best match some words."""
+    spark = open_session()
+    asked = from_rows(spark, [(0, " ".join(args.words))], "search int, line string")
+    for text in sorted(SearchIndex.load(spark, args.index).search(asked, "search").collect()):
+        print(f"{text.text_id} {text.score:.3f}")
+
+
 def _sales_report(args: Arguments) -> None:
     """Write a report per day from a Parquet table of sales."""
     sales = open_session().read.parquet(args.input)
@@ -204,6 +237,24 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, layout).add_argument("folder")
     command("sales-report", _sales_report, table)
 
+    diff = command("diff", _diff, layout)
+    diff.add_argument("old")
+    diff.add_argument("new")
+    diff.add_argument("--output", required=True)
+
+    replay = command("replay", _replay, layout)
+    for option in ("quarantine", "key", "value", "output"):
+        replay.add_argument(f"--{option}", required=True, help="as given to the exports")
+    replay.add_argument("--set", nargs=2, action="append", default=[], metavar=("COLUMN", "SQL"))
+
+    index = command("index", _index)
+    index.add_argument("--input", required=True)
+    index.add_argument("--index", required=True, help="a new folder")
+
+    search = command("search", _search)
+    search.add_argument("--index", required=True)
+    search.add_argument("words", nargs="+")
+
     command("queries", _list_queries)
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -84,8 +84,8 @@ def publishing(
     label = f"staging-{hashlib.sha256(output.encode()).hexdigest()[:16]}"
     with ExitStack() as removal:
         for parent in _staging_parents(spark, output, staging):
-            earlier = [name for name in storage.folders_in(parent) if name.startswith(f"_{label}")]
             try:
+                earlier = [name for name in storage.folders_in(parent) if label in name]
                 own = removal.enter_context(temporary_folder(parent, label))
                 break
             except PermissionError:

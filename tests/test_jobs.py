@@ -161,6 +161,23 @@ def test_export_compact_and_import_commands(spark, run, tmp_path):
     assert run("import", "--input", files, "--output", loaded, "--header", "H") == "pairs=2"
 
 
+def test_replay_and_diff_commands(spark, run, tmp_path):
+    table, old, new = tmp_path / "table", tmp_path / "old", tmp_path / "new"
+    spark.createDataFrame([("a", "x"), (None, "y")], ["k", "v"]).write.parquet(str(table))
+    options = ["--key", "k", "--value", "v", "--quarantine", tmp_path / "held", "--output", new]
+    assert run("export", "--input", table, *options) == "files=1 quarantined=1"
+    assert run("replay", *options, "--set", "k", "nvl(k, 'a')") == "files=1 quarantined=0"
+    put_files(old, {"key-a-r1.txt": b"x\n"})
+    assert run("diff", old, new, "--output", tmp_path / "diff") == "changedLines=1"
+
+
+def test_index_and_search_commands(spark, run, tmp_path):
+    table, index = tmp_path / "table", ["--index", tmp_path / "index"]
+    spark.createDataFrame(enumerate(VERSE), ["text_id", "line"]).write.parquet(str(table))
+    assert run("index", "--input", table, *index) == "texts=4 distinctWords=29"
+    assert run("search", *index, "sea", "of", "unheard").split()[::2] == ["3", "2"]
+
+
 def test_the_verify_command_fails_on_a_changed_folder(run, inbox, tmp_path):
     out, manifest = tmp_path / "out", ["--manifest", tmp_path / "manifest"]
     run("words-by-length", "--input", inbox, "--output", out / "len", *manifest)
