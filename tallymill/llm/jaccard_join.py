@@ -3,7 +3,7 @@
 PartEnum signatures sort the sets into cells (:mod:`tallymill.llm.jaccard_candidates`). Here the
 sets of each cell are compared, in *tiles* of bounded size, so a large cell is shared by many tasks.
 
-Groups of near copies take two rounds. The first cuts each cell into blocks, adds the cell's centre
+Groups of near copies take two passes. The first cuts each cell into blocks, adds the cell's centre
 to every block and keeps a spanning forest of the links found. That joins up a mass of near copies
 in linear time. The second compares only what stayed outside a split cell's largest group with the
 rest of that cell, so that no link is lost. Shingles are compared by their 64-bit hashes.

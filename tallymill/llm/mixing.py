@@ -124,7 +124,7 @@ def _size() -> Column:
 
 
 def _stretches(lots: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
-    """Per pattern and source, where its stretch ends: after ``lap`` rounds and ``rest`` tokens."""
+    """Per pattern and source, where its stretch ends: after ``lap`` passes and ``rest`` tokens."""
     patterns = lots.groupBy("pattern").agg(F.sum("size").alias("size")).where(F.col("size") > 0)
     # Wrapped in an array, a null source equals itself in joins.
     arcs = work_table(

@@ -89,14 +89,14 @@ class Shard:
         return self.entries.take(ranges(self.starts.take(slots), self.sizes.take(slots)))
 
     def nearest(
-        self, own_id: int, vector: np.ndarray, code: np.ndarray, k: int, margin: float
+        self, own_id: int, vector: np.ndarray, code: np.ndarray, k: int, margin: float, radius: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` best rows other than ``own_id``.
 
-        The search widens ring by ring. Every code within the current radius is reranked by its
-        vector, and the ``k``-th best cosine so far sets the radius at which to stop.
+        The search widens ring by ring up to ``radius``. Every code in a ring is reranked by its
+        vector, and the ``k``-th best cosine so far shrinks the radius.
         """
-        n_tables, radius = self.coder.n_tables, self.coder.n_bits
+        n_tables = self.coder.n_tables
         words, norm = _as_words(code[None]), math.sqrt((vector * vector).sum())
         distances = np.full(len(self.ids), -1)
         best_ids, best_scores = self.ids[:0], self.norms[:0]
@@ -117,7 +117,7 @@ class Shard:
             best = np.lexsort((ids, -scores))[:k]
             best_ids, best_scores = ids[best], scores[best]
             if len(best) == k:
-                radius = self.coder.radius(best_scores[-1], margin)
+                radius = min(radius, self.coder.radius(best_scores[-1], margin))
         return best_ids, best_scores
 
 

@@ -60,6 +60,7 @@ def search(
     queries: DataFrame,
     k: int,
     *,
+    min_score: float | None = None,
     margin: float = 1.5,
     block_rows: int = 4096,
 ) -> DataFrame:
@@ -69,14 +70,18 @@ def search(
     its code is more than ``margin`` standard deviations farther off than its angle suggests. Shards
     and blocks of queries have about ``block_rows`` rows, best about ``2 ** width``. A query with
     more components than any indexed vector is an error.
+
+    With ``min_score`` only rows at least that near are wanted. That bounds the Hamming radius from
+    the start, so that a shard without any is done after a few probes.
     """
     coder, usable = index.coder, _usable(queries)
     n_shards, n_blocks = (max(-(-n // block_rows), 1) for n in (index.n_rows, usable.count()))
+    limits = k, margin, coder.radius(-1 if min_score is None else min_score, margin)
 
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         shard = Shard(coder, *_arrays(stored, coder))
         query_ids, vectors, codes = _arrays(asked, coder)
-        found = [shard.nearest(*query, k, margin) for query in zip(query_ids, vectors, codes)]
+        found = [shard.nearest(*query, *limits) for query in zip(query_ids, vectors, codes)]
         return pa.table(
             {
                 "query_id": np.repeat(query_ids, np.array([len(ids) for ids, _ in found], int)),
@@ -99,6 +104,8 @@ def search(
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
     )
+    if min_score is not None:
+        found = found.where(F.col("score") >= min_score)
     best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

@@ -68,6 +68,14 @@ def test_ties_go_to_the_smaller_id_across_shards_and_blocks(spark):
     assert [row.vec_id for row in found] == expected
 
 
+def test_a_least_score_finds_near_copies_only(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(600, 48))
+    vectors[300:320] = vectors[:20] + 0.05 * vectors[300:320]
+    found = nearest(spark, enumerate(vectors.tolist()), F.col("vec_id") < 40, 5, min_score=0.9)
+    assert [row[:3] for row in found] == [(at, 1, 300 + at) for at in range(20)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1e300, 0.0]), (1, [-1e-300]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (None, [1.0, 0.0])]
