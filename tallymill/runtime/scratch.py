@@ -22,8 +22,12 @@ log = logging.getLogger(__name__)
 _made = ApplicationState(until_exit=ExitStack(), by_table=WeakKeyDictionary())
 atexit.register(_made.until_exit.close)
 
-# Once a table is on shared storage, the shuffles that led to it are never read again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is on shared storage, the shuffles that led to it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, all of it outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -82,7 +86,7 @@ def work_table(rows: DataFrame) -> DataFrame:
     """
     removal = _made.until_exit.enter_context(ExitStack())
     folder = removal.enter_context(temporary_folder(shared_root(rows.sparkSession), "work"))
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
+    with settings(rows.sparkSession, _WHILE_WRITING):
         table = write_table(rows, f"{folder}/table")
     _made.by_table[table] = removal
     return table
