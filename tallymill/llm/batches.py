@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _WINDOW_CHARS = 1 << 18
 _SPACE = ord(" ")
 
@@ -92,8 +92,20 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def small_batches(
     batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of one of their columns."""
-    return (batch[part] for batch in batches for part in slices(batch[column], max_bytes))
+    """Cut a task's batches by the size of one of their columns."""
+    give_back_memory()
+    yield from (batch[part] for batch in batches for part in slices(batch[column], max_bytes))
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Arrow and NumPy each keep what they once needed, so in a worker that serves one stage after
+    another their peaks would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

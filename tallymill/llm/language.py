@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import (
+    SLICE_BYTES,
     Ragged,
     letter_ngrams,
     scramble,
@@ -94,14 +95,13 @@ def learn_languages(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, max_bytes=2 * SLICE_BYTES):
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for part in slices(texts):
-                    ngrams, n = _count_ngrams(texts[part], longest)
-                    yield pa.record_batch(
-                        {"lang": pa.repeat(lang, len(n)), "ngram": ngrams.view(np.int64), "n": n}
-                    )
+                ngrams, n = _count_ngrams(texts, longest)
+                yield pa.record_batch(
+                    {"lang": pa.repeat(lang, len(n)), "ngram": ngrams.view(np.int64), "n": n}
+                )
 
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     partial = texts.mapInArrow(count, "lang string, ngram long, n long")

@@ -50,7 +50,7 @@ def cut_pieces(
                     yield (*row, part.astype("i4")) if with_ids else row
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(lambda batches: batches_of(pieces(batches), arrow_schema, 2048), schema)
+    return texts.mapInArrow(lambda batches: batches_of(pieces(batches), arrow_schema, 256), schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from tallymill.llm.batches import Ragged, bounds, split_words
 
-ENCODE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 24 << 20
+ENCODE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 20 << 20
 _TEXTS_PER_CALL = 2048
 # The letters of Latin-1, which no normalization joins or splits.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -133,7 +133,7 @@ def _gathered(rows: Iterable[list[int]]) -> Ragged:
     for row in rows:
         values += row
         counts.append(len(row))
-    return Ragged(np.array(values, "<u4"), np.array(counts, np.int64))
+    return Ragged(np.array(values, "<u4"), np.array(counts, np.int32))
 
 
 def _detach_punctuation(words: pa.Array) -> pa.Array:
