@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tallymill.llm.columns import let, unused_name, whole_text
 from tallymill.runtime.scratch import work_table
 
-# The lexicon is split into this many subsets at each scale, of which up to 16 are hashed.
-SCALES = (1, 4, 16, 64, 256, 1024)
+# At each scale, so many leading bits of a term's hash name its subset. Up to 16 subsets are hashed.
+SCALES = (0, 2, 4, 6, 8, 10)
 _SUBSETS_PER_SCALE = 16
 _HASH_DIGITS = 12
 _TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -113,25 +113,26 @@ def _terms(text: Column) -> Column:
 
 
 def _subset_hashes(terms: Column, scale: int) -> Column:
-    """Hash the sorted terms in each of a scale's subsets; null for a subset without any."""
+    """Hash the terms in each of a scale's subsets. Being sorted, they lie next to each other."""
 
     def subset_of(term: Column) -> Column:
-        return F.pmod(F.xxhash64(term, F.lit(scale)), F.lit(scale))
-
-    def digest(members: Column) -> Column:
-        digits = F.lpad(F.hex(F.xxhash64(members, F.lit(scale))), 16, "0")
-        return F.when(F.size(members) > 0, F.lower(F.left(digits, F.lit(_HASH_DIGITS))))
-
-    def split(sampled: Column) -> Column:
-        def digests(subsets: Column) -> Column:
-            def members(subset: Column) -> Column:
-                return F.filter(sampled, lambda _, at: subsets[at] == subset)
-
-            numbers = F.sequence(F.lit(0), F.lit(min(scale, _SUBSETS_PER_SCALE) - 1))
-            return F.transform(F.transform(numbers.cast("array<long>"), members), digest)
-
-        return let(F.transform(sampled, subset_of), digests)
-
-    if scale > _SUBSETS_PER_SCALE:
-        terms = F.filter(terms, lambda term: subset_of(term) < _SUBSETS_PER_SCALE)
-    return let(terms, split)
+        return F.shiftrightunsigned(term, 64 - scale) if scale else F.lit(0)
+
+    def digests(members: Column) -> Column:
+        def digest(start: Column, end: Column) -> Column:
+            own = F.slice(members, start, F.coalesce(end, F.size(members) + 1) - start)
+            digits = F.lpad(F.hex(F.xxhash64(own, F.lit(scale))), 16, "0")
+            return F.lower(F.left(digits, F.lit(_HASH_DIGITS)))
+
+        def firsts(subsets: Column) -> Column:
+            present = F.array_distinct(subsets)
+            return F.transform(present, lambda own: F.array_position(subsets, own).cast("int"))
+
+        starts = let(F.transform(members, subset_of), firsts)
+        return let(starts, lambda at: F.zip_with(at, F.slice(at, 2, _SUBSETS_PER_SCALE), digest))
+
+    if 1 << scale > _SUBSETS_PER_SCALE:
+        # The second 16 subsets, so that the fine scales do not share any terms.
+        hashed = _SUBSETS_PER_SCALE, 2 * _SUBSETS_PER_SCALE - 1
+        terms = F.filter(terms, lambda term: subset_of(term).between(*hashed))
+    return let(terms, digests)
