@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Ragged, bounds, slices, small_batches
+from tallymill.llm.batches import bounds, slices, small_batches
 from tallymill.llm.columns import whole_text, with_fields
 from tallymill.llm.toxicity_features import IDENTITY_TERMS, Swapper, text_features
 from tallymill.runtime.scratch import release, work_table
