@@ -26,7 +26,7 @@ from tallymill.llm.partenum import PartEnum, shingle_sets
 from tallymill.runtime.scratch import release, work_table
 from tallymill.runtime.session import parallelism
 
-_SHINGLES_PER_BUCKET = 1_000_000
+_SHINGLES_PER_BUCKET = 2_000_000
 
 
 class Candidates(NamedTuple):
@@ -120,6 +120,8 @@ def _screen(texts: DataFrame, width: int, scheme: PartEnum, n_buckets: int) -> D
         .count()
         .where(F.col("count") >= F.col("needed"))
         .select("doc_id")
+        .distinct()
+        .sortWithinPartitions("doc_id")
     )
 
 
