@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.multi_index import Coder, Shard
 from tallymill.llm.neighbours import build_index, search
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import recall, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -14,19 +14,6 @@ def nearest(spark, rows, asked, k, **options):
     return sorted(search(build_index(vectors), vectors.where(asked), k, **options).collect())
 
 
-def recall(found, vectors, every, k):
-    """Also checks that the scores are the exact cosines."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = unit @ unit.T
-    np.fill_diagonal(cosines, -np.inf)
-    assert [row.score for row in found] == pytest.approx(
-        [cosines[row.query_id, row.vec_id] for row in found], abs=1e-12
-    )
-    queries = range(0, len(vectors), every)
-    best = {(query, other) for query in queries for other in np.argsort(-cosines[query])[:k]}
-    return len(best & {(row.query_id, row.vec_id) for row in found}) / len(best)
-
-
 @pytest.mark.parametrize("radius", [0, 3, 11, 12, 17, 48])
 def test_probing_retrieves_every_code_within_the_radius(radius):
     vectors = np.random.default_rng(1).normal(size=(2000, 6))

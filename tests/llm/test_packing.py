@@ -12,7 +12,7 @@ from tallymill.llm.packing import assemble, cut_pieces, pack
 from tallymill.llm.packing_plan import plan_layouts
 from tallymill.llm.tokens import Encoder, tokenizer_file
 from tests.llm import support
-from tests.llm.support import ODD_TEXTS, keyed_documents
+from tests.llm.support import ODD_TEXTS, assert_gapless, keyed_documents
 
 PIECES = "doc_id long, piece int, length long"
 
@@ -21,15 +21,6 @@ def n_sequences(counts, capacity):
     return sum(layout.n_sequences for layout in plan_layouts(counts, capacity))
 
 
-def assert_gapless(placed, capacity):
-    filled = Counter()
-    for row in sorted(placed, key=lambda row: row.offset):
-        assert row.offset == filled[row.sequence_id]
-        filled[row.sequence_id] += row.length
-    assert all(total <= capacity for total in filled.values())
-    return filled
-
-
 @given(st.dictionaries(st.integers(1, 40), st.sampled_from([1, 1, 2, 3, 7, 10**12])))
 def test_a_plan_holds_every_piece_once(counts):
     used = Counter()

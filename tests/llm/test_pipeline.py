@@ -6,7 +6,6 @@ from tallymill.llm.queries import TOKENIZER
 from tallymill.llm.tables import SCHEMAS
 from tallymill.runtime.scratch import work_table
 from tests.llm import support
-from tests.llm.test_packing import assert_gapless
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
@@ -41,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     copies = Counter(row.doc_id for row in kept["source_mix"])
     assert set(kept["source_mix"]) < set(kept["secret_scan"]) and set(copies.values()) == {1, 2}
 
-    filled = assert_gapless(kept["packing"], 2048)
+    filled = support.assert_gapless(kept["packing"], 2048)
     ids = support.token_ids(texts, TOKENIZER, 0)
     assert all(row.ids == ids[row.doc_id][row.start :][:2048] for row in kept["packing"])
     assert filled.total() == sum(len(ids[at]) for at in copies.elements())

@@ -17,10 +17,7 @@ import corpus_pipeline
 from tallymill.llm import queries
 from tallymill.llm.tables import SCHEMAS
 from tallymill.runtime.tasks import as_struct
-from tests.llm.support import token_ids, words_of
-from tests.llm.test_neighbours import recall
-from tests.llm.test_packing import assert_gapless
-from tests.llm.test_secret_scan import pattern_spans
+from tests.llm.support import assert_gapless, pattern_spans, recall, token_ids, words_of
 
 
 @pytest.fixture(scope="module")

@@ -7,24 +7,12 @@ import pytest
 
 from tallymill.llm.randomness import ENCODINGS
 from tallymill.llm.secret_scan import PATTERN_KINDS, calibrate, find_secrets, redact_secrets
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, pattern_spans, with_clashing_columns
 from tests.support import plan_of
 
-ASSIGN = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-    re.IGNORECASE | re.ASCII,
-)
 NAME_PARTS = "get set user account name value index buffer request handler table created".split()
 
 
-def pattern_spans(text):
-    text = text or ""
-    spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
-    spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return sorted(spans, key=lambda span: span[1])
-
-
 def scan(spark, texts, cutoffs=None):
     docs = documents(spark, texts)
     found = find_secrets(docs, calibrate(docs) if cutoffs is None else cutoffs).drop("text")
