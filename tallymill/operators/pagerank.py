@@ -5,12 +5,12 @@ step changes no node's mass by more than ``e``, every mass is within the fractio
 limit, so the iteration knows exactly when to stop.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import divide_up
 from tallymill.operators.aggregates import intermediate_group
-from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.scratch import measured_table, release, work_table
 from tallymill.runtime.session import parallelism
 
 EDGES_PER_GROUP = 100_000
@@ -89,14 +89,8 @@ def _checkpoint(state: DataFrame, damping: float) -> tuple[DataFrame, dict]:
     """Store a state, and measure its largest ``change`` and the ``scale`` for the next step.
 
     At the limit each node loses, on average, exactly the mass 1 that it gains by jumps. Scaling to
-    that balance removes the slowest part of the error. Neither a maximum nor a mean is harmed when
-    a retried task is observed twice.
+    that balance removes the slowest part of the error.
     """
     lost = F.when(F.col("n_groups").isNull(), 1.0).otherwise(1 - damping) * F.col("mass")
-    observation = Observation()
-    observed = state.observe(
-        observation,
-        F.zeroifnull(F.max(F.abs(F.col("mass") - F.col("before")))).alias("change"),
-        (1 / F.avg(lost)).alias("scale"),
-    )
-    return work_table(observed.drop("before")), observation.get
+    change = F.zeroifnull(F.max(F.abs(F.col("mass") - F.col("before"))))
+    return measured_table(state, change=change, scale=1 / F.avg(lost))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallymill.runtime import storage
 from tallymill.runtime.session import ApplicationState, is_single_machine, settings
@@ -92,6 +92,16 @@ def work_table(rows: DataFrame) -> DataFrame:
     return table
 
 
+def measured_table(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """A :func:`work_table`, and the values of ``aggregates`` over its rows, without another scan.
+
+    They are taken in the stage that writes, where Spark counts a retried task only once.
+    """
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return work_table(rows.observe(observation, *named)), observation.get
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`work_table` returned, once nothing will read them again."""
     for table in tables:

@@ -11,11 +11,12 @@ from tallymill.operators import pagerank
 from tallymill.operators.user_code import Step, chain_steps
 from tallymill.operators.words import count_words
 from tallymill.plans import aggregates, vocabulary
-from tallymill.runtime.scratch import release, shared_root, work_table
+from tallymill.runtime.scratch import measured_table, release, shared_root, work_table
 from tallymill.runtime.session import settings
+from tallymill.runtime.tasks import map_partitions
 from tallymill.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.support import plan_of
+from tests.support import fail_first_attempt, plan_of
 
 
 def test_a_word_count_reads_one_column_and_shuffles_once_in_the_jvm(spark, sample_dir):
@@ -103,6 +104,17 @@ def test_a_released_work_table_is_gone(spark):
     assert stored_files(spark) <= before
 
 
+def test_a_table_is_measured_once_though_its_writers_fail_halfway(spark):
+    def lost_at_the_end(rows):
+        yield from rows
+        fail_first_attempt()
+
+    rows = map_partitions(spark.range(100, numPartitions=2), lost_at_the_end, "id long", 10)
+    table, found = measured_table(rows, n=F.count("*"), total=F.sum("id"))
+    assert found == {"n": table.count(), "total": 4950}
+    assert measured_table(table.limit(0), n=F.count("*"))[1] == {"n": 0}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
