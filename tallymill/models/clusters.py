@@ -3,20 +3,28 @@
 The means are a table with a row per word, applied by a join, so the vocabulary has no limit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count, islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.analysis.search import Corpus, gather_corpus
-from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.scratch import measured_table, release, work_table
 
 # For so many steps a text is judged without its own share in its cluster's mean.
 EXPLORING_STEPS = 4
 _NEARER_BY = 1e-12
 
 
+class Clustering(NamedTuple):
+    """The texts after one step, and the share of them that are nearer to another mean."""
+
+    texts: DataFrame  # text_id, cluster_no, distance, next_cluster_no
+    misplaced: float
+
+
 def cluster_texts(
     lines: DataFrame,
     k: int = 8,
@@ -33,15 +41,14 @@ def cluster_texts(
     ``max_misplaced`` of the texts is nearer to another cluster's mean.
     """
     steps = refine_clusters(gather_corpus(lines), k, min_texts, seed)
-    misplaced = F.col("nearest.distance") < F.col("distance") - _NEARER_BY
-    for texts in islice(steps, EXPLORING_STEPS, max_steps):
-        if (texts.agg(F.avg(misplaced.cast("int"))).first()[0] or 0) <= max_misplaced:
+    for texts, misplaced in islice(steps, EXPLORING_STEPS, max_steps):
+        if misplaced <= max_misplaced:
             return texts.select("text_id", "cluster_no", "distance")
     raise RuntimeError(f"the clusters did not settle within {max_steps} steps")
 
 
-def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterator[DataFrame]:
-    """Yield the texts after each step, with ``cluster_no``, ``distance`` and the ``nearest`` mean.
+def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterator[Clustering]:
+    """Yield ever better clusterings. The table of each lasts until the next is asked for.
 
     The first means are single texts. On sparse vectors a text's own share in a mean would hold it
     where it first lands, so the early steps move it to where it adds least to the summed distance
@@ -53,61 +60,70 @@ def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterat
     lengths = entries.groupBy("text_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
 
     draw = F.xxhash64("text_id", F.lit(seed))
-    number = (F.row_number().over(Window.orderBy(draw)) - 1).alias("cluster_no")
+    number = (F.row_number().over(Window.orderBy(draw)) - 1).alias("next_cluster_no")
     seeds = lengths.orderBy(draw).limit(k).select("text_id", number)
-    texts = stored = work_table(lengths.join(seeds, "text_id", "left"))
+
+    def per_cluster(aggregate: Callable[[int], Column]) -> Column:
+        return F.array(*(F.zeroifnull(aggregate(cluster)) for cluster in range(k)))
+
+    # All steps share these expressions, and so the code that Spark generates for them.
+    own, value = F.col("cluster_no"), F.col("value")
+    sums = per_cluster(lambda at: F.sum(F.when(own == at, value / F.col("length")))).alias("sums")
+    squares = per_cluster(lambda at: F.sum(F.col("sums")[at] ** 2))
+    products = per_cluster(lambda at: F.sum(value * F.col("sums")[at])).alias("products")
+    sizes = per_cluster(lambda at: F.count_if(F.col("next_cluster_no") == at))
+    options, exploring, settling = _options(), _verdict(_priced), _verdict(lambda option: option)
+    misplaced = F.zeroifnull(F.avg(F.col("misplaced").cast("int")))
+
+    texts, found = measured_table(lengths.join(seeds, "text_id", "left"), sizes=sizes)
     for step in count():
-        measured = _measure(entries, texts, k)
-        release(stored)
-        yield (stored := measured)
-        choice = "cheapest" if step < EXPLORING_STEPS else "nearest"
-        texts = measured.select("text_id", "length", f"{choice}.cluster_no")
+        moved = texts.select("text_id", "length", F.col("next_cluster_no").alias("cluster_no"))
+        by_word = entries.join(moved, "text_id").groupBy("word_id").agg(sums)
+        by_word, norms = measured_table(by_word, squares=squares)
+        judged = (
+            moved.join(entries.join(by_word, "word_id").groupBy("text_id").agg(products), "text_id")
+            .withColumns({"sizes": F.lit(found["sizes"]), "squares": F.lit(norms["squares"])})
+            .withColumn("options", options)
+            .select("text_id", "length", own, *(exploring if step < EXPLORING_STEPS else settling))
+        )
+        outdated = texts
+        texts, found = measured_table(judged, sizes=sizes, misplaced=misplaced)
+        release(outdated, by_word)
+        yield Clustering(texts, found["misplaced"])
 
 
-def _measure(entries: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """A work table of each text's exact ``distance`` to its cluster's mean, and where it may go.
+def _options() -> Column:
+    """A text's exact squared ``distance`` to the mean of each cluster that has texts.
 
-    For a unit vector ``x`` and a mean ``m``, the squared distance is ``1 + m·m - 2 x·m``.
+    For a unit vector ``x`` and the sum ``s`` of ``n`` texts, that is ``1 + s·s / n² - 2 x·s / n``.
     """
-    own, value, length = F.col("cluster_no"), F.col("value"), F.col("length")
-    sizes = texts.agg(*(F.count_if(own == cluster) for cluster in range(k))).first()
-    columns = [f"cluster_{cluster}" for cluster in range(k)]
-
-    def mean_of(cluster: int) -> Column:
-        member = F.when(own == cluster, value / length).otherwise(0.0)
-        return (F.sum(member) / max(sizes[cluster], 1)).alias(columns[cluster])
-
-    def option(cluster: int, square: float | None) -> Column:
-        distance = F.greatest(1 + (square or 0) - 2 * F.col(columns[cluster]) / length, F.lit(0))
-        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster_no"))
-
-    def size_of(option: Column) -> Column:
-        return F.lit(list(sizes))[option["cluster_no"]]
-
-    def priced(option: Column) -> Column:
-        others = size_of(option) + F.when(option["cluster_no"] == own, -1).otherwise(1)
-        cost = option["distance"] * F.zeroifnull(F.try_divide(size_of(option), others))
-        return option.withField("distance", cost)
-
-    means = entries.join(texts, "text_id").groupBy("word_id").agg(*map(mean_of, range(k)))
-    means = work_table(means)
-    squares = means.agg(*(F.sum(F.col(name) ** 2) for name in columns)).first()
-    products = (
-        entries.join(means, "word_id")
-        .groupBy("text_id")
-        .agg(*(F.sum(value * F.col(name)).alias(name) for name in columns))
-    )
-    options = F.filter(F.array(*map(option, range(k), squares)), lambda each: size_of(each) > 0)
-    to_own = F.get(F.filter("options", lambda each: each["cluster_no"] == own), 0)["distance"]
-    measured = work_table(
-        texts.join(products, "text_id")
-        .withColumn("options", options)
-        .select(
-            *texts.columns,
-            to_own.alias("distance"),
-            F.array_min("options").alias("nearest"),
-            F.array_min(F.transform("options", priced)).alias("cheapest"),
-        )
-    )
-    release(means)
-    return measured
+
+    def option(product: Column, cluster: Column) -> Column:
+        n = F.greatest(F.col("sizes")[cluster], F.lit(1))
+        distance = 1 + F.col("squares")[cluster] / n**2 - 2 * product / F.col("length") / n
+        distance = F.greatest(distance, F.lit(0))
+        return F.struct(distance.alias("distance"), cluster.alias("cluster_no"))
+
+    return F.filter(F.transform("products", option), lambda each: _size_of(each) > 0)
+
+
+def _verdict(cost: Callable[[Column], Column]) -> list[Column]:
+    """A text's own ``distance``, whether it is ``misplaced``, and the cluster of least ``cost``."""
+    own = F.filter("options", lambda option: option["cluster_no"] == F.col("cluster_no"))
+    distance = F.get(own, 0)["distance"]
+    return [
+        distance.alias("distance"),
+        (F.array_min("options")["distance"] < distance - _NEARER_BY).alias("misplaced"),
+        F.array_min(F.transform("options", cost))["cluster_no"].alias("next_cluster_no"),
+    ]
+
+
+def _priced(option: Column) -> Column:
+    """An option with, for its distance, what the text adds to that cluster's summed distance."""
+    others = _size_of(option) + F.when(option["cluster_no"] == F.col("cluster_no"), -1).otherwise(1)
+    cost = option["distance"] * F.zeroifnull(F.try_divide(_size_of(option), others))
+    return option.withField("distance", cost)
+
+
+def _size_of(option: Column) -> Column:
+    return F.col("sizes")[option["cluster_no"]]

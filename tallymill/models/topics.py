@@ -5,6 +5,7 @@ joins it to all word counts and sums the counts up again (Asuncion et al., "On s
 inference for topic models", 2009). Every word of every text takes part in every step.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import islice
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.analysis.search import gather_corpus
 from tallymill.models.clusters import EXPLORING_STEPS, refine_clusters
 from tallymill.operators.ordering import top_per_key
-from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.scratch import measured_table, release, work_table
 
 # Imagined occurrences of each topic in each text and of each word in each topic.
 _SMOOTHING = 0.1
@@ -44,20 +45,18 @@ def learn_topics(
     corpus = gather_corpus(lines)
     entries = corpus.counts.join(corpus.words, "word").select("text_id", "word_id", "n")
     entries = work_table(entries)
-    clusters = next(islice(refine_clusters(corpus, k, 2, seed), EXPLORING_STEPS - 1, None))
-    own = F.col("cheapest.cluster_no")
-    first = [F.when(own == topic, k + 1.0).otherwise(1.0) for topic in range(k)]
-    model = _tally(entries.join(clusters, "text_id", "left"), first)
+    clusters = next(islice(refine_clusters(corpus, k, 2, seed), EXPLORING_STEPS - 1, None)).texts
+    own = F.col("next_cluster_no")
+    start = _tally([F.when(own == topic, k + 1.0).otherwise(1.0) for topic in range(k)])
+    model, sizes = start(entries.join(clusters, "text_id", "left"))
 
+    # The topics' sizes are applied per word, so the pass over all counts is the same in each step.
+    step = _tally([(F.col("in_text")[at] + _SMOOTHING) * F.col("of_word")[at] for at in range(k)])
     for _ in range(steps):
-        joined = entries.join(_rows_of(model, "text_id", "in_text"), "text_id").join(
-            _rows_of(model, "word_id", "of_word"), "word_id"
-        )
-        weights = [
-            (F.col("in_text")[topic] + _SMOOTHING) * (F.col("of_word")[topic] + _SMOOTHING) / size
-            for topic, size in enumerate(_topic_sizes(model, k))
-        ]
-        model, outdated = _tally(joined, weights), model
+        chances = F.zip_with("of_word", F.lit(sizes), lambda n, size: (n + _SMOOTHING) / size)
+        by_word = _rows_of(model, "word_id", "of_word").withColumn("of_word", chances)
+        by_text, outdated = _rows_of(model, "text_id", "in_text"), model
+        model, sizes = step(entries.join(by_text, "text_id").join(by_word, "word_id"))
         release(outdated)
     release(entries, clusters)
 
@@ -66,7 +65,7 @@ def learn_topics(
         rows = _rows_of(model, key, "counts").withColumn("total", total)
         return rows.select(key, "total", F.posexplode("counts").alias("topic_no", "n"))
 
-    share, sizes = (F.col("n") + _SMOOTHING) / F.col("total"), _topic_sizes(model, k)
+    share = (F.col("n") + _SMOOTHING) / F.col("total")
     divergence = F.col("n") * F.ln(share * sum(sizes) / F.lit(sizes)[F.col("topic_no")])
     words = spelled_out("word_id").join(corpus.words, "word_id")
     main = top_per_key(words, ["topic_no"], [divergence.desc(), "word"], n_words)
@@ -78,20 +77,26 @@ def learn_topics(
     )
 
 
-def _tally(entries: DataFrame, weights: list[Column]) -> DataFrame:
-    """Share out each count in proportion to ``weights``, and sum up per text and per word."""
-    names = [f"topic_{topic}" for topic in range(len(weights))]
-    weighted = entries.withColumns(dict(zip(names, weights, strict=True)))
-    scaled = weighted.withColumn("scale", F.col("n") / sum(map(F.col, names)))
-    counts = F.array(*(F.sum(F.col(name) * F.col("scale")).cast("float") for name in names))
-    by_either = scaled.groupingSets([["text_id"], ["word_id"]], "text_id", "word_id")
-    return work_table(by_either.agg(counts.alias("counts")))
+def _tally(weights: list[Column]) -> Callable[[DataFrame], tuple[DataFrame, list[float]]]:
+    """A step that shares out each count in proportion to ``weights``.
 
+    It returns the sums per text and per word as a work table, and the size of each topic.
+    """
+    named = {f"topic_{topic}": weight for topic, weight in enumerate(weights)}
+    scale = F.col("n") / sum(map(F.col, named))
+    counts = F.array(*(F.sum(F.col(name) * F.col("scale")).cast("float") for name in named))
+    of_words = F.when(F.col("word_id").isNotNull(), F.col("counts"))
+    totals = (F.sum(of_words[topic] + _SMOOTHING) for topic in range(len(weights)))
+    sizes = F.array(*(F.coalesce(total, F.lit(_SMOOTHING)) for total in totals))
 
-def _rows_of(model: DataFrame, key: str, name: str) -> DataFrame:
-    return model.where(F.col(key).isNotNull()).select(key, F.col("counts").alias(name))
+    def step(entries: DataFrame) -> tuple[DataFrame, list[float]]:
+        scaled = entries.withColumns(named).withColumn("scale", scale)
+        by_either = scaled.groupingSets([["text_id"], ["word_id"]], "text_id", "word_id")
+        model, found = measured_table(by_either.agg(counts.alias("counts")), sizes=sizes)
+        return model, found["sizes"]
 
+    return step
 
-def _topic_sizes(model: DataFrame, k: int) -> list[float]:
-    sums = (F.sum(F.col("counts")[topic] + _SMOOTHING) for topic in range(k))
-    return [size or _SMOOTHING for size in _rows_of(model, "word_id", "counts").agg(*sums).first()]
+
+def _rows_of(model: DataFrame, key: str, name: str) -> DataFrame:
+    return model.where(F.col(key).isNotNull()).select(key, F.col("counts").alias(name))
