@@ -13,7 +13,7 @@ from functools import cached_property, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import (
@@ -26,10 +26,14 @@ from tallymill.llm.batches import (
     split_words,
 )
 from tallymill.llm.columns import whole_text, with_fields
-from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.scratch import release, work_table, write_table
+from tallymill.runtime.storage import Location, qualify, without_wildcards
 
 UNDETERMINED = "und"
 _N_PROBES = 3
+# What marks a word of ASCII characters as a key, a number or an address.
+_CODE_MARK = "[0-9@]|://"
+_FILTERS = "lang string, bits binary, longest long"
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,13 @@ class LanguageFilters:
                 for at, hits in enumerate(per_word[:-1]):
                     hits[word[firsts]] += np.add.reduceat(_bit(masks, at), firsts, dtype=np.int32)
                 per_word[-1, word[firsts]] += np.diff(firsts, append=len(word))
-        sums = np.array([Ragged(row[per_text.values], per_text.counts).sums() for row in per_word])
+
+        def summed(words: Ragged) -> np.ndarray:
+            return np.array([Ragged(row[words.values], words.counts).sums() for row in per_word])
+
+        everything = summed(per_text)
+        prose = everything - summed(per_text.where(_is_code(distinct)[per_text.values]))
+        sums = np.where(prose[-1] > 0, prose, everything)
         observed = sums[:-1] / np.where(sums[-1] > 0, sums[-1], np.nan)
         by_chance = self.false_positive_rates[:, None]
         return (observed - by_chance) / (1 - by_chance)
@@ -115,19 +125,34 @@ def learn_languages(
         .where(F.col("rate") >= min_contrast * F.col("best"))
         .select("lang", "ngram")
     )
-    sizes = dict(typical.groupBy("lang").count().collect())
-    languages = tuple(sorted(sizes))
-    n_cells = 1 << (max(bits_per_ngram, _N_PROBES) * max(sizes.values(), default=1)).bit_length()
-    filters = LanguageFilters(languages, _fill_cells(typical, languages, n_cells), longest)
+    most = typical.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
+    n_cells = max(1 << (max(bits_per_ngram, _N_PROBES) * most).bit_length(), 8)
+    filters = _laid_across(_build_filters(typical, n_cells, longest))
     release(counts, totals, typical)
     return filters
 
 
+def save_languages(spark: SparkSession, filters: LanguageFilters, location: Location) -> None:
+    """Store the filters as a new Parquet table with one row per language."""
+    rows = [
+        (lang, np.packbits(_bit(filters.cells, at)).tobytes(), filters.longest)
+        for at, lang in enumerate(filters.languages)
+    ]
+    write_table(spark.createDataFrame(rows, _FILTERS), location)
+
+
+def load_languages(spark: SparkSession, location: Location) -> LanguageFilters:
+    """Read what :func:`save_languages` stored, to judge a corpus that has no labels."""
+    uri = without_wildcards(qualify(spark, location))
+    return _laid_across(spark.read.schema(_FILTERS).parquet(uri))
+
+
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judging by the whole text alone.
 
-    The score is the share of the text's n-grams that are typical of that language. A text without
-    letters is ``und`` with score 0, and so is every text if no language was learned.
+    The score is the share of the text's n-grams that are typical of that language. Keys and
+    addresses belong to no language, so they count only in a text that has no other letters. A text
+    without letters is ``und`` with score 0, and so is every text if no language was learned.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -147,6 +172,12 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     return judged.where(accepted).select("row.*")
 
 
+def _is_code(words: pa.Array) -> np.ndarray:
+    """Only ASCII words qualify: in a script without spaces, a word can be a whole paragraph."""
+    marked = pc.match_substring_regex(words, _CODE_MARK)
+    return pc.and_(marked, pc.string_is_ascii(words)).to_numpy(zero_copy_only=False)
+
+
 def _bit(masks: np.ndarray, language: int) -> np.ndarray:
     return masks[:, language // 8] >> language % 8 & 1
 
@@ -170,18 +201,24 @@ def _count_ngrams(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(found), np.concatenate(counts).astype(np.int64)
 
 
-def _fill_cells(typical: DataFrame, languages: tuple[str, ...], n_cells: int) -> np.ndarray:
-    """Build each language's filter in a task, and lay the filters across each other."""
+def _build_filters(typical: DataFrame, n_cells: int, longest: int) -> DataFrame:
+    """One row per language, whose filter is built in a task."""
 
     def build(ngrams: pa.Table) -> pa.Table:
         bits = np.zeros(n_cells, bool)
         for positions in _positions(ngrams["ngram"].to_numpy().view(np.uint64), n_cells):
             bits[positions] = True
-        return pa.table({"lang": ngrams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    cells = np.zeros((n_cells, -(-len(languages) // 8)), np.uint8)
-    built = typical.groupBy("lang").applyInArrow(build, "lang string, bits binary")
-    for lang, bits in built.collect():
-        byte, bit = divmod(languages.index(lang), 8)
-        cells[:, byte] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=n_cells) << bit
-    return cells
+        packed = np.packbits(bits).tobytes()
+        return pa.table({"lang": ngrams["lang"][:1], "bits": [packed], "longest": [longest]})
+
+    return typical.groupBy("lang").applyInArrow(build, _FILTERS)
+
+
+def _laid_across(filters: DataFrame) -> LanguageFilters:
+    """Interleave the languages' own filters, so that a cell has one bit of each."""
+    rows = sorted(filters.collect())
+    n_cells, longest = (8 * len(rows[0].bits), rows[0].longest) if rows else (1, 1)
+    cells = np.zeros((n_cells, -(-len(rows) // 8)), np.uint8)
+    for at, row in enumerate(rows):
+        cells[:, at // 8] |= np.unpackbits(np.frombuffer(row.bits, np.uint8)) << at % 8
+    return LanguageFilters(tuple(row.lang for row in rows), cells, longest)

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import letter_ngrams
-from tallymill.llm.language import identify_languages, keep_identified, learn_languages
+from tallymill.llm.language import (
+    identify_languages,
+    keep_identified,
+    learn_languages,
+    load_languages,
+    save_languages,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose, vocabulary, with_clashing_columns
 
 DRAW = random.Random(2)
@@ -81,6 +87,24 @@ def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, filters):
     assert keep_identified(docs, filters).collect() == docs.where(F.col("doc_id") == 0).collect()
 
 
+def test_keys_and_addresses_do_not_count_against_a_text(spark, filters):
+    # The key and the addresses are made up for the test.
+    codes = "9fXq2LbZr7TkWm4PvYc8 ann@example.com https://example.org/some/page"
+    text, unspaced = prose(DRAW, WORDS["el"], 5), "1".join(WORDS["hi"][:30])
+    texts = [text, f"{text} {codes}", codes, f"{unspaced} {WORDS['l0'][0]}"]
+    plain, with_codes, only_codes, paragraph = predictions(spark, filters, texts)
+    assert with_codes == plain
+    assert only_codes[0] in WORDS
+    assert paragraph[0] == "hi"
+
+
+def test_saved_filters_come_back_unchanged(spark, filters, tmp_path):
+    save_languages(spark, filters, tmp_path)
+    loaded = load_languages(spark, tmp_path)
+    assert (loaded.languages, loaded.longest) == (filters.languages, filters.longest)
+    assert np.array_equal(loaded.cells, filters.cells)
+
+
 def test_bytes_that_are_not_utf8(spark, filters):
     broken = spark.range(1).select(F.lit(b"\xff" + "αβγ".encode()).cast("string").alias("text"))
     assert identify_languages(broken, filters).select("lang_pred").collect() == [("el",)]
