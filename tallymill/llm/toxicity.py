@@ -14,15 +14,17 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import bounds, slices, small_batches
 from tallymill.llm.columns import whole_text, with_fields
 from tallymill.llm.toxicity_features import IDENTITY_TERMS, Swapper, text_features
-from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.scratch import release, work_table, write_table
+from tallymill.runtime.storage import Location, qualify, without_wildcards
 
 _STEPS = 600
+_MODEL = "features array<string>, weights array<double>, bias double"
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, location: Location) -> None:
+    """Store a model as a new Parquet table with one row: ``features, weights, bias``."""
+    row = model.features.to_pylist(), model.weights.tolist(), model.bias
+    write_table(spark.createDataFrame([row], _MODEL), location)
+
+
+def load_toxicity(spark: SparkSession, location: Location) -> ToxicityModel:
+    """Read what :func:`save_toxicity` stored, to score a corpus that has no labels."""
+    uri = without_wildcards(qualify(spark, location))
+    [(features, weights, bias)] = spark.read.schema(_MODEL).parquet(uri).take(2)
+    return ToxicityModel(pa.array(features, pa.string()), np.array(weights, float), bias)
+
+
 def _sample(marked: DataFrame, label: int, class_sizes: dict[int, int], limit: int) -> DataFrame:
     draw = F.xxhash64("doc_id")
     thinned = F.pmod(draw, F.lit(max(class_sizes.get(label, 0) // limit, 1))) == 0

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tallymill.llm.toxicity import score_toxicity, train_toxicity
+from tallymill.llm.toxicity import load_toxicity, save_toxicity, score_toxicity, train_toxicity
 from tallymill.llm.toxicity_features import IDENTITY_TERMS, Swapper, text_features
 from tests.llm.support import ODD_TEXTS, documents, prose, vocabulary, with_clashing_columns
 
@@ -69,6 +69,12 @@ def test_abuse_at_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, m
     assert odd[0] == odd[1]
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    texts = [example(True), example(False), None]
+    save_toxicity(spark, model, tmp_path)
+    assert scores(spark, load_toxicity(spark, tmp_path), texts) == scores(spark, model, texts)
+
+
 def test_features_and_swaps():
     names, per_text = text_features(pa.array(["", "Ab, ab|ÉCOLE"]))
     found = [set(names.take(row).to_pylist()) for row in per_text.rows()]
