@@ -102,13 +102,15 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, with all its columns.
 
-    Of rows that repeat a kept id, the one with the first text stays. Rows without an id go.
+    Of rows that repeat a kept id, the one with the first text stays; among equal texts a hash of
+    the other columns decides, so reruns agree. Rows without an id go.
     """
     groups = near_duplicate_groups(docs, width, threshold)
     firsts = work_table(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
     place = unused_name(docs, "place")
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "semi")
+    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), place)
+    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "semi").withColumn(place, others)
     return kept.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
 
 

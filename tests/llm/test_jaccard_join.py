@@ -101,3 +101,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_which_of_two_rows_with_one_id_and_text_stays_does_not_depend_on_their_order(spark):
+    rows = [(1, "the same text", {"site": site}) for site in "abc"]
+    schema = "doc_id long, text string, `found.at` map<string, string>"
+    forward, backward = (
+        drop_near_duplicates(spark.createDataFrame(order, schema).coalesce(1)).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert len(forward) == 1 and forward == backward
