@@ -8,7 +8,7 @@ sparse logistic regression, so one insult counts in a long text as it does in a
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import bounds, slices, small_batches
+from tallymill.llm.batches import Ragged, bounds, slices, small_batches
 from tallymill.llm.columns import whole_text, with_fields
 from tallymill.llm.toxicity_features import IDENTITY_TERMS, Swapper, text_features
 from tallymill.runtime.scratch import release, work_table, write_table
 from tallymill.runtime.storage import Location, qualify, without_wildcards
 
 _STEPS = 600
+_FIRST_ENTRIES = 1 << 17
 _MODEL = "features array<string>, weights array<double>, bias double"
 
 
@@ -50,36 +51,37 @@ def train_toxicity(
     miss_cost: float = 1.0,
     significance: float = 0.001,
     max_examples: int = 50_000,
-    max_features: int = 1024,
 ) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    At most ``max_examples`` documents of each class are used, picked by the hash of their id and
-    weighted back to the class's size, and as many kinds of counterfactual change. Of the features
-    that depend on the label at the level ``significance``, the ``max_features`` strongest are kept.
-    These two bounds fix what the application holds. ``pairing`` weighs the counterfactual penalty
-    and ``sparsity`` the L1 one. A missed toxic text counts as ``miss_cost`` false alarms.
+    Exact copies of a text count once, with the label that most of them have; a tie is toxic. At
+    most ``max_examples`` distinct texts of each class are used, picked by the hash of their id and
+    weighted back to the class's size, and as many kinds of counterfactual change. Every feature
+    that depends on the label at the level ``significance`` takes part in the fit, for which the
+    application holds four bytes per text and such feature in it. ``pairing`` weighs the
+    counterfactual penalty and ``sparsity`` the L1 one, which decides what features the model keeps.
+    A missed toxic text counts as ``miss_cost`` false alarms.
 
     Null labels are ignored, and a document with conflicting labels is toxic. Without any labels
     the model scores everything just under 0.5.
     """
-    marked = labels.where(F.col("toxic").isin(0, 1)).dropna(subset="doc_id").groupBy("doc_id")
-    marked = work_table(marked.agg(F.max("toxic").cast("int").alias("toxic")))
+    docs = docs.select("doc_id", whole_text().alias("text"))
+    docs = docs.withColumn("digest", F.xxhash64("text"))
+    marked = work_table(_distinct_texts(docs, labels))
     class_sizes = dict(marked.groupBy("toxic").count().collect())
     clean, toxic = (_sample(marked, label, class_sizes, max_examples) for label in (0, 1))
-    examples = docs.select("doc_id", whole_text().alias("text")).join(
-        F.broadcast(clean.union(toxic)), "doc_id"
-    )
+    picked = clean.union(toxic)
+    examples = docs.join(F.broadcast(picked), ["doc_id", "digest"]).select("text", "toxic", "share")
 
-    features = _telling_features(examples, significance, max_features)
+    sizes = dict(picked.groupBy("toxic").count().collect())
+    features = _telling_features(examples, sizes, significance)
     rows = work_table(_featurize(examples, features, Swapper(identity_terms)))
 
-    def distinct(condition: Column, limit: int) -> pa.Table:
-        counted = rows.where(condition).groupBy(*rows.columns).count()
-        return counted.orderBy(F.desc("count"), *rows.columns).limit(limit).toArrow()
-
-    texts = distinct(F.col("toxic").isNotNull(), 2 * max_examples)
-    changes = distinct(F.col("toxic").isNull(), max_examples)
+    kind = "toxic", "added", "removed"
+    counted = rows.groupBy(*kind).agg(F.round(F.sum("share")).alias("count"))
+    ordered = counted.orderBy(F.desc("count"), *kind)
+    texts = ordered.where(F.col("toxic").isNotNull()).toArrow()
+    changes = ordered.where(F.col("toxic").isNull()).limit(max_examples).toArrow()
     release(marked, rows)
     class_weights = {label: n * (miss_cost if label else 1) for label, n in class_sizes.items()}
     weights, bias = _fit(texts, changes, class_weights, len(features), pairing, sparsity)
@@ -113,72 +115,145 @@ def load_toxicity(spark: SparkSession, location: Location) -> ToxicityModel:
     return ToxicityModel(pa.array(features, pa.string()), np.array(weights, float), bias)
 
 
+def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per labelled text, its label and the smallest id that has it.
+
+    That document's row may be repeated. Each repeat then has an equal ``share`` of one example,
+    so that no text has to be shuffled to be counted once.
+    """
+    marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
+    repeats = docs.groupBy("doc_id", "digest").agg((1 / F.count("*")).alias("share"))
+    labelled = repeats.join(marked.agg(F.max("toxic").cast("int").alias("toxic")), "doc_id")
+    return labelled.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("share", "doc_id").alias("share"),
+        (F.avg("toxic") >= 0.5).cast("int").alias("toxic"),
+    )
+
+
 def _sample(marked: DataFrame, label: int, class_sizes: dict[int, int], limit: int) -> DataFrame:
     draw = F.xxhash64("doc_id")
     thinned = F.pmod(draw, F.lit(max(class_sizes.get(label, 0) // limit, 1))) == 0
     return marked.where((F.col("toxic") == label) & thinned).orderBy(draw).limit(limit)
 
 
-def _telling_features(examples: DataFrame, significance: float, max_features: int) -> pa.Array:
-    """The features whose presence depends most on the label, by the G-test."""
+def _telling_features(examples: DataFrame, sizes: dict[int, int], significance: float) -> pa.Array:
+    """All features whose presence depends on the label, by the G-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             names, present = text_features(batch["text"])
-            label = np.repeat(batch["toxic"].to_numpy(), present.counts)
-            counts = [np.bincount(present.values[label == y], minlength=len(names)) for y in (0, 1)]
+            label, share = batch["toxic"].to_numpy(), batch["share"].to_numpy()
+            shares = (np.repeat(share * (label == y), present.counts) for y in (0, 1))
+            counts = [np.bincount(present.values, s, len(names)).astype(float) for s in shares]
             yield pa.record_batch([names, *counts], ["feature", "clean", "toxic"])
 
     def entropy(*counts: Column) -> Column:
         return sum(F.when(n > 0, -n * F.log(n / sum(counts))).otherwise(0) for n in counts)
 
-    sizes = dict(examples.groupBy("toxic").count().collect())
     n_clean, n_toxic = (F.lit(sizes.get(label, 0)) for label in (0, 1))
-    clean, toxic = F.sum("clean"), F.sum("toxic")
+    clean, toxic = F.round(F.sum("clean")), F.round(F.sum("toxic"))
     split = entropy(clean, toxic) + entropy(n_clean - clean, n_toxic - toxic)
-    best = (
-        examples.mapInArrow(count, "feature string, clean long, toxic long")
+    telling = (
+        examples.mapInArrow(count, "feature string, clean double, toxic double")
         .groupBy("feature")
         .agg((2 * (entropy(n_clean, n_toxic) - split)).alias("evidence"))
         .where(F.col("evidence") >= NormalDist().inv_cdf(significance / 2) ** 2)
-        .orderBy(F.desc("evidence"), "feature")
     )
-    return pa.array([row.feature for row in best.take(max_features)], pa.string())
+    return telling.select("feature").toArrow()["feature"].combine_chunks().cast(pa.string()).sort()
 
 
 def _featurize(examples: DataFrame, features: pa.Array, swapper: Swapper) -> DataFrame:
     """The features that each text adds; with a null label, those that a swap adds and removes."""
     lists = pa.list_(pa.int32())
-    schema = pa.schema({"toxic": pa.int32(), "added": lists, "removed": lists})
+    schema = pa.schema(
+        {"toxic": pa.int32(), "added": lists, "removed": lists, "share": pa.float64()}
+    )
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             present = text_features(batch["text"], features).per_text
             added = pa.ListArray.from_arrays(bounds(present.counts), present.values.astype("i4"))
-            yield pa.record_batch([batch["toxic"], added, [[]] * len(added)], schema=schema)
+            columns = [batch["toxic"], added, [[]] * len(added), batch["share"]]
+            yield pa.record_batch(columns, schema=schema)
+
+            for share in batch["share"].unique().to_pylist():
+                pairs = swapper.pairs(batch["text"].filter(pc.equal(batch["share"], share)))
+                if sentences := [text for pair in pairs for text in pair]:
+                    found = list(text_features(pa.array(sentences), features).per_text.rows())
+                    added = list(map(np.setdiff1d, found[1::2], found[::2]))
+                    removed = list(map(np.setdiff1d, found[::2], found[1::2]))
+                    columns = [[None] * len(added), added, removed, [share] * len(added)]
+                    yield pa.record_batch(columns, schema=schema)
+
+    return examples.mapInArrow(
+        featurize, "toxic int, added array<int>, removed array<int>, share double"
+    )
 
-            if sentences := [text for pair in swapper.pairs(batch["text"]) for text in pair]:
-                found = list(text_features(pa.array(sentences), features).per_text.rows())
-                added = list(map(np.setdiff1d, found[1::2], found[::2]))
-                removed = list(map(np.setdiff1d, found[::2], found[1::2]))
-                yield pa.record_batch([[None] * len(added), added, removed], schema=schema)
 
-    return examples.mapInArrow(featurize, "toxic int, added array<int>, removed array<int>")
+@dataclass(frozen=True)
+class _Incidence:
+    """A sparse matrix of ones. Its rows come in blocks, which keeps temporary arrays small."""
 
+    blocks: list[Ragged]
+    n_columns: int
 
-class _Incidence:
-    """A sparse matrix of ones, from a column of lists of column numbers."""
+    @classmethod
+    def of(cls, lists: pa.ChunkedArray, n_columns: int) -> "_Incidence":
+        """A view of a column of lists of column numbers."""
+        chunks = lists.chunks or [pa.array([], lists.type)]
+        blocks = [Ragged(c.flatten().to_numpy(), c.value_lengths().to_numpy()) for c in chunks]
+        return cls(blocks, n_columns)
 
-    def __init__(self, lists: pa.ChunkedArray, n_columns: int) -> None:
-        self.rows = pc.list_parent_indices(lists).to_numpy()
-        self.columns = pc.list_flatten(lists).to_numpy().astype(np.int64)
-        self.shape = len(lists), n_columns
+    def only(self, keep: np.ndarray) -> "_Incidence":
+        """The columns that are marked."""
+        kept = [block.where(keep[block.values]) for block in self.blocks]
+        values, counts = map(np.concatenate, zip(*kept, strict=True))
+        return _Incidence([Ragged(bounds(keep)[values], counts)], keep.sum())
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, vector[self.columns], self.shape[0])
+        sums = [np.bincount(b.owners(), vector[b.values], len(b.counts)) for b in self.blocks]
+        return np.concatenate(sums)
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, vector[self.rows], self.shape[1])
+        parts = Ragged(vector, np.array([len(block.counts) for block in self.blocks])).rows()
+        return sum(
+            np.bincount(block.values, np.repeat(part, block.counts), self.n_columns)
+            for block, part in zip(self.blocks, parts, strict=True)
+        )
+
+
+@dataclass(frozen=True)
+class _Loss:
+    """The logistic loss plus the counterfactual penalty. A point is the weights, then the bias."""
+
+    present: _Incidence
+    added: _Incidence
+    removed: _Incidence
+    label: np.ndarray
+    weight: np.ndarray
+    stiffness: np.ndarray
+
+    def only(self, keep: np.ndarray) -> "_Loss":
+        """The loss as a function of the marked features, with all others at zero."""
+        present, added, removed = (m.only(keep) for m in (self.present, self.added, self.removed))
+        return replace(self, present=present, added=added, removed=removed)
+
+    def gradient(self, point: np.ndarray) -> np.ndarray:
+        """One imagined clean, empty text keeps the bias below zero."""
+        error = self.weight * (_sigmoid(self.present.times(point) + point[-1]) - self.label)
+        pull = self.stiffness * (self.added.times(point) - self.removed.times(point))
+        slopes = self.present.transposed_times(error) + self.added.transposed_times(pull)
+        slopes = slopes - self.removed.transposed_times(pull)
+        return np.append(slopes, error.sum() + _sigmoid(point[-1]))
+
+    def safe_steps(self) -> np.ndarray:
+        """A step size for each entry of a point."""
+        ones = np.ones(self.present.n_columns)
+        curvature = self.weight * (self.present.times(ones) + 1) / 4
+        tension = self.stiffness * (self.added.times(ones) + self.removed.times(ones))
+        bound = self.present.transposed_times(curvature) + self.added.transposed_times(tension)
+        return 1 / (np.append(bound + self.removed.transposed_times(tension), curvature.sum()) + 1)
 
 
 def _fit(
@@ -189,34 +264,43 @@ def _fit(
     pairing: float,
     sparsity: float,
 ) -> tuple[np.ndarray, float]:
-    """Accelerated proximal gradient descent, with a safe step size for each feature."""
-    present = _Incidence(texts["added"], n_features)
-    added, removed = (_Incidence(changes[side], n_features) for side in ("added", "removed"))
+    """Minimize the loss and the L1 penalty over all features, by a growing working set.
+
+    A weight belongs at zero while its slope is at most ``sparsity``, as most are. The others are
+    freed, the most promising first, and fitted, until no feature with a greater slope is left.
+    """
+    lists = texts["added"], changes["added"], changes["removed"]
     label, weight = texts["toxic"].to_numpy(), texts["count"].to_numpy().astype(float)
     for value, total in class_weights.items():
         weight[label == value] *= total / max(weight[label == value].sum(), 1)
     stiffness = 2 * pairing * changes["count"].to_numpy()
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        """The last entry is the bias, which one imagined clean, empty text keeps below zero."""
-        error = weight * (_sigmoid(present.times(point) + point[-1]) - label)
-        pull = stiffness * (added.times(point) - removed.times(point))
-        slopes = present.transposed_times(error) + added.transposed_times(pull)
-        return np.append(slopes - removed.transposed_times(pull), error.sum() + _sigmoid(point[-1]))
-
-    ones = np.ones(n_features)
-    curvature = weight * (present.times(ones) + 1) / 4
-    tension = stiffness * (added.times(ones) + removed.times(ones))
-    bound = present.transposed_times(curvature) + added.transposed_times(tension)
-    step = 1 / (np.append(bound + removed.transposed_times(tension), curvature.sum()) + 1)
-    shrink = step * np.append(sparsity * ones, 0)
-
-    point = ahead = np.zeros(n_features + 1)
+    loss = _Loss(*(_Incidence.of(each, n_features) for each in lists), label, weight, stiffness)
+
+    point, free = np.zeros(n_features + 1), np.zeros(n_features, bool)
+    steps, entries = loss.safe_steps(), loss.present.transposed_times(np.ones(len(label)))
+    while True:
+        moving = np.append(free, True)
+        point[moving] = _descend(loss.only(free), point[moving], sparsity)
+        excess = abs(loss.gradient(point)[:-1]) - sparsity
+        waiting = np.flatnonzero(~free & (excess > 0))
+        if not len(waiting):
+            return point[:-1], float(point[-1])
+        gains = excess[waiting] ** 2 * steps[waiting]
+        queue = waiting[np.argsort(-gains, kind="stable")]
+        # The work of a descent about doubles from one pass to the next, at most.
+        room = max(entries[free].sum(), _FIRST_ENTRIES)
+        free[queue[bounds(entries[queue])[:-1] < room]] = True
+
+
+def _descend(loss: _Loss, point: np.ndarray, sparsity: float) -> np.ndarray:
+    """Accelerated proximal gradient descent from ``point``."""
+    step, ahead = loss.safe_steps(), point
+    shrink = np.append(step[:-1] * sparsity, 0)
     for done in range(_STEPS):
-        moved = ahead - step * gradient(ahead)
+        moved = ahead - step * loss.gradient(ahead)
         moved = np.sign(moved) * np.maximum(abs(moved) - shrink, 0)
         point, ahead = moved, moved + done / (done + 3) * (moved - point)
-    return point[:-1], float(point[-1])
+    return point
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 
 from tallymill.llm.toxicity import load_toxicity, save_toxicity, score_toxicity, train_toxicity
 from tallymill.llm.toxicity_features import IDENTITY_TERMS, Swapper, text_features
-from tests.llm.support import ODD_TEXTS, documents, prose, vocabulary, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, vocabulary, with_clashing_columns
 
 DRAW = random.Random(11)
 WORDS = vocabulary(DRAW, 2000)
@@ -63,6 +63,52 @@ def test_a_bounded_sample_is_enough(spark, biased):
     assert clean < 0.5 < toxic
 
 
+def labelled(spark, rows):
+    labels = [(at, label) for at, (_, label) in enumerate(rows)]
+    return documents(spark, [text for text, _ in rows]), spark.createDataFrame(labels, LABELS)
+
+
+def test_every_telling_term_counts_however_many_there_are(spark):
+    # Numbers stand in for insults; each has a term and a stem of its own.
+    terms = [f"{number:03x}" for number in range(1500)]
+    rows = [(term + "!" * n_marks, 1) for term in terms for n_marks in range(8)]
+    rows += [(word, 0) for word in vocabulary(random.Random(3), 24_000, "ghijklmnopqrstuvwxyz")]
+    model = train_toxicity(*labelled(spark, rows))
+    assert sum(score >= 0.5 for score in scores(spark, model, terms)) == len(terms)
+    assert scores(spark, model, ["fine"])[0] < 0.5
+
+
+@pytest.mark.parametrize("n_edits", [0, 3], ids=["exact", "near"])
+@pytest.mark.parametrize("label", [0, 1], ids=["clean", "toxic"])
+def test_recall_holds_when_copies_of_one_text_are_a_third_of_the_rows(spark, label, n_edits):
+    draw = random.Random(5)
+    insults = vocabulary(draw, 20, "αβγδεζηθικλμ")
+
+    def text(toxic, at):
+        return f"{prose(draw, WORDS, 25)} {insults[at % len(insults)] if toxic else ''}"
+
+    copied = f"{' '.join(vocabulary(draw, 600))} {text(label, 0)}"
+    rows = [(text(at < 300, at), int(at < 300)) for at in range(1500)]
+    rows += [(edited(draw, copied, n_edits), label) for _ in range(750)]
+    model = train_toxicity(*labelled(spark, rows))
+    found = scores(spark, model, [text(at < 100, at) for at in range(300)])
+    assert sum(score >= 0.5 for score in found[:100]) == 100
+    assert max(found[100:]) < 0.5
+
+
+def test_copies_and_repeated_rows_do_not_change_the_model(spark):
+    draw = random.Random(7)
+    rows = [(f"{prose(draw, WORDS, 20)} gay {draw.choice(INSULTS)}", 1) for _ in range(40)]
+    rows += [(prose(draw, WORDS, 20), 0) for _ in range(200)]
+    plain = train_toxicity(*labelled(spark, rows))
+    outvoted = (rows[-1][0], 1)
+    docs, labels = labelled(spark, [*rows, *[rows[0], rows[-1]] * 60, outvoted])
+    repeated = docs.where("doc_id % 2 = 0")
+    copied = train_toxicity(docs.union(repeated).union(repeated), labels)
+    assert copied.features == plain.features
+    assert [*copied.weights, copied.bias] == pytest.approx([*plain.weights, plain.bias])
+
+
 def test_abuse_at_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, model):
     *odd, late = scores(spark, model, [*ODD_TEXTS, f"{ODD_TEXTS[-1]} STUPID,idiot!"])
     assert max(odd) < 0.5 < late
