@@ -16,8 +16,8 @@ from tallymill.runtime.scratch import work_table
 class Corpus:
     """Word statistics of a set of texts, computed once.
 
-    ``counts`` has ``text_id``, ``word`` and ``n``; ``words`` has each ``word`` with a ``word_id``
-    and ``n_texts``, the number of texts that hold it; ``size`` is the number of texts with words.
+    ``counts`` has ``text_id``, ``word`` and ``n``; ``words`` has each ``word`` with ``n_texts``,
+    the number of texts that hold it; ``size`` is the number of texts with words.
     """
 
     counts: DataFrame
@@ -28,8 +28,7 @@ class Corpus:
 def gather_corpus(lines: DataFrame) -> Corpus:
     """Count the words of each ``text_id``."""
     counts = work_table(count_words(lines, by=["text_id"]))
-    words = counts.groupBy("word").agg(F.count("*").alias("n_texts"))
-    words = work_table(words.withColumn("word_id", F.monotonically_increasing_id()))
+    words = work_table(counts.groupBy("word").agg(F.count("*").alias("n_texts")))
     return Corpus(counts, words, counts.select("text_id").distinct().count())
 
 

@@ -1,6 +1,7 @@
 """Grouping texts of similar vocabulary by k-means.
 
-The means are a table with a row per word, applied by a join, so the vocabulary has no limit.
+The means are a table with a row per word, applied by a join, so the vocabulary has no limit. The
+word counts stay in their tiles through all steps.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.analysis.search import Corpus, gather_corpus
+from tallymill.models.text_matrix import tile_counts
+from tallymill.operators.tiles import TiledMatrix
 from tallymill.runtime.scratch import measured_table, release, work_table
 
 # For so many steps a text is judged without its own share in its cluster's mean.
@@ -40,14 +43,18 @@ def cluster_texts(
     one without such words is left out. Clusters are refined until at most the share
     ``max_misplaced`` of the texts is nearer to another cluster's mean.
     """
-    steps = refine_clusters(gather_corpus(lines), k, min_texts, seed)
-    for texts, misplaced in islice(steps, EXPLORING_STEPS, max_steps):
-        if misplaced <= max_misplaced:
-            return texts.select("text_id", "cluster_no", "distance")
+    corpus = gather_corpus(lines)
+    with tile_counts(corpus) as counts:
+        steps = refine_clusters(corpus, counts, k, min_texts, seed)
+        for texts, misplaced in islice(steps, EXPLORING_STEPS, max_steps):
+            if misplaced <= max_misplaced:
+                return texts.select("text_id", "cluster_no", "distance")
     raise RuntimeError(f"the clusters did not settle within {max_steps} steps")
 
 
-def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterator[Clustering]:
+def refine_clusters(
+    corpus: Corpus, counts: TiledMatrix, k: int, min_texts: int, seed: int
+) -> Iterator[Clustering]:
     """Yield ever better clusterings. The table of each lasts until the next is asked for.
 
     The first means are single texts. On sparse vectors a text's own share in a mean would hold it
@@ -55,9 +62,9 @@ def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterat
     (Hartigan's rule). Later ones move it to the nearest mean, which is certain to settle.
     """
     telling = corpus.words.where(F.col("n_texts").between(min_texts, corpus.size - 1))
-    weight = (F.col("n") * F.ln(corpus.size / F.col("n_texts"))).alias("value")
-    entries = work_table(corpus.counts.join(telling, "word").select("text_id", "word_id", weight))
-    lengths = entries.groupBy("text_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    weights = telling.select("word", F.ln(corpus.size / F.col("n_texts")).alias("weight"))
+    length = F.sqrt(F.sum((F.col("n") * F.col("weight")) ** 2)).alias("length")
+    lengths = work_table(counts.join(word=weights).groupBy("text_id").agg(length))
 
     draw = F.xxhash64("text_id", F.lit(seed))
     number = (F.row_number().over(Window.orderBy(draw)) - 1).alias("next_cluster_no")
@@ -67,8 +74,9 @@ def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterat
         return F.array(*(F.zeroifnull(aggregate(cluster)) for cluster in range(k)))
 
     # All steps share these expressions, and so the code that Spark generates for them.
-    own, value = F.col("cluster_no"), F.col("value")
-    sums = per_cluster(lambda at: F.sum(F.when(own == at, value / F.col("length")))).alias("sums")
+    own, value = F.col("cluster_no"), F.col("n") * F.col("weight")
+    unweighted = per_cluster(lambda at: F.sum(F.when(own == at, F.col("n") / F.col("length"))))
+    sums = per_cluster(lambda at: F.col("unweighted")[at] * F.col("weight")).alias("sums")
     squares = per_cluster(lambda at: F.sum(F.col("sums")[at] ** 2))
     products = per_cluster(lambda at: F.sum(value * F.col("sums")[at])).alias("products")
     sizes = per_cluster(lambda at: F.count_if(F.col("next_cluster_no") == at))
@@ -76,12 +84,14 @@ def refine_clusters(corpus: Corpus, k: int, min_texts: int, seed: int) -> Iterat
     misplaced = F.zeroifnull(F.avg(F.col("misplaced").cast("int")))
 
     texts, found = measured_table(lengths.join(seeds, "text_id", "left"), sizes=sizes)
+    release(lengths)
     for step in count():
         moved = texts.select("text_id", "length", F.col("next_cluster_no").alias("cluster_no"))
-        by_word = entries.join(moved, "text_id").groupBy("word_id").agg(sums)
+        by_word = counts.join(text_id=moved).groupBy("word").agg(unweighted.alias("unweighted"))
+        by_word = by_word.join(weights, "word").select("word", "weight", sums)
         by_word, norms = measured_table(by_word, squares=squares)
         judged = (
-            moved.join(entries.join(by_word, "word_id").groupBy("text_id").agg(products), "text_id")
+            moved.join(counts.join(word=by_word).groupBy("text_id").agg(products), "text_id")
             .withColumns({"sizes": F.lit(found["sizes"]), "squares": F.lit(norms["squares"])})
             .withColumn("options", options)
             .select("text_id", "length", own, *(exploring if step < EXPLORING_STEPS else settling))

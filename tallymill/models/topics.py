@@ -2,7 +2,8 @@
 
 The model is one table: per text and per word, how many occurrences each topic accounts for. A step
 joins it to all word counts and sums the counts up again (Asuncion et al., "On smoothing and
-inference for topic models", 2009). Every word of every text takes part in every step.
+inference for topic models", 2009). Every word of every text takes part in every step, and the
+counts stay in their tiles throughout.
 """
 
 from collections.abc import Callable
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallymill.analysis.search import gather_corpus
 from tallymill.models.clusters import EXPLORING_STEPS, refine_clusters
+from tallymill.models.text_matrix import tile_counts
 from tallymill.operators.ordering import top_per_key
-from tallymill.runtime.scratch import measured_table, release, work_table
+from tallymill.runtime.scratch import measured_table, release
 
 # Imagined occurrences of each topic in each text and of each word in each topic.
 _SMOOTHING = 0.1
@@ -43,22 +45,22 @@ def learn_topics(
     from the whole corpus, so that words which are common everywhere do not crowd the lists.
     """
     corpus = gather_corpus(lines)
-    entries = corpus.counts.join(corpus.words, "word").select("text_id", "word_id", "n")
-    entries = work_table(entries)
-    clusters = next(islice(refine_clusters(corpus, k, 2, seed), EXPLORING_STEPS - 1, None)).texts
     own = F.col("next_cluster_no")
     start = _tally([F.when(own == topic, k + 1.0).otherwise(1.0) for topic in range(k)])
-    model, sizes = start(entries.join(clusters, "text_id", "left"))
-
     # The topics' sizes are applied per word, so the pass over all counts is the same in each step.
     step = _tally([(F.col("in_text")[at] + _SMOOTHING) * F.col("of_word")[at] for at in range(k)])
-    for _ in range(steps):
-        chances = F.zip_with("of_word", F.lit(sizes), lambda n, size: (n + _SMOOTHING) / size)
-        by_word = _rows_of(model, "word_id", "of_word").withColumn("of_word", chances)
-        by_text, outdated = _rows_of(model, "text_id", "in_text"), model
-        model, sizes = step(entries.join(by_text, "text_id").join(by_word, "word_id"))
-        release(outdated)
-    release(entries, clusters)
+
+    with tile_counts(corpus) as counts:
+        rough = islice(refine_clusters(corpus, counts, k, 2, seed), EXPLORING_STEPS - 1, None)
+        clusters = next(rough).texts
+        model, sizes = start(counts.join("left", text_id=clusters.select("text_id", own)))
+        release(clusters)
+        for _ in range(steps):
+            chances = F.zip_with("of_word", F.lit(sizes), lambda n, size: (n + _SMOOTHING) / size)
+            by_word = _rows_of(model, "word", "of_word").withColumn("of_word", chances)
+            by_text, outdated = _rows_of(model, "text_id", "in_text"), model
+            model, sizes = step(counts.join(text_id=by_text, word=by_word))
+            release(outdated)
 
     def spelled_out(key: str) -> DataFrame:
         total = F.aggregate("counts", F.lit(k * _SMOOTHING), lambda so_far, n: so_far + n)
@@ -67,7 +69,7 @@ def learn_topics(
 
     share = (F.col("n") + _SMOOTHING) / F.col("total")
     divergence = F.col("n") * F.ln(share * sum(sizes) / F.lit(sizes)[F.col("topic_no")])
-    words = spelled_out("word_id").join(corpus.words, "word_id")
+    words = spelled_out("word")
     main = top_per_key(words, ["topic_no"], [divergence.desc(), "word"], n_words)
     listed = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return Topics(
@@ -85,13 +87,13 @@ def _tally(weights: list[Column]) -> Callable[[DataFrame], tuple[DataFrame, list
     named = {f"topic_{topic}": weight for topic, weight in enumerate(weights)}
     scale = F.col("n") / sum(map(F.col, named))
     counts = F.array(*(F.sum(F.col(name) * F.col("scale")).cast("float") for name in named))
-    of_words = F.when(F.col("word_id").isNotNull(), F.col("counts"))
+    of_words = F.when(F.col("word").isNotNull(), F.col("counts"))
     totals = (F.sum(of_words[topic] + _SMOOTHING) for topic in range(len(weights)))
     sizes = F.array(*(F.coalesce(total, F.lit(_SMOOTHING)) for total in totals))
 
     def step(entries: DataFrame) -> tuple[DataFrame, list[float]]:
         scaled = entries.withColumns(named).withColumn("scale", scale)
-        by_either = scaled.groupingSets([["text_id"], ["word_id"]], "text_id", "word_id")
+        by_either = scaled.groupingSets([["text_id"], ["word"]], "text_id", "word")
         model, found = measured_table(by_either.agg(counts.alias("counts")), sizes=sizes)
         return model, found["sizes"]
 
