@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import divide_down
 from tallymill.operators.ordering import number_rows
+from tallymill.runtime.scratch import work_table
 from tallymill.runtime.session import parallelism
 
 BLOCK_ROWS = 1024
@@ -52,13 +53,18 @@ def nearest_in_blocks(
         return pa.table([keys.take(own), keys.take(best), cosines[own, best]], schema.names)
 
     schema = vectors.select(key, F.col(key).alias("other")).schema.add("cosine", "float")
-    coded = vectors.select(key, "vector", F.posexplode(codes("vector")).alias("order", "code"))
+    # The orders are made without the vectors, which join them only on the way to their blocks.
+    tag = F.monotonically_increasing_id().alias("_row")
+    tagged = work_table(vectors.select(key, "vector", tag))
+    coded = tagged.select(key, "_row", F.posexplode(codes("vector")).alias("order", "code"))
     block = divide_down((F.col("place") - 1) * n_blocks, max(n_rows, 1))
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("cosine"), "other", "cosine")))
     best = F.slice(ranked, 1, k)
     return (
         number_rows(coded, ["order"], ["code", key])
-        .select(key, "vector", "order", block.alias("block"))
+        .select("_row", "order", block.alias("block"))
+        .join(tagged, "_row")
+        .drop("_row")
         .repartition(parallelism(vectors.sparkSession), "order", "block")
         .groupBy("order", "block")
         .applyInArrow(compare, schema)

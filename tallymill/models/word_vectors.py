@@ -1,21 +1,27 @@
 """Word vectors from a factorized matrix of co-occurrences (Levy and Goldberg, 2014).
 
 The matrix and the vectors are tables, and their product is a join. All that the application ever
-holds is one square matrix of the vectors' few dimensions, so the vocabulary has no limit.
+holds is one square matrix of the vectors' few dimensions, so the vocabulary has no limit. Once
+counted, the pairs of words are dealt into tiles and stay there.
 """
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import divide_down
 from tallymill.functions.text import words_of
 from tallymill.models.neighbours import as_lists, as_matrix, nearest_in_blocks
+from tallymill.operators.tiles import TiledMatrix, count_tiles, deal_into_tiles
 from tallymill.operators.words import count_words
-from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.scratch import measured_table, release, work_table
+from tallymill.runtime.session import settings, task_settings
 
+_PAIRS_PER_TASK = 30_000_000
 _POWER_STEPS = 5
 # A direction whose share of the strongest one's variance is below this is rounding noise.
 _NOISE = 1e-10
@@ -35,17 +41,22 @@ def learn_word_vectors(
     A word's context is the ``window`` words on each side of it in its line. A word that keeps no
     company more often than chance would have it gets a vector of zeros and no neighbours.
     """
-    frequent = count_words(lines).where(F.col("n") >= min_count)
-    words = work_table(frequent.withColumn("id", F.xxhash64("word")))
-    pairs = work_table(_cooccurrences(lines, words.select("id"), window))
-    matrix = work_table(_associations(pairs))
-    projected = _project(matrix, words.select("id"), dimensions, seed)
+    counted, found = measured_table(count_words(lines), total=F.zeroifnull(F.sum("n")))
+    words = counted.where(F.col("n") >= min_count).withColumn("id", F.xxhash64("word"))
+    spark, ids = lines.sparkSession, words.select("id")
+    with settings(spark, task_settings(spark, found["total"] * window // _PAIRS_PER_TASK)):
+        pairs = work_table(_cooccurrences(lines, window))
+    cells, n_tiles = _in_squares(pairs, count_tiles(spark, pairs.count(), ids.count()))
+    with TiledMatrix(cells, n_tiles) as counts:
+        totals = work_table(_totals(counts, ids))
+        with TiledMatrix(_associations(counts, totals), n_tiles, _both_ways) as matrix:
+            projected = _project(matrix, ids, dimensions, seed)
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("vector", lambda x: (x / F.col("length")).cast("float")).alias("vector")
     placed = projected.withColumn("length", length).where(F.col("length") > 0).join(words, "id")
     vectors = work_table(placed.select("word", unit))
-    release(pairs, matrix, projected)
+    release(pairs, totals, projected)
 
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
     nearest = nearest_in_blocks(vectors, "word", dimensions, n_neighbours, seed=seed)
@@ -62,8 +73,8 @@ def learn_word_vectors(
     )
 
 
-def _cooccurrences(lines: DataFrame, ids: DataFrame, window: int) -> DataFrame:
-    """How often each two frequent words stand close, with the smaller as ``id``."""
+def _cooccurrences(lines: DataFrame, window: int) -> DataFrame:
+    """How often each two words stand close, with the smaller as ``id``, sorted to compress well."""
     later = [f"later_{distance}" for distance in range(1, window + 1)]
     shifted = (F.slice("id", at, F.array_size("id")).alias(s) for at, s in enumerate(later, 2))
     return (
@@ -73,11 +84,25 @@ def _cooccurrences(lines: DataFrame, ids: DataFrame, window: int) -> DataFrame:
         .dropna()
         .groupBy(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
         .agg(F.count("*").alias("n"))
-        .join(ids, "id", "semi")
-        .join(ids.toDF("other"), "other", "semi")
+        .sortWithinPartitions("id")
     )
 
 
+def _in_squares(pairs: DataFrame, min_tiles: int) -> tuple[DataFrame, int]:
+    """The pairs in tiles, and the number of those.
+
+    Words fall into bands, and a tile holds the pairs between two bands, or those within each of
+    two. A word's vector is then needed in only one tile per band.
+    """
+    n_bands = isqrt(2 * min_tiles - 1) + 1
+    n_between = n_bands * (n_bands - 1) // 2
+    bands = [F.pmod(end, F.lit(n_bands)) for end in ("id", "other")]
+    low, high = F.least(*bands), F.greatest(*bands)
+    between, within = divide_down(high * (high - 1), 2) + low, n_between + divide_down(low, 2)
+    n_tiles = n_between + (n_bands + 1) // 2
+    return deal_into_tiles(pairs, F.when(low < high, between).otherwise(within), n_tiles), n_tiles
+
+
 def _both_ways(cells: DataFrame) -> DataFrame:
     """All cells of a symmetric matrix, from those on and above its diagonal."""
     mirrored = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
@@ -85,20 +110,23 @@ def _both_ways(cells: DataFrame) -> DataFrame:
     return cells.select(F.inline(ends), *cells.drop("id", "other").columns).dropna()
 
 
-def _associations(pairs: DataFrame) -> DataFrame:
-    """The pairs with a positive pointwise mutual information, ``pmi``."""
-    totals = _both_ways(pairs).groupBy("id").agg(F.sum("n").cast("double").alias("n_id"))
-    totals = work_table(totals)
-    expected = F.col("n_id") * F.col("n_other") / totals.agg(F.sum("n_id")).scalar()
+def _totals(counts: TiledMatrix, ids: DataFrame) -> DataFrame:
+    """How often each of the ``ids`` stands close to any of them."""
+    pairs = _both_ways(counts.join(id=ids, other=ids.toDF("other")))
+    return pairs.groupBy("id").agg(F.sum("n").cast("double").alias("n_id"))
+
+
+def _associations(counts: TiledMatrix, totals: DataFrame) -> DataFrame:
+    """The pairs of words in ``totals`` with a positive pointwise mutual information, ``pmi``."""
+    expected = F.col("n_id") * F.col("n_other") / F.lit(totals.agg(F.sum("n_id")).first()[0])
     return (
-        pairs.join(totals, "id")
-        .join(totals.toDF("other", "n_other"), "other")
-        .select("id", "other", F.ln(F.col("n") / expected).cast("float").alias("pmi"))
+        counts.join(id=totals, other=totals.toDF("other", "n_other"))
+        .select("tile", "id", "other", F.ln(F.col("n") / expected).cast("float").alias("pmi"))
         .where(F.col("pmi") > 0)
     )
 
 
-def _project(matrix: DataFrame, ids: DataFrame, dimensions: int, seed: int) -> DataFrame:
+def _project(matrix: TiledMatrix, ids: DataFrame, dimensions: int, seed: int) -> DataFrame:
     """A work table of each row's coordinates along the matrix's leading directions.
 
     The directions are found by subspace iteration (Halko, Martinsson and Tropp, 2011).
@@ -110,7 +138,7 @@ def _project(matrix: DataFrame, ids: DataFrame, dimensions: int, seed: int) -> D
     for _ in range(_POWER_STEPS):
         basis = work_table(_orthonormal(vectors, dimensions).toDF("other", "vector"))
         release(vectors)
-        product = _both_ways(matrix).join(basis, "other").groupBy("id")
+        product = matrix.join(other=basis).groupBy("id")
         vectors = work_table(product.agg(sums.cast("array<float>").alias("vector")))
         release(basis)
     return vectors

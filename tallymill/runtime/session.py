@@ -56,6 +56,13 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
 
 
+def task_settings(spark: SparkSession, n_tasks: int) -> dict[str, str]:
+    """Settings that offer scans and shuffles at least ``n_tasks`` tasks, for rows that multiply."""
+    cores = spark.sparkContext.defaultParallelism
+    names = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    return {name: str(max(int(spark.conf.get(name) or cores), n_tasks)) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block. Blocks of threads may overlap."""

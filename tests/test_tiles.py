@@ -7,6 +7,7 @@ from tallymill.analysis.search import gather_corpus
 from tallymill.models.clusters import EXPLORING_STEPS
 from tallymill.models.text_matrix import tile_counts
 from tallymill.models.topics import learn_topics
+from tallymill.models.word_vectors import learn_word_vectors
 from tallymill.runtime import scratch
 from tallymill.runtime.session import settings
 from tests.support import VERSE, plan_of
@@ -49,3 +50,8 @@ def test_tiles_hold_every_count_and_share_a_long_text(spark):
 def test_no_step_of_topics_shuffles_the_word_counts(lines, passes):
     learn_topics(lines, k=2, steps=2)
     assert passes == [True] * (1 + 2 * EXPLORING_STEPS + 1 + 2)
+
+
+def test_no_step_of_word_vectors_shuffles_the_pairs(lines, passes):
+    learn_word_vectors(lines, dimensions=2)
+    assert passes == [True] * 7
