@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.analysis.search import gather_corpus
-from tallymill.models.clusters import EXPLORING_STEPS
+from tallymill.models.clusters import EXPLORING_STEPS, cluster_texts
 from tallymill.models.text_matrix import tile_counts
 from tallymill.models.topics import learn_topics
 from tallymill.models.word_vectors import learn_word_vectors
@@ -55,3 +55,8 @@ def test_no_step_of_topics_shuffles_the_word_counts(lines, passes):
 def test_no_step_of_word_vectors_shuffles_the_pairs(lines, passes):
     learn_word_vectors(lines, dimensions=2)
     assert passes == [True] * 7
+
+
+def test_no_step_of_clusters_shuffles_the_word_counts(lines, passes):
+    cluster_texts(lines, k=2, max_misplaced=1)
+    assert passes == [True] * (1 + 2 * (EXPLORING_STEPS + 1))
