@@ -1,5 +1,7 @@
 """Words that occur together."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from tallymill.operators.aggregates import count_per_element
 from tallymill.operators.ordering import look_ahead
 from tallymill.operators.words import adjacent_words
 from tallymill.runtime.scratch import work_table
+from tallymill.runtime.session import parallelism, settings, task_settings
+
+# A task counts the phrases of one length in so much text, or those of several lengths in less.
+BYTES_PER_TASK = 8 << 20
+_PARTS_PER_TASK = 16
 
 
 def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> DataFrame:
@@ -15,7 +22,11 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
 
     A text's lines follow each other by ``line_no`` and ``line_id``, and redelivered lines count
     once. Phrases run across line ends, but only the few words at either end of a line are put in
-    order for that, and no text is ever gathered in one place.
+    order for that.
+
+    Lines are dealt into small parts, which are counted separately, and the number of tasks grows
+    with the input. A short text lies in one part. A long one is spread over all, and only its
+    phrases keep their text until the parts' counts are added up.
     """
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
@@ -26,7 +37,12 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
     ends = worded.withColumn("words", words_of("line")).select(
         "text_id", *order, F.slice(words, 1, reach).alias("head"), last_words.alias("tail")
     )
-    seams = look_ahead(work_table(ends.distinct()), ["text_id"], order, "head", reach)
+    spark, n_bytes = lines.sparkSession, F.zeroifnull(F.sum(F.octet_length("line")))
+    total_bytes = lines.agg(n_bytes).first()[0]
+    n_tasks = max(parallelism(spark), -(-total_bytes * reach // BYTES_PER_TASK))
+    with settings(spark, task_settings(spark, n_tasks)):
+        ends = work_table(ends.distinct())
+    seams = look_ahead(ends, ["text_id"], order, "head", reach, n_tasks)
 
     def across(n_own: int, n_next: int) -> Column:
         parts = F.slice("tail", -n_own, n_own), F.slice("ahead", 1, n_next)
@@ -37,23 +53,54 @@ def count_phrases(lines: DataFrame, max_words: int = 3, min_count: int = 2) -> D
     slots = [f"word_{offset}" for offset in range(max_words)]
     shifted = (F.slice(words, at, F.array_size(words)).alias(s) for at, s in enumerate(slots, 1))
     inner = (F.when(F.col(slots[n - 1]).isNotNull(), F.concat_ws(" ", *slots[:n])) for n in sizes)
+    pieces = worded.unionByName(
+        seams.select("text_id", *order, F.array(*crossing).alias("crossing")),
+        allowMissingColumns=True,
+    )
+
+    # Fewer texts than there are parts can be longer than a part.
+    n_parts = n_tasks * _PARTS_PER_TASK
+    long_texts = (
+        lines.groupBy("text_id")
+        .agg(n_bytes.alias("n_bytes"))
+        .where(F.col("n_bytes") > total_bytes / n_parts)
+        .select("text_id", F.col("text_id").alias("long_text_id"))
+    )
+    is_long = F.col("long_text_id").isNotNull()
+    part = F.pmod(F.xxhash64("text_id", F.when(is_long, F.hash(*order, "line"))), F.lit(n_parts))
     occurrences = (
-        worded.distinct()
+        pieces.join(F.broadcast(long_texts), "text_id", "left")
+        .repartition(n_tasks, part)
+        .withColumn("part", part)
+        .distinct()
         .withColumn("words", words_of("line"))
-        .select("text_id", F.inline(F.arrays_zip(*shifted)))
-        .select("text_id", F.explode(F.array(*inner)).alias("phrase"))
-        .union(seams.select("text_id", F.explode(F.array(*crossing))))
+        .select("*", F.inline_outer(F.arrays_zip(*shifted)))
+        .withColumn("phrase", F.explode(F.coalesce("crossing", F.array(*inner))))
         .where(F.col("phrase").isNotNull())
+        .select("part", "phrase", "long_text_id", "text_id")
     )
+    schema = occurrences.select("phrase", "long_text_id").schema
+    n_short = F.sum(F.when(is_long, 0).otherwise(F.col("n_texts")))
     return (
-        count_per_element(occurrences, "phrase", "text_id")
+        occurrences.groupBy("part")
+        .applyInArrow(_count_part, schema.add("n", "long").add("n_texts", "long"))
+        .repartition(n_tasks, "phrase")
         .groupBy("phrase")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_texts"))
+        .agg(F.sum("n").alias("n"), (n_short + F.count_distinct("long_text_id")).alias("n_texts"))
         .where(F.col("n") >= min_count)
         .select("phrase", F.array_size(F.split("phrase", " ")).alias("n_words"), "n", "n_texts")
     )
 
 
+def _count_part(occurrences: pa.Table) -> pa.Table:
+    """Each phrase's ``n`` and ``n_texts`` in one part, with a row of its own per long text."""
+    keys = ["phrase", "long_text_id"]
+    tallies = [([], "count_all"), ("text_id", "count_distinct", pc.CountOptions("all"))]
+    counts = occurrences.group_by(keys, use_threads=False).aggregate(tallies)
+    counts = counts.select([*keys, "count_all", "text_id_count_distinct"])
+    return counts.rename_columns([*keys, "n", "n_texts"])
+
+
 def find_collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """Give each frequent pair of adjacent words its ``lift``: its count over the expected count."""
     pairs = work_table(count_per_element(adjacent_words(lines), "word", "next_word"))

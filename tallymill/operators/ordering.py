@@ -35,9 +35,10 @@ def running_totals(
     """
     so_far = Window.partitionBy("_slice", *keys).orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = materialize(_sliced(rows, keys, order_by))
+    n_slices = parallelism(rows.sparkSession)
+    sliced = materialize(_sliced(rows, keys, order_by, n_slices))
     sums = {name: F.sum(term).over(so_far) for name, term in totals.items()}
-    local = _task_per_slice(sliced).withColumns(sums)
+    local = _task_per_slice(sliced, n_slices).withColumns(sums)
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
@@ -59,7 +60,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFr
 
 
 def look_ahead(
-    rows: DataFrame, keys: Sequence[str], order_by: Order, items: Column | str, size: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Order,
+    items: Column | str,
+    size: int,
+    min_slices: int = 1,
 ) -> DataFrame:
     """Add ``ahead``: the first ``size`` elements in the arrays of the group's later rows.
 
@@ -73,8 +79,9 @@ def look_ahead(
         return first_of(*(F.lead("_head", step + 1).over(window) for step in range(size)))
 
     within = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+    n_slices = max(parallelism(rows.sparkSession), min_slices)
     local = materialize(
-        _task_per_slice(_sliced(rows, keys, order_by))
+        _task_per_slice(_sliced(rows, keys, order_by, n_slices), n_slices)
         .withColumn("_head", F.slice(items, 1, size))
         .withColumns({"ahead": following(within), "_first": F.row_number().over(within) == 1})
     )
@@ -108,15 +115,15 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order, k: int) -
     return keep_first(rows, *keys)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
+def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Order, n_slices: int) -> DataFrame:
     """Ranges come from a sample, so the result must be materialized before it is used twice."""
-    ranged = partition_in_order(rows, [*keys, *order_by], parallelism(rows.sparkSession))
+    ranged = partition_in_order(rows, [*keys, *order_by], n_slices)
     return ranged.withColumn("_slice", F.spark_partition_id())
 
 
-def _task_per_slice(sliced: DataFrame) -> DataFrame:
+def _task_per_slice(sliced: DataFrame, n_slices: int) -> DataFrame:
     """Prepare for a window by slice. Its own hash shuffle would give some tasks several slices."""
-    return sliced.repartitionById(parallelism(sliced.sparkSession), "_slice")
+    return sliced.repartitionById(n_slices, "_slice")
 
 
 def _with_carry(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
