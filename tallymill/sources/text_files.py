@@ -43,20 +43,7 @@ def read_lines(spark: SparkSession, pattern: storage.Location) -> TextInput:
     with settings(spark, listing_settings(spark)):
         text = spark.read.text(storage.qualify(spark, pattern), recursiveFileLookup=True)
     plain = text.where(~name.rlike(_NOT_FOR_SPARK) & ~is_hidden(name))
-    return _together(plain, list_files(spark, pattern).where(name.rlike(_NOT_FOR_SPARK)))
-
-
-def read_batch(files: DataFrame) -> TextInput:
-    """Like :func:`read_lines`, for a micro-batch's listing, which the application holds anyway."""
-    spark, not_for_spark = files.sparkSession, F.col("file_name").rlike(_NOT_FOR_SPARK)
-    paths = [storage.without_wildcards(row.file_path) for row in files[~not_for_spark].collect()]
-    with settings(spark, listing_settings(spark)):
-        plain = spark.read.text(paths)
-    return _together(plain, files.where(not_for_spark))
-
-
-def _together(plain: DataFrame, other_files: DataFrame) -> TextInput:
-    others = read_listed(other_files)
+    others = read_listed(list_files(spark, pattern).where(name.rlike(_NOT_FOR_SPARK)))
     lines = plain.select(F.make_valid_utf8("value").alias("line"))
     return TextInput(lines.unionByName(others.lines.select("line")), others.damaged)
 

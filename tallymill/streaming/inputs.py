@@ -13,22 +13,25 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _OPTIONS = {
     # By default Spark would skip a file that is moved in with a week-old modification time.
     "maxFileAge": "36500d",
-    # A backlog is worked off in batches of this size, each of which is kept once it is done.
-    "maxBytesPerTrigger": str(256 << 30),
 }
+# A backlog is worked off in batches of this size, each of which is kept once it is done.
+BYTES_PER_BATCH = 256 << 30
+# Spark fetches the status of all files of a batch at once, and of the last batch again on resuming.
+FILES_PER_BATCH = 50_000
 
 
 def watch_table(
     spark: SparkSession, inbox: storage.Location, schema: StructType | str
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that appear in a folder."""
-    reader = spark.readStream.options(**_OPTIONS).schema(schema)
+    reader = spark.readStream.options(**_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH).schema(schema)
     return reader.parquet(storage.qualify(spark, inbox))
 
 
 def watch_files(spark: SparkSession, inbox: storage.Location) -> DataFrame:
     """A stream that lists the files appearing in or below a folder. They must appear complete."""
-    reader = spark.readStream.format("binaryFile").options(**_OPTIONS).schema(_BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(**_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
     return as_listing(reader.load(storage.qualify(spark, inbox), recursiveFileLookup=True))
 
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint and a store that advance together."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,8 @@ class StreamJob(ABC):
     a watermark, so a wrong clock cannot make later rows count as too late.
     """
 
+    source_settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: Location) -> None:
         self.store = Store(spark, root)
 
@@ -71,5 +74,6 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         """Like :meth:`start`, but wait for the end."""
-        with settings(stream.sparkSession, listing_settings(stream.sparkSession)):
+        spark = stream.sparkSession
+        with settings(spark, {**listing_settings(spark), **self.source_settings}):
             self.start(stream, interval).awaitTermination()

@@ -7,8 +7,9 @@ from tallymill.functions.file_names import KeyedNames
 from tallymill.incremental.store import Load, SummedTable, Table
 from tallymill.jobs.words_by_length import LENGTH_NAMES, write_occurrences
 from tallymill.operators.words import count_words, tokenize
+from tallymill.runtime.session import parallelism
 from tallymill.runtime.storage import Location
-from tallymill.sources.text_files import read_batch
+from tallymill.sources.text_files import read_listed
 from tallymill.streaming.job import StreamJob
 
 COUNTS = SummedTable("counts", "word string", "n bigint")
@@ -26,8 +27,12 @@ MANIFEST = Table(
 class RunningWordCount(StreamJob):
     """Counts the words of the files that :func:`~tallymill.streaming.inputs.watch_files` lists."""
 
+    # The stream only names files, so the application need not be told where their blocks lie.
+    source_settings = {"spark.sql.sources.ignoreDataLocality": "true"}
+
     def apply(self, load: Load, batch: DataFrame, batch_id: int) -> None:
-        text = read_batch(batch)
+        # Spark plans tasks by the size of the files, although a listing reads none of their bytes.
+        text = read_listed(batch.coalesce(parallelism(batch.sparkSession)))
         load.add(DAMAGED, text.damaged)
         load.add(COUNTS, count_words(text.lines))
 

@@ -1,3 +1,4 @@
+import gzip
 import os
 import shutil
 from datetime import timedelta
@@ -115,6 +116,26 @@ def test_a_running_job_takes_files_as_they_appear_however_old(spark, tmp_path):
     assert sorted(job.read().collect()) == [("a", 2), ("b", 1)]
 
 
+def test_a_backlog_of_files_is_counted_in_batches_and_never_collected(spark, tmp_path, monkeypatch):
+    # The damaged file and the ill-formed byte are made up for the test.
+    files = {f"{number}.txt": b"a\xffb\r\na" for number in range(38)}
+    files |= {"whole.gz": gzip.compress(b"c"), "cut.gz": gzip.compress(b"d")[:-4]}
+    collected, frame = [], type(spark.range(0))
+
+    def recording(rows, collect=frame.collect):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    job = RunningWordCount(spark, tmp_path / "state")
+    monkeypatch.setattr("tallymill.streaming.inputs.FILES_PER_BATCH", 25)
+    monkeypatch.setattr(frame, "collect", recording)
+    job.run(watch_files(spark, put_files(tmp_path / "inbox", files)))
+    assert all(len(rows) <= 1 for rows in collected)
+    assert job.store.n_loads() == 2
+    assert sorted(job.read().collect()) == [("a", 76), ("b", 38), ("c", 1)]
+    assert job.damaged().count() == 1
+
+
 def test_a_late_pair_joins_two_sessions(spark, tmp_path):
     def pairs(*rows):
         full = [(pair_id, 1, key, "é", at(minutes)) for pair_id, key, minutes in rows]
