@@ -1,7 +1,8 @@
 """Grouping texts of similar vocabulary by k-means.
 
-The means are a table with a row per word, applied by a join, so the vocabulary has no limit. The
-word counts stay in their tiles through all steps.
+The word counts stay in their tiles through all steps, and each text keeps its dot product with the
+sum of each cluster's vectors. A step passes on only what the texts that move change in those sums.
+The changes are a table with a row per word, applied by a join, so the vocabulary has no limit.
 """
 
 from collections.abc import Callable, Iterator
@@ -63,8 +64,9 @@ def refine_clusters(
     """
     telling = corpus.words.where(F.col("n_texts").between(min_texts, corpus.size - 1))
     weights = telling.select("word", F.ln(corpus.size / F.col("n_texts")).alias("weight"))
+    weights = counts.locate("word", weights)
     length = F.sqrt(F.sum((F.col("n") * F.col("weight")) ** 2)).alias("length")
-    lengths = work_table(counts.join(word=weights).groupBy("text_id").agg(length))
+    lengths = counts.locate("text_id", counts.join(word=weights).groupBy("text_id").agg(length))
 
     draw = F.xxhash64("text_id", F.lit(seed))
     number = (F.row_number().over(Window.orderBy(draw)) - 1).alias("next_cluster_no")
@@ -74,31 +76,51 @@ def refine_clusters(
         return F.array(*(F.zeroifnull(aggregate(cluster)) for cluster in range(k)))
 
     # All steps share these expressions, and so the code that Spark generates for them.
-    own, value = F.col("cluster_no"), F.col("n") * F.col("weight")
-    unweighted = per_cluster(lambda at: F.sum(F.when(own == at, F.col("n") / F.col("length"))))
-    sums = per_cluster(lambda at: F.col("unweighted")[at] * F.col("weight")).alias("sums")
-    squares = per_cluster(lambda at: F.sum(F.col("sums")[at] ** 2))
-    products = per_cluster(lambda at: F.sum(value * F.col("sums")[at])).alias("products")
-    sizes = per_cluster(lambda at: F.count_if(F.col("next_cluster_no") == at))
+    own, chosen = F.col("cluster_no"), F.col("next_cluster_no")
+    share, value = F.col("n") / F.col("length"), F.col("n") * F.col("weight")
+    unweighted = per_cluster(lambda at: F.sum(F.when(chosen == at, share).when(own == at, -share)))
+    change = per_cluster(lambda at: F.col("unweighted")[at] * F.col("weight")).alias("change")
+    squared_change = per_cluster(lambda at: F.sum(F.col("change")[at] ** 2))
+    gain = per_cluster(lambda at: F.sum(value * F.col("change")[at])).alias("gain")
+    updated = per_cluster(lambda at: F.col("products")[at] + F.zeroifnull(F.col("gain")[at]))
+    update = F.coalesce(chosen, own).alias("cluster_no"), updated.alias("products")
+    # A long text has pieces in several tiles, and their products add up to its own.
+    first, whole = F.col("tile") == F.col("tiles")[0], F.array_size("tiles") == 1
+    products = per_cluster(lambda at: F.sum(F.col("products")[at])).alias("products")
+    sizes = per_cluster(lambda at: F.count_if(first & (own == at)))
+    # The square of a cluster's sum is the total of its products with the cluster's own texts.
+    own_product = F.col("products")[own] / F.col("length")
+    squares = per_cluster(lambda at: F.sum(F.when(own == at, own_product)))
     options, exploring, settling = _options(), _verdict(_priced), _verdict(lambda option: option)
     misplaced = F.zeroifnull(F.avg(F.col("misplaced").cast("int")))
+    text, piece = ["text_id", "tiles", "length"], ["tile", "text_id"]
 
-    texts, found = measured_table(lengths.join(seeds, "text_id", "left"), sizes=sizes)
-    release(lengths)
+    unplaced = lengths.withColumn("cluster_no", F.lit(None).cast("int"))
+    pieces = counts.keep(unplaced.withColumn("products", F.lit([0.0] * k)))
+    texts = work_table(unplaced.join(seeds, "text_id", "left"))
     for step in count():
-        moved = texts.select("text_id", "length", F.col("next_cluster_no").alias("cluster_no"))
-        by_word = counts.join(text_id=moved).groupBy("word").agg(unweighted.alias("unweighted"))
-        by_word = by_word.join(weights, "word").select("word", "weight", sums)
-        by_word, norms = measured_table(by_word, squares=squares)
+        moves = texts.where(own.isNull() | (own != chosen))
+        by_word = counts.join(text_id=moves).groupBy("word").agg(unweighted.alias("unweighted"))
+        by_word = by_word.join(weights, "word").select("word", "tiles", "weight", change)
+        by_word, norms = measured_table(by_word, squares=squared_change)
+        pieces.adopt(texts, by_word)
+
+        gains = counts.join(word=by_word).groupBy(piece).agg(gain).hint("shuffle_hash")
+        moved = counts.send(moves).select(*piece, chosen).hint("shuffle_hash")
+        joined = gains.join(pieces.rows, piece, "right").join(moved, piece, "left")
+        totals = pieces.update(joined.select("tile", *text, *update), sizes=sizes, squares=squares)
+        if step == 0:
+            totals |= norms  # the first changes are the sums themselves
+
         judged = (
-            moved.join(counts.join(word=by_word).groupBy("text_id").agg(products), "text_id")
-            .withColumns({"sizes": F.lit(found["sizes"]), "squares": F.lit(norms["squares"])})
+            pieces.rows.where(whole)
+            .drop("tile")
+            .unionByName(pieces.rows.where(~whole).groupBy(*text, own).agg(products))
+            .withColumns({name: F.lit(values) for name, values in totals.items()})
             .withColumn("options", options)
-            .select("text_id", "length", own, *(exploring if step < EXPLORING_STEPS else settling))
+            .select(*text, own, *(exploring if step < EXPLORING_STEPS else settling))
         )
-        outdated = texts
-        texts, found = measured_table(judged, sizes=sizes, misplaced=misplaced)
-        release(outdated, by_word)
+        texts, found = measured_table(judged, misplaced=misplaced)
         yield Clustering(texts, found["misplaced"])
 
 

@@ -6,15 +6,17 @@ that hold its key. A task streams its cells and keeps only the vectors of its ow
 """
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.runtime.scratch import release, work_table
+from tallymill.runtime.session import settings
 
 CELLS_PER_TILE = 40_000_000
 KEYS_PER_TILE = 500_000
+UPDATES_PER_SAVE = 8
 
 
 def count_tiles(spark: SparkSession, n_cells: int, n_keys: int) -> int:
@@ -29,6 +31,44 @@ def deal_into_tiles(cells: DataFrame, tile: Column, n_tiles: int) -> DataFrame:
     return cells.withColumn("tile", tile.cast("int")).repartitionById(n_tiles, "tile")
 
 
+class TiledState(AbstractContextManager):
+    """Keeps ``rows`` in their tiles while they are updated again and again, until it is closed.
+
+    The latest rows are cached, and now and then saved to shared storage. A lost tile repeats the
+    updates since that save.
+    """
+
+    def __init__(self, rows: DataFrame, n_tiles: int) -> None:
+        self.rows = rows
+        self._n_tiles = n_tiles
+        self._n_updates = 0
+        self._sources: list[DataFrame] = []
+
+    def adopt(self, *tables: DataFrame) -> None:
+        """Take over work tables that the next update reads, to release them after the next save."""
+        self._sources += tables
+
+    def update(self, rows: DataFrame, **aggregates: Column) -> dict:
+        """Replace the rows, now, and return the values of ``aggregates`` over the new ones."""
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_SAVE == 0:
+            saved = work_table(rows)
+            release(*self._sources)
+            rows, self._sources = saved.repartitionById(self._n_tiles, "tile"), [saved]
+        # An adaptive plan lists its inputs twice, so its description would double in each update.
+        with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            outdated, self.rows = self.rows, rows.persist()
+        try:
+            named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+            return self.rows.agg(*named).first().asDict()
+        finally:
+            outdated.unpersist()
+
+    def __exit__(self, *_: object) -> None:
+        self.rows.unpersist()
+        release(*self._sources)
+
+
 class TiledMatrix(AbstractContextManager):
     """Keeps cells from :func:`deal_into_tiles` or :meth:`join` in place until it is closed.
 
@@ -46,17 +86,37 @@ class TiledMatrix(AbstractContextManager):
         self._cells = unfold(self._stored)
         self._n_tiles = n_tiles
         self._routes: dict[str, DataFrame] = {}
+        self._until_closed = ExitStack()
 
     def join(self, how: str = "inner", /, **tables: DataFrame) -> DataFrame:
-        """Join the cells with each table on the column that names it, without moving a cell."""
+        """Join the cells with each table on the column that names it, without moving a cell.
+
+        Rows that have their ``tiles`` from :meth:`locate` need not be looked up again.
+        """
         joined = self._cells
         for key, table in tables.items():
-            copies = table.join(self._route(key), key).withColumn("tile", F.explode("tile"))
-            sent = copies.repartitionById(self._n_tiles, "tile")
+            located = table if "tiles" in table.columns else table.join(self._route(key), key)
+            sent = self.send(located).drop("tiles")
             joined = joined.join(sent.hint("shuffle_hash"), ["tile", key], how)
         return joined
 
+    def locate(self, key: str, table: DataFrame) -> DataFrame:
+        """Store ``table`` with the ``tiles`` that hold each ``key``, until the matrix is closed."""
+        located = work_table(table.join(self._route(key), key))
+        self._until_closed.callback(release, located)
+        return located
+
+    def send(self, located: DataFrame) -> DataFrame:
+        """Copy a row to the partition of each ``tile`` among its ``tiles``."""
+        copies = located.withColumn("tile", F.explode("tiles"))
+        return copies.repartitionById(self._n_tiles, "tile")
+
+    def keep(self, located: DataFrame) -> TiledState:
+        """Send rows to their tiles, to be updated there until the matrix is closed."""
+        return self._until_closed.enter_context(TiledState(self.send(located), self._n_tiles))
+
     def __exit__(self, *_: object) -> None:
+        self._until_closed.close()
         self._stored.unpersist()
         release(*self._routes.values())
 
@@ -64,6 +124,6 @@ class TiledMatrix(AbstractContextManager):
         """Each value of ``key`` with the list of the tiles that hold it."""
         if key not in self._routes:
             held = self._cells.select("tile", key).distinct().repartition(key)
-            tiles = F.collect_list("tile").alias("tile")
+            tiles = F.collect_list("tile").alias("tiles")
             self._routes[key] = work_table(held.groupBy(key).agg(tiles))
         return self._routes[key]

@@ -8,6 +8,7 @@ from tallymill.models.clusters import EXPLORING_STEPS, cluster_texts
 from tallymill.models.text_matrix import tile_counts
 from tallymill.models.topics import learn_topics
 from tallymill.models.word_vectors import learn_word_vectors
+from tallymill.operators.tiles import UPDATES_PER_SAVE, TiledMatrix, deal_into_tiles
 from tallymill.runtime import scratch
 from tallymill.runtime.session import settings
 from tests.support import VERSE, plan_of
@@ -60,3 +61,33 @@ def test_no_step_of_word_vectors_shuffles_the_pairs(lines, passes):
 def test_no_step_of_clusters_shuffles_the_word_counts(lines, passes):
     cluster_texts(lines, k=2, max_misplaced=1)
     assert passes == [True] * (1 + 2 * (EXPLORING_STEPS + 1))
+
+
+def test_a_step_of_clusters_passes_on_no_word_once_no_text_moves(lines, monkeypatch):
+    n_words = []
+
+    def recording(rows, location, write=scratch.write_table):
+        table = write(rows, location)
+        if "word" in table.columns:
+            n_words.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "write_table", recording)
+    assert cluster_texts(lines, k=2, max_misplaced=0).count() == lines.count()
+    assert n_words[-1] == 0
+
+
+def test_a_lost_state_catches_up_from_its_last_save(spark):
+    keys, n_updates = spark.range(6), UPDATES_PER_SAVE + 2
+    with TiledMatrix(deal_into_tiles(keys, F.col("id") % 2, 2), 2) as matrix:
+        located = matrix.locate("id", keys)
+        state = matrix.keep(located.withColumn("n", F.lit(0)))
+        for done in range(1, n_updates + 1):
+            gains = scratch.work_table(located.withColumn("gain", F.col("id")))
+            state.adopt(gains)
+            sent = matrix.send(gains).drop("tiles").hint("shuffle_hash")
+            rows = state.rows.join(sent, ["tile", "id"]).withColumn("n", F.col("n") + F.col("gain"))
+            assert state.update(rows.drop("gain"), total=F.sum("n")) == {"total": 15 * done}
+        state.rows.unpersist(blocking=True)
+        recovered = dict(state.rows.select("id", "n").collect())
+    assert recovered == {key: key * n_updates for key in range(6)}
